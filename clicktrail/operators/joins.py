@@ -1,0 +1,16 @@
+"""A join that tolerates a very common key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """Add to `rows` the other columns of `table`, whose keys are unique and never null.
+
+    Adaptive execution splits an oversized join partition only if both sides are shuffled for that
+    join alone. A table just aggregated by the key would be used in place and rule the split out.
+    Null-safe equality hashes differently from any grouping, so both sides get their own shuffle.
+    """
+    aliases = {column: f"_key_{column}" for column in key}
+    matches = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())

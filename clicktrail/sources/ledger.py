@@ -1,0 +1,26 @@
+"""A job's record of what it has finished."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from clicktrail.sources.folders import Folder
+
+
+class Ledger:
+    """A small dictionary kept as numbered JSON files, of which the last is the current one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def read(self) -> dict:
+        pages = self._pages()
+        return json.loads(self._folder.read_text(pages[-1])) if pages else {}
+
+    def record(self, entries: dict) -> None:
+        """Add or update entries, all at once."""
+        page = f"{len(self._pages()):08d}.json"
+        self._folder.write_text(page, json.dumps(self.read() | entries))
+
+    def _pages(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(".json")]
