@@ -4,7 +4,7 @@ from clicktrail.functions.dates import DateRange
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.plans.channel_report import channel_report
 from clicktrail.plans.rules import BLENDED, CORRECTED_BLENDED, DEVICE_DAILY, DEVICE_RANGE, Rules
-from clicktrail.plans.session_facts import session_events, session_facts
+from clicktrail.plans.session_facts import session_facts
 from clicktrail.runtime import build_session
 from clicktrail.sources.export import read_table
 
@@ -19,6 +19,5 @@ __all__ = [
     "channel_report",
     "normalize_events",
     "read_table",
-    "session_events",
     "session_facts",
 ]

@@ -10,8 +10,10 @@ from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.dates import DateRange
 from clicktrail.functions.labels import DIRECT, or_direct
+from clicktrail.functions.purchases import is_purchase
 from clicktrail.operators.last_click import find_donors, last_click_credit, reconcile_native_label
 from clicktrail.operators.metrics import tracked_purchases
+from clicktrail.operators.repair import repair_session_ids, usable_events
 from clicktrail.operators.sessions import per_native_label
 from clicktrail.operators.touches import scan_report_window
 from clicktrail.plans.channel_report import (
@@ -21,12 +23,7 @@ from clicktrail.plans.channel_report import (
     reported_sessions,
 )
 from clicktrail.plans.rules import BLENDED, DEVICE_RANGE, Rules
-from clicktrail.plans.session_facts import (
-    sales_totals,
-    session_count,
-    session_events,
-    session_facts,
-)
+from clicktrail.plans.session_facts import sales_totals, session_count, session_facts
 
 LOOKBACKS_TO_COMPARE = (1, 7, 14, 30, 60, 90)
 
@@ -141,10 +138,9 @@ def revenue_leakage(treated: DataFrame, dates: DateRange) -> DataFrame:
 
 def repeated_transactions(treated: DataFrame) -> DataFrame:
     """Transactions with several purchase events, and how far their copies spread."""
-    events = session_events(treated)
-    channels = session_facts(events).select(*SESSION, "channel")
+    channels = session_facts(treated).select(*SESSION, "channel")
     return (
-        tracked_purchases(events)
+        tracked_purchases(repair_session_ids(usable_events(treated), only=is_purchase()))
         .join(channels, SESSION)
         .groupBy("transaction_id")
         .agg(

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE
-from clicktrail.functions.aggregates import earliest
+from clicktrail.functions.aggregates import Measure, earliest
 from clicktrail.functions.dates import week_start
 from clicktrail.functions.labels import channel_label, or_direct, or_unknown
 from clicktrail.functions.urls import without_query
 from clicktrail.operators.joins import look_up
 from clicktrail.operators.last_click import find_donors, last_click_credit
 from clicktrail.plans.session_facts import (
+    labelled_events,
     sales_totals,
     session_count,
-    session_events,
     session_facts,
     session_totals,
 )
@@ -26,10 +26,12 @@ def by_campaign_and_keyword(treated: DataFrame) -> DataFrame:
         "ad_content": "CONTEUDO_ANUNCIO",
         "keyword": "KEYWORD",
     }
-    events = session_events(treated, [F.col(column).alias(name) for name, column in details.items()])
     # The lookback only compares and copies touches, so a struct serves as well as a label.
-    touch = F.struct(F.col("touch_label").alias("channel"), *details)
-    events = events.withColumn("touch_label", F.when(F.isnotnull("touch_label"), touch))
+    fields = {"channel": "touch_label"} | details
+    touch = F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
+    events = labelled_events(treated).withColumn(
+        "touch_label", F.when(F.isnotnull("touch_label"), touch)
+    )
     credited = last_click_credit().touch
     return (
         find_donors(session_totals(events), DEVICE)
@@ -79,9 +81,9 @@ def by_segment(
     treated: DataFrame, segments: tuple[str, ...] = ("canal_dispositivo", "state")
 ) -> DataFrame:
     """A cube over channel and the first known value of each treated column in `segments`."""
-    first_known = (or_unknown(earliest(F.col(name))).alias(name) for name in segments)
     return (
-        session_facts(session_events(treated, segments), *first_known)
+        session_facts(treated, **{name: earliest(F.col(name)) for name in segments})
+        .withColumns({name: or_unknown(name) for name in segments})
         .cube("channel", *segments)
         .agg(
             session_count(),
@@ -96,11 +98,10 @@ def by_segment(
 def by_landing_page(treated: DataFrame) -> DataFrame:
     """Totals by channel and the session's first URL, less its query; null without any URL."""
     # Queries make URLs long. Cut just behind their `?` or `#`, URLs still sort in the same order.
-    stub = F.regexp_extract("ep_page_location", "^[^?#]*[?#]?", 0).alias("url_stub")
-    landing_page = without_query(earliest(F.col("url_stub"))).alias("landing_page")
+    stubs = treated.withColumn("stub", F.regexp_extract("ep_page_location", "^[^?#]*[?#]?", 0))
     return (
-        session_facts(session_events(treated, [stub]), landing_page)
-        .groupBy("channel", "landing_page")
+        session_facts(stubs, first_stub=earliest(F.col("stub")))
+        .groupBy("channel", without_query(F.col("first_stub")).alias("landing_page"))
         .agg(
             session_count(),
             _engaged_count(),
@@ -112,12 +113,9 @@ def by_landing_page(treated: DataFrame) -> DataFrame:
 
 def by_acquisition_cohort(treated: DataFrame) -> DataFrame:
     """Weekly retention and revenue of devices, by their first week and first-user channel."""
-    label = F.col("first_user_label")
-    first_user_label = channel_label("first_user_source", "first_user_medium")
-    sessions = session_totals(
-        session_events(treated, [first_user_label.alias("first_user_label")]),
-        F.min(F.when(label.isNotNull(), F.struct("event_timestamp", label))).alias("acquisition"),
-    )
+    label = channel_label("first_user_source", "first_user_medium")
+    timed_label = F.when(label.isNotNull(), F.struct("event_timestamp", label.alias("label")))
+    sessions = session_totals(labelled_events(treated), acquisition=Measure(F.min, timed_label))
     # One row per device and week keeps the window over a device within the calendar's size.
     device_weeks = sessions.groupBy(DEVICE, week_start("event_date").alias("week")).agg(
         F.min("acquisition").alias("acquisition"), session_count(), *sales_totals()
@@ -125,7 +123,7 @@ def by_acquisition_cohort(treated: DataFrame) -> DataFrame:
     device = Window.partitionBy(DEVICE)
     cohort = {
         "cohort_week": F.min("week").over(device),
-        "acquisition_channel": or_unknown(F.min("acquisition").over(device)["first_user_label"]),
+        "acquisition_channel": or_unknown(F.min("acquisition").over(device)["label"]),
     }
     weeks = (
         device_weeks.withColumns(cohort)

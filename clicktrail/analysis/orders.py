@@ -7,7 +7,8 @@ from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.purchases import amounts_differ, is_purchase
 from clicktrail.operators.metrics import tracked_purchases
-from clicktrail.plans.session_facts import session_events, session_facts
+from clicktrail.operators.repair import repair_session_ids, usable_events
+from clicktrail.plans.session_facts import session_facts
 
 LOST_STATUSES = ("cancelled", "refunded")
 UNTRACKED = "(untracked)"
@@ -47,14 +48,13 @@ def reconcile_orders(orders: DataFrame, treated: DataFrame) -> DataFrame:
 
 def net_revenue(orders: DataFrame, treated: DataFrame) -> DataFrame:
     """Gross and net totals of `current_orders` by the channel of their first purchase event."""
-    events = session_events(treated)
     first_sales = (
-        events.where(is_purchase())
+        repair_session_ids(usable_events(treated), only=is_purchase())
         .groupBy(F.col("ec_transaction_id").alias("transaction_id"))
         .agg(F.min(F.struct("event_timestamp", *SESSION)).alias("first"))
         .select("transaction_id", "first.*")
     )
-    channels = first_sales.join(session_facts(events), SESSION).select("transaction_id", "channel")
+    channels = first_sales.join(session_facts(treated), SESSION).select("transaction_id", "channel")
     lost = F.col("order_status").isin(*LOST_STATUSES)
     return (
         orders.join(channels, "transaction_id", "left")

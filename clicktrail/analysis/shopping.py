@@ -7,8 +7,9 @@ from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.dates import MICROS_PER_SECOND
 from clicktrail.functions.purchases import is_purchase
+from clicktrail.operators.repair import repair_session_ids, usable_events
 from clicktrail.operators.timeline import Reach, Timeline, running_max, running_min
-from clicktrail.plans.session_facts import session_count, session_events, session_facts
+from clicktrail.plans.session_facts import session_count, session_facts
 
 FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
 
@@ -20,7 +21,7 @@ def shopping_funnel(
 
     Simultaneous events count as in order, and other events may lie between the steps.
     """
-    events = session_events(treated)
+    events = repair_session_ids(usable_events(treated), only=F.col("event_name").isin(*steps))
     view, cart, checkout, purchase = (_time_of(step) for step in steps)
 
     # A checkout is in order exactly if the first view precedes the last cart before that checkout.
@@ -31,7 +32,7 @@ def shopping_funnel(
     first_checkout = F.min(F.when(F.col("first_view") <= F.col("last_cart"), checkout))
     progress = (
         Timeline(SESSION, "event_timestamp", ["event_name"], MICROS_PER_SECOND)
-        .scan(_named(events, *steps).select(*SESSION, "event_timestamp", "event_name"), so_far)
+        .scan(events.select(*SESSION, "event_timestamp", "event_name"), so_far)
         .groupBy(SESSION)
         .agg(
             F.min(view).isNotNull().alias("viewed"),
@@ -42,7 +43,7 @@ def shopping_funnel(
     )
     reached = [F.count_if(stage).alias(stage) for stage in progress.drop(*SESSION).columns]
     return (
-        session_facts(events)
+        session_facts(treated)
         .join(progress, SESSION, "left")
         .groupBy("channel")
         .agg(session_count(), *reached)
@@ -57,7 +58,7 @@ def promotion_credit(treated: DataFrame) -> DataFrame:
     viewed, selected = (F.col("event_name") == f"{verb}_promotion" for verb in ("view", "select"))
     promotion = F.col("ep_promotion_id")
     details = ["event_name", "ep_promotion_id", "ec_purchase_revenue"]
-    events = session_events(treated, [promotion]).where(viewed | selected | is_purchase())
+    events = repair_session_ids(usable_events(treated), only=viewed | selected | is_purchase())
 
     selection = F.when(selected & promotion.isNotNull(), F.struct("event_timestamp", promotion))
     scanned = Timeline(SESSION, "event_timestamp", details, MICROS_PER_SECOND).scan(
@@ -73,9 +74,5 @@ def promotion_credit(treated: DataFrame) -> DataFrame:
     )
 
 
-def _named(events: DataFrame, *names: str) -> DataFrame:
-    return events.where(F.col("event_name").isin(*names))
-
-
 def _time_of(name: str) -> Column:
     return F.when(F.col("event_name") == name, F.col("event_timestamp"))

@@ -8,7 +8,7 @@ from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.labels import UNAVAILABLE
 from clicktrail.functions.params import DOUBLE, INTEGER, TEXT, param_keys, repeats_any_key
 from clicktrail.operators.repair import repair_session_ids, usable_events
-from clicktrail.operators.touches import label_with_url_fallback, select_touch_columns
+from clicktrail.operators.touches import label_with_url_fallback
 
 
 def profile_event_params(raw: DataFrame) -> DataFrame:
@@ -47,12 +47,10 @@ def profile_event_params(raw: DataFrame) -> DataFrame:
 
 def tracking_health(treated: DataFrame) -> DataFrame:
     """Per date and platform, the events that lack consent or need a session or source repaired."""
-    dated = treated.where(F.isnotnull("event_date"))
-    corrected = F.struct("treated_manual_source", "treated_manual_medium") != F.struct(
-        "collected_traffic_source_manual_source", "collected_traffic_source_manual_medium"
-    )
-    events = label_with_url_fallback(
-        select_touch_columns(dated, ["privacy_info_analytics_storage", corrected.alias("corrected")])
+    events = label_with_url_fallback(treated.where(F.isnotnull("event_date")))
+    source_kept, medium_kept = (
+        F.col(f"treated_manual_{half}").eqNullSafe(F.col(f"collected_traffic_source_manual_{half}"))
+        for half in ("source", "medium")
     )
     of_visitors = {
         "events": F.lit(True),
@@ -64,7 +62,7 @@ def tracking_health(treated: DataFrame) -> DataFrame:
         "synthetic_ids": F.col("repair") == "synthetic",
     }
     of_sources = {
-        "source_corrected": F.col("corrected"),
+        "source_corrected": ~(source_kept & medium_kept),
         "unavailable_source": F.lit(UNAVAILABLE).isin(
             F.col("treated_manual_source"), F.col("treated_manual_medium")
         ),
@@ -76,10 +74,10 @@ def tracking_health(treated: DataFrame) -> DataFrame:
         return rows.groupBy("event_date", "platform").agg(*counts)
 
     # Counted apart, only the few columns that repair needs are shuffled.
-    repairs = count(repair_session_ids(usable_events(events)), of_repairs)
+    repaired = repair_session_ids(usable_events(events), only=F.isnull("ep_ga_session_id"))
     return (
         count(events, of_visitors | of_sources)
-        .unionByName(repairs, allowMissingColumns=True)
+        .unionByName(count(repaired, of_repairs), allowMissingColumns=True)
         .groupBy("event_date", "platform")
         .agg(*(sum_or_zero(name).alias(name) for name in of_visitors | of_repairs | of_sources))
     )

@@ -1,27 +1,69 @@
-"""Aggregates that pick values by event time.
+"""Aggregates over events.
 
-All are minima or maxima of structs. They combine on the map side, and ties are settled by value,
-so the result never depends on row order or on which task ran first.
+Values are picked by time as minima or maxima of structs. That combines on the map side and settles
+ties by value, so a result never depends on row order or on which task ran first.
 """
 
+from collections.abc import Callable
+from operator import itemgetter
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def earliest(value: Column) -> Column:
+class Measure(NamedTuple):
+    """An aggregate that can be computed in pieces.
+
+    `fold` reduces the events' `value` within each piece, and then the results of the pieces.
+    `finish` turns what it ends with into the answer.
+    """
+
+    fold: Callable[[Column], Column]
+    value: Column
+    finish: Callable[[Column], Column] = lambda folded: folded
+
+    def at_once(self) -> Column:
+        """The measure as an ordinary aggregate."""
+        return self.finish(self.fold(self.value))
+
+
+def total(value: Column) -> Measure:
+    """The sum, skipping nulls; null if there is nothing else."""
+    return Measure(F.sum, value)
+
+
+def tally(condition: Column) -> Measure:
+    """The number of events that meet a condition."""
+    return Measure(F.sum, F.when(condition, 1).otherwise(0))
+
+
+def earliest(value: Column) -> Measure:
     """The value on the earliest event that has one; the least on ties."""
-    return F.min(_timed(value))["value"]
+    return Measure(F.min, F.when(value.isNotNull(), _timed(value)), itemgetter("value"))
 
 
-def latest(value: Column) -> Column:
+def latest(value: Column) -> Measure:
     """The value on the latest event that has one; the greatest on ties."""
-    return F.max(_timed(value))["value"]
+    return earliest(value)._replace(fold=F.max)
+
+
+def at_start(value: Column) -> Measure:
+    """The least value among the very first events; null if only later events have one."""
+    return Measure(F.min, _timed(value, value.isNull()), itemgetter("value"))
+
+
+def distinct_values(value: Column) -> Measure:
+    """The distinct non-null values as an array, for values from a small vocabulary."""
+    return Measure(
+        lambda arrays: F.array_distinct(F.flatten(F.collect_set(arrays))),
+        F.when(value.isNotNull(), F.array(value)),
+    )
 
 
-def at_start(value: Column) -> Column:
-    """The least value among the group's very first events; null if only later events have one."""
-    first = F.min(_timed(value))
-    return F.when(first["time"] == F.min("event_timestamp"), first["value"])
+def aggregated(measures: dict[str, Measure]) -> list[Column]:
+    """Named measures as the arguments of an ordinary `agg`."""
+    return [measure.at_once().alias(name) for name, measure in measures.items()]
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -29,12 +71,11 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def nulls_last(*names: str) -> Column:
-    """A struct of the named columns whose least value has each of them as low as can be, or null."""
+    """A struct of the named columns that sorts by each in turn, with its nulls last."""
     fields = [(F.isnull(name).alias(f"no_{name}"), F.col(name)) for name in names]
     return F.struct(*(field for pair in fields for field in pair))
 
 
-def _timed(value: Column) -> Column:
+def _timed(value: Column, *tiebreak: Column) -> Column:
     time = F.col("event_timestamp")
-    pair = F.struct(time.alias("time"), value.alias("value"))
-    return F.when(value.isNotNull() & time.isNotNull(), pair)
+    return F.when(time.isNotNull(), F.struct(time, *tiebreak, value.alias("value")))

@@ -5,7 +5,7 @@ slots: that needs no explode or join, stays inside generated code, and lets Parq
 that a query does not use.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -75,6 +75,22 @@ def param_value(key: str, slot: str = TEXT) -> Column:
     return F.expr(f"get(event_params.value.{slot}, {position} - 1)")
 
 
+def param_columns(params: Sequence[Param]) -> dict[str, Column]:
+    """The values of many parameters, by column name.
+
+    Whole-stage code puts a projection in one method. With dozens of lookups that passes the size
+    which the JVM still compiles, and runs ten times slower. A higher-order function makes Spark
+    generate small methods instead, so the last lookup uses one. Queries that need just a few
+    parameters prune it away and keep whole-stage code.
+    """
+    columns = {param.column: param_value(param.key, param.slot) for param in params}
+    if params:
+        last = params[-1]
+        entries = F.filter("event_params", lambda entry: entry["key"] == last.key)
+        columns[last.column] = F.get(entries, 0)["value"][last.slot]
+    return columns
+
+
 def repeats_any_key() -> Column:
     """Whether two entries of the list have the same key. Cheap enough to guard costlier tests."""
     keys = F.col("event_params.key")

@@ -11,7 +11,7 @@ from clicktrail.operators.revisions import Revision, trace_revision
 from clicktrail.operators.touches import TOUCH_COLUMNS
 from clicktrail.plans.channel_report import measure_sessions, report_input
 from clicktrail.plans.rules import BLENDED, Rules
-from clicktrail.plans.session_facts import FACT_COLUMNS, session_events, session_facts
+from clicktrail.plans.session_facts import FACT_COLUMNS, session_facts
 from clicktrail.sources.tables import KeyedTable, PartitionedTable
 
 # The least that has to be kept of an event to rebuild its session later.
@@ -22,13 +22,13 @@ _SUMMARY = """
     user_id string, entry_touch string, last_touch string,
     native_labels array<struct<platform: string, ga_session_attr: string>>,
     first_native_label string, counted_events bigint,
-    purchases bigint, shipping double, total_revenue double
+    purchase_events bigint, shipping double, total_revenue double, quoted_shipping double
 """
 
 
 def write_session_facts(treated: DataFrame, path: str) -> PartitionedTable:
     """Rebuild the whole fact table, partitioned by session date."""
-    facts = session_facts(session_events(treated)).select(*FACT_COLUMNS)
+    facts = session_facts(treated).select(*FACT_COLUMNS)
     table = PartitionedTable(treated.sparkSession, path, facts.schema, ["event_date"])
     # A late event can move a session to another date, so dates that end up empty are cleared too.
     table.replace(facts, scope=F.lit(True))

@@ -10,7 +10,7 @@ from clicktrail.functions.aggregates import earliest
 from clicktrail.functions.labels import medium_of
 from clicktrail.functions.urls import without_query
 from clicktrail.models.classifier import class_probabilities, fit_classifier, start_hour
-from clicktrail.plans.session_facts import session_events, session_totals
+from clicktrail.plans.session_facts import labelled_events, session_totals
 
 PENALTY = 5.0
 
@@ -27,12 +27,9 @@ def medium_examples(treated: DataFrame) -> DataFrame:
     sessions lack.
     """
     path = F.regexp_replace(without_query(F.col("ep_page_location")), "^[a-zA-Z]+://[^/]*", "")
-    page = F.coalesce(path, "ep_firebase_screen").alias("page")
-    context = ("device_category", "operating_system")
-    sessions = session_totals(
-        session_events(treated, [*context, page]),
-        *(earliest(F.col(name)).alias(name) for name in (*context, "page")),
-    )
+    events = labelled_events(treated).withColumn("page", F.coalesce(path, "ep_firebase_screen"))
+    first_known = ("device_category", "operating_system", "page")
+    sessions = session_totals(events, **{name: earliest(F.col(name)) for name in first_known})
     derived = {
         "known_medium": medium_of("entry_touch"),
         "hour": start_hour().cast("string"),

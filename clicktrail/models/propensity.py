@@ -9,7 +9,7 @@ from clicktrail.functions.aggregates import at_start
 from clicktrail.functions.dates import SECONDS_PER_DAY
 from clicktrail.models.classifier import class_probabilities, fit_classifier, start_hour
 from clicktrail.operators.timeline import Reach, Timeline, running_max, running_sum
-from clicktrail.plans.session_facts import session_events, session_facts
+from clicktrail.plans.session_facts import session_facts
 
 PENALTY = 20.0
 
@@ -34,11 +34,11 @@ def propensity_examples(treated: DataFrame) -> DataFrame:
     device started earlier.
     """
     facts = session_facts(
-        session_events(treated, ["device_category", "ep_content_group"]),
-        F.lower(at_start(F.col("platform"))).alias("entry_platform"),
-        F.lower(at_start(F.col("device_category"))).alias("entry_device"),
-        at_start(F.col("ep_content_group")).alias("entry_content"),
-        at_start(F.col("user_id")).isNotNull().alias("signed_in"),
+        treated,
+        entry_platform=at_start(F.lower("platform")),
+        entry_device=at_start(F.lower("device_category")),
+        entry_content=at_start(F.col("ep_content_group")),
+        entry_user=at_start(F.col("user_id")),
     )
     start, purchased = F.col("start_second"), F.col("purchases") > 0
     history = {
@@ -47,6 +47,7 @@ def propensity_examples(treated: DataFrame) -> DataFrame:
         "previous_start": running_max(start, Reach.EARLIER_TIMES),
     }
     derived = {
+        "signed_in": F.isnotnull("entry_user"),
         "hour": start_hour(),
         "visit_history": _magnitude(F.col("earlier_visits")),
         "purchase_history": _magnitude(F.col("earlier_sales")),

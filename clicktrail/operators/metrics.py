@@ -6,30 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE, SESSION
+from clicktrail.functions.aggregates import Measure, aggregated, tally, total
 from clicktrail.functions.purchases import is_purchase, real_transaction
 from clicktrail.operators.repair import has_device_day
 
 
-def money_measures(counted: Column | None = None, shipping_in_revenue: bool = False) -> list[Column]:
-    """The aggregates `purchase_events`, `shipping` and `total_revenue` over the `counted` events.
+def money_measures(counted: Column | None = None) -> dict[str, Measure]:
+    """Purchases and money over the `counted` events, by default all.
 
-    Shipping is normally what purchase events carry, with other events adding 0. With
-    `shipping_in_revenue` it is summed over all events and added to the revenue, which is then null
-    unless both are known.
+    `shipping` is what purchase events carry, with every other event adding 0. `quoted_shipping`
+    also includes the amounts sent on other events, such as checkout steps.
     """
     counted = F.lit(True) if counted is None else counted
-    revenue = F.sum(F.when(counted, F.col("ec_purchase_revenue")))
-    if shipping_in_revenue:
-        shipping = F.sum(F.when(counted, F.col("ep_shipping")))
-        revenue += shipping
-    else:
-        charged = F.when(is_purchase(), F.col("ep_shipping")).otherwise(0.0)
-        shipping = F.sum(F.when(counted, charged))
-    return [
-        F.count_if(counted & is_purchase()).alias("purchase_events"),
-        shipping.alias("shipping"),
-        revenue.alias("total_revenue"),
-    ]
+    charged = F.when(is_purchase(), F.col("ep_shipping")).otherwise(0.0)
+    return {
+        "purchase_events": tally(counted & is_purchase()),
+        "shipping": total(F.when(counted, charged)),
+        "total_revenue": total(F.when(counted, F.col("ec_purchase_revenue"))),
+        "quoted_shipping": total(F.when(counted, F.col("ep_shipping"))),
+    }
+
+
+def add_shipping_to_revenue(sessions: DataFrame) -> DataFrame:
+    """Count all quoted shipping, as `shipping` and in `total_revenue`, which then needs both."""
+    quoted = F.col("quoted_shipping")
+    return sessions.withColumns({"shipping": quoted, "total_revenue": F.col("total_revenue") + quoted})
 
 
 def tracked_purchases(events: DataFrame) -> DataFrame:
@@ -46,16 +47,13 @@ def events_with_session_id(treated: DataFrame) -> DataFrame:
     return identified.withColumnRenamed("ep_ga_session_id", "ga_session_id")
 
 
-def session_metrics(
-    treated: DataFrame, split_by: Sequence[str] = (), shipping_in_revenue: bool = False
-) -> DataFrame:
+def session_metrics(treated: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """`money_measures` and `distinct_transactions` per device and exported, unrepaired session id."""
-    purchases, *money = money_measures(shipping_in_revenue=shipping_in_revenue)
     transactions = F.count_distinct(real_transaction(F.col("ec_transaction_id")))
     return (
         events_with_session_id(treated)
         .groupBy(DEVICE, "ga_session_id", *split_by)
-        .agg(purchases, transactions.alias("distinct_transactions"), *money)
+        .agg(*aggregated(money_measures()), transactions.alias("distinct_transactions"))
     )
 
 

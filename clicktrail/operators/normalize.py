@@ -15,6 +15,7 @@ from clicktrail.functions.params import (
     INTEGER,
     TREATED_PARAMS,
     Param,
+    param_columns,
     param_value,
     repeats_param,
 )
@@ -184,7 +185,7 @@ def extract_event_params(
     if strict:
         check = F.assert_true(~repeats_param(params), "An event repeats an extracted parameter.")
         raw = raw.where(check.isNull())
-    return raw.withColumns({param.column: param_value(param.key, param.slot) for param in params})
+    return raw.withColumns(param_columns(params))
 
 
 def classify_data_origin(events: DataFrame) -> DataFrame:

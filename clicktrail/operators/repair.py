@@ -1,11 +1,23 @@
-"""Putting every event in a session, even if it was exported without a session id."""
+"""Putting every event in a session, even if it was exported without a session id.
+
+An event's own id is kept. Without one, it borrows the next id of its device on its date, if that
+is within the tolerance; of simultaneous ids the least counts. Otherwise its own epoch second
+becomes a synthetic key.
+
+The search for the next id is a sliced scan like those of `timeline`, tuned so that the largest
+table is shuffled just once. Nearly all events find the id inside their own slice. After that, only
+what the caller needs travels on: chosen events, or events already folded into session pieces.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.columns import DEVICE
+from clicktrail.columns import DEVICE, SESSION
+from clicktrail.functions.aggregates import Measure
 from clicktrail.functions.dates import MICROS_PER_SECOND, epoch_second
-from clicktrail.operators.timeline import envoy_meeting, with_slice
+from clicktrail.operators.timeline import with_slice
 
 # A session id is close to the epoch second at which the session began. An event may borrow an id
 # that lies at most this many seconds after it.
@@ -34,56 +46,104 @@ def events_with_key(events: DataFrame) -> DataFrame:
     return events.where(has_device_day() & placed)
 
 
-def repair_session_ids(events: DataFrame, tolerance: int = REPAIR_TOLERANCE_SECONDS) -> DataFrame:
-    """Add `session_key`, and `repair` to tell where it came from.
+def repair_session_ids(
+    events: DataFrame, only: Column | None = None, tolerance: int = REPAIR_TOLERANCE_SECONDS
+) -> DataFrame:
+    """Add `session_key`, and as `repair` whether it was `kept`, `borrowed` or is `synthetic`.
+
+    With `only`, just the events that meet that condition are returned, though all lend their ids.
+    """
+    has_id = F.isnotnull("ep_ga_session_id")
+    if only is None:
+        settled = events.where(has_id).withColumn("next_id", F.col("ep_ga_session_id"))
+        found = settled.union(next_session_id(events, ~has_id))
+    else:
+        found = next_session_id(events, only)
+    borrowed = F.when(~has_id, _if_in_reach(F.col("next_id"), own_session_key(), tolerance))
+    repair = F.when(has_id, "kept").when(borrowed.isNotNull(), "borrowed").otherwise("synthetic")
+    added = {"session_key": F.coalesce(borrowed, own_session_key()), "repair": repair}
+    return found.withColumns(added).drop("next_id")
+
+
+def next_session_id(events: DataFrame, only: Column) -> DataFrame:
+    """The events that meet `only`, with `next_id`: the first session id at or after each of them."""
+    # The envoy is an extra copy of a row, so it does not matter which of tied rows it is made from.
+    envoy = F.col("_envoy")
+    copies = F.array(F.when(F.col("_opens_slice"), True), F.when(only, False))
+    carry = F.first("_carry", ignorenulls=True).over(Window.partitionBy(*DEVICE_DAY, "_slice"))
+    return (
+        _search_own_slice(events)
+        .withColumn("_envoy", F.explode(copies))
+        .where(envoy.isNotNull())
+        .withColumn("_carry", _from_later_slices(F.col("next_id"), meets=envoy))
+        .where(~envoy | F.isnotnull("_carry"))
+        .withColumn("next_id", F.coalesce("next_id", carry))
+        .where(~envoy)
+        .select(*events.columns, "next_id")
+    )
+
+
+def aggregate_by_session(
+    events: DataFrame,
+    measures: Mapping[str, Measure],
+    split_by: Sequence[str] = (),
+    tolerance: int = REPAIR_TOLERANCE_SECONDS,
+) -> DataFrame:
+    """What grouping `repair_session_ids` by session and `split_by` would give, at far less cost.
 
-    An event's own id is `kept`. Without one, the device's next id that day is `borrowed` if it is
-    within the tolerance. Otherwise the event's epoch second becomes a `synthetic` key.
+    Within each slice, events are folded into one piece per session. Those that found no id there
+    are stranded and fold per second, as that is all their fate depends on. However busy a device
+    is, its day then has at most one stranded piece per second, so they can meet the envoys directly.
     """
-    has_id, next_id = F.isnotnull("ep_ga_session_id"), F.col("next_id")
-    borrows = ~has_id & (next_id <= epoch_second("event_timestamp") + tolerance)
-    return next_session_id(events).select(
-        *events.columns,
-        F.when(borrows, next_id).otherwise(own_session_key()).alias("session_key"),
-        F.when(has_id, "kept").when(borrows, "borrowed").otherwise("synthetic").alias("repair"),
+    key, stranded = F.col("session_key"), F.col("_stranded")
+    local_key = F.coalesce(
+        "ep_ga_session_id",
+        _if_in_reach(F.col("next_id"), epoch_second("event_timestamp"), tolerance),
+        epoch_second("event_timestamp"),
+    )
+    pieces = (
+        _search_own_slice(events)
+        .withColumns({"session_key": local_key, "_stranded": F.isnull("next_id")})
+        .groupBy(*DEVICE_DAY, "_slice", key, stranded, *split_by)
+        .agg(
+            F.max(F.when(F.col("_opens_slice"), F.col("next_id"))).alias("_lent_id"),
+            *(measure.fold(measure.value).alias(f"_{name}") for name, measure in measures.items()),
+        )
+    )
+    carry = _from_later_slices(F.col("_lent_id"), meets=stranded | F.isnotnull("_lent_id"))
+    borrowed = F.when(stranded, _if_in_reach(F.col("_carry"), key, tolerance))
+    return (
+        pieces.withColumn("_carry", carry)
+        .withColumn("session_key", F.coalesce(borrowed, key))
+        .groupBy(*SESSION, *split_by)
+        .agg(*(m.finish(m.fold(F.col(f"_{name}"))).alias(name) for name, m in measures.items()))
     )
 
 
-def next_session_id(events: DataFrame) -> DataFrame:
-    """Add `next_id`: the first session id at or after each event, on its device and date.
+def _if_in_reach(next_id: Column, second: Column, tolerance: int) -> Column:
+    return F.when(next_id <= second + tolerance, next_id)
 
-    Of simultaneous ids the least is taken. An event without a timestamp lends its id to no one.
 
-    This is a sliced scan like those of `timeline`, tuned for the largest table. Nearly all events
-    find the id inside their own slice and are shuffled once. Only the stranded rest, and one envoy
-    per slice, travel on. Both branches read the same shuffle.
+def _search_own_slice(events: DataFrame) -> DataFrame:
+    """Add `next_id` as far as an event's slice tells, and mark the slice's first row.
+
+    An event without a timestamp is in no slice of the day, and so lends its id to no one.
     """
-    each_slice = Window.partitionBy(*DEVICE_DAY, "_slice")
     # Spark re-evaluates a frame that reaches to the end for every row, so time runs backward here.
-    backward = each_slice.orderBy(F.desc("event_timestamp"), F.desc("ep_ga_session_id"))
-    so_far = backward.rowsBetween(Window.unboundedPreceding, 0)
-    sliced = with_slice(events, "event_timestamp", MICROS_PER_SECOND).withColumns(
-        {
-            "next_id": F.last("ep_ga_session_id", ignorenulls=True).over(so_far),
-            "_opens_slice": F.lead(F.lit(False), 1, True).over(backward),
-        }
+    backward = Window.partitionBy(*DEVICE_DAY, "_slice").orderBy(
+        F.desc("event_timestamp"), F.desc("ep_ga_session_id")
     )
-
-    # The envoy is an extra copy of a row, so it does not matter which of tied rows it is made from.
-    stranded, envoy = F.isnull("next_id"), F.col("_envoy")
-    copies = F.array(F.when(F.col("_opens_slice"), True), F.when(stranded, False))
-    later_slices = (
-        envoy_meeting(DEVICE_DAY)
-        .orderBy(F.desc("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    next_id = F.last("ep_ga_session_id", ignorenulls=True).over(
+        backward.rowsBetween(Window.unboundedPreceding, 0)
     )
-    rescued = (
-        sliced.withColumn("_envoy", F.explode(copies))
-        .where(envoy.isNotNull())
-        .withColumn("_carry", F.last("next_id", ignorenulls=True).over(later_slices))
-        .where(~envoy | F.isnotnull("_carry"))
-        .withColumn("next_id", F.first("_carry", ignorenulls=True).over(each_slice))
-        .where(~envoy)
+    opens_slice = F.lead(F.lit(False), 1, True).over(backward)
+    return with_slice(events, "event_timestamp", MICROS_PER_SECOND).withColumns(
+        {"next_id": next_id, "_opens_slice": opens_slice}
     )
-    columns = [*events.columns, "next_id"]
-    return sliced.where(~stranded).select(columns).union(rescued.select(columns))
+
+
+def _from_later_slices(lent_id: Column, meets: Column) -> Column:
+    """For the rows that `meets` marks, the id lent by the nearest later slice of the device-day."""
+    meeting = Window.partitionBy(*DEVICE_DAY, F.when(~meets, F.col("_slice")))
+    later = meeting.orderBy(F.desc("_slice")).rangeBetween(Window.unboundedPreceding, -1)
+    return F.last(lent_id, ignorenulls=True).over(later)

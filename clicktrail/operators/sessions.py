@@ -1,21 +1,21 @@
-"""Events to sessions.
+"""Events to sessions."""
 
-A session is summarized by one aggregation that combines on the map side, so even a session with a
-large share of all events is never gathered in one place.
-"""
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.columns import SESSION
-from clicktrail.functions.aggregates import at_start, earliest, latest
+from clicktrail.functions.aggregates import Measure, at_start, distinct_values, earliest, latest
 from clicktrail.functions.dates import epoch_second
+from clicktrail.operators.repair import REPAIR_TOLERANCE_SECONDS, aggregate_by_session
 
 
-def summarize_sessions(events: DataFrame, *measures: Column) -> DataFrame:
-    """One row per session of labelled, repaired events, with any further aggregates in `measures`.
-
-    Columns that the caller does not go on to use cost nothing, as Spark prunes them.
+def summarize_sessions(
+    events: DataFrame,
+    measures: Mapping[str, Measure] | None = None,
+    tolerance: int = REPAIR_TOLERANCE_SECONDS,
+) -> DataFrame:
+    """One row per repaired session of labelled events, with these columns and any further `measures`.
 
     * `event_date`, `start_second`: date and epoch second of the first event.
     * `user_id`: the first one seen, which stands for the whole session.
@@ -23,22 +23,21 @@ def summarize_sessions(events: DataFrame, *measures: Column) -> DataFrame:
     * `last_touch`: the label of the last touch.
     * `native_labels`: the distinct pairs of `platform` and `ga_session_attr`.
 
-    Events without a timestamp reach `measures` only, and cannot make up a session by themselves.
+    Columns that the caller does not go on to use cost nothing, as Spark prunes them. Events without
+    a timestamp reach `measures` only, and cannot make up a session by themselves.
     """
     native = F.when(F.isnotnull("event_timestamp"), F.struct("platform", "ga_session_attr"))
-    return (
-        events.groupBy(SESSION)
-        .agg(
-            earliest(F.col("event_date")).alias("event_date"),
-            epoch_second(F.min("event_timestamp")).alias("start_second"),
-            earliest(F.col("user_id")).alias("user_id"),
-            at_start(F.col("touch_label")).alias("entry_touch"),
-            latest(F.col("touch_label")).alias("last_touch"),
-            F.collect_set(native).alias("native_labels"),
-            *measures,
-        )
-        .where(F.isnotnull("start_second"))
-    )
+    summary = {
+        "event_date": earliest(F.col("event_date")),
+        "start_second": Measure(F.min, epoch_second("event_timestamp")),
+        "user_id": earliest(F.col("user_id")),
+        "entry_touch": at_start(F.col("touch_label")),
+        "last_touch": latest(F.col("touch_label")),
+        "native_labels": distinct_values(native),
+        **(measures or {}),
+    }
+    sessions = aggregate_by_session(events, summary, tolerance=tolerance)
+    return sessions.where(F.isnotnull("start_second"))
 
 
 def per_platform_and_native_label(sessions: DataFrame) -> DataFrame:

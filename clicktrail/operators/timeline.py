@@ -113,7 +113,9 @@ class Timeline(NamedTuple):
         return rows.withColumn("_envoy", F.row_number().over(by_row) == 1).withColumns(added)
 
     def _across_slices(self, rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
-        envoys = self._ordered(envoy_meeting(self.identity), "_slice")
+        # An identity's envoys share one partition, while its other rows keep to their slices.
+        meeting = Window.partitionBy(*self.identity, F.when(~F.col("_envoy"), F.col("_slice")))
+        envoys = self._ordered(meeting, "_slice")
         carries = {}
         for name, running in step.items():
             frame = envoys.rowsBetween(_START, _END if running.reach is Reach.ALL_ROWS else -1)
@@ -134,8 +136,3 @@ class Timeline(NamedTuple):
 
     def _ordered(self, window: WindowSpec, *columns: str) -> WindowSpec:
         return window.orderBy(*map(F.desc if self.backward else F.asc, columns))
-
-
-def envoy_meeting(identity: Sequence[str]) -> WindowSpec:
-    """Partitions in which an identity's envoys are together while other rows keep to their slice."""
-    return Window.partitionBy(*identity, F.when(~F.col("_envoy"), F.col("_slice")))

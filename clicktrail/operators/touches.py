@@ -6,9 +6,7 @@ pair of columns `source` and `medium`; the `label_` functions at the end chain t
 that the reports label events.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.dates import DateRange
@@ -17,6 +15,8 @@ from clicktrail.functions.urls import decode_url, url_tag
 
 WEB = "WEB"
 
+_HALVES = ("source", "medium")
+
 # The treated columns that sessions, their channels and their money are made from.
 TOUCH_COLUMNS = (
     "event_date",
@@ -52,21 +52,18 @@ def scan_lookback_window(treated: DataFrame, dates: DateRange, history_days: int
     return scan_report_window(treated, dates.with_history(history_days))
 
 
-def select_touch_columns(treated: DataFrame, also: Sequence[Column | str] = ()) -> DataFrame:
-    """Narrow treated events to `TOUCH_COLUMNS` and `also`, and start `source` and `medium` off."""
-    return treated.select(
-        *TOUCH_COLUMNS,
-        *also,
-        F.col("treated_manual_source").alias("source"),
-        F.col("treated_manual_medium").alias("medium"),
-    )
+def select_touch_columns(treated: DataFrame) -> DataFrame:
+    return treated.selectExpr(*TOUCH_COLUMNS)
+
+
+def start_from_corrected_source(treated: DataFrame) -> DataFrame:
+    """Add `source` and `medium` as treatment left them."""
+    return treated.withColumns({half: F.col(f"treated_manual_{half}") for half in _HALVES})
 
 
 def scrub_sentinel_fields(events: DataFrame, sentinel: str = UNAVAILABLE) -> DataFrame:
     """Null a source or medium, each on its own, that is exactly the export's filler text."""
-    return events.withColumns(
-        {half: F.nullif(half, F.lit(sentinel)) for half in ("source", "medium")}
-    )
+    return events.withColumns({half: F.nullif(half, F.lit(sentinel)) for half in _HALVES})
 
 
 def scrub_sentinel_label(events: DataFrame, sentinel: str = UNAVAILABLE) -> DataFrame:
@@ -79,7 +76,7 @@ def scrub_sentinel_label(events: DataFrame, sentinel: str = UNAVAILABLE) -> Data
 def fill_not_set(events: DataFrame) -> DataFrame:
     """Complete a lone source or medium with `(not set)`. Two nulls stay null."""
     filler = F.when(F.coalesce("source", "medium").isNotNull(), NOT_SET)
-    return events.withColumns({half: F.coalesce(half, filler) for half in ("source", "medium")})
+    return events.withColumns({half: F.coalesce(half, filler) for half in _HALVES})
 
 
 def extract_utm(events: DataFrame, decode: bool = True, prefix: str = "utm_") -> DataFrame:
@@ -88,7 +85,7 @@ def extract_utm(events: DataFrame, decode: bool = True, prefix: str = "utm_") ->
     if decode:
         # Most URLs can hold no tag, neither plainly nor behind an escape, and are not decoded.
         url = F.when(url.contains("utm_") | url.contains("%"), decode_url(url))
-    tags = {prefix + half: url_tag(F.col("_url"), f"utm_{half}") for half in ("source", "medium")}
+    tags = {prefix + half: url_tag(F.col("_url"), f"utm_{half}") for half in _HALVES}
     return events.withColumn("_url", url).withColumns(tags).drop("_url")
 
 
@@ -109,7 +106,8 @@ def apply_utm_fallback(events: DataFrame) -> DataFrame:
 def label_with_url_fallback(events: DataFrame) -> DataFrame:
     """The standard touch: the corrected source and medium, or failing those the URL's tags."""
     return (
-        events.transform(scrub_sentinel_fields)
+        events.transform(start_from_corrected_source)
+        .transform(scrub_sentinel_fields)
         .transform(fill_not_set)
         .transform(build_channel_labels)
         .transform(extract_utm)
@@ -120,7 +118,8 @@ def label_with_url_fallback(events: DataFrame) -> DataFrame:
 def label_without_url(events: DataFrame) -> DataFrame:
     """The daily report's touch: the corrected source and medium, unless both are filler."""
     return (
-        events.transform(fill_not_set)
+        events.transform(start_from_corrected_source)
+        .transform(fill_not_set)
         .transform(build_channel_labels)
         .transform(scrub_sentinel_label)
     )

@@ -3,28 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.columns import DEVICE, SESSION
-from clicktrail.functions.aggregates import at_start, sum_or_zero
+from clicktrail.columns import DEVICE
+from clicktrail.functions.aggregates import Measure, at_start, sum_or_zero, total
 from clicktrail.functions.dates import MICROS_PER_SECOND, floor_to
+from clicktrail.operators.repair import aggregate_by_session
 from clicktrail.operators.timeline import Reach, Timeline, running_max
 
 INACTIVITY_SECONDS = 1800
 
 
 def inactivity_visits(events: DataFrame, gap_seconds: int = INACTIVITY_SECONDS) -> DataFrame:
-    """One row per visit of `session_events`; a device starts one after a pause of over the gap.
+    """One row per visit of `labelled_events`; a device starts one after a pause of over the gap.
 
     `repaired_sessions` counts the session keys that the visit spans.
     """
     gap, time = gap_seconds * MICROS_PER_SECOND, F.col("event_timestamp")
+    measures = {
+        "begins": Measure(F.min, time),
+        "ends": Measure(F.max, time),
+        "events": total(F.lit(1)),
+        "entry_touch": at_start(F.col("touch_label")),
+        "revenue": total(F.col("ec_purchase_revenue")),
+    }
     # Events within one period as long as the gap cannot be in different visits, so they merge first.
-    bursts = events.groupBy(*SESSION, floor_to(time, gap).alias("period")).agg(
-        F.min(time).alias("begins"),
-        F.max(time).alias("ends"),
-        F.count("*").alias("events"),
-        at_start(F.col("touch_label")).alias("entry_touch"),
-        F.sum("ec_purchase_revenue").alias("revenue"),
-    )
+    periods = events.withColumn("period", floor_to(time, gap))
+    bursts = aggregate_by_session(periods, measures, split_by=["period"])
 
     begins, active_until = F.col("begins"), F.col("active_until")
     opens_visit = active_until.isNull() | (begins - active_until > gap)

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.aggregates import earliest
+from clicktrail.functions.aggregates import earliest, tally
 from clicktrail.functions.dates import DateRange
-from clicktrail.functions.purchases import real_transaction
-from clicktrail.operators import last_click
-from clicktrail.operators.metrics import money_measures, total_by_channel
-from clicktrail.operators.repair import events_with_key, repair_session_ids
+from clicktrail.operators import last_click, metrics
+from clicktrail.operators.repair import events_with_key
 from clicktrail.operators.sessions import per_platform_and_native_label, summarize_sessions
 from clicktrail.operators.touches import (
     filter_platform,
     scan_lookback_window,
+    scan_report_window,
     select_touch_columns,
 )
 from clicktrail.plans.rules import DEVICE_RANGE, Rules
@@ -30,12 +29,17 @@ def channel_report(
 
 def reported_sessions(treated: DataFrame, dates: DateRange | None, rules: Rules) -> DataFrame:
     """The session rows that `channel_report` adds up, with every label and their money."""
-    sessions = measure_sessions(report_input(treated, dates, rules), rules, dates)
+    events = report_input(treated, dates, rules)
+    sessions = measure_sessions(events, rules, dates)
     if dates is None:
-        return settle_labels(credit_sessions(sessions, rules), rules)
-    # A warm-up session matters only as a donor, so untouched ones can go before the lookback.
-    relevant = sessions.where(dates.covers() | F.isnotnull("last_touch"))
-    return settle_labels(trim_to_report_window(credit_sessions(relevant, rules), dates), rules)
+        credited = credit_sessions(sessions, rules)
+    else:
+        # A warm-up session matters only as a donor, so untouched ones can go before the lookback.
+        relevant = sessions.where(dates.covers() | F.isnotnull("last_touch"))
+        credited = trim_to_report_window(credit_sessions(relevant, rules), dates)
+    if rules.distinct_transactions:
+        credited = _with_transactions(credited, scan_report_window(events, dates) if dates else events)
+    return settle_labels(credited, rules)
 
 
 def report_input(treated: DataFrame, dates: DateRange | None, rules: Rules) -> DataFrame:
@@ -53,22 +57,16 @@ def measure_sessions(
     `session_metrics` would, without a second scan and shuffle of the events. `counted_events` is 0
     for the sessions that such a join would lose.
     """
-    events = events_with_key(select_touch_columns(treated))
-    repaired = repair_session_ids(rules.label_touches(events), rules.repair_tolerance)
-
     counted = F.isnotnull("event_timestamp" if rules.metrics_on_repaired_key else "ep_ga_session_id")
     if money_dates:
         counted &= money_dates.covers()
-    purchases, *money = money_measures(counted, rules.shipping_in_revenue)
-    if rules.distinct_transactions:
-        purchases = F.count_distinct(F.when(counted, real_transaction(F.col("ec_transaction_id"))))
-    return summarize_sessions(
-        repaired,
-        earliest(F.col("ga_session_attr")).alias("first_native_label"),
-        F.count_if(counted).alias("counted_events"),
-        purchases.alias("purchases"),
-        *money,
-    )
+    measures = {
+        "first_native_label": earliest(F.col("ga_session_attr")),
+        "counted_events": tally(counted),
+        **metrics.money_measures(counted),
+    }
+    events = rules.label_touches(events_with_key(select_touch_columns(treated)))
+    return summarize_sessions(events, measures, rules.repair_tolerance)
 
 
 def credit_sessions(sessions: DataFrame, rules: Rules) -> DataFrame:
@@ -90,7 +88,10 @@ def trim_to_report_window(credited: DataFrame, dates: DateRange) -> DataFrame:
 
 def settle_labels(credited: DataFrame, rules: Rules) -> DataFrame:
     """Turn credited sessions into reportable rows, each with its `final_session_attribution`."""
-    rows = credited.where(F.col("counted_events") > 0)
+    purchases = "distinct_transactions" if rules.distinct_transactions else "purchase_events"
+    rows = credited.where(F.col("counted_events") > 0).withColumnRenamed(purchases, "purchases")
+    if rules.shipping_in_revenue:
+        rows = metrics.add_shipping_to_revenue(rows)
     if rules.one_row_per_session:
         rows = rows.withColumnRenamed("first_native_label", "ga_session_attr")
         if rules.report_platform:
@@ -104,4 +105,10 @@ def settle_labels(credited: DataFrame, rules: Rules) -> DataFrame:
 
 
 def report_totals(rows: DataFrame, rules: Rules) -> DataFrame:
-    return total_by_channel(rows, ["session_attribution"] if rules.show_device_label else [])
+    return metrics.total_by_channel(rows, ["session_attribution"] if rules.show_device_label else [])
+
+
+def _with_transactions(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """A distinct count cannot be folded in pieces, so this one measure does come by a join."""
+    counts = metrics.session_metrics(events).drop(*metrics.money_measures())
+    return metrics.join_session_metrics(sessions, counts)

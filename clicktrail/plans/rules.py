@@ -51,6 +51,8 @@ class Rules:
     def __post_init__(self):
         if min(self.lookback_days, self.warm_up_days) < 0:
             raise ValueError("Days of lookback and of history cannot be negative.")
+        if self.distinct_transactions and self.metrics_on_repaired_key:
+            raise ValueError("Distinct transactions are counted on exported session ids only.")
 
     @property
     def warm_up_days(self) -> int:

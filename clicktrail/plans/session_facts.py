@@ -1,17 +1,15 @@
 """Treated events to the session table for analysis, in which nothing is lost or counted twice."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.aggregates import earliest, sum_or_zero
+from clicktrail.functions.aggregates import Measure, earliest, tally, total
 from clicktrail.functions.dates import epoch_second
 from clicktrail.functions.purchases import is_purchase
 from clicktrail.operators.last_click import device_last_click
-from clicktrail.operators.repair import repair_session_ids, usable_events
+from clicktrail.operators.repair import usable_events
 from clicktrail.operators.sessions import summarize_sessions
-from clicktrail.operators.touches import label_with_url_fallback, select_touch_columns
+from clicktrail.operators.touches import label_with_url_fallback
 
 FACT_COLUMNS = (
     "user_pseudo_id",
@@ -29,34 +27,28 @@ FACT_COLUMNS = (
 )
 
 
-def session_events(treated: DataFrame, also: Sequence[Column | str] = ()) -> DataFrame:
-    """Usable events with their standard labels and repaired session, plus the columns in `also`."""
-    engaged = (F.col("ep_int_session_engaged") == 1) | (F.col("ep_string_session_engaged") == "1")
-    return (
-        select_touch_columns(treated, [engaged.eqNullSafe(True).alias("engaged"), *also])
-        .transform(usable_events)
-        .transform(label_with_url_fallback)
-        .transform(repair_session_ids)
-    )
-
+def labelled_events(treated: DataFrame) -> DataFrame:
+    """The usable events with their standard labels."""
+    return label_with_url_fallback(usable_events(treated))
 
-def session_totals(events: DataFrame, *measures: Column) -> DataFrame:
-    """One row per session of `session_events`: its summary, activity, money and `measures`."""
-    return summarize_sessions(
-        events,
-        earliest(F.col("platform")).alias("platform"),
-        epoch_second(F.max("event_timestamp")).alias("end_second"),
-        F.count("*").alias("events"),
-        F.count_if(is_purchase()).alias("purchases"),
-        sum_or_zero("ec_purchase_revenue").alias("revenue"),
-        F.bool_or("engaged").alias("engaged"),
-        *measures,
-    )
 
-
-def session_facts(events: DataFrame, *measures: Column) -> DataFrame:
-    """`session_totals` with the device's last click as `channel`."""
-    credited = device_last_click(session_totals(events, *measures))
+def session_totals(events: DataFrame, **measures: Measure) -> DataFrame:
+    """One row per session of `labelled_events`: its summary, activity, money and `measures`."""
+    engaged = (F.col("ep_int_session_engaged") == 1) | (F.col("ep_string_session_engaged") == "1")
+    totals = {
+        "platform": earliest(F.col("platform")),
+        "end_second": Measure(F.max, epoch_second("event_timestamp")),
+        "events": total(F.lit(1)),
+        "purchases": tally(is_purchase()),
+        "revenue": total(F.zeroifnull("ec_purchase_revenue")),
+        "engaged": Measure(F.bool_or, F.col("engaged")),
+    }
+    return summarize_sessions(events.withColumn("engaged", engaged.eqNullSafe(True)), totals | measures)
+
+
+def session_facts(treated: DataFrame, **measures: Measure) -> DataFrame:
+    """The `session_totals` of treated events, with the device's last click as `channel`."""
+    credited = device_last_click(session_totals(labelled_events(treated), **measures))
     return credited.withColumnRenamed("session_attribution", "channel")
 
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail.functions.dates import DateRange
 from clicktrail.functions.params import TREATED_PARAMS
@@ -131,19 +130,19 @@ def filter_platform(spark: SparkSession, data_dir: str, platform: str = touches.
 
 def scrub_sentinel_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's source and medium without the export's filler text."""
-    events = touches.scrub_sentinel_fields(select_touch_columns(spark, data_dir))
+    events = touches.scrub_sentinel_fields(_with_source_and_medium(spark, data_dir))
     return events.select(*EVENT_COLUMNS, "source", "medium")
 
 
 def scrub_sentinel_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's label, unless both its halves are the export's filler text."""
-    events = touches.label_without_url(select_touch_columns(spark, data_dir))
+    events = touches.label_without_url(inputs.treated(spark, data_dir))
     return events.select(*EVENT_COLUMNS, "touch_label")
 
 
 def fill_not_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's source and medium, with a lone half completed."""
-    events = touches.fill_not_set(select_touch_columns(spark, data_dir))
+    events = touches.fill_not_set(_with_source_and_medium(spark, data_dir))
     return events.select(*EVENT_COLUMNS, "source", "medium")
 
 
@@ -166,24 +165,27 @@ def extract_utm_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_channel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's own and native label, before any scrubbing, filling or fallback."""
-    events = touches.build_channel_labels(select_touch_columns(spark, data_dir))
+    events = touches.build_channel_labels(_with_source_and_medium(spark, data_dir))
     return events.select(*EVENT_COLUMNS, "touch_label", "ga_session_attr")
 
 
 def apply_utm_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's standard touch, beside the fields and URL tags that it was chosen from."""
-    events = touches.label_with_url_fallback(select_touch_columns(spark, data_dir))
+    events = touches.label_with_url_fallback(inputs.treated(spark, data_dir))
     return events.select(*EVENT_COLUMNS, "source", "medium", "utm_source", "utm_medium", "touch_label")
 
 
 def label_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's touch in the range reports, its touch in the daily report, and its native label."""
-    daily = touches.label_without_url(select_touch_columns(spark, data_dir))
-    restarted = touches.select_touch_columns(daily, [F.col("touch_label").alias("daily_label")])
-    events = touches.label_with_url_fallback(restarted)
+    daily = touches.label_without_url(inputs.treated(spark, data_dir))
+    events = touches.label_with_url_fallback(daily.withColumnRenamed("touch_label", "daily_label"))
     return events.select(*EVENT_COLUMNS, "touch_label", "daily_label", "ga_session_attr")
 
 
+def _with_source_and_medium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return touches.start_from_corrected_source(inputs.treated(spark, data_dir))
+
+
 def _corrected(spark: SparkSession, data_dir: str, *parts: normalize.TrafficPart) -> DataFrame:
     events = normalize.treat_traffic_source(inputs.raw(spark, data_dir), parts)
     return events.select(*EVENT_COLUMNS, *(part.column for part in parts))

@@ -8,7 +8,7 @@ from clicktrail.analysis.ads import daily_spend
 from clicktrail.functions.dates import DateRange
 from clicktrail.operators.journeys import journey_steps
 from clicktrail.operators.normalize import normalize_events
-from clicktrail.plans.session_facts import session_events, session_facts, session_totals
+from clicktrail.plans.session_facts import labelled_events, session_facts, session_totals
 from clicktrail.sources.export import dated_within, read_table
 
 RUN_DATE = date(2026, 1, 13)
@@ -29,11 +29,11 @@ def treated(spark: SparkSession, data_dir: str, dates: DateRange | None = None)
 
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_totals(session_events(treated(spark, data_dir)))
+    return session_totals(labelled_events(treated(spark, data_dir)))
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_facts(session_events(treated(spark, data_dir)))
+    return session_facts(treated(spark, data_dir))
 
 
 def steps(spark: SparkSession, data_dir: str, with_abandoned: bool = False) -> DataFrame:

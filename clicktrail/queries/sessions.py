@@ -12,34 +12,34 @@ from clicktrail.operators.joins import look_up
 from clicktrail.operators.sessions import per_native_label, per_platform_and_native_label
 from clicktrail.plans import channel_report
 from clicktrail.plans.rules import DEVICE_RANGE
-from clicktrail.plans.session_facts import session_events, session_totals
+from clicktrail.plans.session_facts import labelled_events
 from clicktrail.queries import inputs
 from clicktrail.queries.inputs import EVENT_COLUMNS, REPORT_DATES
 
 METRICS_INSTANT = datetime(2026, 1, 13, 1, 30, tzinfo=timezone.utc)
 
 _METRICS_KEY = (DEVICE, "ga_session_id")
+_MONEY = ("shipping", "total_revenue")
 _LABELS = ("session_attribution", "session_attribution_user_id")
 _STAMPS = ("session_attribution_date", "session_attribution_date_user_id")
 
 
 def next_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable event, the first session id at or after it on its device and date."""
-    events = touches.select_touch_columns(inputs.treated(spark, data_dir))
-    found = repair.next_session_id(repair.usable_events(events))
+    found = repair.next_session_id(_usable_events(spark, data_dir), only=F.lit(True))
     return found.select(*EVENT_COLUMNS, "event_date", "next_id")
 
 
 def repair_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable event's session key, and whether it was kept, borrowed or made up."""
     exported_id = F.col("ep_ga_session_id").alias("ga_session_id")
-    events = session_events(inputs.treated(spark, data_dir))
+    events = repair.repair_session_ids(_usable_events(spark, data_dir))
     return events.select(*EVENT_COLUMNS, "event_date", exported_id, "session_key", "repair")
 
 
 def repair_session_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable event's session as one text for display: the device id, then the session key."""
-    events = session_events(inputs.treated(spark, data_dir))
+    events = repair.repair_session_ids(_usable_events(spark, data_dir))
     return events.select(*EVENT_COLUMNS, F.concat(*SESSION).alias("session_id"))
 
 
@@ -52,8 +52,8 @@ def summarize_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable event with the first user id seen in its session."""
-    events = session_events(inputs.treated(spark, data_dir))
-    users = session_totals(events).select(*SESSION, "user_id")
+    events = repair.repair_session_ids(_usable_events(spark, data_dir))
+    users = inputs.sessions(spark, data_dir).select(*SESSION, "user_id")
     return look_up(events.select(*EVENT_COLUMNS, "session_key"), users, *SESSION)
 
 
@@ -166,7 +166,7 @@ def chained_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits rebuilt from 30 minutes of inactivity, with the repaired sessions that each spans."""
-    return visits.inactivity_visits(session_events(inputs.treated(spark, data_dir)))
+    return visits.inactivity_visits(labelled_events(inputs.treated(spark, data_dir)))
 
 
 def identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,8 @@ def identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, distinct transactions, shipping and revenue per device and exported session id."""
-    return metrics.session_metrics(inputs.treated(spark, data_dir))
+    measured = metrics.session_metrics(inputs.treated(spark, data_dir))
+    return measured.select(*_METRICS_KEY, "purchase_events", "distinct_transactions", *_MONEY)
 
 
 def session_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +202,8 @@ def session_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_with_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping on all events, and revenue including it, per device and exported session id."""
-    measured = metrics.session_metrics(inputs.treated(spark, data_dir), shipping_in_revenue=True)
-    return measured.select(*_METRICS_KEY, "shipping", "total_revenue")
+    measured = metrics.session_metrics(inputs.treated(spark, data_dir))
+    return metrics.add_shipping_to_revenue(measured).select(*_METRICS_KEY, *_MONEY)
 
 
 def join_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +217,7 @@ def session_metrics_by_user(
 ) -> DataFrame:
     """Web session metrics split by the user id on each event, so before and after a sign-in."""
     measured = metrics.session_metrics(_web_events(spark, data_dir, dates), split_by=["user_id"])
-    return measured.drop("distinct_transactions")
+    return measured.select(*_METRICS_KEY, "user_id", "purchase_events", *_MONEY)
 
 
 def local_day_metrics(
@@ -229,8 +230,12 @@ def local_day_metrics(
     """Web session metrics for the day that lies `lag_days` back on the shop's local calendar."""
     day = local_day(now, time_zone, lag_days)
     measured = metrics.session_metrics(_web_events(spark, data_dir, DateRange.single(day)))
-    money = ("purchase_events", "shipping", "total_revenue")
-    return measured.select(*_METRICS_KEY, F.lit(day).alias("metrics_date"), *money)
+    metrics_date = F.lit(day).alias("metrics_date")
+    return measured.select(*_METRICS_KEY, metrics_date, "purchase_events", *_MONEY)
+
+
+def _usable_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.usable_events(touches.select_touch_columns(inputs.treated(spark, data_dir)))
 
 
 def _by_both_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The JVM does not compile larger methods, so Spark had better split them.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording the Python call site of every Column operation doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

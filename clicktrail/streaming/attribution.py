@@ -59,6 +59,8 @@ class ChannelReportStream(StreamJob):
     """Keeps all treated events, and a channel report in which every date is a report date."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = BLENDED):
+        if rules.distinct_transactions:
+            raise ValueError("Stored session summaries count purchase events, not transactions.")
         super().__init__(spark, folder)
         self._rules = rules
         self._store = SessionStore(spark, folder, rules, treated_columns())

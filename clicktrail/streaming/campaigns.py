@@ -15,7 +15,7 @@ from clicktrail.functions.dates import (
     week_bucket,
 )
 from clicktrail.operators.normalize import normalize_events
-from clicktrail.operators.touches import label_with_url_fallback, select_touch_columns
+from clicktrail.operators.touches import label_with_url_fallback
 from clicktrail.runtime import materialize
 from clicktrail.sources.tables import KeyedTable, PartitionedTable
 from clicktrail.streaming.job import StreamJob
@@ -114,7 +114,7 @@ def _live_touches(feed: DataFrame) -> DataFrame:
     extras = ["received_at", "has_click_id"]
     treated = normalize_events(feed.withColumn("has_click_id", click_id.isNotNull()), keep=extras)
     return (
-        label_with_url_fallback(select_touch_columns(treated, extras))
+        label_with_url_fallback(treated)
         .withColumnRenamed("touch_label", "channel")
         .select(DEVICE, "event_timestamp", "event_name", "channel", *extras)
         .dropna(subset=["event_timestamp", "channel"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE
-from clicktrail.functions.aggregates import nulls_last
+from clicktrail.functions.aggregates import aggregated, nulls_last
 from clicktrail.functions.dates import week_bucket
 from clicktrail.functions.purchases import real_transaction
 from clicktrail.operators.metrics import events_with_session_id, money_measures, tracked_purchases
@@ -56,7 +56,8 @@ class SessionMetricsStream(StreamJob):
 
     def apply(self, batch: DataFrame, name: str) -> None:
         sums = [F.sum(column).alias(column) for column in _SUMS]
-        arrived = materialize(batch.groupBy(_TALLY_KEY).agg(*money_measures()))
+        tallies = batch.groupBy(_TALLY_KEY).agg(*aggregated(money_measures()))
+        arrived = materialize(tallies.to(self._tallies.schema))
         buckets = self._tallies.buckets_of(arrived)
         self._tallies.rewrite(
             buckets, lambda stored: stored.unionByName(arrived).groupBy(_TALLY_KEY).agg(*sums), name
