@@ -1,5 +1,6 @@
 """Calendar days and epoch times. Nothing here depends on the session's or machine's time zone."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -49,11 +50,16 @@ def day_before(run_date: date) -> date:
     return run_date - timedelta(1)
 
 
-def local_day(instant: datetime, time_zone: str, lag_days: int = 0) -> date:
-    """The calendar day in `time_zone` that lies `lag_days` before `instant`."""
+def epoch_of(instant: datetime) -> int:
+    """The epoch second of an instant that names its time zone."""
     if instant.tzinfo is None:
         raise ValueError("The instant needs a time zone, or the machine's own would be assumed.")
-    return instant.astimezone(ZoneInfo(time_zone)).date() - timedelta(lag_days)
+    return math.floor(instant.timestamp())
+
+
+def local_day(instant: datetime, time_zone: str, lag_days: int = 0) -> date:
+    """The calendar day in `time_zone` that lies `lag_days` before `instant`."""
+    return datetime.fromtimestamp(epoch_of(instant), ZoneInfo(time_zone)).date() - timedelta(lag_days)
 
 
 def compact_day(day: date) -> str:

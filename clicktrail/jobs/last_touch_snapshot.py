@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.columns import IDENTITIES, SESSION
-from clicktrail.functions.dates import SECONDS_PER_DAY
+from clicktrail.functions.dates import SECONDS_PER_DAY, epoch_of
 from clicktrail.jobs.session_store import SessionStore
 from clicktrail.operators.last_click import LOOKBACK_DAYS
+from clicktrail.operators.normalize import normalize_events
+from clicktrail.operators.revisions import Revision
+from clicktrail.sources.deliveries import shard_names
+from clicktrail.sources.ledger import Ledger
 from clicktrail.sources.tables import KeyedTable
 
 _IDENTITY = ["id_kind", "id_value"]
@@ -29,19 +33,35 @@ class LastTouchSnapshot:
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
         self._lookback = lookback_days * SECONDS_PER_DAY
         self._store = SessionStore(spark, folder)
+        self._shards = Ledger(spark, f"{folder}/shards")
         # Touches expire all over the table every night, so a single bucket is as good as many.
         self._table = KeyedTable(spark, f"{folder}/snapshot", _SCHEMA, _IDENTITY, F.lit(0))
 
     def read(self) -> DataFrame:
         return self._table.read().select(*_IDENTITY, "last_touch", "touch_second")
 
-    def merge(self, treated: DataFrame, shard: str, as_of: datetime) -> None:
-        """Take in the events of a named shard and advance the snapshot to the instant `as_of`."""
-        if as_of.tzinfo is None:
-            raise ValueError("The instant needs a time zone, or the machine's own would be assumed.")
-        now = int(as_of.timestamp())
+    def merge(self, raw: DataFrame, as_of: datetime) -> None:
+        """Take in those shards of `raw` that are new, and advance the snapshot to `as_of`.
+
+        After a stop, pass at least the shards that were being merged.
+        """
+        now = epoch_of(as_of)
+        # A shard is assigned to its batch for good before any of it is stored. However the shards
+        # are grouped in later calls, none is stored twice.
+        offered, known = shard_names(raw), self._shards.read()
+        unfinished = {shard: batch for shard, (batch, done) in known.items() if not done}
+        if lacking := sorted(set(unfinished) - set(offered)):
+            raise ValueError(f"The merge of these shards has to be finished first: {lacking}")
+        batch = next(iter(unfinished.values()), f"after-{len(known)}")
+        due = [shard for shard in offered if shard in unfinished or shard not in known]
+
+        self._shards.record(dict.fromkeys(due, (batch, False)))
+        events = normalize_events(raw.where(F.col("table_suffix").isin(due)))
+        self._advance(self._store.add(events, batch) if due else None, now)
+        self._shards.record(dict.fromkeys(due, (batch, True)))
+
+    def _advance(self, revision: Revision | None, now: int) -> None:
         is_live = F.col("touch_second").between(now - self._lookback, now - 1)
-        revision = self._store.add(treated, shard)
         offers = _touches(self._store.read()).where(is_live)
         revised = revision.keys if revision else offers.select(SESSION).limit(0)
 
@@ -50,7 +70,7 @@ class LastTouchSnapshot:
             if newest is None:
                 return _best(offers)
             if newest >= now:
-                raise ValueError(f"The snapshot is already past {as_of}.")
+                raise ValueError("A snapshot cannot be moved back in time.")
             unsettled = stored.join(revised, SESSION, "semi").select(_IDENTITY)
             return _best(
                 stored.where(is_live)

@@ -88,7 +88,7 @@ def affected_dates(
 ) -> list[date]:
     """The report dates on which `changed` events can alter a session or what it inherits."""
     changed = report_input(changed, dates, rules)
-    events = report_input(treated, dates, rules).unionByName(changed)
+    events = report_input(treated, dates, rules).unionByName(changed, allowMissingColumns=True)
     revision = trace_revision(events, changed)
     if revision is None:
         return []

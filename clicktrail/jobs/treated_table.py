@@ -40,6 +40,10 @@ class TreatedTable:
     def read(self, dates: DateRange | None = None) -> DataFrame:
         return self._table.read(dates)
 
+    def shards(self) -> list[str]:
+        """The names of the shards that are stored completely."""
+        return sorted(self._ledger.read())
+
     def load(self, delivery: Delivery, shards_per_commit: int = SHARDS_PER_COMMIT) -> list[str]:
         """Store the delivered shards that supersede what the table holds, and return their names.
 

@@ -18,6 +18,13 @@ HASHED_FEATURES = 2**13
 SCORE_DECIMALS = 6
 
 
+def with_one_of_each(examples: DataFrame, column: str, outcomes: list) -> DataFrame:
+    """Laplace's rule: a featureless example per outcome keeps thin or one-sided data usable."""
+    seed = examples.sparkSession.range(1, numPartitions=1)
+    prior = seed.select(F.explode(F.lit(outcomes)).alias(column))
+    return examples.unionByName(prior, allowMissingColumns=True)
+
+
 def fit_classifier(
     examples: DataFrame, features: Sequence[str], penalty: float, *preparation: Transformer
 ) -> PipelineModel:

@@ -2,6 +2,8 @@
 
 Daily revenue is a baseline plus, per channel, a saturating function of its carried-over spend, as
 in Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape Effects" (2017).
+Budgets tend to follow demand, so the baseline includes a measure of it: visits from organic search.
+
 Spark reduces sessions and costs to one row per day and paid channel, and fits the model to many
 resamples of the weeks in parallel. The spread between the fits shows how little or how much the
 data pin down: channels whose budgets move together cannot be told apart.
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.aggregates import sum_or_zero
+from clicktrail.functions.labels import medium_of
 from clicktrail.models import response_curves
 from clicktrail.runtime import materialize
 
@@ -37,20 +40,21 @@ _ESTIMATE = """
 def media_mix(facts: DataFrame, spend: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """One row per channel of `daily_spend`, with estimates beside its `last_click_revenue`.
 
-    * `incremental_revenue`: the mean over resamples, with their 5th and 95th percentile as
+    * `incremental_revenue`: the median over resamples, with their 5th and 95th percentile as
       `incremental_low` and `incremental_high`. `incremental_return` divides it by `spend`.
     * `carry_over`: the share of an effect that lasts into the next day.
     * `half_saturation_spend`: the daily spend that buys half of the channel's greatest effect.
       Like the carry-over, it is null where no effect was found.
     * `holdout_r2`: the share of revenue variance that the whole model explains on unseen weeks.
     """
+    from_organic_search = (medium_of("entry_touch") == "organic").cast("long").alias("demand")
+    sums = [F.sum(name).alias(name) for name in ("spend", "revenue", "demand")]
     daily = materialize(
-        facts.select("event_date", "channel", "revenue")
+        facts.select("event_date", "channel", "revenue", from_organic_search)
         .unionByName(spend, allowMissingColumns=True)
         .groupBy("event_date", "channel")
-        .agg(F.sum("spend").alias("spend"), sum_or_zero("revenue").alias("revenue"))
+        .agg(*sums)
     )
-    sums = [F.sum("spend").alias("spend"), F.sum("revenue").alias("revenue")]
     paid_channel = F.when(F.isnotnull("spend"), F.col("channel")).alias("channel")
     incremental = F.col("incremental_revenue")
     estimates = (
@@ -62,7 +66,7 @@ def media_mix(facts: DataFrame, spend: DataFrame, resamples: int = RESAMPLES) ->
         .applyInPandas(_fit_resample, _ESTIMATE)
         .groupBy("channel")
         .agg(
-            F.avg(incremental).alias("incremental_revenue"),
+            F.median(incremental).alias("incremental_revenue"),
             F.percentile(incremental, 0.05).alias("incremental_low"),
             F.percentile(incremental, 0.95).alias("incremental_high"),
             *(
@@ -72,7 +76,9 @@ def media_mix(facts: DataFrame, spend: DataFrame, resamples: int = RESAMPLES) ->
             F.median("holdout_r2").alias("holdout_r2"),
         )
     )
-    totals = daily.groupBy("channel").agg(*sums).withColumnRenamed("revenue", "last_click_revenue")
+    totals = daily.groupBy("channel").agg(
+        F.sum("spend").alias("spend"), sum_or_zero("revenue").alias("last_click_revenue")
+    )
     return totals.join(estimates, "channel").withColumn(
         "incremental_return", F.try_divide(incremental, "spend")
     )
@@ -82,14 +88,15 @@ def _fit_resample(rows: pd.DataFrame) -> pd.DataFrame:
     """Fit the daily series with random weights on its weeks, seeded by the resample's number."""
     resample = int(rows["resample"].iloc[0])
     days = pd.date_range(rows["event_date"].min(), rows["event_date"].max()).date
-    revenue = rows.groupby("event_date")["revenue"].sum().reindex(days, fill_value=0).to_numpy()
+    shop = rows.groupby("event_date")[["demand", "revenue"]].sum().reindex(days, fill_value=0)
+    demand, revenue = shop.to_numpy(float).T
     spend = rows.dropna(subset="channel").pivot(index="event_date", columns="channel", values="spend")
     spend = spend.reindex(days).fillna(0).clip(lower=0)
 
     week = np.arange(len(days)) // 7
     unseen = (week + resample) % HOLDOUT_EVERY == 0
     weights = np.random.default_rng(resample).exponential(size=week[-1] + 1)[week] * ~unseen
-    fit = response_curves.fit_curves(spend.to_numpy(float), revenue, weights)
+    fit = response_curves.fit_curves(spend.to_numpy(float), demand, revenue, weights)
 
     variance = revenue[unseen].var() if unseen.any() else 0
     r2 = 1 - np.mean((revenue - fit.predicted)[unseen] ** 2) / variance if variance else np.nan

@@ -9,7 +9,12 @@ from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import earliest
 from clicktrail.functions.labels import medium_of
 from clicktrail.functions.urls import without_query
-from clicktrail.models.classifier import class_probabilities, fit_classifier, start_hour
+from clicktrail.models.classifier import (
+    class_probabilities,
+    fit_classifier,
+    start_hour,
+    with_one_of_each,
+)
 from clicktrail.plans.session_facts import labelled_events, session_totals
 
 PENALTY = 5.0
@@ -47,7 +52,8 @@ def train_medium(examples: DataFrame, path: str) -> None:
         PipelineModel([]).save(path)
         return
     indexer = StringIndexerModel.from_labels(media, "known_medium", "label", handleInvalid="keep")
-    fit_classifier(tagged, FEATURES, PENALTY, indexer).save(path)
+    smoothed = with_one_of_each(tagged, "known_medium", [*media, None])
+    fit_classifier(smoothed, FEATURES, PENALTY, indexer).save(path)
 
 
 def predict_medium(examples: DataFrame, path: str) -> DataFrame:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.aggregates import at_start
 from clicktrail.functions.dates import SECONDS_PER_DAY
-from clicktrail.models.classifier import class_probabilities, fit_classifier, start_hour
+from clicktrail.models.classifier import (
+    class_probabilities,
+    fit_classifier,
+    start_hour,
+    with_one_of_each,
+)
 from clicktrail.operators.timeline import Reach, Timeline, running_max, running_sum
 from clicktrail.plans.session_facts import session_facts
 
@@ -65,10 +70,7 @@ def propensity_examples(treated: DataFrame) -> DataFrame:
 def train_propensity(examples: DataFrame, path: str) -> None:
     """Fit the model to `propensity_examples` and save it at `path`, which must be new."""
     labelled = examples.select(*FEATURES, F.col("purchased").cast("double").alias("label"))
-    # Laplace's rule: one featureless example of each outcome keeps thin or one-sided data usable.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"))
-    smoothed = labelled.unionByName(prior, allowMissingColumns=True)
-    fit_classifier(smoothed, FEATURES, PENALTY).save(path)
+    fit_classifier(with_one_of_each(labelled, "label", [0.0, 1.0]), FEATURES, PENALTY).save(path)
 
 
 def score_propensity(examples: DataFrame, path: str) -> DataFrame:

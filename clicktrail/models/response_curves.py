@@ -10,9 +10,13 @@ import numpy as np
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0, 8.0)
 
+# The prior on each channel's return is half-normal. Its scale is the return at which ads would
+# account for this share of all revenue. It keeps small budgets from claiming large effects.
+PLAUSIBLE_PAID_SHARE = 0.3
+
 TREND_KNOT_DAYS = 28
-RIDGE = 0.01
 SEARCH_SWEEPS = 3
+DESCENT_SWEEPS = 40
 
 
 class Fit(NamedTuple):
@@ -25,59 +29,73 @@ class Fit(NamedTuple):
 
 
 def response(spend: np.ndarray, carry_over: float, half_saturation: np.ndarray) -> np.ndarray:
-    """Days-by-channels spend, smeared forward in time and then saturated towards 1."""
+    """Days-by-channels spend, smeared forward in time and saturated, but with the same totals.
+
+    A coefficient on it is therefore a return on spend.
+    """
     stock = (1 - carry_over) * spend
     for day in range(1, len(stock)):
         stock[day] += carry_over * stock[day - 1]
-    return np.divide(stock, stock + half_saturation, out=np.zeros_like(stock), where=stock > 0)
+    effect = _ratio(stock, stock + half_saturation)
+    return effect * _ratio(spend.sum(axis=0), effect.sum(axis=0))
 
 
-def fit_curves(spend: np.ndarray, revenue: np.ndarray, weights: np.ndarray) -> Fit:
-    """Weighted least squares of daily revenue on a baseline and one rising curve per channel."""
-    days, channels = spend.shape
+def fit_curves(
+    spend: np.ndarray, demand: np.ndarray, revenue: np.ndarray, weights: np.ndarray
+) -> Fit:
+    """Weighted regression of daily revenue on a baseline and one rising curve per channel."""
     shapes = np.array(list(product(CARRY_OVERS, HALF_SATURATIONS)))
     curves = np.array([response(spend, rate, half * spend.mean(axis=0)) for rate, half in shapes])
 
     # Taking the baseline out of everything once leaves only tiny problems to solve in the search.
-    root, baseline = np.sqrt(weights)[:, None], _baseline(days)
+    root, baseline = np.sqrt(weights)[:, None], _baseline(demand)
     to_baseline = np.linalg.pinv(root * baseline, rcond=1e-8) * root.T
     net_curves = root * (curves - baseline @ (to_baseline @ curves))
     net_revenue = root[:, 0] * (revenue - baseline @ (to_baseline @ revenue))
 
-    every_channel = np.arange(channels)
-    chosen = np.full(channels, len(shapes) // 2)
-    for _, channel in product(range(SEARCH_SWEEPS), every_channel):
+    prior_precision = _ratio(spend.sum(), PLAUSIBLE_PAID_SHARE * revenue.sum()) ** 2
+    channels = np.arange(spend.shape[1])
+    chosen, returns = np.full(len(channels), len(shapes) // 2), np.zeros(len(channels))
+    noise = _ratio(net_revenue @ net_revenue, weights.sum())
+    for _, channel in product(range(SEARCH_SWEEPS), channels):
         trials = np.tile(chosen, (len(shapes), 1))
         trials[:, channel] = np.arange(len(shapes))
-        _, errors = _non_negative_fits(net_curves[trials, :, every_channel], net_revenue)
-        chosen = trials[errors.argmin()]
+        designs = net_curves[trials, :, channels]
+        solutions, errors = _non_negative_fits(designs, net_revenue, noise * prior_precision)
+        best = errors.argmin()
+        chosen, returns, noise = trials[best], solutions[best], _ratio(errors[best], weights.sum())
 
-    (scales,), _ = _non_negative_fits(net_curves[chosen, :, every_channel][None], net_revenue)
-    effects = scales[:, None] * curves[chosen, :, every_channel]
-    paid = effects.sum(axis=0)
+    paid = returns @ curves[chosen, :, channels]
     return Fit(
         carry_over=shapes[chosen, 0],
         half_saturation=shapes[chosen, 1] * spend.mean(axis=0),
-        incremental_revenue=effects.sum(axis=1),
+        incremental_revenue=returns * spend.sum(axis=0),
         predicted=paid + baseline @ (to_baseline @ (revenue - paid)),
     )
 
 
-def _baseline(days: int) -> np.ndarray:
-    """Regressors for what sells without ads: weekday levels and a piecewise linear trend."""
-    time = np.arange(days)
-    knots = np.linspace(0, days, days // TREND_KNOT_DAYS + 2)
+def _baseline(demand: np.ndarray) -> np.ndarray:
+    """Regressors for what sells without ads: demand, weekdays and a piecewise linear trend."""
+    time = np.arange(len(demand))
+    knots = np.linspace(0, len(time), len(time) // TREND_KNOT_DAYS + 2)
     trend = [np.interp(time, knots, peak) for peak in np.eye(len(knots))]
-    return np.column_stack([np.eye(7)[time % 7], *trend])
+    return np.column_stack([_ratio(demand, demand.mean()), np.eye(7)[time % 7], *trend])
 
 
-def _non_negative_fits(designs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _non_negative_fits(
+    designs: np.ndarray, target: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Ridge coefficients of at least 0, and squared errors, for a stack of regressor-by-day designs."""
     gram, moments = designs @ designs.transpose(0, 2, 1), designs @ target
-    gram += np.eye(gram.shape[1]) * (RIDGE * gram + 1e-9)
-    scales = np.zeros_like(moments)
-    for _, column in product(range(60), range(scales.shape[1])):
-        slope = moments[:, column] - (gram[:, column] * scales).sum(axis=1)
-        scales[:, column] = np.maximum(0, scales[:, column] + slope / gram[:, column, column])
-    residuals = target - (scales[:, :, None] * designs).sum(axis=1)
-    return scales, (residuals**2).sum(axis=1)
+    gram += np.eye(gram.shape[1]) * (penalty + 1e-9)
+    solutions = np.zeros_like(moments)
+    for _, column in product(range(DESCENT_SWEEPS), range(solutions.shape[1])):
+        slope = moments[:, column] - (gram[:, column] * solutions).sum(axis=1)
+        solutions[:, column] = np.maximum(0, solutions[:, column] + slope / gram[:, column, column])
+    residuals = target - (solutions[:, :, None] * designs).sum(axis=1)
+    return solutions, (residuals**2).sum(axis=1)
+
+
+def _ratio(amount: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """The quotient, or 0 where the divisor is not positive."""
+    return amount / np.where(divisor > 0, divisor, np.inf)

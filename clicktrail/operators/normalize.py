@@ -72,28 +72,28 @@ class TrafficPart(NamedTuple):
     """How source, medium or campaign is corrected: its fields, and its value per kind of click."""
 
     column: str
-    collected_field: str
-    first_user_field: str
+    collected: str
+    first_user: str
     click_values: dict[str, str]
 
 
 # Where an event is several kinds of click at once, the first one listed decides.
 SOURCE = TrafficPart(
     "treated_manual_source",
-    "manual_source",
-    "source",
+    "collected_traffic_source_manual_source",
+    "first_user_source",
     {"is_search_click": "google", "is_display_click": "dbm"},
 )
 MEDIUM = TrafficPart(
     "treated_manual_medium",
-    "manual_medium",
-    "medium",
+    "collected_traffic_source_manual_medium",
+    "first_user_medium",
     {"is_search_click": "cpc", "is_display_click": "cpm"},
 )
 CAMPAIGN = TrafficPart(
     "treated_manual_campaign_name",
-    "manual_campaign_name",
-    "name",
+    "collected_traffic_source_manual_campaign_name",
+    "first_user_campaign_name",
     {"is_disguised_click": "(cpc)", "is_display_click": "(cpm)"},
 )
 
@@ -141,7 +141,6 @@ def normalize_events(
         raw.transform(extract_event_params, params, strict_params)
         .transform(normalize_time)
         .transform(flatten_context)
-        .transform(flatten_traffic_scopes)
         .transform(flatten_ecommerce)
         .transform(classify_data_origin)
         .transform(classify_device_channel)
@@ -230,12 +229,14 @@ def detect_paid_clicks(raw: DataFrame) -> DataFrame:
 def treat_traffic_source(
     raw: DataFrame, parts: Sequence[TrafficPart] = (SOURCE, MEDIUM, CAMPAIGN)
 ) -> DataFrame:
-    """Add the corrected source, medium and campaign, each decided on its own.
+    """Flatten the traffic data and add the corrected source, medium and campaign, each on its own.
 
     A first visit that collected no value takes the one that acquired the device, even over a click
     id. Otherwise a paid click overrides what was collected.
     """
-    return detect_paid_clicks(raw).withColumns({part.column: _corrected(part) for part in parts})
+    # Were a struct still needed at this point, the scan would read all of its fields.
+    flat = detect_paid_clicks(flatten_traffic_scopes(raw))
+    return flat.withColumns({part.column: _corrected(part) for part in parts})
 
 
 def recover_mistyped_params(raw: DataFrame) -> DataFrame:
@@ -265,9 +266,9 @@ def _copy_fields(raw: DataFrame, fields: dict[str, str]) -> DataFrame:
 
 
 def _corrected(part: TrafficPart) -> Column:
-    collected = F.col(f"{_COLLECTED}.{part.collected_field}")
+    collected = F.col(part.collected)
     untagged_first_visit = F.col("event_name").isin(*FIRST_VISIT_EVENTS) & collected.isNull()
-    value = F.when(untagged_first_visit, F.col(f"traffic_source.{part.first_user_field}"))
+    value = F.when(untagged_first_visit, F.col(part.first_user))
     for flag, click_value in part.click_values.items():
         value = value.when(F.col(flag), click_value)
     return value.otherwise(collected)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.aggregates import Measure
 from clicktrail.functions.dates import MICROS_PER_SECOND, epoch_second
-from clicktrail.operators.timeline import with_slice
+from clicktrail.operators.timeline import envoy_meeting, with_slice
 
 # A session id is close to the epoch second at which the session began. An event may borrow an id
 # that lies at most this many seconds after it.
@@ -69,15 +69,14 @@ def next_session_id(events: DataFrame, only: Column) -> DataFrame:
     """The events that meet `only`, with `next_id`: the first session id at or after each of them."""
     # The envoy is an extra copy of a row, so it does not matter which of tied rows it is made from.
     envoy = F.col("_envoy")
-    copies = F.array(F.when(F.col("_opens_slice"), True), F.when(only, False))
-    carry = F.first("_carry", ignorenulls=True).over(Window.partitionBy(*DEVICE_DAY, "_slice"))
+    copies = F.array(F.when(envoy, True), F.when(only, False))
     return (
         _search_own_slice(events)
         .withColumn("_envoy", F.explode(copies))
         .where(envoy.isNotNull())
-        .withColumn("_carry", _from_later_slices(F.col("next_id"), meets=envoy))
+        .withColumn("_carry", _fetched_by_envoy())
         .where(~envoy | F.isnotnull("_carry"))
-        .withColumn("next_id", F.coalesce("next_id", carry))
+        .withColumn("next_id", F.coalesce("next_id", _handed_out()))
         .where(~envoy)
         .select(*events.columns, "next_id")
     )
@@ -92,28 +91,26 @@ def aggregate_by_session(
     """What grouping `repair_session_ids` by session and `split_by` would give, at far less cost.
 
     Within each slice, events are folded into one piece per session. Those that found no id there
-    are stranded and fold per second, as that is all their fate depends on. However busy a device
-    is, its day then has at most one stranded piece per second, so they can meet the envoys directly.
+    are stranded, and fold per second, as that is all that their fate depends on.
     """
-    key, stranded = F.col("session_key"), F.col("_stranded")
-    local_key = F.coalesce(
-        "ep_ga_session_id",
-        _if_in_reach(F.col("next_id"), epoch_second("event_timestamp"), tolerance),
-        epoch_second("event_timestamp"),
+    key, stranded, envoy = F.col("session_key"), F.col("_stranded"), F.col("_envoy")
+    second = epoch_second("event_timestamp")
+    key_so_far = F.coalesce(
+        "ep_ga_session_id", _if_in_reach(F.col("next_id"), second, tolerance), second
     )
     pieces = (
-        _search_own_slice(events)
-        .withColumns({"session_key": local_key, "_stranded": F.isnull("next_id")})
+        _search_own_slice(events, *split_by)
+        .withColumns({"session_key": key_so_far, "_stranded": F.isnull("next_id")})
         .groupBy(*DEVICE_DAY, "_slice", key, stranded, *split_by)
         .agg(
-            F.max(F.when(F.col("_opens_slice"), F.col("next_id"))).alias("_lent_id"),
+            F.bool_or(envoy).alias("_envoy"),
+            F.max(F.when(envoy, F.col("next_id"))).alias("next_id"),
             *(measure.fold(measure.value).alias(f"_{name}") for name, measure in measures.items()),
         )
     )
-    carry = _from_later_slices(F.col("_lent_id"), meets=stranded | F.isnotnull("_lent_id"))
-    borrowed = F.when(stranded, _if_in_reach(F.col("_carry"), key, tolerance))
+    borrowed = F.when(stranded, _if_in_reach(_handed_out(), key, tolerance))
     return (
-        pieces.withColumn("_carry", carry)
+        pieces.withColumn("_carry", _fetched_by_envoy())
         .withColumn("session_key", F.coalesce(borrowed, key))
         .groupBy(*SESSION, *split_by)
         .agg(*(m.finish(m.fold(F.col(f"_{name}"))).alias(name) for name, m in measures.items()))
@@ -124,26 +121,31 @@ def _if_in_reach(next_id: Column, second: Column, tolerance: int) -> Column:
     return F.when(next_id <= second + tolerance, next_id)
 
 
-def _search_own_slice(events: DataFrame) -> DataFrame:
-    """Add `next_id` as far as an event's slice tells, and mark the slice's first row.
+def _search_own_slice(events: DataFrame, *tiebreak: str) -> DataFrame:
+    """Add `next_id` as far as an event's slice tells, and make the slice's first row its envoy.
 
     An event without a timestamp is in no slice of the day, and so lends its id to no one.
     """
     # Spark re-evaluates a frame that reaches to the end for every row, so time runs backward here.
     backward = Window.partitionBy(*DEVICE_DAY, "_slice").orderBy(
-        F.desc("event_timestamp"), F.desc("ep_ga_session_id")
-    )
-    next_id = F.last("ep_ga_session_id", ignorenulls=True).over(
-        backward.rowsBetween(Window.unboundedPreceding, 0)
+        F.desc("event_timestamp"), F.desc("ep_ga_session_id"), *tiebreak
     )
-    opens_slice = F.lead(F.lit(False), 1, True).over(backward)
+    so_far = backward.rowsBetween(Window.unboundedPreceding, 0)
     return with_slice(events, "event_timestamp", MICROS_PER_SECOND).withColumns(
-        {"next_id": next_id, "_opens_slice": opens_slice}
+        {
+            "next_id": F.last("ep_ga_session_id", ignorenulls=True).over(so_far),
+            "_envoy": F.lead(F.lit(False), default=True).over(backward),
+        }
     )
 
 
-def _from_later_slices(lent_id: Column, meets: Column) -> Column:
-    """For the rows that `meets` marks, the id lent by the nearest later slice of the device-day."""
-    meeting = Window.partitionBy(*DEVICE_DAY, F.when(~meets, F.col("_slice")))
-    later = meeting.orderBy(F.desc("_slice")).rangeBetween(Window.unboundedPreceding, -1)
-    return F.last(lent_id, ignorenulls=True).over(later)
+def _fetched_by_envoy() -> Column:
+    """On envoys, the first id of the nearest later slice of their device-day that has one."""
+    later = envoy_meeting(DEVICE_DAY).orderBy(F.desc("_slice"))
+    lent = F.when(F.col("_envoy"), F.col("next_id"))
+    return F.last(lent, ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _handed_out() -> Column:
+    """On every row, what the envoy of its slice has fetched."""
+    return F.first("_carry", ignorenulls=True).over(Window.partitionBy(*DEVICE_DAY, "_slice"))

@@ -66,6 +66,11 @@ def with_slice(rows: DataFrame, time: str, ticks_per_second: int = 1) -> DataFra
     return rows.withColumn("_slice", floor_to(F.col(time), seconds * ticks_per_second))
 
 
+def envoy_meeting(identity: Sequence[str]) -> WindowSpec:
+    """Partitions in which an identity's envoys are together, while other rows keep to their slice."""
+    return Window.partitionBy(*identity, F.when(~F.col("_envoy"), F.col("_slice")))
+
+
 class Timeline(NamedTuple):
     """The rows of each identity in time order.
 
@@ -113,9 +118,7 @@ class Timeline(NamedTuple):
         return rows.withColumn("_envoy", F.row_number().over(by_row) == 1).withColumns(added)
 
     def _across_slices(self, rows: DataFrame, step: Mapping[str, Running]) -> DataFrame:
-        # An identity's envoys share one partition, while its other rows keep to their slices.
-        meeting = Window.partitionBy(*self.identity, F.when(~F.col("_envoy"), F.col("_slice")))
-        envoys = self._ordered(meeting, "_slice")
+        envoys = self._ordered(envoy_meeting(self.identity), "_slice")
         carries = {}
         for name, running in step.items():
             frame = envoys.rowsBetween(_START, _END if running.reach is Reach.ALL_ROWS else -1)

@@ -2,14 +2,25 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.queries import analyses, estimates, events, maintenance, reports, sessions, streams
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (events, sessions, reports, maintenance, analyses, streams, estimates)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
-}
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
+    }
+
+
+QUERIES: dict[str, Query] = public_functions(
+    reports, sessions, events, maintenance, analyses, streams, estimates
+)

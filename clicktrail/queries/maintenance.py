@@ -26,6 +26,7 @@ from clicktrail.sources.deliveries import (
     daily_delivery,
     intraday_delivery,
     restated_delivery,
+    restated_versions,
 )
 from clicktrail.sources.export import dated_within, read_table, scan_daily_shard, table_path
 from clicktrail.sources.json_lines import LOADED
@@ -108,11 +109,10 @@ def refresh_restated_report(
     raw = dated_within(inputs.raw(spark, data_dir), dates.with_history(DEVICE_RANGE.warm_up_days))
     report.rebuild(normalize_events(raw), dates)
 
-    restated = restated_delivery(read_table(spark, data_dir, "restated_events"))
-    superseded = raw.where(F.col("table_suffix").isin(list(restated.versions)))
+    restated = read_table(spark, data_dir, "restated_events")
     return report.refresh(
-        normalize_events(current_events(daily_delivery(raw), restated)),
-        normalize_events(superseded.unionByName(restated.events)),
+        normalize_events(current_events(daily_delivery(raw), restated_delivery(restated))),
+        normalize_events(restated_versions(raw, restated)),
         dates,
     )
 
@@ -130,8 +130,8 @@ def last_touch_snapshot(
     raw, shard = inputs.raw(spark, data_dir), F.col("table_suffix")
     (newest,) = raw.agg(F.max(shard)).first()
     snapshot = LastTouchSnapshot(spark, scratch_folder(spark, "snapshot"))
-    snapshot.merge(normalize_events(raw.where(shard < newest)), "older", as_of - timedelta(days=1))
-    snapshot.merge(normalize_events(raw.where(shard == newest)), "newest", as_of)
+    snapshot.merge(raw.where(shard < newest), as_of - timedelta(days=1))
+    snapshot.merge(raw.where(shard == newest), as_of)
     return snapshot.read()
 
 

@@ -20,6 +20,8 @@ def build_session(
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The JVM does not compile larger methods, so Spark had better split them.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A report generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Recording the Python call site of every Column operation doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

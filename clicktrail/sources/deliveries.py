@@ -52,6 +52,12 @@ def intraday_delivery(feed: DataFrame) -> Delivery:
     return Delivery(INTRADAY, events.distinct(), versions)
 
 
+def restated_versions(raw: DataFrame, restated: DataFrame) -> DataFrame:
+    """Every version, old or new, of the restated shards: all events that may have come or gone."""
+    superseded = raw.where(F.col("table_suffix").isin(shard_names(restated)))
+    return superseded.unionByName(restated.drop("exported_at"))
+
+
 def current_events(*deliveries: Delivery) -> DataFrame:
     """The raw events that count, taking each shard from its most authoritative delivery."""
     ranked = sorted(deliveries, key=lambda delivery: ORIGINS.index(delivery.origin))

@@ -18,6 +18,10 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Folder(spark, data_dir).holds(f"{table}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
