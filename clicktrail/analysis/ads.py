@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clicktrail.functions.aggregates import nulls_last, sum_or_zero
 from clicktrail.functions.dates import MICROS_PER_SECOND, week_start
 from clicktrail.functions.labels import channel_label, or_unknown
-from clicktrail.operators.joins import look_up
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.timeline import Reach, Timeline, running_min, running_sum
 
 # A click lands on events from this long before it, as clocks differ, to this long after it.
@@ -38,7 +38,8 @@ def recover_campaigns(treated: DataFrame, click_log: DataFrame, campaigns: DataF
 
 def daily_spend(costs: DataFrame, campaigns: DataFrame) -> DataFrame:
     """`spend` per `event_date` and `channel`, from the latest load of each ad and day."""
-    channels = campaigns.select("campaign_id", channel_label("ad_source", "ad_medium").alias("label"))
+    label = channel_label("ad_source", "ad_medium").alias("label")
+    channels = campaigns.select("campaign_id", label)
     current = (
         costs.groupBy("ad_id", F.col("cost_date").alias("event_date"))
         .agg(*(F.max_by(name, "loaded_at").alias(name) for name in ("campaign_id", "spend")))
@@ -54,9 +55,9 @@ def daily_spend(costs: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def return_on_spend(facts: DataFrame, spend: DataFrame) -> DataFrame:
     """Attributed sales against `daily_spend`, for every week and channel that has either."""
-    sales = facts.select("event_date", "channel", F.lit(1).alias("sessions"), "purchases", "revenue")
+    sales = facts.select("event_date", "channel", "purchases", "revenue")
     return (
-        spend.unionByName(sales, allowMissingColumns=True)
+        spend.unionByName(sales.withColumn("sessions", F.lit(1)), allowMissingColumns=True)
         .groupBy(week_start("event_date").alias("week_start"), "channel")
         .agg(*(sum_or_zero(c).alias(c) for c in ("spend", "sessions", "purchases", "revenue")))
         .withColumn("return_on_spend", F.try_divide("revenue", "spend"))
@@ -85,9 +86,10 @@ def match_landings(clicks: DataFrame, landings: DataFrame) -> DataFrame:
     probes = clicks.select("*", F.posexplode(F.array(start, past_end)).alias("probe", "time"))
     arrivals = landings.groupBy("gclid", F.col("event_timestamp").alias("time")).count()
 
+    arrival_time = F.when(F.isnull("probe"), F.col("time"))
     ahead = {
         "events_ahead": running_sum(F.col("count"), Reach.THROUGH_THIS_TIME),
-        "next_event": running_min(F.when(F.col("count") > 0, F.col("time")), Reach.THROUGH_THIS_TIME),
+        "next_event": running_min(arrival_time, Reach.THROUGH_THIS_TIME),
     }
     events_ahead, next_event = map(F.col, ahead)
     return (

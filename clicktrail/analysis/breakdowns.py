@@ -8,7 +8,7 @@ from clicktrail.functions.aggregates import Measure, earliest
 from clicktrail.functions.dates import week_start
 from clicktrail.functions.labels import channel_label, or_direct, or_unknown
 from clicktrail.functions.urls import without_query
-from clicktrail.operators.joins import look_up
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.last_click import find_donors, last_click_credit
 from clicktrail.plans.session_facts import (
     labelled_events,
@@ -147,7 +147,7 @@ def by_acquisition_cohort(treated: DataFrame) -> DataFrame:
 
 
 def by_person_last_click(facts: DataFrame, people: DataFrame) -> DataFrame:
-    """Daily channel totals when sessions inherit from all devices of their `stitch_people` person."""
+    """Daily channel totals when sessions inherit from every device of their stitched person."""
     sessions = look_up(facts, people.select(DEVICE, "person_id"), DEVICE)
     channel = or_direct(last_click_credit().touch)
     return (

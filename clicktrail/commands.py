@@ -16,7 +16,13 @@ from clicktrail.operators.normalize import normalize_events
 from clicktrail.plans.rules import DEVICE_RANGE, Rules
 from clicktrail.queries.catalog import Query
 from clicktrail.sources import deliveries
-from clicktrail.sources.export import has_table, read_table, scan_shards, stream_table, table_path
+from clicktrail.sources.export import (
+    has_table,
+    read_as_stored,
+    read_table,
+    scan_shards,
+    stream_table,
+)
 from clicktrail.streaming.job import StreamJob
 
 _ROWS_SHOWN = 50
@@ -24,7 +30,7 @@ _ROWS_SHOWN = 50
 
 def validate(spark: SparkSession, data: str, output: str) -> None:
     """Split the export into accepted and quarantined events, and show the findings per shard."""
-    as_stored = spark.read.parquet(table_path(data, "raw_events"))
+    as_stored = read_as_stored(spark, data, "raw_events")
     _show_latest_shards(intake.validate_export(as_stored, output))
 
 

@@ -59,7 +59,8 @@ def epoch_of(instant: datetime) -> int:
 
 def local_day(instant: datetime, time_zone: str, lag_days: int = 0) -> date:
     """The calendar day in `time_zone` that lies `lag_days` before `instant`."""
-    return datetime.fromtimestamp(epoch_of(instant), ZoneInfo(time_zone)).date() - timedelta(lag_days)
+    local_time = datetime.fromtimestamp(epoch_of(instant), ZoneInfo(time_zone))
+    return local_time.date() - timedelta(lag_days)
 
 
 def compact_day(day: date) -> str:

@@ -8,10 +8,9 @@ from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.dates import parse_compact_day
 from clicktrail.functions.params import INTEGER, param_value, repeats_param
 from clicktrail.functions.purchases import is_purchase
-from clicktrail.jobs.treated_table import in_shards
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.runtime import materialize
-from clicktrail.sources.deliveries import shard_names
+from clicktrail.sources.deliveries import shard_names, stored_shard
 from clicktrail.sources.json_lines import LOADED, parse_export_lines
 from clicktrail.sources.schemas import RAW_EVENTS, require_schema
 from clicktrail.sources.tables import PartitionedTable
@@ -20,7 +19,7 @@ from clicktrail.sources.tables import PartitionedTable
 def validate_export(raw: DataFrame, folder: str) -> DataFrame:
     """Split raw events into `accepted` and `quarantined` under `folder`; count findings per shard.
 
-    Pass the export as it is stored, without a declared schema, which would hide missing columns.
+    Pass the export as `read_as_stored` gives it, since a declared schema hides missing columns.
 
     Raises:
         SchemaMismatch: If a field of the export is missing or has another type.
@@ -40,9 +39,10 @@ def validate_export(raw: DataFrame, folder: str) -> DataFrame:
     findings = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
     faulty = F.array_size(findings) > 0
 
-    scope = in_shards(shard_names(raw))
+    scope = stored_shard().isin(shard_names(raw))
     _write_shards(raw.where(~faulty), f"{folder}/accepted", scope)
-    _write_shards(raw.where(faulty).withColumn("findings", findings), f"{folder}/quarantined", scope)
+    quarantined = raw.where(faulty).withColumn("findings", findings)
+    _write_shards(quarantined, f"{folder}/quarantined", scope)
 
     counted = {"accepted": ~faulty, "quarantined": faulty} | faults | warnings
     return raw.groupBy("table_suffix").agg(
@@ -64,11 +64,11 @@ def drop_repeated_events(raw: DataFrame) -> DataFrame:
 
 def deduplicate_export(raw: DataFrame, path: str) -> DataFrame:
     """Write `drop_repeated_events` by shard, and count per shard what that left out."""
-    kept = _write_shards(drop_repeated_events(raw), path, in_shards(shard_names(raw)))
+    kept = _write_shards(drop_repeated_events(raw), path, stored_shard().isin(shard_names(raw)))
 
     def tally(rows: DataFrame, is_kept: bool) -> DataFrame:
         return rows.select(
-            F.coalesce("table_suffix", F.lit("")).alias("table_suffix"),
+            stored_shard().alias("table_suffix"),
             is_purchase().alias("is_purchase"),
             F.col("ecommerce.purchase_revenue").alias("revenue"),
             F.lit(is_kept).alias("is_kept"),
@@ -78,7 +78,7 @@ def deduplicate_export(raw: DataFrame, path: str) -> DataFrame:
     is_kept, dropped = F.col("is_kept"), F.col("total_rows") - F.col("kept_rows")
     return (
         tally(raw, False)
-        .union(tally(kept, True))
+        .union(tally(kept.read(), True))
         .groupBy("table_suffix", "is_purchase", "revenue")
         .agg(F.count_if(~is_kept).alias("total_rows"), F.count_if(is_kept).alias("kept_rows"))
         .groupBy("table_suffix")
@@ -117,7 +117,7 @@ def load_json_lines(lines: DataFrame, folder: str, delivery: str) -> tuple[DataF
     )
 
 
-def _write_shards(rows: DataFrame, path: str, scope: Column) -> DataFrame:
+def _write_shards(rows: DataFrame, path: str, scope: Column) -> PartitionedTable:
     table = PartitionedTable(rows.sparkSession, path, rows.schema, ["table_suffix"])
     table.replace(rows, scope)
-    return table.read()
+    return table

@@ -19,4 +19,4 @@ class OrderTable(KeyedTable):
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert updates. An older or repeated one never displaces a newer one."""
-        self.merge(current_orders(updates), current_orders)
+        self.merge(updates, current_orders)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.columns import SESSION
 from clicktrail.functions.dates import SECONDS_PER_DAY, DateRange, compact_day, day_before
 from clicktrail.functions.purchases import amounts_differ
 from clicktrail.jobs.treated_table import TreatedTable
-from clicktrail.operators.revisions import trace_revision
+from clicktrail.operators.revisions import trace_revision, with_own_key
 from clicktrail.plans.channel_report import channel_report, report_input
 from clicktrail.plans.rules import DEVICE_DAILY, Rules
 from clicktrail.runtime import materialize
@@ -87,13 +88,24 @@ def affected_dates(
     treated: DataFrame, changed: DataFrame, dates: DateRange, rules: Rules
 ) -> list[date]:
     """The report dates on which `changed` events can alter a session or what it inherits."""
-    changed = report_input(changed, dates, rules)
-    events = report_input(treated, dates, rules).unionByName(changed, allowMissingColumns=True)
-    revision = trace_revision(events, changed)
+    both = treated.withColumn("changed", F.lit(False)).unionByName(
+        changed.withColumn("changed", F.lit(True)), allowMissingColumns=True
+    )
+    # Tracing reads its input several times, but needs only the first and last event of each key.
+    second = "event_timestamp_seconds"
+    events = materialize(
+        with_own_key(report_input(both, dates, rules))
+        .groupBy(*SESSION, "event_date")
+        .agg(
+            F.bool_or("changed").alias("changed"),
+            F.array(F.min(second), F.max(second)).alias(second),
+        )
+        .withColumn(second, F.explode(second))
+    )
+    revision = trace_revision(events, F.col("changed"))
     if revision is None:
         return []
-    reach = revision.last_second + rules.lookback_days * SECONDS_PER_DAY
-    heirs = events.where(F.col("event_timestamp_seconds").between(revision.first_second, reach))
+    heirs = events.where(revision.reaches(F.col(second), rules.lookback_days * SECONDS_PER_DAY))
     reached = {day for (day,) in heirs.select("event_date").distinct().collect()}
     return [day for day in dates if day in reached]
 

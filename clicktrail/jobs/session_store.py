@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
 from clicktrail.functions.dates import week_bucket
-from clicktrail.operators.revisions import Revision, trace_revision
+from clicktrail.operators.revisions import Revision, trace_revision, with_own_key
 from clicktrail.operators.touches import TOUCH_COLUMNS
 from clicktrail.plans.channel_report import measure_sessions, report_input
 from clicktrail.plans.rules import BLENDED, Rules
@@ -60,23 +60,21 @@ class SessionStore:
         """The summaries, as `measure_sessions` would give them for all stored events."""
         return self._sessions.read()
 
-    def started_between(self, first_second: int, last_second: int) -> DataFrame:
-        return self.read().where(F.col("start_second").between(first_second, last_second))
-
     def add(self, treated: DataFrame, batch: str) -> Revision | None:
         """Store a named batch of events and rebuild the sessions that it can affect.
 
         Adding the same batch again changes nothing and gives the same revision, so a caller that
         was interrupted can redo its own work.
         """
-        rows = treated.select(*self._columns, F.lit(batch).alias("batch"))
+        rows = with_own_key(treated.select(*self._columns, F.lit(batch).alias("batch")))
         log = PartitionedTable(self._spark, self._events_path, rows.schema, ["event_date", "batch"])
         log.replace(rows)
 
-        stored, is_new = report_input(log.read(), None, self._rules), F.col("batch") == batch
-        is_first = stored.where(~is_new).isEmpty()
-        revision = trace_revision(stored, None if is_first else stored.where(is_new))
+        stored = log.read().select(*REBUILD_COLUMNS, "session_key", "batch")
+        is_new = F.col("batch") == batch
+        changed = None if stored.where(~is_new).isEmpty() else is_new
+        revision = trace_revision(report_input(stored, None, self._rules), changed)
         if revision:
             rebuilt = measure_sessions(revision.events, self._rules)
-            self._sessions.upsert(rebuilt.join(revision.keys, SESSION, "semi"), revision.keys)
+            self._sessions.upsert(revision.narrow(rebuilt, *SESSION), revision.keys)
         return revision

@@ -1,9 +1,9 @@
 """The stored table of treated events, which every report can read instead of the nested export."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.dates import DateRange, compact_day
@@ -12,13 +12,17 @@ from clicktrail.operators.normalize import (
     normalize_events,
     recover_mistyped_params,
 )
-from clicktrail.sources.deliveries import DAILY, ORIGINS, Delivery, daily_delivery
+from clicktrail.sources.deliveries import DAILY, ORIGINS, Delivery, daily_delivery, stored_shard
 from clicktrail.sources.export import scan_shards
 from clicktrail.sources.ledger import Ledger
 from clicktrail.sources.schemas import RAW_EVENTS
 from clicktrail.sources.tables import PartitionedTable, no_rows
 
-SHARDS_PER_COMMIT = 184
+ROWS_PER_COMMIT = 2_000_000_000
+
+# The ledger holds per shard its origin's rank, its version and whether it has the recovered
+# columns. A greater entry supersedes a lesser one, and this one is below all that are complete.
+_BEGUN = [-1, 0, False]
 
 
 class TreatedTable:
@@ -38,28 +42,31 @@ class TreatedTable:
         self._table = self._open()
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
-        return self._table.read(dates)
+        return self._table.read(dates).withColumn("table_suffix", stored_shard())
 
     def shards(self) -> list[str]:
         """The names of the shards that are stored completely."""
-        return sorted(self._ledger.read())
+        return sorted(name for name, state in self._ledger.read().items() if state != _BEGUN)
 
-    def load(self, delivery: Delivery, shards_per_commit: int = SHARDS_PER_COMMIT) -> list[str]:
+    def load(self, delivery: Delivery, rows_per_commit: int = ROWS_PER_COMMIT) -> list[str]:
         """Store the delivered shards that supersede what the table holds, and return their names.
 
-        Progress is recorded every `shards_per_commit` shards; a stop loses at most that much work.
+        Progress is recorded about every `rows_per_commit` events; a stop loses only that much work.
         """
         recovers, stored = self._recovers_params(), self._ledger.read()
         offered = {
-            shard: [ORIGINS.index(delivery.origin), version, recovers]
-            for shard, version in delivery.versions.items()
+            name: [ORIGINS.index(delivery.origin), shard.version, recovers]
+            for name, shard in delivery.shards.items()
         }
-        due = sorted(shard for shard in offered if offered[shard] > stored.get(shard, []))
-        for start in range(0, len(due), shards_per_commit):
-            shards = due[start : start + shards_per_commit]
-            events = delivery.events.where(F.col("table_suffix").isin(shards))
-            self._table.replace(_stored_form(events, delivery.origin, recovers), in_shards(shards))
-            self._ledger.record({shard: offered[shard] for shard in shards})
+        due = sorted(name for name in offered if offered[name] > stored.get(name, _BEGUN))
+        for names in _commits({name: delivery.shards[name].rows for name in due}, rows_per_commit):
+            # Only a shard that was begun before can have stale partitions to be searched for.
+            known = [name for name in names if name in stored]
+            self._ledger.record({name: _BEGUN for name in names if name not in stored})
+            events = delivery.events.where(F.col("table_suffix").isin(names))
+            rows = _stored_form(events, delivery.origin, recovers)
+            self._table.replace(rows, scope=stored_shard().isin(known) if known else None)
+            self._ledger.record({name: offered[name] for name in names})
         return due
 
     def add_recovered_params(self, *deliveries: Delivery) -> None:
@@ -81,7 +88,8 @@ class TreatedTable:
 
     def _open(self) -> PartitionedTable:
         sample = _stored_form(no_rows(self.spark, RAW_EVENTS), DAILY, self._recovers_params())
-        return PartitionedTable(self.spark, self.path, sample.schema, ["event_date", "table_suffix"])
+        partition_by = ["event_date", "table_suffix"]
+        return PartitionedTable(self.spark, self.path, sample.schema, partition_by)
 
 
 def backfill_shards(table: TreatedTable, data_dir: str, first: date, last: date) -> list[str]:
@@ -90,9 +98,16 @@ def backfill_shards(table: TreatedTable, data_dir: str, first: date, last: date)
     return table.load(daily_delivery(raw))
 
 
-def in_shards(shards: Sequence[str]) -> Column:
-    """Matches the stored partitions of these shards. Spark stores an empty name as null."""
-    return F.coalesce("table_suffix", F.lit("")).isin(list(shards))
+def _commits(sizes: dict[str, int], rows_per_commit: int) -> Iterator[list[str]]:
+    names, rows = [], 0
+    for name, size in sizes.items():
+        names.append(name)
+        rows += size
+        if rows >= rows_per_commit:
+            yield names
+            names, rows = [], 0
+    if names:
+        yield names
 
 
 def _stored_form(raw: DataFrame, origin: str, recovers: bool) -> DataFrame:

@@ -51,7 +51,7 @@ def journey_signals(steps: DataFrame) -> DataFrame:
 
 
 def train_journey_model(exposures: DataFrame) -> PipelineModel:
-    """Fit the chance to buy to `journey_signals`. No signal may lower it, so no credit is negative."""
+    """Fit the chance to buy to `journey_signals`. None may lower it, so no credit is negative."""
     # Laplace's rule: one plain journey of each outcome keeps thin or one-sided data usable.
     prior = exposures.sparkSession.range(2, numPartitions=1).select(F.lit([_ANY_CHANNEL]), "id")
     journeys = materialize(

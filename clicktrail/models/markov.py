@@ -28,7 +28,7 @@ _NEGLIGIBLE = 1e-17
 
 
 def markov_credit(steps: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
-    """Removal effects and credited journeys per channel of `journey_steps`, abandoned ones included."""
+    """Removal effects and credit per channel of `journey_steps`, abandoned journeys included."""
     closes = F.col("closes")
     moves = materialize(
         steps.groupBy(F.col("channel").alias("source"), F.col("next_channel").alias("target")).agg(

@@ -90,7 +90,8 @@ def _fit_resample(rows: pd.DataFrame) -> pd.DataFrame:
     days = pd.date_range(rows["event_date"].min(), rows["event_date"].max()).date
     shop = rows.groupby("event_date")[["demand", "revenue"]].sum().reindex(days, fill_value=0)
     demand, revenue = shop.to_numpy(float).T
-    spend = rows.dropna(subset="channel").pivot(index="event_date", columns="channel", values="spend")
+    paid = rows.dropna(subset="channel")
+    spend = paid.pivot(index="event_date", columns="channel", values="spend")
     spend = spend.reindex(days).fillna(0).clip(lower=0)
 
     week = np.arange(len(days)) // 7

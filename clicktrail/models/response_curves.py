@@ -85,7 +85,7 @@ def _baseline(demand: np.ndarray) -> np.ndarray:
 def _non_negative_fits(
     designs: np.ndarray, target: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ridge coefficients of at least 0, and squared errors, for a stack of regressor-by-day designs."""
+    """Ridge coefficients of at least 0, and squared errors, for many regressor-by-day designs."""
     gram, moments = designs @ designs.transpose(0, 2, 1), designs @ target
     gram += np.eye(gram.shape[1]) * (penalty + 1e-9)
     solutions = np.zeros_like(moments)

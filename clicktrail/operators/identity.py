@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE
 from clicktrail.functions.aggregates import sum_or_zero
-from clicktrail.operators.joins import look_up
+from clicktrail.operators.relational import look_up
 from clicktrail.runtime import write_and_reread
 
 # What broken tags send as the user id of a visitor who is not signed in.
@@ -41,7 +41,7 @@ def stitch_people(events: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_U
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked nodes, each `node` that is not its component's least, and that `root`.
+    """From two columns of linked nodes, each component's least (`root`) with every other `node`.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). A chain takes about the logarithm of its length in passes. Both
@@ -79,5 +79,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

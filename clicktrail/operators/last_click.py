@@ -99,7 +99,7 @@ def cut_at_hyphen(sessions: DataFrame, *labels: str) -> DataFrame:
 
 
 def blend_identities(sessions: DataFrame) -> DataFrame:
-    """Add `attr_w_user_id`: the user's last click, unless the device has a newer, non-direct one."""
+    """Add `attr_w_user_id`: the user's last click, unless the device's is newer and not direct."""
     by_device, by_user = F.col("session_attribution"), F.col("session_attribution_user_id")
     newer = F.col("session_attribution_date") > F.zeroifnull("session_attribution_date_user_id")
     blended = F.when(newer & (by_device != DIRECT), by_device).otherwise(by_user)

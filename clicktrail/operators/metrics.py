@@ -30,7 +30,8 @@ def money_measures(counted: Column | None = None) -> dict[str, Measure]:
 def add_shipping_to_revenue(sessions: DataFrame) -> DataFrame:
     """Count all quoted shipping, as `shipping` and in `total_revenue`, which then needs both."""
     quoted = F.col("quoted_shipping")
-    return sessions.withColumns({"shipping": quoted, "total_revenue": F.col("total_revenue") + quoted})
+    gross = F.col("total_revenue") + quoted
+    return sessions.withColumns({"shipping": quoted, "total_revenue": gross})
 
 
 def tracked_purchases(events: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def events_with_session_id(treated: DataFrame) -> DataFrame:
 
 
 def session_metrics(treated: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-    """`money_measures` and `distinct_transactions` per device and exported, unrepaired session id."""
+    """`money_measures` and `distinct_transactions` per device and unrepaired session id."""
     transactions = F.count_distinct(real_transaction(F.col("ec_transaction_id")))
     return (
         events_with_session_id(treated)

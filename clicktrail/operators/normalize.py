@@ -180,7 +180,7 @@ def flatten_ecommerce(raw: DataFrame) -> DataFrame:
 def extract_event_params(
     raw: DataFrame, params: Sequence[Param] = TREATED_PARAMS, strict: bool = False
 ) -> DataFrame:
-    """Add an `ep_` column per parameter. A repeated key gives its first value, or fails if `strict`."""
+    """Add an `ep_` column per parameter. Of a repeated key take the first, or fail if `strict`."""
     if strict:
         check = F.assert_true(~repeats_param(params), "An event repeats an extracted parameter.")
         raw = raw.where(check.isNull())

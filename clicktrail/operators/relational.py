@@ -1,6 +1,6 @@
-"""A join that tolerates a very common key."""
+"""A join and a filter, phrased so that Spark plans them well."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,12 @@ def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     aliases = {column: f"_key_{column}" for column in key}
     matches = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute, such as URL tags.
+
+    A plain filter is pushed below the projections, with a full copy of a column's definition for
+    every mention of it. A generator that yields one row or none stays where it is put.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")

@@ -66,7 +66,7 @@ def repair_session_ids(
 
 
 def next_session_id(events: DataFrame, only: Column) -> DataFrame:
-    """The events that meet `only`, with `next_id`: the first session id at or after each of them."""
+    """The events that meet `only`, each with `next_id`: the first session id at or after it."""
     # The envoy is an extra copy of a row, so it does not matter which of tied rows it is made from.
     envoy = F.col("_envoy")
     copies = F.array(F.when(envoy, True), F.when(only, False))

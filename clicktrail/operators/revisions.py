@@ -6,11 +6,11 @@ device-day into or out of a session, and such a session may also have events wee
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
-from clicktrail.operators.repair import DEVICE_DAY, events_with_key, own_session_key
+from clicktrail.operators.repair import DEVICE_DAY, has_device_day, own_session_key
 from clicktrail.runtime import materialize
 
 
@@ -22,39 +22,49 @@ class Revision(NamedTuple):
         events: The whole device-days on which those sessions can have events.
         first_second: None of them started earlier, before or after the change.
         last_second: None of them started later.
+        is_total: Whether all events are new.
     """
 
     keys: DataFrame
     events: DataFrame
     first_second: int
     last_second: int
+    is_total: bool
 
+    def reaches(self, second: Column, lookback_seconds: int) -> Column:
+        """Whether a session starting at `second` could be a revised one, or inherit from one."""
+        return second.between(self.first_second, self.last_second + lookback_seconds)
 
-def trace_revision(treated: DataFrame, changed: DataFrame | None = None) -> Revision | None:
+    def narrow(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The rows that agree with a revised session in some of its key columns."""
+        if self.is_total:
+            return rows
+        wanted = self.keys if list(by) == SESSION else materialize(self.keys.select(*by).distinct())
+        return rows.join(wanted, list(by), "semi")
+
+
+def with_own_key(treated: DataFrame) -> DataFrame:
+    """Add as `session_key` the only key that an event can bring into being."""
+    return treated.withColumn("session_key", own_session_key())
+
+
+def trace_revision(events: DataFrame, changed: Column | None = None) -> Revision | None:
     """The reach of the `changed` events, by default all; None if no session can be affected.
 
-    `treated` must include the changed events, even those that are being removed.
+    `events` went through `with_own_key`, and still include any that are being removed.
     """
-    events = events_with_key(treated)
-    touched = events if changed is None else _on_device_days(events, events_with_key(changed))
-    keys = materialize(_with_own_key(touched).select(SESSION).distinct())
-    if changed is not None:
-        events = _on_device_days(events, _bearing_keys(events, keys))
-    second = F.col("event_timestamp_seconds")
-    first_second, last_second = events.agg(F.min(second), F.max(second)).first()
-    return None if first_second is None else Revision(keys, events, first_second, last_second)
-
-
-def _with_own_key(events: DataFrame) -> DataFrame:
-    return events.withColumn("session_key", own_session_key())
-
-
-def _bearing_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
-    # Keys are close to epoch seconds, so their range lets Parquet statistics skip older files.
-    low, high = keys.agg(F.min("session_key"), F.max("session_key")).first()
-    by_id, by_second = F.col("ep_ga_session_id"), F.col("event_timestamp_seconds")
-    candidates = events.where(by_id.between(low, high) | by_second.between(low, high))
-    return _with_own_key(candidates).join(keys, SESSION, "semi")
+    key, second = F.col("session_key"), F.col("event_timestamp_seconds")
+    events = events.where(has_device_day() & key.isNotNull())
+    if changed is None:
+        keys = events.select(SESSION).distinct()
+    else:
+        touched = _on_device_days(events, events.where(changed))
+        keys = materialize(touched.select(SESSION).distinct())
+        # Keys are close to epoch seconds, so their range lets Parquet statistics skip older files.
+        nearby = events.where(key.between(*keys.agg(F.min(key), F.max(key)).first()))
+        events = materialize(_on_device_days(events, nearby.join(keys, SESSION, "semi")))
+    first, last = events.agg(F.min(second), F.max(second)).first()
+    return None if first is None else Revision(keys, events, first, last, changed is None)
 
 
 def _on_device_days(events: DataFrame, examples: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def summarize_sessions(
     measures: Mapping[str, Measure] | None = None,
     tolerance: int = REPAIR_TOLERANCE_SECONDS,
 ) -> DataFrame:
-    """One row per repaired session of labelled events, with these columns and any further `measures`.
+    """One row per repaired session of labelled events, with any `measures` after these columns.
 
     * `event_date`, `start_second`: date and epoch second of the first event.
     * `user_id`: the first one seen, which stands for the whole session.

@@ -67,7 +67,7 @@ def with_slice(rows: DataFrame, time: str, ticks_per_second: int = 1) -> DataFra
 
 
 def envoy_meeting(identity: Sequence[str]) -> WindowSpec:
-    """Partitions in which an identity's envoys are together, while other rows keep to their slice."""
+    """Partitions that bring an identity's envoys together, while other rows keep to their slice."""
     return Window.partitionBy(*identity, F.when(~F.col("_envoy"), F.col("_slice")))
 
 

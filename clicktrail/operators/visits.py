@@ -22,10 +22,10 @@ def inactivity_visits(events: DataFrame, gap_seconds: int = INACTIVITY_SECONDS)
         "begins": Measure(F.min, time),
         "ends": Measure(F.max, time),
         "events": total(F.lit(1)),
-        "entry_touch": at_start(F.col("touch_label")),
+        "touch": at_start(F.col("touch_label")),
         "revenue": total(F.col("ec_purchase_revenue")),
     }
-    # Events within one period as long as the gap cannot be in different visits, so they merge first.
+    # Events within one period as long as the gap are all in the same visit, so they merge first.
     periods = events.withColumn("period", floor_to(time, gap))
     bursts = aggregate_by_session(periods, measures, split_by=["period"])
 
@@ -40,6 +40,6 @@ def inactivity_visits(events: DataFrame, gap_seconds: int = INACTIVITY_SECONDS)
         F.max("ends").alias("end_timestamp"),
         F.sum("events").alias("events"),
         F.count_distinct("session_key").alias("repaired_sessions"),
-        F.min(F.when(begins == F.col("start_timestamp"), F.col("entry_touch"))).alias("entry_touch"),
+        F.min(F.when(F.col("start_timestamp") == begins, F.col("touch"))).alias("entry_touch"),
         sum_or_zero("revenue").alias("revenue"),
     )

@@ -38,7 +38,8 @@ def reported_sessions(treated: DataFrame, dates: DateRange | None, rules: Rules)
         relevant = sessions.where(dates.covers() | F.isnotnull("last_touch"))
         credited = trim_to_report_window(credit_sessions(relevant, rules), dates)
     if rules.distinct_transactions:
-        credited = _with_transactions(credited, scan_report_window(events, dates) if dates else events)
+        paying = scan_report_window(events, dates) if dates else events
+        credited = _with_transactions(credited, paying)
     return settle_labels(credited, rules)
 
 
@@ -57,7 +58,8 @@ def measure_sessions(
     `session_metrics` would, without a second scan and shuffle of the events. `counted_events` is 0
     for the sessions that such a join would lose.
     """
-    counted = F.isnotnull("event_timestamp" if rules.metrics_on_repaired_key else "ep_ga_session_id")
+    needed = "event_timestamp" if rules.metrics_on_repaired_key else "ep_ga_session_id"
+    counted = F.isnotnull(needed)
     if money_dates:
         counted &= money_dates.covers()
     measures = {
@@ -105,7 +107,8 @@ def settle_labels(credited: DataFrame, rules: Rules) -> DataFrame:
 
 
 def report_totals(rows: DataFrame, rules: Rules) -> DataFrame:
-    return metrics.total_by_channel(rows, ["session_attribution"] if rules.show_device_label else [])
+    split_by = ["session_attribution"] if rules.show_device_label else []
+    return metrics.total_by_channel(rows, split_by)
 
 
 def _with_transactions(sessions: DataFrame, events: DataFrame) -> DataFrame:

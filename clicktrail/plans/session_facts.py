@@ -43,7 +43,8 @@ def session_totals(events: DataFrame, **measures: Measure) -> DataFrame:
         "revenue": total(F.zeroifnull("ec_purchase_revenue")),
         "engaged": Measure(F.bool_or, F.col("engaged")),
     }
-    return summarize_sessions(events.withColumn("engaged", engaged.eqNullSafe(True)), totals | measures)
+    flagged = events.withColumn("engaged", engaged.eqNullSafe(True))
+    return summarize_sessions(flagged, totals | measures)
 
 
 def session_facts(treated: DataFrame, **measures: Measure) -> DataFrame:

@@ -26,7 +26,7 @@ def event_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracking_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and platform, the events that lack consent or need their session or source repaired."""
+    """Per day and platform, the events that lack consent or need a session or source repaired."""
     return tracking.tracking_health(inputs.treated(spark, data_dir))
 
 
@@ -81,7 +81,7 @@ def acquisition_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_graph_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily channel totals when even anonymous sessions inherit from their owner's other devices."""
+    """Daily channel totals when even anonymous sessions inherit from their owner's devices."""
     people = stitch_people(inputs.raw(spark, data_dir))
     return breakdowns.by_person_last_click(inputs.facts(spark, data_dir), people)
 
@@ -92,7 +92,7 @@ def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each on-site promotion's views and clicks, and the purchases that it was last clicked before."""
+    """Each on-site promotion's views and clicks, and the purchases that followed it last."""
     return shopping.promotion_credit(inputs.treated(spark, data_dir))
 
 

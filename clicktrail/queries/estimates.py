@@ -61,7 +61,8 @@ def purchase_propensity(
     spark: SparkSession, data_dir: str, score_from: date = FIRST_SCORED_DATE
 ) -> DataFrame:
     """The chance that each recent session buys, by a model of the sessions before them."""
-    past, recent = _split(propensity.propensity_examples(inputs.treated(spark, data_dir)), score_from)
+    examples = propensity.propensity_examples(inputs.treated(spark, data_dir))
+    past, recent = _split(examples, score_from)
     model_path = f"{scratch_folder(spark, 'propensity')}/model"
     propensity.train_propensity(past, model_path)
     scored = propensity.score_propensity(recent, model_path)

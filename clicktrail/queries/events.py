@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktrail.functions.dates import DateRange
 from clicktrail.functions.params import TREATED_PARAMS
 from clicktrail.operators import normalize, touches
 from clicktrail.operators.last_click import LOOKBACK_DAYS
+from clicktrail.operators.relational import where_computed
 from clicktrail.queries import inputs
 from clicktrail.queries.inputs import EVENT_COLUMNS, REPORT_DATES, RUN_DATE
 from clicktrail.sources import export
@@ -41,7 +43,8 @@ def flatten_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's user, consent, place and device."""
     nested = normalize.CONSENT_FIELDS | normalize.PLACE_FIELDS | normalize.DEVICE_FIELDS
     events = normalize.flatten_context(inputs.raw(spark, data_dir))
-    return events.select(*EVENT_COLUMNS, "user_id", "is_active_user", "platform", "stream_id", *nested)
+    flat = ("user_id", "is_active_user", "platform", "stream_id")
+    return events.select(*EVENT_COLUMNS, *flat, *nested)
 
 
 def flatten_traffic_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +162,7 @@ def extract_utm_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         touches.extract_utm(inputs.treated(spark, data_dir))
         .transform(touches.extract_utm, decode=False, prefix="raw_utm_")
         .select(*EVENT_COLUMNS, *tags)
-        .dropna(how="all", subset=tags)
+        .transform(where_computed, F.coalesce(*tags).isNotNull())
     )
 
 
@@ -172,11 +175,12 @@ def build_channel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_utm_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's standard touch, beside the fields and URL tags that it was chosen from."""
     events = touches.label_with_url_fallback(inputs.treated(spark, data_dir))
-    return events.select(*EVENT_COLUMNS, "source", "medium", "utm_source", "utm_medium", "touch_label")
+    candidates = ("source", "medium", "utm_source", "utm_medium")
+    return events.select(*EVENT_COLUMNS, *candidates, "touch_label")
 
 
 def label_touches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's touch in the range reports, its touch in the daily report, and its native label."""
+    """Each event's touch in the range reports and in the daily report, and its native label."""
     daily = touches.label_without_url(inputs.treated(spark, data_dir))
     events = touches.label_with_url_fallback(daily.withColumnRenamed("touch_label", "daily_label"))
     return events.select(*EVENT_COLUMNS, "touch_label", "daily_label", "ga_session_attr")

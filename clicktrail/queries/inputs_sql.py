@@ -88,9 +88,9 @@ def _prefixed(struct: str, prefix: str, fields: str) -> str:
     return ", ".join(f"{struct}.{field} AS {prefix}{field}" for field in fields.split())
 
 
-def _corrected(field: str, first_user_field: str, search: str, display: str) -> str:
+def _corrected(field: str, first_user_field: str, flag: str, search: str, display: str) -> str:
     return f"""if(is_first_visit AND tags.{field} IS NULL, traffic_source.{first_user_field},
-        coalesce({search}, if(is_display_click, '{display}', NULL), tags.{field})
+        coalesce(if({flag}, '{search}', NULL), if(is_display_click, '{display}', NULL), tags.{field})
     ) AS treated_{field}"""
 
 
@@ -134,9 +134,9 @@ STAGES = {
             {_prefixed("tags", "collected_traffic_source_", "manual_source manual_medium")},
             tags.manual_campaign_name AS collected_traffic_source_manual_campaign_name,
             tags.manual_content AS "CONTEUDO_ANUNCIO", tags.manual_term AS "KEYWORD", tags.gclid,
-            {_corrected("manual_source", "source", "if(is_search_click, 'google', NULL)", "dbm")},
-            {_corrected("manual_medium", "medium", "if(is_search_click, 'cpc', NULL)", "cpm")},
-            {_corrected("manual_campaign_name", "name", "if(is_disguised, '(cpc)', NULL)", "(cpm)")},
+            {_corrected("manual_source", "source", "is_search_click", "google", "dbm")},
+            {_corrected("manual_medium", "medium", "is_search_click", "cpc", "cpm")},
+            {_corrected("manual_campaign_name", "name", "is_disguised", "(cpc)", "(cpm)")},
             if(origem_dados = 'web',
                MAP {{'desktop': 'Site Desktop', 'mobile': 'Site Mobile', 'tablet': 'Site Mobile'}}
                    [lower(device.category)],

@@ -28,7 +28,7 @@ from clicktrail.sources.deliveries import (
     restated_delivery,
     restated_versions,
 )
-from clicktrail.sources.export import dated_within, read_table, scan_daily_shard, table_path
+from clicktrail.sources.export import dated_within, read_as_stored, read_table, scan_daily_shard
 from clicktrail.sources.json_lines import LOADED
 
 BACKFILL_SHARDS = DateRange(date(2025, 9, 1), date(2026, 1, 12))
@@ -36,7 +36,9 @@ NIGHTS = DateRange(date(2026, 1, 11), RUN_DATE)
 SNAPSHOT_INSTANT = datetime(2026, 1, 13, 3, tzinfo=timezone.utc)
 
 
-def write_treated_events(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def write_treated_events(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Store yesterday's shard in a treated table, and read its rows back."""
     table = _treated_table(spark)
     table.load(daily_delivery(scan_daily_shard(spark, data_dir, run_date)))
@@ -95,7 +97,8 @@ def recover_mistyped_params(spark: SparkSession, data_dir: str) -> DataFrame:
     table.load(shards)
     table.add_recovered_params(shards)
     gained = sum(
-        (F.isnotnull(full) & F.isnull(plain)).cast("int") for full, plain in RECOVERED_COLUMNS.items()
+        (F.isnotnull(full) & F.isnull(plain)).cast("int")
+        for full, plain in RECOVERED_COLUMNS.items()
     )
     events = table.read().select(*EVENT_COLUMNS, *RECOVERED_COLUMNS, gained.alias("recovered"))
     return events.where(F.col("recovered") > 0)
@@ -137,7 +140,7 @@ def last_touch_snapshot(
 
 def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that would break or escape attribution; count findings per shard."""
-    as_stored = spark.read.parquet(table_path(data_dir, "raw_events"))
+    as_stored = read_as_stored(spark, data_dir, "raw_events")
     return intake.validate_export(as_stored, scratch_folder(spark, "validated"))
 
 

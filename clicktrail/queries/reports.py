@@ -39,7 +39,9 @@ def device_range_report(
     return _report(spark, data_dir, dates, DEVICE_RANGE)
 
 
-def blended_report(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
+def blended_report(
+    spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
+) -> DataFrame:
     """The web report in which a signed-in user's apps and other devices can pass on credit."""
     return _report(spark, data_dir, dates, BLENDED)
 
@@ -51,12 +53,14 @@ def extended_history_report(
     history_days: int = 90,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """The blended report over many months, reading more history than touches can be inherited over."""
+    """The blended report over many months, reading more history than the lookback reaches."""
     rules = BLENDED.but(history_days=history_days, lookback_days=lookback_days)
     return _report(spark, data_dir, dates, rules)
 
 
-def raw_utm_report(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
+def raw_utm_report(
+    spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
+) -> DataFrame:
     """The device range report with touches taken only from the tags in undecoded URLs."""
     return _report(spark, data_dir, dates, DEVICE_RANGE.but(label_touches=label_from_raw_url))
 
@@ -106,7 +110,9 @@ def channel_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.channel_report(inputs.treated(spark, data_dir), rules=DEVICE_RANGE)
 
 
-def intraday_channel_report(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
+def intraday_channel_report(
+    spark: SparkSession, data_dir: str, today: date = RUN_DATE
+) -> DataFrame:
     """Today's provisional daily report, from the live feed on top of the daily shards."""
     dates = DateRange.single(today)
     raw = current_events(

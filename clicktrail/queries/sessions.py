@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.dates import DateRange, local_day
 from clicktrail.operators import identity, last_click, metrics, repair, touches, visits
-from clicktrail.operators.joins import look_up
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.sessions import per_native_label, per_platform_and_native_label
 from clicktrail.plans import channel_report
 from clicktrail.plans.rules import DEVICE_RANGE
@@ -239,7 +239,8 @@ def _usable_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_both_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return last_click.user_last_click(last_click.device_last_click(inputs.sessions(spark, data_dir)))
+    by_device = last_click.device_last_click(inputs.sessions(spark, data_dir))
+    return last_click.user_last_click(by_device)
 
 
 def _web_events(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:

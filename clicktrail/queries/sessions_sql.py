@@ -120,7 +120,9 @@ IDENTITY_GRAPH = """
         count(DISTINCT user_id) AS person_users
     FROM reached LEFT JOIN links USING (linked) GROUP BY ALL"""
 
-SESSION_METRICS = _per_exported_id("purchase_events, distinct_transactions, shipping, total_revenue")
+SESSION_METRICS = _per_exported_id(
+    "purchase_events, distinct_transactions, shipping, total_revenue"
+)
 SESSION_PURCHASE_EVENTS = _per_exported_id("purchase_events")
 SESSION_DISTINCT_TRANSACTIONS = _per_exported_id("distinct_transactions")
 SESSION_SHIPPING = _per_exported_id("shipping")

@@ -7,49 +7,56 @@ shard names are bounded by the calendar and are safe to collect.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Origins of a shard, from the least to the most authoritative.
 INTRADAY, DAILY, RESTATED = ORIGINS = ("intraday", "daily", "restated")
 
 
-class Delivery(NamedTuple):
-    """Whole shards of one origin.
+class Shard(NamedTuple):
+    """One shard of a delivery. `version` is greater in newer deliveries of the same origin."""
+
+    version: int
+    rows: int
 
-    Attributes:
-        events: Their raw events, with the shard's name in `table_suffix`.
-        versions: Per shard, a number that is greater for newer deliveries of the same origin.
-    """
+
+class Delivery(NamedTuple):
+    """Whole shards of one origin: their raw events, and the shards by their `table_suffix`."""
 
     origin: str
     events: DataFrame
-    versions: dict[str, int]
+    shards: dict[str, Shard]
 
 
 def shard_names(raw: DataFrame) -> list[str]:
     return sorted(shard for (shard,) in raw.select("table_suffix").distinct().collect())
 
 
+def stored_shard() -> Column:
+    """The shard of a row in a table partitioned by shard, where Spark stores empty text as null."""
+    return F.coalesce("table_suffix", F.lit(""))
+
+
 def daily_delivery(raw: DataFrame) -> Delivery:
-    return Delivery(DAILY, raw, dict.fromkeys(shard_names(raw), 0))
+    return Delivery(DAILY, raw, _shards(raw, version=F.lit(0)))
 
 
 def restated_delivery(restated: DataFrame) -> Delivery:
     """The latest export of each restated shard."""
     exported = F.unix_micros("exported_at")
-    versions = dict(restated.groupBy("table_suffix").agg(F.max(exported)).collect())
-    latest = [f"{shard}@{version}" for shard, version in versions.items()]
+    shards = _shards(restated, version=F.max(exported))
+    latest = [f"{name}@{shard.version}" for name, shard in shards.items()]
     events = restated.where(F.concat_ws("@", "table_suffix", exported).isin(latest))
-    return Delivery(RESTATED, events.drop("exported_at"), versions)
+    return Delivery(RESTATED, events.drop("exported_at"), shards)
 
 
 def intraday_delivery(feed: DataFrame) -> Delivery:
     """The live feed so far, without its redeliveries. The feed only grows, so longer is newer."""
     shard = F.regexp_replace("table_suffix", "^intraday_", "")
-    events = feed.withColumn("table_suffix", shard).drop("received_at")
-    versions = dict(events.groupBy("table_suffix").count().collect())
-    return Delivery(INTRADAY, events.distinct(), versions)
+    events = feed.drop("received_at").distinct().withColumn("table_suffix", shard)
+    shards = _shards(feed.withColumn("table_suffix", shard), version=F.count("*"))
+    return Delivery(INTRADAY, events, shards)
 
 
 def restated_versions(raw: DataFrame, restated: DataFrame) -> DataFrame:
@@ -63,6 +70,11 @@ def current_events(*deliveries: Delivery) -> DataFrame:
     ranked = sorted(deliveries, key=lambda delivery: ORIGINS.index(delivery.origin))
     events = ranked[0].events
     for delivery in ranked[1:]:
-        superseded = F.col("table_suffix").isin(list(delivery.versions))
+        superseded = F.col("table_suffix").isin(list(delivery.shards))
         events = events.where(~superseded).unionByName(delivery.events)
     return events
+
+
+def _shards(events: DataFrame, version: Column) -> dict[str, Shard]:
+    found = events.groupBy("table_suffix").agg(version, F.count("*")).collect()
+    return {name: Shard(*details) for name, *details in found}

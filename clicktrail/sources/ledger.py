@@ -19,8 +19,9 @@ class Ledger:
 
     def record(self, entries: dict) -> None:
         """Add or update entries, all at once."""
-        page = f"{len(self._pages()):08d}.json"
-        self._folder.write_text(page, json.dumps(self.read() | entries))
+        if entries:
+            page = f"{len(self._pages()):08d}.json"
+            self._folder.write_text(page, json.dumps(self.read() | entries))
 
     def _pages(self) -> list[str]:
         return [name for name in self._folder.names() if name.endswith(".json")]

@@ -122,7 +122,8 @@ class KeyedTable:
         self.key = list(key)
         self._bucket = bucket.cast(BUCKET.dataType).alias(BUCKET.name)
         self._rows_move = rows_move
-        self._table = PartitionedTable(spark, path, StructType([*self.schema, BUCKET]), [BUCKET.name])
+        stored_schema = StructType([*self.schema, BUCKET])
+        self._table = PartitionedTable(spark, path, stored_schema, [BUCKET.name])
         self._staging = self._table.folder / "_staging"
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
@@ -136,6 +137,9 @@ class KeyedTable:
 
         If given, `revised_keys` must include the keys of `rows`; its other keys are deleted.
         """
+        if self._is_new():
+            self._table.replace(self._bucketed(rows))
+            return
         if revised_keys is None:
             revised_keys = rows = materialize(rows)
 
@@ -151,7 +155,10 @@ class KeyedTable:
         label: str | None = None,
     ) -> None:
         """Pool `changes` with the stored rows and let `combine` reduce them to one row per key."""
-        changes = materialize(changes.to(self.schema))
+        if label is None and self._is_new():
+            self._table.replace(self._bucketed(combine(changes)))
+            return
+        changes = materialize(combine(changes).to(self.schema))
         buckets = self._touched_buckets(changes)
         self.rewrite(buckets, lambda stored: combine(stored.unionByName(changes)), label)
 
@@ -166,14 +173,10 @@ class KeyedTable:
         self.finish_interrupted()
         if not buckets or (label and self._table.is_done(label)):
             return
-        rows = change(self.read(buckets)).to(self.schema).select("*", self._bucket)
-        if label is None and not self._table.exists():
-            self._table.replace(rows)
-            return
         name = uuid.uuid4().hex
         stage = self._staging / name
         stage.make()
-        rows.write.parquet(f"{stage.path}/rows")
+        self._bucketed(change(self.read(buckets))).write.parquet(f"{stage.path}/rows")
         stage.write_text("ready", json.dumps({"label": label or name, "buckets": sorted(buckets)}))
         self._publish(stage)
         stage.discard()
@@ -184,6 +187,14 @@ class KeyedTable:
             if self._staging.holds_file(f"{name}/ready"):
                 self._publish(self._staging / name)
 
+    def _is_new(self) -> bool:
+        """A first write has nothing to lose, so it needs no staging."""
+        self.finish_interrupted()
+        return not self._table.exists()
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).select("*", self._bucket)
+
     def _touched_buckets(self, changes: DataFrame) -> set[int]:
         buckets = self.buckets_of(changes)
         if self._rows_move:

@@ -40,13 +40,12 @@ class DeviceLastClickStream(StreamJob):
         if revision is None:
             return
         lookback = self._lookback_days * SECONDS_PER_DAY
-        devices = materialize(revision.keys.select(DEVICE).distinct())
-        sessions = self._store.started_between(
-            revision.first_second - lookback, revision.last_second + lookback
-        )
+        start = F.col("start_second")
+        donors_and_heirs = revision.first_second - lookback, revision.last_second + lookback
+        sessions = self._store.read().where(start.between(*donors_and_heirs))
         credited = materialize(
-            device_last_click(sessions.join(devices, DEVICE, "semi"), self._lookback_days)
-            .where(F.col("start_second") >= revision.first_second)
+            device_last_click(revision.narrow(sessions, DEVICE), self._lookback_days)
+            .where(revision.reaches(start, lookback))
             .to(self._credited.schema)
         )
         self._credited.upsert(credited, revision.keys.union(credited.select(SESSION)))
@@ -76,7 +75,7 @@ class ChannelReportStream(StreamJob):
             return
         lookback = self._rules.lookback_days * SECONDS_PER_DAY
         sessions, start = self._store.read(), F.col("start_second")
-        heirs = sessions.where(start.between(revision.first_second, revision.last_second + lookback))
+        heirs = sessions.where(revision.reaches(start, lookback))
         days = heirs.select("event_date").union(revision.events.select("event_date")).distinct()
         affected = F.col("event_date").isin([day for (day,) in days.collect()])
 

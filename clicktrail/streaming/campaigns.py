@@ -15,6 +15,7 @@ from clicktrail.functions.dates import (
     week_bucket,
 )
 from clicktrail.operators.normalize import normalize_events
+from clicktrail.operators.relational import where_computed
 from clicktrail.operators.touches import label_with_url_fallback
 from clicktrail.runtime import materialize
 from clicktrail.sources.tables import KeyedTable, PartitionedTable
@@ -117,7 +118,7 @@ def _live_touches(feed: DataFrame) -> DataFrame:
         label_with_url_fallback(treated)
         .withColumnRenamed("touch_label", "channel")
         .select(DEVICE, "event_timestamp", "event_name", "channel", *extras)
-        .dropna(subset=["event_timestamp", "channel"])
+        .transform(where_computed, F.isnotnull("event_timestamp") & F.isnotnull("channel"))
     )
 
 

@@ -32,7 +32,7 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Process a batch `every` interval, such as "5 minutes"; by default, stop once caught up."""
+        """Run a batch `every` interval, such as "5 minutes"; by default, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return [
             writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")

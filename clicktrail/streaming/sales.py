@@ -87,7 +87,7 @@ class UniquePurchaseStream(StreamJob):
         return purchases.select("transaction_id", *_DELIVERY, F.lit(1).alias("deliveries"))
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        self._purchases.merge(_first_deliveries(batch), _first_deliveries, label=name)
+        self._purchases.merge(batch, _first_deliveries, label=name)
 
     def result(self) -> DataFrame:
         return self._purchases.read().drop("received_at")

@@ -33,7 +33,7 @@ TOUCHES = (
 )
 NATIVES = (None, None, "(not set) / (not set)", "google / organic", "ads / cpc", SAFEFRAME, DIRECT)
 URLS = (
-    *("https://shop.example/", "https://shop.example/p#top", "https://shop.example/p!?wbraid=1", ""),
+    *("", "https://shop.example/", "https://shop.example/p#top", "https://shop.example/p!?wbraid"),
     *("/?utm_source=a+b&utm_medium=c%C3%A9", "/?x_utm_source=a%26b&utm_medium=c#top"),
     *("/?utm_source=100%&utm_medium=a+b", "/?utm_source=%E9&utm_medium=%F0%9F", "/?utm_source="),
     *("/?utm%5Fsource=a&%75tm_medium=b", "/?utm_source=autm_source=b&utm_medium=%+1\n"),
@@ -78,7 +78,8 @@ def _events(rng: random.Random, sessions: int, days: tuple[int, ...]) -> list[di
         first = rng.randrange(len(SECONDS))
         session = int(noon + SECONDS[first]) + rng.choice((0, 0, 0, 1, 1800, 1801, -30 * DAY))
         for _ in range(rng.choice((1, 1, 2, 3, 8))):
-            row = _event(rng, noon + rng.choice(SECONDS[first : first + 4]), session, device, native)
+            at = noon + rng.choice(SECONDS[first : first + 4])
+            row = _event(rng, at, session, device, native)
             rows.append(row)
             if rng.random() < 0.05:
                 rows.append(row | {"table_suffix": _shard(noon + rng.choice((0, DAY)))})

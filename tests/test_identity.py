@@ -19,7 +19,8 @@ def test_long_chains_and_hubs_collapse_in_few_passes(spark, monkeypatch):
 
 
 def test_placeholders_link_nothing_and_ids_of_different_kinds_stay_apart(spark):
-    sign_ins = [("a", "b"), ("b", "undefined"), ("c", "undefined"), ("c", "b"), ("c", "x"), (None, "y")]
+    sign_ins = [("a", "b"), ("c", "b"), ("c", "x"), (None, "y")]
+    sign_ins += [("b", "undefined"), ("c", "undefined")]
     raw = frame(spark, [event(device=device, user=user) for device, user in sign_ins])
     people = identity.stitch_people(raw)
     assert values(people, *people.columns, by="user_pseudo_id") == [

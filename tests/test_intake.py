@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clicktrail.jobs import intake
 from clicktrail.jobs.order_table import OrderTable
 from clicktrail.operators.normalize import treated_columns
-from clicktrail.queries.maintenance import load_json_export
+from clicktrail.queries.maintenance import load_json_export, validate_raw_export
 from clicktrail.sources.export import read_table
 from clicktrail.sources.json_lines import parse_export_lines
 from clicktrail.sources.schemas import EVENT, SchemaMismatch
@@ -18,7 +18,8 @@ from tests.comparison import assert_same_rows
 LINES = {
     "blank": [None, "", "   "],
     "malformed": [
-        *("\t", "42", "null", "[{}]", '"{}"', '{"event_name": "cut', "{} x", "{}{}", "{},{}", "{}]"),
+        *("\t", "42", "null", "[{}]", '"{}"', '{"event_name": "cut'),
+        *("{} x", "{}{}", "{},{}", "{}]"),
         *("{'event_name': 'x'}", '{"a": NaN}', '{"a": 1,}', '{"unknown": [1, }'),
     ],
     "wrong_type": [
@@ -118,10 +119,16 @@ def test_validation_keeps_good_rows_unchanged_and_says_why_others_are_set_aside(
     assert values(quarantined, "findings") == [["bad_date", "no_device"], ["repeated_param"]]
 
 
+def test_the_deduplicated_export_is_a_valid_input_of_the_other_jobs(spark, tmp_path):
+    intake.deduplicate_export(frame(spark, [event()] * 2), str(tmp_path / "raw_events.parquet"))
+    counts = validate_raw_export(spark, str(tmp_path))
+    assert values(counts, "table_suffix", "accepted", by="accepted") == [("20251201", 1)]
+
+
 def test_only_exact_copies_are_dropped_and_only_once(spark):
     one, other = param("a", 1), param("b", 2)
     distinct = [
-        *(event(event_params=entries) for entries in (None, [], [None], [one, other], [other, one])),
+        *(event(event_params=each) for each in (None, [], [None], [one, other], [other, one])),
         event(geo={}),
     ]
     copies = [row | {"table_suffix": "20251202"} for row in distinct]
@@ -133,7 +140,7 @@ def test_only_exact_copies_are_dropped_and_only_once(spark):
 def test_an_older_or_repeated_update_never_displaces_a_newer_one(spark, tmp_path):
     def update(number, day, status):
         at = datetime.fromtimestamp(T + day * DAY, timezone.utc)
-        return {"update_id": number, "transaction_id": "T", "order_status": status, "updated_at": at}
+        return dict(update_id=number, transaction_id="T", order_status=status, updated_at=at)
 
     orders = OrderTable(spark, str(tmp_path))
     placed = update(9, 0, "placed")

@@ -13,7 +13,7 @@ from clicktrail.models.forecast import forecast_sessions
 from clicktrail.models.markov import markov_credit
 from clicktrail.models.media_mix import media_mix
 from clicktrail.queries import estimates, inputs, inputs_sql, maintenance_sql
-from tests.builders import DAY, T, event, purchase, treated, values, visit
+from tests.builders import DAY, T, purchase, treated, values, visit
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -152,7 +152,8 @@ def test_media_mix_finds_a_planted_effect_and_sees_through_spend_that_follows_de
     revenue = 100 * demand + effect + rng.normal(0, 30, len(days))
 
     daily = pd.DataFrame({"event_date": days, "revenue": revenue / demand})
-    facts = daily.loc[daily.index.repeat(demand)].assign(channel="search", entry_touch="x / organic")
+    facts = daily.loc[daily.index.repeat(demand)]
+    facts = facts.assign(channel="search", entry_touch="x / organic")
     budgets = pd.DataFrame({"event_date": days, "radio": radio, "search": 10.0 * demand})
     spend = budgets.melt("event_date", var_name="channel", value_name="spend")
     result = media_mix(spark.createDataFrame(facts), spark.createDataFrame(spend), resamples=10)

@@ -48,8 +48,8 @@ def test_traffic_source_correction(spark, details, expected):
 
 
 def test_only_eight_digits_of_a_real_day_are_a_date(spark):
-    texts = ["20240229", "20250229", "2025011", "2025011T", "20250101\n", "00000101", "２0250101", None]
-    events = [event(T + n, event_date=text) for n, text in enumerate(texts)]
+    wrong = ["20250229", "2025011", "2025011T", "20250101\n", "00000101", "２0250101", None]
+    events = [event(T + n, event_date=text) for n, text in enumerate(["20240229", *wrong])]
     assert values(treated(spark, events), "event_date") == [date(2024, 2, 29)] + [None] * 7
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import DEVICE_DAILY, DateRange, channel_report
 from clicktrail.jobs.treated_table import TreatedTable
-from clicktrail.operators.joins import look_up
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.last_click import device_last_click, user_last_click
 from clicktrail.operators.sessions import summarize_sessions
 from clicktrail.queries import analyses, events, reports, sessions
@@ -47,8 +47,12 @@ def test_normalization_never_shuffles(spark, dirty_dir, explained):
     assert "Exchange" not in explained(events.normalize_events(spark, dirty_dir))
 
 
-@pytest.mark.parametrize("query", [events.normalize_events, reports.blended_report])
-def test_generated_methods_are_small_enough_to_compile(spark, configure, dirty_dir, explained, query):
+@pytest.mark.parametrize(
+    "query", [events.normalize_events, events.extract_utm_tags, reports.blended_report]
+)
+def test_generated_methods_are_small_enough_to_compile(
+    spark, configure, dirty_dir, explained, query
+):
     configure("spark.sql.adaptive.enabled", False)
     code = explained(query(spark, dirty_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_BYTES
@@ -72,7 +76,7 @@ def test_one_scan_no_join_and_no_python(spark, dirty_dir, explained, query):
 
 def test_dates_platform_and_columns_reach_the_raw_scan(spark, dirty_dir, explained):
     plan = explained(reports.device_range_report(spark, dirty_dir), "formatted")
-    (filters,), (columns,) = (re.findall(f"{key}: .*", plan) for key in ("PushedFilters", "ReadSchema"))
+    (filters,), (columns,) = re.findall("PushedFilters.*", plan), re.findall("ReadSchema.*", plan)
     assert "GreaterThanOrEqual(event_date,20251101)" in filters
     assert "EqualTo(platform,WEB)" in filters
     assert not re.search("geo|privacy_info|user_id|campaign_name|transaction_id", columns)

@@ -11,7 +11,8 @@ from tests.comparison import assert_same_rows, run_sql, sql_of
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Both results of each selected case. Planning takes most of the time, so cases overlap."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def compute(name, data_dir):
         query = QUERIES[name]

@@ -73,4 +73,5 @@ def test_a_refresh_follows_changes_to_other_days_and_devices(spark, tmp_path):
 def test_a_change_reaches_exactly_as_far_as_the_lookback(spark):
     change = visit(T - 20 * DAY, "late / ad")
     events = treated(spark, [change, visit(T + 10 * DAY), visit(T + 11 * DAY)])
-    assert affected_dates(events, treated(spark, [change]), DECEMBER, BLENDED) == [date(2025, 12, 11)]
+    reached = affected_dates(events, treated(spark, [change]), DECEMBER, BLENDED)
+    assert reached == [date(2025, 12, 11)]

@@ -35,7 +35,8 @@ def test_money_counts_once_per_native_label_unless_corrected(spark):
         (DIRECT, 10.0),
         ("b / email", 10.0),
     ]
-    assert reported(spark, rows, CORRECTED_BLENDED, CHANNEL, "total_revenue") == [("b / email", 10.0)]
+    corrected = reported(spark, rows, CORRECTED_BLENDED, CHANNEL, "total_revenue")
+    assert corrected == [("b / email", 10.0)]
 
 
 def test_a_purchase_without_a_session_id_is_lost_unless_corrected(spark):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import aggregated, earliest, total
+from clicktrail.jobs.session_store import write_session_facts
 from clicktrail.operators.repair import aggregate_by_session, repair_session_ids, usable_events
 from clicktrail.operators.timeline import SLICE_SETTING
 from clicktrail.operators.visits import inactivity_visits
@@ -65,7 +66,8 @@ def test_a_session_is_summarized_in_microsecond_order_across_midnight(spark):
     ]
     summary = session_totals(labelled_events(treated(spark, rows)))
     columns = ("event_date", "start_second", "user_id", "entry_touch", "last_touch", "events")
-    assert values(summary, *columns, by="events") == [(date(2025, 12, 1), T, "u2", None, "c / c", 5)]
+    expected = date(2025, 12, 1), T, "u2", None, "c / c", 5
+    assert values(summary, *columns, by="events") == [expected]
 
 
 def test_device_and_session_id_never_run_together(spark):
@@ -73,6 +75,12 @@ def test_device_and_session_id_never_run_together(spark):
     assert session_totals(labelled_events(events)).count() == 2
 
 
+def test_a_rerun_leaves_one_row_for_a_session_that_moved_to_another_date(spark, tmp_path):
+    write_session_facts(treated(spark, [event(T + DAY, 7)]), str(tmp_path))
+    table = write_session_facts(treated(spark, [event(T, 7), event(T + DAY, 7)]), str(tmp_path))
+    assert values(table.read(), "event_date", "events", by="events") == [(date(2025, 12, 1), 2)]
+
+
 def test_only_a_gap_of_over_half_an_hour_starts_a_visit(spark):
     rows = [event(T, 1), event(T + 1800, 2), event(T + 3600, 1), event(T + 5400.001, 1, "a / a")]
     visits = inactivity_visits(labelled_events(treated(spark, rows)))

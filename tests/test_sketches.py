@@ -62,7 +62,7 @@ def test_overlap_of_large_audiences(crowd):
 
 
 def test_quantiles_are_within_a_percent_in_rank(spark, dirty_dir):
-    steps = run_sql(analyses_sql.PURCHASE_JOURNEYS, dirty_dir).to_pandas().sort_values("step_number")
+    steps = run_sql(f"{analyses_sql.PURCHASE_JOURNEYS} ORDER BY step_number", dirty_dir).to_pandas()
     journeys = steps.groupby(["user_pseudo_id", "purchase_session_key"]).agg(
         channel=("channel", "last"),
         revenue=("journey_revenue", "last"),

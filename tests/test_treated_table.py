@@ -42,8 +42,9 @@ def live(spark, *names):
 
 def test_a_stopped_backfill_resumes_with_the_unfinished_shards(spark, table, tmp_path):
     shards = daily_delivery(frame(spark, EVENTS))
-    with stopped_at(Ledger, "record", call=2):
-        table.load(shards, shards_per_commit=1)
+    with stopped_at(Ledger, "record", call=4):
+        table.load(shards, rows_per_commit=1)
+    assert table.shards() == ["20251201"]
     assert table.load(shards) == ["20251202", "20251203"]
     assert table.load(shards) == []
     assert_same_rows(table.read().select(treated_columns()), treated(spark, EVENTS))
@@ -71,7 +72,7 @@ def test_the_best_delivery_wins_in_any_order(spark, table, order):
 def test_a_stopped_restatement_finishes_and_leaves_other_shards_untouched(spark, table, tmp_path):
     table.load(daily_delivery(frame(spark, EVENTS)))
     others = set(tmp_path.glob("*/table_suffix=2025120[13]/*"))
-    with stopped_at(Ledger, "record"):
+    with stopped_at(Ledger, "record", call=2):
         table.load(restated(spark, 1, "restated"))
     table.load(restated(spark, 1, "restated"))
     assert values(table.read(), "event_name") == ["on time", "on time", "restated", "undated"]
@@ -93,7 +94,8 @@ def test_recovered_columns_reach_old_and_new_shards(spark, table, tmp_path):
     assert_same_rows(table.read().select(treated_columns()), treated(spark, EVENTS))
 
     reopened = TreatedTable(spark, str(tmp_path))
-    reopened.load(daily_delivery(frame(spark, [event(T + 3 * DAY, params=(param("shipping", 8),))])))
+    newer = event(T + 3 * DAY, params=(param("shipping", 8),))
+    reopened.load(daily_delivery(frame(spark, [newer])))
     assert values(reopened.read().where("full_shipping > 0"), "event_date", "full_shipping") == [
         (date(2025, 12, 2), 7.0),
         (date(2025, 12, 4), 8.0),
