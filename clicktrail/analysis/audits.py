@@ -11,7 +11,12 @@ from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.dates import DateRange
 from clicktrail.functions.labels import DIRECT, or_direct
 from clicktrail.functions.purchases import is_purchase
-from clicktrail.operators.last_click import find_donors, last_click_credit, reconcile_native_label
+from clicktrail.operators.last_click import (
+    cut_at_hyphen,
+    find_donors,
+    last_click_credit,
+    reconcile_native_label,
+)
 from clicktrail.operators.metrics import tracked_purchases
 from clicktrail.operators.repair import repair_session_ids, usable_events
 from clicktrail.operators.sessions import per_native_label
@@ -82,6 +87,18 @@ def native_reclassification(facts: DataFrame) -> DataFrame:
     )
 
 
+def hyphen_cuts(facts: DataFrame) -> DataFrame:
+    """The channels that cutting at a hyphen renames, and how many share each short label."""
+    sharing = F.count("*").over(Window.partitionBy("cut_label"))
+    return (
+        facts.groupBy("channel", F.col("channel").alias("cut_label"))
+        .agg(session_count(), *sales_totals())
+        .transform(cut_at_hyphen, "cut_label")
+        .withColumn("channels_merged", sharing)
+        .where(F.col("channel") != F.col("cut_label"))
+    )
+
+
 def compare_lookbacks(sessions: DataFrame, days: Sequence[int] = LOOKBACKS_TO_COMPARE) -> DataFrame:
     """Channel credit of `session_totals` under several lookbacks.
 
@@ -157,6 +174,23 @@ def repeated_transactions(treated: DataFrame) -> DataFrame:
     )
 
 
+def displacing_touches(facts: DataFrame) -> DataFrame:
+    """Sessions whose last touch is not the channel that they are credited to, by both labels.
+
+    Such a touch earns nothing for its own session but displaces its channel for the later ones.
+    One that is mostly met on the way to a purchase is likely a payment page or a coupon site.
+    """
+    return (
+        facts.where(F.col("last_touch") != F.col("channel"))
+        .groupBy("channel", "last_touch")
+        .agg(
+            session_count(),
+            F.count_if(F.col("purchases") > 0).alias("buying_sessions"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+
+
 def cross_platform_flows(facts: DataFrame) -> DataFrame:
     """Where credit comes from and goes to when sessions inherit their user's last click."""
     credit = last_click_credit()

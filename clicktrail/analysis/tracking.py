@@ -1,10 +1,11 @@
 """How healthy the tracking is: what the export contains, and how much of it needs repair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE
 from clicktrail.functions.aggregates import sum_or_zero
+from clicktrail.functions.dates import parse_compact_day
 from clicktrail.functions.labels import UNAVAILABLE
 from clicktrail.functions.params import DOUBLE, INTEGER, TEXT, param_keys, repeats_any_key
 from clicktrail.operators.repair import repair_session_ids, usable_events
@@ -81,3 +82,25 @@ def tracking_health(treated: DataFrame) -> DataFrame:
         .groupBy("event_date", "platform")
         .agg(*(sum_or_zero(name).alias(name) for name in of_visitors | of_repairs | of_sources))
     )
+
+
+def arrival_delays(treated: DataFrame) -> DataFrame:
+    """Per platform, how many days after its date an event's shard (`table_suffix`) is dated.
+
+    The `_share_so_far` columns tell how complete a report is when it is run after that delay.
+    """
+    delay = F.datediff(parse_compact_day(F.col("table_suffix")), "event_date").alias("days_late")
+    measures = ("events", "revenue")
+    platform = Window.partitionBy("platform")
+    shares = {
+        f"{name}_share_so_far": F.try_divide(
+            F.sum(name).over(platform.orderBy("days_late")), F.sum(name).over(platform)
+        )
+        for name in measures
+    }
+    return (
+        treated.groupBy("platform", delay)
+        .agg(F.count("*").alias("events"), sum_or_zero("ec_purchase_revenue").alias("revenue"))
+        .where(F.isnotnull("days_late"))
+        .withColumns(shares)
+    )

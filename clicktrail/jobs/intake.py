@@ -1,6 +1,9 @@
 """Jobs that stand before treatment: validation, removal of repeats, and loading JSON lines."""
 
-from pyspark.sql import Column, DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE
@@ -10,7 +13,7 @@ from clicktrail.functions.params import INTEGER, param_value, repeats_param
 from clicktrail.functions.purchases import is_purchase
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.runtime import materialize
-from clicktrail.sources.deliveries import shard_names, stored_shard
+from clicktrail.sources.deliveries import daily_delivery, shard_names, stored_shard
 from clicktrail.sources.json_lines import LOADED, parse_export_lines
 from clicktrail.sources.schemas import RAW_EVENTS, require_schema
 from clicktrail.sources.tables import PartitionedTable
@@ -36,13 +39,14 @@ def validate_export(raw: DataFrame, folder: str) -> DataFrame:
         "no_session_id": param_value("ga_session_id", INTEGER).isNull(),
         "other_shard": has_date & (F.col("event_date") != F.col("table_suffix")),
     }
+    faulty = reduce(operator.or_, faults.values())
     findings = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
-    faulty = F.array_size(findings) > 0
+    accepted, quarantined = raw.where(~faulty), raw.where(faulty).withColumn("findings", findings)
 
-    scope = stored_shard().isin(shard_names(raw))
-    _write_shards(raw.where(~faulty), f"{folder}/accepted", scope)
-    quarantined = raw.where(faulty).withColumn("findings", findings)
-    _write_shards(quarantined, f"{folder}/quarantined", scope)
+    delivery = daily_delivery(raw)
+    scope = stored_shard().isin(list(delivery.shards))
+    _by_shard(accepted, f"{folder}/accepted").replace(accepted, scope, delivery.is_grouped)
+    _by_shard(quarantined, f"{folder}/quarantined").replace(quarantined, scope)
 
     counted = {"accepted": ~faulty, "quarantined": faulty} | faults | warnings
     return raw.groupBy("table_suffix").agg(
@@ -64,7 +68,8 @@ def drop_repeated_events(raw: DataFrame) -> DataFrame:
 
 def deduplicate_export(raw: DataFrame, path: str) -> DataFrame:
     """Write `drop_repeated_events` by shard, and count per shard what that left out."""
-    kept = _write_shards(drop_repeated_events(raw), path, stored_shard().isin(shard_names(raw)))
+    kept = _by_shard(raw, path)
+    kept.replace(drop_repeated_events(raw), scope=stored_shard().isin(shard_names(raw)))
 
     def tally(rows: DataFrame, is_kept: bool) -> DataFrame:
         return rows.select(
@@ -117,7 +122,5 @@ def load_json_lines(lines: DataFrame, folder: str, delivery: str) -> tuple[DataF
     )
 
 
-def _write_shards(rows: DataFrame, path: str, scope: Column) -> PartitionedTable:
-    table = PartitionedTable(rows.sparkSession, path, rows.schema, ["table_suffix"])
-    table.replace(rows, scope)
-    return table
+def _by_shard(like: DataFrame, path: str) -> PartitionedTable:
+    return PartitionedTable(like.sparkSession, path, like.schema, ["table_suffix"])

@@ -65,7 +65,8 @@ class TreatedTable:
             self._ledger.record({name: _BEGUN for name in names if name not in stored})
             events = delivery.events.where(F.col("table_suffix").isin(names))
             rows = _stored_form(events, delivery.origin, recovers)
-            self._table.replace(rows, scope=stored_shard().isin(known) if known else None)
+            scope = stored_shard().isin(known) if known else None
+            self._table.replace(rows, scope, delivery.is_grouped)
             self._ledger.record({name: offered[name] for name in names})
         return due
 

@@ -16,6 +16,7 @@ from clicktrail.analysis import (
 from clicktrail.columns import SESSION
 from clicktrail.operators.identity import stitch_people
 from clicktrail.operators.journeys import number_steps
+from clicktrail.operators.normalize import normalize_events
 from clicktrail.queries import inputs
 from clicktrail.sources.export import read_table
 
@@ -30,6 +31,22 @@ def tracking_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.tracking_health(inputs.treated(spark, data_dir))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each platform's events and revenue has arrived after 0, 1, 2 and more days."""
+    treated = normalize_events(inputs.raw(spark, data_dir), keep=["table_suffix"])
+    return tracking.arrival_delays(treated)
+
+
+def hyphen_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels that the blended report shortens or merges, with the revenue at stake."""
+    return audits.hyphen_cuts(inputs.facts(spark, data_dir))
+
+
+def mid_session_touch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which touches turn up in the middle of which channel's sessions and take over its credit."""
+    return audits.displacing_touches(inputs.facts(spark, data_dir))
+
+
 def native_reclassification_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions and revenue that move from each exported label to each final channel."""
     return audits.native_reclassification(inputs.facts(spark, data_dir))

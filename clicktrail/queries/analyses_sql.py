@@ -45,6 +45,29 @@ TRACKING_HEALTH_DAILY = statement("""
     FROM (FROM labelled UNION ALL BY NAME SELECT event_date, platform, repair FROM repaired)
     WHERE event_date IS NOT NULL GROUP BY ALL""")
 
+LATE_ARRIVAL_PROFILE = statement(
+    """
+    SELECT *, sum(events) OVER so_far / sum(events) OVER whole AS events_share_so_far,
+        sum(revenue) OVER so_far / nullif(sum(revenue) OVER whole, 0) AS revenue_share_so_far
+    FROM delays WHERE days_late IS NOT NULL
+    WINDOW whole AS (PARTITION BY platform), so_far AS (whole ORDER BY days_late)""",
+    delays="""
+        SELECT platform,
+            (try_strptime(original.table_suffix, '%Y%m%d')::DATE - event_date)::INT AS days_late,
+            count(*) AS events, coalesce(sum(ec_purchase_revenue), 0) AS revenue
+        FROM treated GROUP BY ALL""",
+)
+
+HYPHEN_CUT_AUDIT = statement(f"""
+    SELECT channel, split_part(channel, '-', 1) AS cut_label, count(*) AS sessions, {SALES},
+        count(*) OVER (PARTITION BY cut_label) AS channels_merged
+    FROM facts GROUP BY 1, 2 QUALIFY contains(channel, '-')""")
+
+MID_SESSION_TOUCH_AUDIT = statement("""
+    SELECT channel, last_touch, count(*) AS sessions,
+        count(*) FILTER (purchases > 0) AS buying_sessions, sum(revenue) AS revenue
+    FROM facts WHERE last_touch <> channel GROUP BY ALL""")
+
 NATIVE_RECLASSIFICATION_MATRIX = statement(f"""
     SELECT ga_session_attr, {final_label("channel")} AS final_session_attribution,
         {rule_number("channel")} AS rule_number, count(*) AS sessions, {SALES},

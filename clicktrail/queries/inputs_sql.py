@@ -90,7 +90,8 @@ def _prefixed(struct: str, prefix: str, fields: str) -> str:
 
 def _corrected(field: str, first_user_field: str, flag: str, search: str, display: str) -> str:
     return f"""if(is_first_visit AND tags.{field} IS NULL, traffic_source.{first_user_field},
-        coalesce(if({flag}, '{search}', NULL), if(is_display_click, '{display}', NULL), tags.{field})
+        coalesce(if({flag}, '{search}', NULL), if(is_display_click, '{display}', NULL),
+            tags.{field})
     ) AS treated_{field}"""
 
 

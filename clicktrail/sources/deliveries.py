@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 # Origins of a shard, from the least to the most authoritative.
 INTRADAY, DAILY, RESTATED = ORIGINS = ("intraday", "daily", "restated")
 
+# Smaller files cost more to create than to fill, and a shuffle spreads that work over more tasks.
+MIN_ROWS_PER_FILE = 20_000
+# Files this large are fine however many of them there are.
+AMPLE_ROWS_PER_FILE = 500_000
+
 
 class Shard(NamedTuple):
-    """One shard of a delivery. `version` is greater in newer deliveries of the same origin."""
+    """One shard of a delivery.
+
+    Attributes:
+        version: Greater in newer deliveries of the same origin.
+        rows: Its delivered events.
+        readers: The number of tasks that read some of them.
+    """
 
     version: int
     rows: int
+    readers: int
 
 
 class Delivery(NamedTuple):
@@ -28,6 +40,15 @@ class Delivery(NamedTuple):
     events: DataFrame
     shards: dict[str, Shard]
 
+    @property
+    def is_grouped(self) -> bool:
+        """Whether the events can be written by shard as they are read, without a shuffle."""
+        rows = sum(shard.rows for shard in self.shards.values())
+        files = sum(shard.readers for shard in self.shards.values())
+        few_enough = 2 * len(self.shards) + rows // AMPLE_ROWS_PER_FILE
+        # Removing its redeliveries has already scattered the live feed.
+        return self.origin != INTRADAY and files <= min(few_enough, rows // MIN_ROWS_PER_FILE)
+
 
 def shard_names(raw: DataFrame) -> list[str]:
     return sorted(shard for (shard,) in raw.select("table_suffix").distinct().collect())
@@ -76,5 +97,9 @@ def current_events(*deliveries: Delivery) -> DataFrame:
 
 
 def _shards(events: DataFrame, version: Column) -> dict[str, Shard]:
-    found = events.groupBy("table_suffix").agg(version, F.count("*")).collect()
-    return {name: Shard(*details) for name, *details in found}
+    found = (
+        events.withColumn("reader", F.spark_partition_id())
+        .groupBy("table_suffix")
+        .agg(version, F.count("*"), F.count_distinct("reader"))
+    )
+    return {name: Shard(*details) for name, *details in found.collect()}

@@ -65,10 +65,14 @@ class PartitionedTable:
         files = reader.option("basePath", self.folder.path).parquet(*paths)
         return files.where(F.isnull(VACANT.name)).selectExpr(self.schema.names)
 
-    def replace(self, rows: DataFrame, scope: Column | None = None) -> None:
-        """Overwrite the partitions that `rows` fall in, and empty the others that match `scope`."""
+    def replace(self, rows: DataFrame, scope: Column | None = None, grouped: bool = False) -> None:
+        """Overwrite the partitions that `rows` fall in, and empty the others that match `scope`.
+
+        The rows are shuffled by partition, to give few and large files, unless they come `grouped`.
+        """
         before = self._one_file_per_partition(scope) if scope is not None and self.exists() else []
-        self._overwrite(rows.to(self.schema))
+        rows = rows.to(self.schema)
+        self._overwrite(rows if grouped else self._by_partition(rows))
         left_over = [partition for *partition, file in before if self.folder.holds_uri(file)]
         if left_over:
             fields = StructType([self.schema[name] for name in self.partition_by])
@@ -88,11 +92,12 @@ class PartitionedTable:
         files = stored.select(*self.partition_by, "_metadata.file_path").distinct()
         return files.groupBy(self.partition_by).agg(F.min("file_path")).collect()
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
         if self._small_partitions:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        else:
-            rows = rows.hint("rebalance", *self.partition_by)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.folder.path)
 

@@ -4,8 +4,14 @@ import pytest
 
 from clicktrail.jobs.treated_table import TreatedTable
 from clicktrail.operators.normalize import treated_columns
-from clicktrail.sources.deliveries import daily_delivery, intraday_delivery, restated_delivery
+from clicktrail.sources.deliveries import (
+    MIN_ROWS_PER_FILE,
+    daily_delivery,
+    intraday_delivery,
+    restated_delivery,
+)
 from clicktrail.sources.ledger import Ledger
+from clicktrail.sources.schemas import RAW_EVENTS
 from tests.builders import DAY, T, event, frame, param, stopped_at, treated, values
 from tests.comparison import assert_same_rows
 
@@ -100,3 +106,15 @@ def test_recovered_columns_reach_old_and_new_shards(spark, table, tmp_path):
         (date(2025, 12, 2), 7.0),
         (date(2025, 12, 4), 8.0),
     ]
+
+
+def test_shards_are_written_without_a_shuffle_only_if_they_come_grouped(spark, table, tmp_path):
+    def delivery(shard):
+        rows = spark.range(2 * MIN_ROWS_PER_FILE, numPartitions=2)
+        return daily_delivery(rows.selectExpr(f"string({shard}) AS table_suffix").to(RAW_EVENTS))
+
+    grouped, scattered = delivery(f"id div {MIN_ROWS_PER_FILE}"), delivery("2 + id % 2")
+    assert (grouped.is_grouped, scattered.is_grouped) == (True, False)
+    assert table.load(grouped) + table.load(scattered) == ["0", "1", "2", "3"]
+    assert len(list(tmp_path.glob("*/*/*.parquet"))) == 4
+    assert table.read().count() == 4 * MIN_ROWS_PER_FILE
