@@ -7,6 +7,7 @@ from clicktrail.plans.rules import BLENDED, CORRECTED_BLENDED, DEVICE_DAILY, DEV
 from clicktrail.plans.session_facts import session_facts
 from clicktrail.runtime import build_session
 from clicktrail.sources.export import read_table
+from clicktrail.sources.tables import read_stored
 
 __all__ = [
     "BLENDED",
@@ -18,6 +19,7 @@ __all__ = [
     "build_session",
     "channel_report",
     "normalize_events",
+    "read_stored",
     "read_table",
     "session_facts",
 ]

@@ -82,7 +82,6 @@ def journey_paths(steps: DataFrame) -> DataFrame:
 
 def top_paths(steps: DataFrame, limit: int = 100) -> DataFrame:
     """The most frequent `journey_paths`, ranked; equally frequent ones in text order."""
-    ranking = [F.desc("journeys"), F.asc("path")]
     top = (
         journey_paths(steps)
         .groupBy("path")
@@ -92,10 +91,15 @@ def top_paths(steps: DataFrame, limit: int = 100) -> DataFrame:
             F.avg("steps").alias("mean_steps"),
             F.avg("seconds_before").alias("mean_seconds"),
         )
-        .orderBy(ranking)
+        .orderBy(F.desc("journeys"), "path")
         .limit(limit)
     )
-    return top.select(F.row_number().over(Window.orderBy(ranking)).alias("path_rank"), "*")
+    entry = F.struct(-F.col("journeys"), F.struct(*top.columns).alias("row"))
+    return (
+        top.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
+        .select(F.posexplode("ranking").alias("position", "entry"))
+        .select((F.col("position") + 1).alias("path_rank"), "entry.row.*")
+    )
 
 
 def _joined_in_order(piece: Column) -> Column:

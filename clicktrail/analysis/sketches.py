@@ -34,7 +34,7 @@ class AudienceSketches:
     def users(self, dates: DateRange) -> DataFrame:
         """Per channel, the estimated distinct devices over a range of days."""
         estimate = F.hll_sketch_estimate(F.hll_union_agg("devices"))
-        return self._table.read(dates).groupBy("channel").agg(estimate.alias("users"))
+        return self._table.read(event_date=dates).groupBy("channel").agg(estimate.alias("users"))
 
     def rolling_users(self, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
         """Per stored channel and day, the estimated devices in windows of days that end on it."""

@@ -36,6 +36,7 @@ def _one_of(choices: Mapping[str, object]) -> tuple[Callable[[str], object], str
 OPTIONS = {
     "data": (str, "folder that holds raw_events.parquet and the other input tables"),
     "treated": (str, "folder of the treated table"),
+    "table": (str, "folder of a table that a job has written"),
     "output": (str, "folder that the result is kept in"),
     "delivery": (str, "name of this load; loading the same name again replaces it"),
     "first": (date.fromisoformat, "first day, as YYYY-MM-DD"),

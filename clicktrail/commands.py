@@ -18,24 +18,26 @@ from clicktrail.queries.catalog import Query
 from clicktrail.sources import deliveries
 from clicktrail.sources.export import (
     has_table,
-    read_as_stored,
     read_table,
+    read_undeclared,
     scan_shards,
     stream_table,
 )
+from clicktrail.sources.tables import PartitionedTable, read_stored
 from clicktrail.streaming.job import StreamJob
 
 _ROWS_SHOWN = 50
+_CELL_WIDTH = 80
 
 
 def validate(spark: SparkSession, data: str, output: str) -> None:
-    """Split the export into accepted and quarantined events, and show the findings per shard."""
-    as_stored = read_as_stored(spark, data, "raw_events")
+    """Write accepted and quarantined events to a new folder, and show the findings per shard."""
+    as_stored = read_undeclared(spark, data, "raw_events")
     _show_latest_shards(intake.validate_export(as_stored, output))
 
 
 def deduplicate(spark: SparkSession, data: str, output: str) -> None:
-    """Write the export without repeated deliveries, and show per shard what was dropped."""
+    """Write the export without repeated deliveries to a new folder; show what was dropped."""
     _show_latest_shards(intake.deduplicate_export(read_table(spark, data, "raw_events"), output))
 
 
@@ -93,9 +95,10 @@ def nightly(
     if since:
         nights = run_open_nights(*tables, data, DateRange(since, run_date))
     else:
-        run_night(*tables, data, run_date)
-        nights = [run_date]
+        nights = {run_date: run_night(*tables, data, run_date)}
     print(f"Nights run: {', '.join(map(str, nights)) or 'none'}")
+    if waiting := [str(night) for night, finished in nights.items() if not finished]:
+        raise FileNotFoundError(f"No shard has arrived yet for the run on {', '.join(waiting)}.")
 
 
 def report(
@@ -170,11 +173,25 @@ def stream(
 
 def query(spark: SparkSession, name: Query, data: str, output: str | None = None) -> None:
     """Run a ready-made query; write its result to a new folder, or show its first rows."""
-    result = name(spark, data)
+    _write_or_show(name(spark, data), output)
+
+
+def export(spark: SparkSession, table: str, output: str | None = None) -> None:
+    """Write a stored table's current rows to a new folder as plain Parquet, or show the first."""
+    _write_or_show(read_stored(spark, table), output)
+
+
+def superseded(spark: SparkSession, table: str) -> None:
+    """List the paths that a stored table no longer uses, for your retention job to delete."""
+    for path in PartitionedTable.open(spark, table).superseded():
+        print(path)
+
+
+def _write_or_show(rows: DataFrame, output: str | None) -> None:
     if output:
-        result.write.parquet(output)
+        rows.write.parquet(output)
     else:
-        result.show(_ROWS_SHOWN, truncate=False)
+        rows.show(_ROWS_SHOWN, truncate=_CELL_WIDTH)
 
 
 def _stored_events(spark: SparkSession, path: str, dates: DateRange | None = None) -> DataFrame:

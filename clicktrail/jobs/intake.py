@@ -13,16 +13,16 @@ from clicktrail.functions.params import INTEGER, param_value, repeats_param
 from clicktrail.functions.purchases import is_purchase
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.runtime import materialize
-from clicktrail.sources.deliveries import daily_delivery, shard_names, stored_shard
+from clicktrail.sources.deliveries import daily_delivery, stored_shard
 from clicktrail.sources.json_lines import LOADED, parse_export_lines
-from clicktrail.sources.schemas import RAW_EVENTS, require_schema
+from clicktrail.sources.schemas import RAW_EVENTS, SCHEMAS, require_schema
 from clicktrail.sources.tables import PartitionedTable
 
 
 def validate_export(raw: DataFrame, folder: str) -> DataFrame:
-    """Split raw events into `accepted` and `quarantined` under `folder`; count findings per shard.
+    """Split raw events into the new folders `accepted` and `quarantined`; count findings per shard.
 
-    Pass the export as `read_as_stored` gives it, since a declared schema hides missing columns.
+    Pass the export as `read_undeclared` gives it, since a declared schema hides missing columns.
 
     Raises:
         SchemaMismatch: If a field of the export is missing or has another type.
@@ -41,12 +41,8 @@ def validate_export(raw: DataFrame, folder: str) -> DataFrame:
     }
     faulty = reduce(operator.or_, faults.values())
     findings = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
-    accepted, quarantined = raw.where(~faulty), raw.where(faulty).withColumn("findings", findings)
-
-    delivery = daily_delivery(raw)
-    scope = stored_shard().isin(list(delivery.shards))
-    _by_shard(accepted, f"{folder}/accepted").replace(accepted, scope, delivery.is_grouped)
-    _by_shard(quarantined, f"{folder}/quarantined").replace(quarantined, scope)
+    _write_by_shard(raw.where(~faulty), f"{folder}/accepted", daily_delivery(raw).is_grouped)
+    _write_by_shard(raw.where(faulty).withColumn("findings", findings), f"{folder}/quarantined")
 
     counted = {"accepted": ~faulty, "quarantined": faulty} | faults | warnings
     return raw.groupBy("table_suffix").agg(
@@ -67,9 +63,9 @@ def drop_repeated_events(raw: DataFrame) -> DataFrame:
 
 
 def deduplicate_export(raw: DataFrame, path: str) -> DataFrame:
-    """Write `drop_repeated_events` by shard, and count per shard what that left out."""
-    kept = _by_shard(raw, path)
-    kept.replace(drop_repeated_events(raw), scope=stored_shard().isin(shard_names(raw)))
+    """Write `drop_repeated_events` to a new folder, and count per shard what that left out."""
+    _write_by_shard(drop_repeated_events(raw), path)
+    kept = raw.sparkSession.read.schema(raw.schema).parquet(path)
 
     def tally(rows: DataFrame, is_kept: bool) -> DataFrame:
         return rows.select(
@@ -83,7 +79,7 @@ def deduplicate_export(raw: DataFrame, path: str) -> DataFrame:
     is_kept, dropped = F.col("is_kept"), F.col("total_rows") - F.col("kept_rows")
     return (
         tally(raw, False)
-        .union(tally(kept.read(), True))
+        .union(tally(kept, True))
         .groupBy("table_suffix", "is_purchase", "revenue")
         .agg(F.count_if(~is_kept).alias("total_rows"), F.count_if(is_kept).alias("kept_rows"))
         .groupBy("table_suffix")
@@ -103,17 +99,17 @@ def load_json_lines(lines: DataFrame, folder: str, delivery: str) -> tuple[DataF
     Every row keeps its `file_name` and `line_number`. Loading a `delivery` again replaces it.
     """
     lineage = ["file_name", "line_number", "delivery"]
-    loads, of_delivery = F.col("status") == LOADED, F.col("delivery") == delivery
+    loads = F.col("status") == LOADED
     parsed = materialize(
-        parse_export_lines(lines).withColumns(
+        parse_export_lines(lines.to(SCHEMAS["export_lines"])).withColumns(
             {"line_text": F.when(~loads, F.col("line_text")), "delivery": F.lit(delivery)}
         )
     )
 
     def store(rows: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
         table = PartitionedTable(lines.sparkSession, f"{folder}/{name}", rows.schema, partition_by)
-        table.replace(rows, scope=of_delivery)
-        return table.read().where(of_delivery)
+        table.replace(rows, clear={"delivery": [delivery]})
+        return table.read(delivery=[delivery])
 
     treated = normalize_events(parsed.where(loads).select("event.*", *lineage), keep=lineage)
     return (
@@ -122,5 +118,7 @@ def load_json_lines(lines: DataFrame, folder: str, delivery: str) -> tuple[DataF
     )
 
 
-def _by_shard(like: DataFrame, path: str) -> PartitionedTable:
-    return PartitionedTable(like.sparkSession, path, like.schema, ["table_suffix"])
+def _write_by_shard(raw: DataFrame, path: str, grouped: bool = False) -> None:
+    """Write plain Parquet that can stand in for `raw_events` in a data folder."""
+    rows = raw if grouped else raw.hint("rebalance", "table_suffix")
+    rows.write.partitionBy("table_suffix").parquet(path)

@@ -12,6 +12,7 @@ from clicktrail.operators.last_click import LOOKBACK_DAYS
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.operators.revisions import Revision
 from clicktrail.sources.deliveries import shard_names
+from clicktrail.sources.folders import Folder
 from clicktrail.sources.ledger import Ledger
 from clicktrail.sources.tables import KeyedTable
 
@@ -33,7 +34,7 @@ class LastTouchSnapshot:
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
         self._lookback = lookback_days * SECONDS_PER_DAY
         self._store = SessionStore(spark, folder)
-        self._shards = Ledger(spark, f"{folder}/shards")
+        self._shards = Ledger(Folder(spark, f"{folder}/shards"))
         # Touches expire all over the table every night, so a single bucket is as good as many.
         self._table = KeyedTable(spark, f"{folder}/snapshot", _SCHEMA, _IDENTITY, F.lit(0))
 

@@ -9,11 +9,11 @@ from clicktrail.columns import SESSION
 from clicktrail.functions.dates import SECONDS_PER_DAY, DateRange, compact_day, day_before
 from clicktrail.functions.purchases import amounts_differ
 from clicktrail.jobs.treated_table import TreatedTable
-from clicktrail.operators.revisions import trace_revision, with_own_key
+from clicktrail.operators.revisions import distinct_dates, trace_revision, with_own_key
 from clicktrail.plans.channel_report import channel_report, report_input
 from clicktrail.plans.rules import DEVICE_DAILY, Rules
 from clicktrail.runtime import materialize
-from clicktrail.sources.deliveries import daily_delivery
+from clicktrail.sources.deliveries import DAILY, RESTATED, daily_delivery
 from clicktrail.sources.export import scan_daily_shard
 from clicktrail.sources.tables import PartitionedTable
 
@@ -34,9 +34,9 @@ class ReportTable(PartitionedTable):
         super().__init__(spark, path, schema, ["event_date"], small_partitions=True)
         self.rules = rules
 
-    def rebuild(self, treated: DataFrame, dates: DateRange) -> None:
+    def rebuild(self, treated: DataFrame, dates: DateRange, notes: dict | None = None) -> None:
         """Compute the report for `dates` and store it in place of what those dates held."""
-        self.replace(channel_report(treated, dates, self.rules), scope=dates.covers())
+        self.replace(channel_report(treated, dates, self.rules), {"event_date": dates}, notes)
 
     def refresh(self, treated: DataFrame, changed: DataFrame, dates: DateRange) -> DataFrame:
         """Bring a report that was built for `dates` up to date, and return what that changed.
@@ -49,39 +49,45 @@ class ReportTable(PartitionedTable):
         Returns:
             The report as in `compare_reports`. Only dates with a difference are written.
         """
-        stored = self.read(dates)
+        stored = self.read(event_date=dates)
         affected = F.col("event_date").isin(affected_dates(treated, changed, dates, self.rules))
         recomputed = channel_report(treated, dates, self.rules).where(affected)
         changes = materialize(compare_reports(stored, stored.where(~affected).union(recomputed)))
 
         outcome = F.col("outcome")
-        days = changes.where(outcome != "same").select("event_date").distinct().collect()
-        if days:
-            differing = F.col("event_date").isin([day for (day,) in days])
-            self.replace(changes.where(differing & (outcome != "removed")), scope=differing)
+        if days := distinct_dates(changes.where(outcome != "same")):
+            rows = changes.where(F.col("event_date").isin(days) & (outcome != "removed"))
+            self.replace(rows, clear={"event_date": days})
         return changes
 
 
-def run_night(treated: TreatedTable, report: ReportTable, data_dir: str, run_date: date) -> None:
+def run_night(treated: TreatedTable, report: ReportTable, data_dir: str, run_date: date) -> bool:
     """Load yesterday's shard, then compute and store yesterday's report.
 
     The report ignores later shards, so that repeating an old night gives the same rows again.
+
+    Returns:
+        Whether the night is finished. It is not if its shard has yet to arrive.
     """
     day = DateRange.single(day_before(run_date))
+    shard = compact_day(day.last)
     treated.load(daily_delivery(scan_daily_shard(treated.spark, data_dir, run_date)))
+    finished = treated.shards().get(shard) in (DAILY, RESTATED)
     history = treated.read(day.with_history(report.rules.warm_up_days))
-    report.rebuild(history.where(F.col("table_suffix") <= compact_day(day.last)), day)
-    report.mark_done(_night_label(run_date))
+    report.rebuild(history.where(F.col("table_suffix") <= shard), day, {str(run_date): finished})
+    return finished
 
 
 def run_open_nights(
     treated: TreatedTable, report: ReportTable, data_dir: str, run_dates: DateRange
-) -> list[date]:
-    """Run, in order, the nights that have not been finished yet, and return their run dates."""
-    open_nights = [night for night in run_dates if not report.is_done(_night_label(night))]
-    for night in open_nights:
-        run_night(treated, report, data_dir, night)
-    return open_nights
+) -> dict[date, bool]:
+    """Run, in order, the nights that are not finished, and return for each whether it is now."""
+    finished = report.notes()
+    return {
+        night: run_night(treated, report, data_dir, night)
+        for night in run_dates
+        if not finished.get(str(night))
+    }
 
 
 def affected_dates(
@@ -106,8 +112,7 @@ def affected_dates(
     if revision is None:
         return []
     heirs = events.where(revision.reaches(F.col(second), rules.lookback_days * SECONDS_PER_DAY))
-    reached = {day for (day,) in heirs.select("event_date").distinct().collect()}
-    return [day for day in dates if day in reached]
+    return distinct_dates(heirs.where(dates.covers()))
 
 
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -130,7 +135,3 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     both = new.join(old.withColumnsRenamed({name: f"old_{name}" for name in measures}), key, "full")
     return both.select(*new.columns, outcome.alias("outcome"), "old_total_revenue", "old_sessions")
-
-
-def _night_label(run_date: date) -> str:
-    return f"night-{run_date}"

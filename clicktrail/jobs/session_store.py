@@ -12,7 +12,7 @@ from clicktrail.operators.touches import TOUCH_COLUMNS
 from clicktrail.plans.channel_report import measure_sessions, report_input
 from clicktrail.plans.rules import BLENDED, Rules
 from clicktrail.plans.session_facts import FACT_COLUMNS, session_facts
-from clicktrail.sources.tables import KeyedTable, PartitionedTable
+from clicktrail.sources.tables import EVERYTHING, KeyedTable, PartitionedTable
 
 # The least that has to be kept of an event to rebuild its session later.
 REBUILD_COLUMNS = (*TOUCH_COLUMNS, "event_timestamp_seconds")
@@ -31,7 +31,7 @@ def write_session_facts(treated: DataFrame, path: str) -> PartitionedTable:
     facts = session_facts(treated).select(*FACT_COLUMNS)
     table = PartitionedTable(treated.sparkSession, path, facts.schema, ["event_date"])
     # A late event can move a session to another date, so dates that end up empty are cleared too.
-    table.replace(facts, scope=F.lit(True))
+    table.replace(facts, clear=EVERYTHING)
     return table
 
 
@@ -71,8 +71,8 @@ class SessionStore:
         log.replace(rows)
 
         stored = log.read().select(*REBUILD_COLUMNS, "session_key", "batch")
-        is_new = F.col("batch") == batch
-        changed = None if stored.where(~is_new).isEmpty() else is_new
+        is_first = log.partitions() == log.partitions(batch=[batch])
+        changed = None if is_first else F.col("batch") == batch
         revision = trace_revision(report_input(stored, None, self._rules), changed)
         if revision:
             rebuilt = measure_sessions(revision.events, self._rules)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktrail.functions.dates import DateRange, compact_day
 from clicktrail.operators.normalize import (
@@ -14,60 +15,55 @@ from clicktrail.operators.normalize import (
 )
 from clicktrail.sources.deliveries import DAILY, ORIGINS, Delivery, daily_delivery, stored_shard
 from clicktrail.sources.export import scan_shards
-from clicktrail.sources.ledger import Ledger
 from clicktrail.sources.schemas import RAW_EVENTS
-from clicktrail.sources.tables import PartitionedTable, no_rows
+from clicktrail.sources.tables import PartitionedTable, no_rows, stored_schema
 
 ROWS_PER_COMMIT = 2_000_000_000
 
-# The ledger holds per shard its origin's rank, its version and whether it has the recovered
-# columns. A greater entry supersedes a lesser one, and this one is below all that are complete.
-_BEGUN = [-1, 0, False]
-
 
 class TreatedTable:
     """Treated events, each with its shard (`table_suffix`) and the `origin` of that shard.
 
     Partitions are by `event_date` and, below it, by shard. A shard's late events thus get files of
     their own under their older dates, and loading a shard never reads or rewrites another one.
-    A ledger records which delivery of each shard is complete. That makes loads resumable, and the
-    table independent of the order in which deliveries come.
+    The table notes which delivery of each shard it holds. That makes loads resumable, and the
+    result independent of the order in which deliveries come.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self._ledger = Ledger(spark, f"{path}/_shards")
-        self._options = Ledger(spark, f"{path}/_options")
-        self._table = self._open()
+        stored = stored_schema(spark, path) or StructType()
+        self._recovers = set(RECOVERED_COLUMNS) <= set(stored.names)
+        self._table = PartitionedTable(spark, path, self._schema(), ["event_date", "table_suffix"])
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
-        return self._table.read(dates).withColumn("table_suffix", stored_shard())
+        events = self._table.read(event_date=dates) if dates else self._table.read()
+        return events.withColumn("table_suffix", stored_shard())
 
-    def shards(self) -> list[str]:
-        """The names of the shards that are stored completely."""
-        return sorted(name for name, state in self._ledger.read().items() if state != _BEGUN)
+    def shards(self) -> dict[str, str]:
+        """The origin of each stored shard."""
+        return {name: ORIGINS[rank] for name, (rank, *_) in self._table.notes().items()}
 
     def load(self, delivery: Delivery, rows_per_commit: int = ROWS_PER_COMMIT) -> list[str]:
         """Store the delivered shards that supersede what the table holds, and return their names.
 
-        Progress is recorded about every `rows_per_commit` events; a stop loses only that much work.
+        Shards are committed about `rows_per_commit` events at a time; a stop loses only that work.
         """
-        recovers, stored = self._recovers_params(), self._ledger.read()
+        # A shard is noted with its origin's rank, its version and whether it has the recovered
+        # columns. A greater note supersedes a lesser one.
+        stored, rank = self._table.notes(), ORIGINS.index(delivery.origin)
         offered = {
-            name: [ORIGINS.index(delivery.origin), shard.version, recovers]
-            for name, shard in delivery.shards.items()
+            name: [rank, shard.version, self._recovers] for name, shard in delivery.shards.items()
         }
-        due = sorted(name for name in offered if offered[name] > stored.get(name, _BEGUN))
+        due = sorted(name for name in offered if offered[name] > stored.get(name, []))
         for names in _commits({name: delivery.shards[name].rows for name in due}, rows_per_commit):
-            # Only a shard that was begun before can have stale partitions to be searched for.
-            known = [name for name in names if name in stored]
-            self._ledger.record({name: _BEGUN for name in names if name not in stored})
             events = delivery.events.where(F.col("table_suffix").isin(names))
-            rows = _stored_form(events, delivery.origin, recovers)
-            scope = stored_shard().isin(known) if known else None
-            self._table.replace(rows, scope, delivery.is_grouped)
-            self._ledger.record({name: offered[name] for name in names})
+            self._table.replace(
+                self._stored_form(events, delivery.origin),
+                clear={"table_suffix": names},
+                notes={name: offered[name] for name in names},
+                grouped=delivery.is_grouped,
+            )
         return due
 
     def add_recovered_params(self, *deliveries: Delivery) -> None:
@@ -76,21 +72,29 @@ class TreatedTable:
         Treated events have lost the other value slots and have no id to join on. So the shards are
         treated anew from `deliveries`, which must cover everything stored.
         """
-        self._options.record({"recover_params": True})
-        self._table = self._open()
+        self._recovers = True
+        self._table.add_columns(self._schema())
+        stored = self._table.notes()
         for delivery in deliveries:
-            self.load(delivery)
-        lacking = sorted(shard for shard, (*_, done) in self._ledger.read().items() if not done)
+            rank = ORIGINS.index(delivery.origin)
+            held = {
+                name: shard
+                for name, shard in delivery.shards.items()
+                if stored.get(name) == [rank, shard.version, False]
+            }
+            self.load(delivery._replace(shards=held))
+        lacking = sorted(name for name, (*_, done) in self._table.notes().items() if not done)
         if lacking:
             raise ValueError(f"The stored deliveries of these shards were not given: {lacking}")
 
-    def _recovers_params(self) -> bool:
-        return self._options.read().get("recover_params", False)
+    def _stored_form(self, raw: DataFrame, origin: str) -> DataFrame:
+        keep = ["table_suffix", "origin"]
+        if self._recovers:
+            raw, keep = recover_mistyped_params(raw), [*keep, *RECOVERED_COLUMNS]
+        return normalize_events(raw.withColumn("origin", F.lit(origin)), keep)
 
-    def _open(self) -> PartitionedTable:
-        sample = _stored_form(no_rows(self.spark, RAW_EVENTS), DAILY, self._recovers_params())
-        partition_by = ["event_date", "table_suffix"]
-        return PartitionedTable(self.spark, self.path, sample.schema, partition_by)
+    def _schema(self) -> StructType:
+        return self._stored_form(no_rows(self.spark, RAW_EVENTS), DAILY).schema
 
 
 def backfill_shards(table: TreatedTable, data_dir: str, first: date, last: date) -> list[str]:
@@ -109,10 +113,3 @@ def _commits(sizes: dict[str, int], rows_per_commit: int) -> Iterator[list[str]]
             names, rows = [], 0
     if names:
         yield names
-
-
-def _stored_form(raw: DataFrame, origin: str, recovers: bool) -> DataFrame:
-    keep = ["table_suffix", "origin"]
-    if recovers:
-        raw, keep = recover_mistyped_params(raw), [*keep, *RECOVERED_COLUMNS]
-    return normalize_events(raw.withColumn("origin", F.lit(origin)), keep)

@@ -4,6 +4,7 @@ Repair works within one device and date. A changed event can therefore move any
 device-day into or out of a session, and such a session may also have events weeks away.
 """
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,7 +68,12 @@ def trace_revision(events: DataFrame, changed: Column | None = None) -> Revision
     return None if first is None else Revision(keys, events, first, last, changed is None)
 
 
+def distinct_dates(rows: DataFrame) -> list[date]:
+    """The values of `event_date`, a list that the calendar bounds."""
+    return sorted(day for (day,) in rows.select("event_date").distinct().collect())
+
+
 def _on_device_days(events: DataFrame, examples: DataFrame) -> DataFrame:
     device_days = materialize(examples.select(DEVICE_DAY).distinct())
-    dates = [day for (day,) in device_days.select("event_date").distinct().collect()]
+    dates = distinct_dates(device_days)
     return events.where(F.col("event_date").isin(dates)).join(device_days, DEVICE_DAY, "semi")

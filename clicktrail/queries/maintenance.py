@@ -28,7 +28,7 @@ from clicktrail.sources.deliveries import (
     restated_delivery,
     restated_versions,
 )
-from clicktrail.sources.export import dated_within, read_as_stored, read_table, scan_daily_shard
+from clicktrail.sources.export import dated_within, read_table, read_undeclared, scan_daily_shard
 from clicktrail.sources.json_lines import LOADED
 
 BACKFILL_SHARDS = DateRange(date(2025, 9, 1), date(2026, 1, 12))
@@ -140,7 +140,7 @@ def last_touch_snapshot(
 
 def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that would break or escape attribution; count findings per shard."""
-    as_stored = read_as_stored(spark, data_dir, "raw_events")
+    as_stored = read_undeclared(spark, data_dir, "raw_events")
     return intake.validate_export(as_stored, scratch_folder(spark, "validated"))
 
 

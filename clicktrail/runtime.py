@@ -1,7 +1,6 @@
 """Spark sessions, and the shared storage that lets long jobs outlive their executors."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,9 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Make a new folder inside the shared one. It is removed when this application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"{name}-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder.path
+    return Folder(spark, shared_folder(spark)).temporary_child(name).path
 
 
 def write_and_reread(rows: DataFrame) -> DataFrame:

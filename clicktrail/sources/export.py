@@ -19,18 +19,18 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return Folder(spark, data_dir).holds(f"{table}.parquet")
+    return bool(Folder(spark, data_dir).names(f"{table}.parquet"))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_undeclared(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table with the schema of its files, in which a missing column is really missing."""
     path = table_path(data_dir, table)
     stored = spark.read.parquet(path)
-    if not Folder(spark, path).holds("table_suffix=*"):
+    if not Folder(spark, path).names("table_suffix=*"):
         return stored
     # Folder names have no type, and Spark would take these for numbers.
     schema = stored.withColumn("table_suffix", F.col("table_suffix").cast("string")).schema

@@ -1,4 +1,6 @@
-"""Small marker files on any file system that Spark can write to."""
+"""Listing folders and keeping small files, on any file system that Spark can write to."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,40 +12,29 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._file_system = self._hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made_here = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def names(self) -> list[str]:
-        """The files and folders directly inside, sorted; none if the folder does not exist."""
-        if not self._file_system.exists(self._hadoop_path()):
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path())
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def holds(self, pattern: str) -> bool:
-        """Whether anything inside matches a name or glob pattern."""
-        return bool(self._file_system.globStatus(self._hadoop_path(pattern)))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The relative paths inside that match a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        found = self._file_system.globStatus(self._hadoop_path(pattern)) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def holds_file(self, name: str) -> bool:
         return self._file_system.isFile(self._hadoop_path(name))
 
-    def holds_uri(self, uri: str) -> bool:
-        """Whether a file, named as Spark reports it, is still there."""
-        jvm = self.spark._jvm
-        return self._file_system.exists(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)))
-
-    def write_text(self, name: str, text: str = "") -> None:
+    def write_text(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""
-        draft = self._hadoop_path(f"{name}.draft")
+        draft = self._hadoop_path(f"draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft, self._hadoop_path(name)):
-            raise OSError(f"Could not write {self.path}/{name}")
+        if self.holds_file(name) or not self._file_system.rename(draft, self._hadoop_path(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else.")
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(name))
@@ -52,23 +43,12 @@ class Folder:
         finally:
             stream.close()
 
-    def make(self) -> None:
-        """Create the folder, which must be new."""
-        if self._file_system.exists(self._hadoop_path()):
-            raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._hadoop_path())
-        self._made_here = True
-
-    def make_temporary(self) -> None:
-        """Create the folder, to be removed when the application ends."""
-        self.make()
-        self._file_system.deleteOnExit(self._hadoop_path())
-
-    def discard(self) -> None:
-        """Remove the folder, which this very object must have made."""
-        if not self._made_here:
-            raise PermissionError(f"{self.path} was not made by this run, so it is kept.")
-        self._file_system.delete(self._hadoop_path(), True)
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Make a new folder inside this one, to be removed when the application ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(child._hadoop_path())
+        self._file_system.deleteOnExit(child._hadoop_path())
+        return child
 
     def _hadoop_path(self, name: str = ""):
         return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")

@@ -2,26 +2,34 @@
 
 import json
 
-from pyspark.sql import SparkSession
-
 from clicktrail.sources.folders import Folder
 
 
 class Ledger:
-    """A small dictionary kept as numbered JSON files, of which the last is the current one."""
+    """A small dictionary kept as numbered JSON pages, of which the last is the current one."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+    def __init__(self, folder: Folder):
+        self._folder = folder
 
     def read(self) -> dict:
-        pages = self._pages()
-        return json.loads(self._folder.read_text(pages[-1])) if pages else {}
+        page = self.page_number()
+        return json.loads(self._folder.read_text(_file_name(page))) if page else {}
 
     def record(self, entries: dict) -> None:
         """Add or update entries, all at once."""
-        if entries:
-            page = f"{len(self._pages()):08d}.json"
-            self._folder.write_text(page, json.dumps(self.read() | entries))
+        page = self.page_number() + 1
+        self._folder.write_text(_file_name(page), json.dumps(self.read() | entries))
+
+    def page_number(self) -> int:
+        """The number of the current page; 0 before the first."""
+        return max((int(name.partition(".")[0]) for name in self._pages()), default=0)
+
+    def old_pages(self) -> list[str]:
+        return [f"{self._folder.path}/{name}" for name in self._pages()[:-1]]
 
     def _pages(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+        return self._folder.names("*.json")
+
+
+def _file_name(page: int) -> str:
+    return f"{page:010d}.json"

@@ -1,34 +1,46 @@
-"""Plain partitioned Parquet tables that jobs can safely write again.
+"""Partitioned Parquet tables that jobs can safely write again.
 
-All changes go through Spark's dynamic partition overwrite, which leaves other partitions alone.
-A table expects one writer at a time. Readers may see it half changed while a write commits.
+Overwriting a partition in place deletes its files before the new ones are there, and cannot empty
+it at all. So every write goes to a new folder, and a ledger then records in one step which write
+holds the current rows of each partition:
+
+    data/write=<number>-<id>/event_date=2025-12-01/part-....parquet
+    ledger/<number>.json
+
+A job that is stopped at any point has changed either nothing or everything, and a reader keeps the
+rows that it started with. Nothing is ever deleted; `superseded` lists what may be. A table expects
+one writer at a time.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clicktrail.runtime import materialize
 from clicktrail.sources.folders import Folder
+from clicktrail.sources.ledger import Ledger
 
-# An overwrite cannot empty a partition, as it writes none without rows. Such a partition is
-# overwritten with a single row in which only this column is set, and which `read` hides.
-VACANT = StructField("_vacant", BooleanType())
+# Partitions are chosen by the values allowed in some of their columns. No condition chooses all.
+Selection = Mapping[str, Iterable]
+EVERYTHING: Selection = {}
 
-BUCKET = StructField("bucket", LongType())
+# Spark's folder name for a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PartitionedTable:
-    """A table whose partitions are replaced whole, from data that lives elsewhere.
+    """A table whose partitions are replaced whole.
 
     Args:
         schema: All columns, partition columns included.
         small_partitions: Set if every partition is known to suit one task, as a day of a report
             does. Otherwise adaptive execution splits large partitions among several writers.
+
+    Raises:
+        ValueError: If `path` holds a table with other columns.
     """
 
     def __init__(
@@ -40,74 +52,106 @@ class PartitionedTable:
         small_partitions: bool = False,
     ):
         self.spark = spark
-        self.folder = Folder(spark, path)
         self.schema = _as_struct(schema)
-        self.partition_by = list(partition_by)
+        self._partition_by = list(partition_by)
         self._small_partitions = small_partitions
-
-    def exists(self) -> bool:
-        return self.folder.holds(f"{self.partition_by[0]}=*")
-
-    def read(self, only: Iterable | None = None) -> DataFrame:
-        """The stored rows; none before the first write.
-
-        `only` takes dates or numbers of the first partition column. Unlike a filter, it spares
-        Spark from even listing the files of other partitions.
-        """
-        if only is None:
-            paths = [self.folder.path] if self.exists() else []
-        else:
-            wanted = {f"{self.partition_by[0]}={value}" for value in only}
-            paths = [f"{self.folder.path}/{name}" for name in self.folder.names() if name in wanted]
+        self._data, self._ledger = Folder(spark, f"{path}/data"), _ledger_of(spark, path)
+        stored = stored_schema(spark, path)
+        if stored and stored.simpleString() != self.schema.simpleString():
+            raise ValueError(f"{path} holds another table, with the columns {stored.names}.")
+
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "PartitionedTable":
+        """Any table that a job has written, by its folder alone."""
+        state = _ledger_of(spark, path).read()
+        if not state:
+            raise FileNotFoundError(f"There is no table at {path}.")
+        return PartitionedTable(spark, path, stored_schema(spark, path), state["partition_by"])
+
+    def partitions(self, **only: Iterable) -> dict[str, str]:
+        """The folder name of each current partition, with the write that holds it."""
+        allowed = {
+            column: {_NO_VALUE if value in (None, "") else str(value) for value in values}
+            for column, values in only.items()
+        }
+
+        def is_chosen(name: str) -> bool:
+            values = dict(level.split("=", 1) for level in name.split("/"))
+            return all(unquote(values[column]) in allowed[column] for column in allowed)
+
+        current = self._ledger.read().get("partitions", {})
+        return {name: write for name, write in current.items() if is_chosen(name)}
+
+    def notes(self) -> dict:
+        """What the writes so far have noted about their progress."""
+        return self._ledger.read().get("notes", {})
+
+    def read(self, **only: Iterable) -> DataFrame:
+        """The current rows. Unlike a filter, `only` spares Spark from listing other partitions."""
+        base = self._data.path
+        paths = [f"{base}/{write}/{name}" for name, write in self.partitions(**only).items()]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(StructType([*self.schema, VACANT]))
-        files = reader.option("basePath", self.folder.path).parquet(*paths)
-        return files.where(F.isnull(VACANT.name)).selectExpr(self.schema.names)
+        files = self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths)
+        return files.selectExpr(self.schema.names)
 
-    def replace(self, rows: DataFrame, scope: Column | None = None, grouped: bool = False) -> None:
-        """Overwrite the partitions that `rows` fall in, and empty the others that match `scope`.
+    def replace(
+        self,
+        rows: DataFrame,
+        clear: Selection | None = None,
+        notes: dict | None = None,
+        grouped: bool = False,
+    ) -> None:
+        """Replace the partitions that `rows` fall in.
 
-        The rows are shuffled by partition, to give few and large files, unless they come `grouped`.
+        Args:
+            clear: Partitions to drop even if `rows` has nothing for them.
+            notes: Progress to record in the same step as the rows.
+            grouped: Set if the rows come grouped by partition, which saves shuffling them.
         """
-        before = self._one_file_per_partition(scope) if scope is not None and self.exists() else []
-        rows = rows.to(self.schema)
-        self._overwrite(rows if grouped else self._by_partition(rows))
-        left_over = [partition for *partition, file in before if self.folder.holds_uri(file)]
-        if left_over:
-            fields = StructType([self.schema[name] for name in self.partition_by])
-            marks = self.spark.createDataFrame(left_over, fields).to(self.schema)
-            self._overwrite(marks.withColumn(VACANT.name, F.lit(True)))
-
-    def is_done(self, label: str) -> bool:
-        """Whether the piece of work with this name has been recorded as complete."""
-        return self.folder.holds_file(f"_done/{label}")
-
-    def mark_done(self, label: str) -> None:
-        if not self.is_done(label):
-            self.folder.write_text(f"_done/{label}")
-
-    def _one_file_per_partition(self, scope: Column) -> list:
-        stored = self.read().where(scope)
-        files = stored.select(*self.partition_by, "_metadata.file_path").distinct()
-        return files.groupBy(self.partition_by).agg(F.min("file_path")).collect()
+        write = self._data / f"write={self._ledger.page_number() + 1}-{uuid.uuid4().hex}"
+        rows = rows.to(self.schema) if grouped else self._by_partition(rows.to(self.schema))
+        rows.write.partitionBy(self._partition_by).parquet(write.path)
+
+        written = dict.fromkeys(self._partitions_in(write), write.path.rpartition("/")[2])
+        dropped = {} if clear is None else self.partitions(**clear)
+        kept = {name: holder for name, holder in self.partitions().items() if name not in dropped}
+        self._commit(partitions=kept | written, notes=self.notes() | (notes or {}))
+
+    def add_columns(self, fields: Iterable[StructField]) -> None:
+        """Append those of the columns that are new. They are null in the rows stored so far."""
+        new = [field for field in fields if field.name not in self.schema.names]
+        self.schema = _as_struct(StructType([*self.schema, *new]))
+        self._commit()
+
+    def superseded(self) -> list[str]:
+        """The folders and files that may be deleted once no reader from before is still running."""
+        settled, current = self._ledger.page_number(), self.partitions()
+        unused = []
+        for write in self._data.names("write=*"):
+            if write in current.values():
+                held = self._partitions_in(self._data / write)
+                unused += [f"{write}/{name}" for name in held if current.get(name) != write]
+            elif int(write.removeprefix("write=").partition("-")[0]) <= settled:
+                unused.append(write)
+        return [f"{self._data.path}/{name}" for name in unused] + self._ledger.old_pages()
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         if self._small_partitions:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
+        return rows.hint("rebalance", *self._partition_by)
+
+    def _partitions_in(self, write: Folder) -> list[str]:
+        return write.names("/".join(f"{column}=*" for column in self._partition_by))
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self.folder.path)
+    def _commit(self, **changes) -> None:
+        layout = {"schema": self.schema.jsonValue(), "partition_by": self._partition_by}
+        self._ledger.record(layout | changes)
 
 
 class KeyedTable:
     """A table with one row per key, changed by rewriting only the buckets that a change touches.
 
-    The new content of those buckets depends on the old, so it is staged in full before any of them
-    is overwritten. If a run stops halfway, the next change first publishes what it left behind.
-
     Args:
         bucket: Computes a row's bucket number. Coarse periods of time keep old rows at rest.
         rows_move: Set if the bucket depends on more than the key. Stored rows then have to be
@@ -124,15 +168,15 @@ class KeyedTable:
         rows_move: bool = False,
     ):
         self.schema = _as_struct(schema)
-        self.key = list(key)
-        self._bucket = bucket.cast(BUCKET.dataType).alias(BUCKET.name)
+        self._key = list(key)
+        self._bucket = bucket.cast("long").alias("bucket")
         self._rows_move = rows_move
-        stored_schema = StructType([*self.schema, BUCKET])
-        self._table = PartitionedTable(spark, path, stored_schema, [BUCKET.name])
-        self._staging = self._table.folder / "_staging"
+        with_bucket = StructType([*self.schema, StructField("bucket", LongType())])
+        self._table = PartitionedTable(spark, path, with_bucket, ["bucket"])
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
-        return self._table.read(buckets).drop(BUCKET.name)
+        rows = self._table.read() if buckets is None else self._table.read(bucket=buckets)
+        return rows.drop("bucket")
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
@@ -142,16 +186,16 @@ class KeyedTable:
 
         If given, `revised_keys` must include the keys of `rows`; its other keys are deleted.
         """
-        if self._is_new():
-            self._table.replace(self._bucketed(rows))
+        rows = rows.to(self.schema)
+        if not self._table.partitions():
+            self.rewrite(set(), lambda nothing: rows)
             return
         if revised_keys is None:
             revised_keys = rows = materialize(rows)
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            return stored.join(revised_keys, self.key, "anti").unionByName(rows.to(self.schema))
-
-        self.rewrite(self._touched_buckets(revised_keys), replaced)
+        self.rewrite(
+            self._touched_buckets(revised_keys),
+            lambda stored: stored.join(revised_keys, self._key, "anti").unionByName(rows),
+        )
 
     def merge(
         self,
@@ -160,59 +204,39 @@ class KeyedTable:
         label: str | None = None,
     ) -> None:
         """Pool `changes` with the stored rows and let `combine` reduce them to one row per key."""
-        if label is None and self._is_new():
-            self._table.replace(self._bucketed(combine(changes)))
-            return
-        changes = materialize(combine(changes).to(self.schema))
-        buckets = self._touched_buckets(changes)
+        changes, buckets = combine(changes).to(self.schema), set()
+        if self._table.partitions():
+            changes = materialize(changes)
+            buckets = self._touched_buckets(changes)
         self.rewrite(buckets, lambda stored: combine(stored.unionByName(changes)), label)
 
     def rewrite(
         self, buckets: set[int], change: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
-        """Replace the rows of `buckets` by `change` of them, which must stay in those buckets.
+        """Replace the rows of `buckets` by `change` of them, which must reach no other stored one.
 
         A change that would do harm if repeated, such as adding to counts, needs a `label`. It is
-        then applied exactly once, however often it is asked for.
+        skipped if the latest change had the same one.
         """
-        self.finish_interrupted()
-        if not buckets or (label and self._table.is_done(label)):
-            return
-        name = uuid.uuid4().hex
-        stage = self._staging / name
-        stage.make()
-        self._bucketed(change(self.read(buckets))).write.parquet(f"{stage.path}/rows")
-        stage.write_text("ready", json.dumps({"label": label or name, "buckets": sorted(buckets)}))
-        self._publish(stage)
-        stage.discard()
-
-    def finish_interrupted(self) -> None:
-        """Publish what a stopped run had staged. A writer does this before it reads the table."""
-        for name in self._staging.names():
-            if self._staging.holds_file(f"{name}/ready"):
-                self._publish(self._staging / name)
-
-    def _is_new(self) -> bool:
-        """A first write has nothing to lose, so it needs no staging."""
-        self.finish_interrupted()
-        return not self._table.exists()
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema).select("*", self._bucket)
+        if label is None or label != self._table.notes().get("label"):
+            rows = change(self.read(buckets)).select("*", self._bucket)
+            self._table.replace(rows, clear={"bucket": buckets}, notes={"label": label})
 
     def _touched_buckets(self, changes: DataFrame) -> set[int]:
         buckets = self.buckets_of(changes)
         if self._rows_move:
-            self.finish_interrupted()
-            buckets |= self.buckets_of(self.read().join(changes, self.key, "semi"))
+            buckets |= self.buckets_of(self.read().join(changes, self._key, "semi"))
         return buckets
 
-    def _publish(self, stage: Folder) -> None:
-        ready = json.loads(stage.read_text("ready"))
-        if not self._table.is_done(ready["label"]):
-            rows = stage.spark.read.schema(self._table.schema).parquet(f"{stage.path}/rows")
-            self._table.replace(rows, scope=F.col(BUCKET.name).isin(ready["buckets"]))
-            self._table.mark_done(ready["label"])
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    return PartitionedTable.open(spark, path).read()
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    state = _ledger_of(spark, path).read()
+    return StructType.fromJson(state["schema"]) if state else None
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -220,5 +244,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).limit(0).to(_as_struct(schema))
 
 
+def _ledger_of(spark: SparkSession, path: str) -> Ledger:
+    return Ledger(Folder(spark, f"{path}/ledger"))
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()

@@ -9,6 +9,7 @@ from clicktrail.jobs.report_table import ReportTable
 from clicktrail.jobs.session_store import REBUILD_COLUMNS, SessionStore
 from clicktrail.operators.last_click import LOOKBACK_DAYS, device_last_click
 from clicktrail.operators.normalize import normalize_events, treated_columns
+from clicktrail.operators.revisions import distinct_dates
 from clicktrail.plans.channel_report import credit_sessions, report_totals, settle_labels
 from clicktrail.plans.rules import BLENDED, Rules
 from clicktrail.runtime import materialize
@@ -76,13 +77,13 @@ class ChannelReportStream(StreamJob):
         lookback = self._rules.lookback_days * SECONDS_PER_DAY
         sessions, start = self._store.read(), F.col("start_second")
         heirs = sessions.where(revision.reaches(start, lookback))
-        days = heirs.select("event_date").union(revision.events.select("event_date")).distinct()
-        affected = F.col("event_date").isin([day for (day,) in days.collect()])
+        days = distinct_dates(heirs.unionByName(revision.events, allowMissingColumns=True))
+        affected = F.col("event_date").isin(days)
 
         first, last = sessions.where(affected).agg(F.min(start) - lookback, F.max(start)).first()
         credited = credit_sessions(sessions.where(start.between(first, last)), self._rules)
         rows = settle_labels(credited.where(affected), self._rules)
-        self._report.replace(report_totals(rows, self._rules), scope=affected)
+        self._report.replace(report_totals(rows, self._rules), clear={"event_date": days})
 
     def result(self) -> DataFrame:
         return self._report.read()

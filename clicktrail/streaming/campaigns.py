@@ -94,7 +94,6 @@ class ClickLandingStream(StreamJob):
         new_landings = batch.where(F.isnotnull("event_timestamp"))
         self._landings.replace(new_landings.withColumn("batch", F.lit(name)))
 
-        self._matches.finish_interrupted()
         weeks = _with_neighbours({week for (week,) in batch.select("week").distinct().collect()})
         clicks = materialize(
             self._matches.read(weeks)
@@ -103,7 +102,7 @@ class ClickLandingStream(StreamJob):
             .union(batch.where(F.isnotnull("clicked_micros")).select(_CLICK_KEY))
             .distinct()
         )
-        landings = self._landings.read(_with_neighbours(weeks)).join(clicks, "gclid", "semi")
+        landings = self._landings.read(week=_with_neighbours(weeks)).join(clicks, "gclid", "semi")
         self._matches.upsert(match_landings(clicks, landings), clicks)
 
     def result(self) -> DataFrame:

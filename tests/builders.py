@@ -1,5 +1,7 @@
 """Short ways to write the made-up events of the tests."""
 
+import itertools
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from clicktrail.functions.dates import DateRange
 from clicktrail.operators.normalize import normalize_events
+from clicktrail.sources.ledger import Ledger
 from clicktrail.sources.schemas import SCHEMAS
 
 DAY = 86_400
@@ -102,16 +105,25 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
-    """Expect the block to be cut short just before the given call of a method."""
-    original, calls = getattr(owner, method), iter(range(1, call))
-
-    def interrupting(*args, **kwargs):
-        if next(calls, None) is None:
+def stopped_at_commit(number: int = 1, just_after: bool = False) -> Iterator[None]:
+    """Expect the block to be cut short just before, or just after, it records some progress."""
+    record, commits = Ledger.record, itertools.count(1)
+
+    def interrupting(ledger, entries):
+        stops = next(commits) == number
+        if just_after or not stops:
+            record(ledger, entries)
+        if stops:
             raise Interrupted("stopped for the test")
-        return original(*args, **kwargs)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(owner, method, interrupting)
+        patch.setattr(Ledger, "record", interrupting)
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+def files_of(rows: DataFrame, pattern: str) -> set[str]:
+    """The files behind a DataFrame whose path matches a pattern; there must be some."""
+    files = {file for file in rows.inputFiles() if re.search(pattern, file)}
+    assert files
+    return files

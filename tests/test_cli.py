@@ -2,6 +2,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from clicktrail import read_stored
 from clicktrail.cli import main
 from tests.builders import DAY, DIRECT, T, values, visit, write_table
 
@@ -16,7 +17,7 @@ def test_from_export_to_refreshed_report(spark, tmp_path, capsys):
     report = f"{treated} --output {tmp_path}/report {DATES} --rules blended"
 
     def channels():
-        stored = spark.read.parquet(f"{tmp_path}/report")
+        stored = read_stored(spark, f"{tmp_path}/report")
         return values(stored, "final_session_attribution", by="event_date")
 
     main(f"backfill {data} {treated} {DATES}".split())
@@ -29,6 +30,9 @@ def test_from_export_to_refreshed_report(spark, tmp_path, capsys):
     main(f"refresh {data} {report}".split())
     assert channels() == [DIRECT, DIRECT]
 
+    with pytest.raises(ValueError, match="holds another table"):
+        main(f"report {treated} --output {tmp_path}/treated {DATES}".split())
+
 
 def test_a_query_is_shown_by_name(spark, dirty_dir, capsys):
     main(["query", "--name", "event_param_profile", "--data", dirty_dir])

@@ -9,8 +9,9 @@ from tests.builders import (
     DIRECT,
     T,
     event,
+    files_of,
     purchase,
-    stopped_at,
+    stopped_at_commit,
     treated,
     values,
     visit,
@@ -27,10 +28,10 @@ def test_nights_resume_and_are_never_revised_by_later_shards(spark, tmp_path):
     events, report = TreatedTable(spark, f"{data}/treated"), ReportTable(spark, f"{data}/report")
     nights = DateRange(date(2025, 12, 2), date(2025, 12, 3))
 
-    with stopped_at(ReportTable, "rebuild", call=2):
+    with stopped_at_commit(4):
         run_open_nights(events, report, data, nights)
-    assert run_open_nights(events, report, data, nights) == [nights.last]
-    assert run_open_nights(events, report, data, nights) == []
+    assert run_open_nights(events, report, data, nights) == {nights.last: True}
+    assert run_open_nights(events, report, data, nights) == {}
     run_night(events, report, data, nights.first)
     assert values(report.read(), "event_date", CHANNEL, "sessions", by="event_date") == [
         (date(2025, 12, 1), DIRECT, 1),
@@ -38,6 +39,15 @@ def test_nights_resume_and_are_never_revised_by_later_shards(spark, tmp_path):
     ]
 
 
+def test_a_night_stays_open_until_its_shard_has_arrived(spark, tmp_path):
+    data, night = write_table(tmp_path, "raw_events", []), date(2025, 12, 2)
+    events, report = TreatedTable(spark, f"{data}/treated"), ReportTable(spark, f"{data}/report")
+    assert run_open_nights(events, report, data, DateRange.single(night)) == {night: False}
+    write_table(tmp_path, "raw_events", [visit(T)])
+    assert run_open_nights(events, report, data, DateRange.single(night)) == {night: True}
+    assert report.read().count() == 1
+
+
 def test_a_refresh_follows_changes_to_other_days_and_devices(spark, tmp_path):
     lasting = [
         visit(T + 5 * DAY, user="u"),
@@ -51,7 +61,7 @@ def test_a_refresh_follows_changes_to_other_days_and_devices(spark, tmp_path):
     ]
     report = ReportTable(spark, str(tmp_path), BLENDED)
     report.rebuild(treated(spark, lasting + erased), DECEMBER)
-    resting = set(tmp_path.glob("event_date=2025-12-29/*"))
+    resting = files_of(report.read(), "2025-12-29")
     now, changed = treated(spark, lasting + added), treated(spark, erased + added)
 
     changes = report.refresh(now, changed, DECEMBER)
@@ -63,7 +73,7 @@ def test_a_refresh_follows_changes_to_other_days_and_devices(spark, tmp_path):
         (date(2025, 12, 29), DIRECT, "same"),
     ]
     assert_same_rows(report.read(), channel_report(now, DECEMBER, BLENDED))
-    assert set(tmp_path.glob("event_date=2025-12-29/*")) == resting
+    assert files_of(report.read(), "2025-12-29") == resting
 
     files = set(tmp_path.rglob("*"))
     assert set(values(report.refresh(now, changed, DECEMBER), "outcome", by="outcome")) == {"same"}

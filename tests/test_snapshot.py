@@ -3,8 +3,7 @@ from datetime import datetime, timezone
 import pytest
 
 from clicktrail.jobs.last_touch_snapshot import LastTouchSnapshot
-from clicktrail.sources.tables import KeyedTable
-from tests.builders import DAY, T, event, frame, stopped_at, visit
+from tests.builders import DAY, T, event, frame, stopped_at_commit, visit
 
 
 def at(second):
@@ -42,7 +41,8 @@ def test_late_events_expiry_restarts_and_repeats(spark, tmp_path):
     }
 
     now = at(T + DAY + 3600)
-    with stopped_at(KeyedTable, "rewrite", call=2):
+    # The shard is claimed, stored and summarized by then, but the snapshot is not advanced.
+    with stopped_at_commit(4):
         snapshot.merge(frame(spark, newest), now)
     with pytest.raises(ValueError, match="20251202"):
         snapshot.merge(frame(spark, older), now)

@@ -7,11 +7,10 @@ import pytest
 
 from clicktrail.queries import streams_sql
 from clicktrail.sources.export import stream_table
-from clicktrail.sources.tables import PartitionedTable
 from clicktrail.streaming.attribution import ChannelReportStream, DeviceLastClickStream
 from clicktrail.streaming.campaigns import ClickLandingStream, HourlyTouchStream
 from clicktrail.streaming.sales import SessionMetricsStream, UniquePurchaseStream
-from tests.builders import DAY, DIRECT, T, arrow_table, event, stopped_at, values, visit
+from tests.builders import DAY, DIRECT, T, arrow_table, event, stopped_at_commit, values, visit
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -27,18 +26,18 @@ def restart(spark, kind, folder: Path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "sql"),
+    ("kind", "sql", "last_commit"),
     [
-        (SessionMetricsStream, streams_sql.STREAM_SESSION_METRICS),
-        (DeviceLastClickStream, streams_sql.STREAM_DEVICE_LAST_CLICK),
-        (ChannelReportStream, streams_sql.STREAM_BLENDED_REPORT),
-        (UniquePurchaseStream, streams_sql.STREAM_UNIQUE_PURCHASES),
-        (HourlyTouchStream, streams_sql.STREAM_HOURLY_TOUCHES),
-        (ClickLandingStream, streams_sql.STREAM_CLICK_LANDINGS),
+        (SessionMetricsStream, streams_sql.STREAM_SESSION_METRICS, 1),
+        (DeviceLastClickStream, streams_sql.STREAM_DEVICE_LAST_CLICK, 2),
+        (ChannelReportStream, streams_sql.STREAM_BLENDED_REPORT, 2),
+        (UniquePurchaseStream, streams_sql.STREAM_UNIQUE_PURCHASES, 1),
+        (HourlyTouchStream, streams_sql.STREAM_HOURLY_TOUCHES, 1),
+        (ClickLandingStream, streams_sql.STREAM_CLICK_LANDINGS, 1),
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    ids=["metrics", "last click", "report", "purchases", "touches", "landings"],
 )
-def test_shuffled_batches_with_a_failure_in_between(spark, dirty_dir, tmp_path, kind, sql):
+def test_shuffled_batches_with_a_failure(spark, dirty_dir, tmp_path, kind, sql, last_commit):
     def deliver_share(start, end):
         for table in kind.sources:
             rows = pq.read_table(Path(dirty_dir, f"{table}.parquet"))
@@ -47,7 +46,7 @@ def test_shuffled_batches_with_a_failure_in_between(spark, dirty_dir, tmp_path,
     deliver_share(0, 0.5)
     restart(spark, kind, tmp_path)
     deliver_share(0.5, 0.99)
-    with stopped_at(PartitionedTable, "mark_done"):
+    with stopped_at_commit(last_commit, just_after=True):
         restart(spark, kind, tmp_path)
     deliver_share(0.99, 1)
     result = restart(spark, kind, tmp_path).toArrow()

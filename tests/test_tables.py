@@ -1,9 +1,10 @@
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.sources.folders import Folder
-from clicktrail.sources.tables import KeyedTable, PartitionedTable
-from tests.builders import stopped_at
+from clicktrail.sources.tables import KeyedTable, PartitionedTable, read_stored
+from tests.builders import files_of, stopped_at_commit
 
 SCHEMA = "key bigint, amount bigint"
 
@@ -32,20 +33,19 @@ def test_replace_empties_partitions_in_scope_and_keeps_the_others(spark, tmp_pat
     assert content(table) == []
 
     table.replace(spark.createDataFrame([(1, "007"), (2, "a/b %20"), (3, None), (4, "x")], schema))
-    table.replace(spark.createDataFrame([(5, "x")], schema), scope=~F.col("part").eqNullSafe("007"))
+    table.replace(spark.createDataFrame([(5, "x")], schema), clear={"part": ["a/b %20", None]})
     assert content(table) == [(1, "007"), (5, "x")]
 
     table.replace(spark.createDataFrame([(6, None)], schema))
     assert content(table) == [(1, "007"), (5, "x"), (6, None)]
 
 
-def test_upsert_replaces_adds_and_deletes_without_touching_other_buckets(keyed, rows, tmp_path):
+def test_upsert_replaces_adds_and_deletes_without_touching_other_buckets(keyed, rows):
     keyed.upsert(rows((1, 1), (2, 2), (15, 15), (25, 25)))
-    resting = set(tmp_path.glob("bucket=2/*"))
+    resting = files_of(keyed.read(), "bucket=2")
     keyed.upsert(rows((1, 100), (3, 3)), revised_keys=rows((1, 0), (3, 0), (15, 0)))
     assert content(keyed) == [(1, 100), (2, 2), (25, 25), (3, 3)]
-    assert set(tmp_path.glob("bucket=2/*")) == resting
-    assert not list(tmp_path.glob("_staging/*"))
+    assert files_of(keyed.read(), "bucket=2") == resting
 
 
 def test_a_row_whose_bucket_changes_leaves_the_old_one(spark, rows, tmp_path):
@@ -55,33 +55,44 @@ def test_a_row_whose_bucket_changes_leaves_the_old_one(spark, rows, tmp_path):
     assert content(table) == [(1, 2), (2, 1)]
 
 
-@pytest.mark.parametrize(
-    "stop", [(Folder, "write_text"), (PartitionedTable, "replace"), (PartitionedTable, "mark_done")]
-)
-def test_a_labelled_change_counts_once_wherever_it_is_stopped(keyed, rows, stop):
+@pytest.mark.parametrize("just_after", [False, True])
+def test_a_labelled_change_counts_once_wherever_it_is_stopped(keyed, rows, just_after):
     keyed.merge(rows((1, 1), (15, 1)), summed, "first")
-    with stopped_at(*stop):
+    with stopped_at_commit(just_after=just_after):
         keyed.merge(rows((1, 10), (25, 10)), summed, "second")
     for _ in range(2):
         keyed.merge(rows((1, 10), (25, 10)), summed, "second")
     assert content(keyed) == [(1, 11), (15, 1), (25, 10)]
 
 
-def test_a_bucket_lost_in_mid_commit_is_restored_by_the_next_change(keyed, rows, tmp_path):
+def test_readers_see_neither_a_stopped_write_nor_one_after_they_began(keyed, rows):
     keyed.upsert(rows((1, 1), (2, 2)))
-    with stopped_at(PartitionedTable, "replace"):
+    early_reader = keyed.read()
+    with stopped_at_commit():
         keyed.upsert(rows((1, 10)))
-    # Spark removes a partition's old files just before it moves the new ones in.
-    for file in tmp_path.glob("bucket=0/*.parquet"):
-        file.unlink()
-    keyed.upsert(rows((15, 15)))
-    assert content(keyed) == [(1, 10), (15, 15), (2, 2)]
-
-
-def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    with pytest.raises(FileExistsError):
-        folder.make()
-    with pytest.raises(PermissionError):
-        folder.discard()
-    assert tmp_path.exists()
+    keyed.upsert(rows((2, 20)))
+    assert content(keyed) == [(1, 1), (2, 20)]
+    assert sorted(early_reader.collect()) == [(1, 1), (2, 2)]
+
+
+def test_nothing_is_deleted_but_exactly_the_unused_files_are_listed(spark, keyed, rows, tmp_path):
+    keyed.upsert(rows((1, 1), (15, 15)))
+    first_files = set(tmp_path.rglob("*"))
+    with stopped_at_commit():
+        keyed.upsert(rows((1, 2)))
+    table = PartitionedTable.open(spark, str(tmp_path))
+    assert table.superseded() == [], "a write that may still be running is not for deletion"
+
+    keyed.upsert(rows((1, 3)))
+    assert first_files < set(tmp_path.rglob("*"))
+    unused, files = tuple(table.superseded()), map(str, tmp_path.rglob("*.parquet"))
+    in_use = {urlparse(file).path for file in keyed.read().inputFiles()}
+    assert {file for file in files if not file.startswith(unused)} == in_use
+
+
+def test_a_folder_that_holds_another_table_or_none_is_refused(spark, keyed, rows, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, str(tmp_path))
+    keyed.upsert(rows((1, 1)))
+    with pytest.raises(ValueError, match="holds another table"):
+        PartitionedTable(spark, str(tmp_path), "other string, bucket bigint", ["bucket"])

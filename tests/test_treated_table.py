@@ -10,9 +10,8 @@ from clicktrail.sources.deliveries import (
     intraday_delivery,
     restated_delivery,
 )
-from clicktrail.sources.ledger import Ledger
 from clicktrail.sources.schemas import RAW_EVENTS
-from tests.builders import DAY, T, event, frame, param, stopped_at, treated, values
+from tests.builders import DAY, T, event, files_of, frame, param, stopped_at_commit, treated, values
 from tests.comparison import assert_same_rows
 
 EVENTS = [
@@ -46,15 +45,15 @@ def live(spark, *names):
     return intraday_delivery(frame(spark, rows, "intraday_events"))
 
 
-def test_a_stopped_backfill_resumes_with_the_unfinished_shards(spark, table, tmp_path):
+def test_a_stopped_backfill_resumes_with_the_unfinished_shards(spark, table):
     shards = daily_delivery(frame(spark, EVENTS))
-    with stopped_at(Ledger, "record", call=4):
+    with stopped_at_commit(2):
         table.load(shards, rows_per_commit=1)
-    assert table.shards() == ["20251201"]
+    assert table.shards() == {"20251201": "daily"}
     assert table.load(shards) == ["20251202", "20251203"]
     assert table.load(shards) == []
     assert_same_rows(table.read().select(treated_columns()), treated(spark, EVENTS))
-    assert spark.read.parquet(str(tmp_path / "event_date=2025-12-01")).count() == 3
+    assert spark.read.parquet(*files_of(table.read(), "event_date=2025-12-01")).count() == 3
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (1, 3, 0, 2, 3)])
@@ -75,14 +74,14 @@ def test_the_best_delivery_wins_in_any_order(spark, table, order):
     ]
 
 
-def test_a_stopped_restatement_finishes_and_leaves_other_shards_untouched(spark, table, tmp_path):
+def test_a_stopped_restatement_finishes_and_leaves_other_shards_untouched(spark, table):
     table.load(daily_delivery(frame(spark, EVENTS)))
-    others = set(tmp_path.glob("*/table_suffix=2025120[13]/*"))
-    with stopped_at(Ledger, "record", call=2):
+    others = files_of(table.read(), "table_suffix=2025120[13]")
+    with stopped_at_commit():
         table.load(restated(spark, 1, "restated"))
     table.load(restated(spark, 1, "restated"))
     assert values(table.read(), "event_name") == ["on time", "on time", "restated", "undated"]
-    assert set(tmp_path.glob("*/table_suffix=2025120[13]/*")) == others
+    assert files_of(table.read(), "table_suffix=2025120[13]") == others
 
 
 def test_a_longer_live_feed_replaces_the_provisional_rows(spark, table):
@@ -96,7 +95,7 @@ def test_recovered_columns_reach_old_and_new_shards(spark, table, tmp_path):
     table.load(shards)
     with pytest.raises(ValueError, match="20251203"):
         table.add_recovered_params(daily_delivery(frame(spark, EVENTS[:-1])))
-    table.add_recovered_params(shards)
+    table.add_recovered_params(restated(spark, 1, "never loaded"), shards)
     assert_same_rows(table.read().select(treated_columns()), treated(spark, EVENTS))
 
     reopened = TreatedTable(spark, str(tmp_path))
@@ -108,7 +107,7 @@ def test_recovered_columns_reach_old_and_new_shards(spark, table, tmp_path):
     ]
 
 
-def test_shards_are_written_without_a_shuffle_only_if_they_come_grouped(spark, table, tmp_path):
+def test_shards_are_written_without_a_shuffle_only_if_they_come_grouped(spark, table):
     def delivery(shard):
         rows = spark.range(2 * MIN_ROWS_PER_FILE, numPartitions=2)
         return daily_delivery(rows.selectExpr(f"string({shard}) AS table_suffix").to(RAW_EVENTS))
@@ -116,5 +115,5 @@ def test_shards_are_written_without_a_shuffle_only_if_they_come_grouped(spark, t
     grouped, scattered = delivery(f"id div {MIN_ROWS_PER_FILE}"), delivery("2 + id % 2")
     assert (grouped.is_grouped, scattered.is_grouped) == (True, False)
     assert table.load(grouped) + table.load(scattered) == ["0", "1", "2", "3"]
-    assert len(list(tmp_path.glob("*/*/*.parquet"))) == 4
+    assert len(table.read().inputFiles()) == 4
     assert table.read().count() == 4 * MIN_ROWS_PER_FILE
