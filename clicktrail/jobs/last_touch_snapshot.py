@@ -10,6 +10,7 @@ from clicktrail.functions.dates import SECONDS_PER_DAY, epoch_of
 from clicktrail.jobs.session_store import SessionStore
 from clicktrail.operators.last_click import LOOKBACK_DAYS
 from clicktrail.operators.normalize import normalize_events
+from clicktrail.operators.relational import sharing_key
 from clicktrail.operators.revisions import Revision
 from clicktrail.sources.deliveries import shard_names
 from clicktrail.sources.folders import Folder
@@ -72,13 +73,13 @@ class LastTouchSnapshot:
                 return _best(offers)
             if newest >= now:
                 raise ValueError("A snapshot cannot be moved back in time.")
-            unsettled = stored.join(revised, SESSION, "semi").select(_IDENTITY)
+            unsettled = stored.join(revised, SESSION, "semi")
             return _best(
                 stored.where(is_live)
                 .join(revised, SESSION, "anti")
                 .unionByName(offers.join(revised, SESSION, "semi"))
                 .unionByName(offers.where(F.col("touch_second") > newest))
-                .unionByName(offers.join(unsettled, _IDENTITY, "semi"))
+                .unionByName(sharing_key(offers, unsettled, *_IDENTITY))
             )
 
         self._table.rewrite({0}, advanced)

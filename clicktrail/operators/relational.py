@@ -1,19 +1,23 @@
-"""A join and a filter, phrased so that Spark plans them well."""
+"""Joins and a filter, phrased so that Spark plans them well.
+
+Adaptive execution splits an oversized join partition only if both sides are shuffled for that join
+alone. A side that was just aggregated by the key would be used in place, and rule the split out.
+The joins here use null-safe equality, which hashes differently from any grouping, so both sides
+get their own shuffle and a very common key among `rows` does no harm.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
-    """Add to `rows` the other columns of `table`, whose keys are unique and never null.
+    """Add to `rows` the other columns of `table`, whose keys are unique and never null."""
+    return _splittable_join(rows, table, key, "left")
 
-    Adaptive execution splits an oversized join partition only if both sides are shuffled for that
-    join alone. A table just aggregated by the key would be used in place and rule the split out.
-    Null-safe equality hashes differently from any grouping, so both sides get their own shuffle.
-    """
-    aliases = {column: f"_key_{column}" for column in key}
-    matches = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+
+def sharing_key(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """The `rows` whose key also occurs among `others`."""
+    return _splittable_join(rows, others.select(*key).distinct(), key, "semi")
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -23,3 +27,9 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     every mention of it. A generator that yields one row or none stays where it is put.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
+def _splittable_join(rows: DataFrame, table: DataFrame, key: tuple, how: str) -> DataFrame:
+    aliases = {column: f"_key_{column}" for column in key}
+    matches = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
+from clicktrail.operators.relational import sharing_key
 from clicktrail.operators.repair import DEVICE_DAY, has_device_day, own_session_key
 from clicktrail.runtime import materialize
 
@@ -38,10 +39,7 @@ class Revision(NamedTuple):
 
     def narrow(self, rows: DataFrame, *by: str) -> DataFrame:
         """The rows that agree with a revised session in some of its key columns."""
-        if self.is_total:
-            return rows
-        wanted = self.keys if list(by) == SESSION else materialize(self.keys.select(*by).distinct())
-        return rows.join(wanted, list(by), "semi")
+        return rows if self.is_total else sharing_key(rows, self.keys, *by)
 
 
 def with_own_key(treated: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def trace_revision(events: DataFrame, changed: Column | None = None) -> Revision
         keys = materialize(touched.select(SESSION).distinct())
         # Keys are close to epoch seconds, so their range lets Parquet statistics skip older files.
         nearby = events.where(key.between(*keys.agg(F.min(key), F.max(key)).first()))
-        events = materialize(_on_device_days(events, nearby.join(keys, SESSION, "semi")))
+        events = materialize(_on_device_days(events, sharing_key(nearby, keys, *SESSION)))
     first, last = events.agg(F.min(second), F.max(second)).first()
     return None if first is None else Revision(keys, events, first, last, changed is None)
 
@@ -76,4 +74,4 @@ def distinct_dates(rows: DataFrame) -> list[date]:
 def _on_device_days(events: DataFrame, examples: DataFrame) -> DataFrame:
     device_days = materialize(examples.select(DEVICE_DAY).distinct())
     dates = distinct_dates(device_days)
-    return events.where(F.col("event_date").isin(dates)).join(device_days, DEVICE_DAY, "semi")
+    return sharing_key(events.where(F.col("event_date").isin(dates)), device_days, *DEVICE_DAY)

@@ -15,7 +15,7 @@ from clicktrail.functions.dates import (
     week_bucket,
 )
 from clicktrail.operators.normalize import normalize_events
-from clicktrail.operators.relational import where_computed
+from clicktrail.operators.relational import sharing_key, where_computed
 from clicktrail.operators.touches import label_with_url_fallback
 from clicktrail.runtime import materialize
 from clicktrail.sources.tables import KeyedTable, PartitionedTable
@@ -96,13 +96,12 @@ class ClickLandingStream(StreamJob):
 
         weeks = _with_neighbours({week for (week,) in batch.select("week").distinct().collect()})
         clicks = materialize(
-            self._matches.read(weeks)
-            .join(new_landings, "gclid", "semi")
+            sharing_key(self._matches.read(weeks), new_landings, "gclid")
             .select(_CLICK_KEY)
             .union(batch.where(F.isnotnull("clicked_micros")).select(_CLICK_KEY))
             .distinct()
         )
-        landings = self._landings.read(week=_with_neighbours(weeks)).join(clicks, "gclid", "semi")
+        landings = sharing_key(self._landings.read(week=_with_neighbours(weeks)), clicks, "gclid")
         self._matches.upsert(match_landings(clicks, landings), clicks)
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from clicktrail.functions.dates import week_bucket
 from clicktrail.functions.purchases import real_transaction
 from clicktrail.operators.metrics import events_with_session_id, money_measures, tracked_purchases
 from clicktrail.operators.normalize import normalize_events
+from clicktrail.operators.relational import sharing_key
 from clicktrail.runtime import materialize
 from clicktrail.sources.tables import KeyedTable
 from clicktrail.streaming.job import StreamJob
@@ -62,9 +63,9 @@ class SessionMetricsStream(StreamJob):
         self._tallies.rewrite(
             buckets, lambda stored: stored.unionByName(arrived).groupBy(_TALLY_KEY).agg(*sums), name
         )
-        changed = self._tallies.read(buckets).join(arrived, _SESSION, "semi")
+        changed = sharing_key(self._tallies.read(buckets), arrived, *_SESSION)
         transactions = F.count("transaction_id").alias("distinct_transactions")
-        self._metrics.upsert(changed.groupBy(_SESSION).agg(transactions, *sums), arrived)
+        self._metrics.upsert(changed.groupBy(_SESSION).agg(transactions, *sums))
 
     def result(self) -> DataFrame:
         return self._metrics.read()
