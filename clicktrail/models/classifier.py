@@ -1,4 +1,4 @@
-"""The classifier that the session models share: logistic regression over hashed categories."""
+"""What the learned models share: logistic regression over categories."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from clicktrail.runtime import materialize
 
 # Hashing fixes the model's size however many values there are, and accepts null and unseen ones.
 HASHED_FEATURES = 2**13
@@ -18,28 +19,38 @@ HASHED_FEATURES = 2**13
 SCORE_DECIMALS = 6
 
 
-def with_one_of_each(examples: DataFrame, column: str, outcomes: list) -> DataFrame:
-    """Laplace's rule: a featureless example per outcome keeps thin or one-sided data usable."""
+def distinct_examples(examples: DataFrame, outcome: str, outcomes: list) -> DataFrame:
+    """Merge equal examples into one with a `weight`, so training time stops growing with traffic.
+
+    By Laplace's rule, each of the `outcomes` also gets one example without features. That keeps
+    thin or one-sided data usable.
+    """
     seed = examples.sparkSession.range(1, numPartitions=1)
-    prior = seed.select(F.explode(F.lit(outcomes)).alias(column))
-    return examples.unionByName(prior, allowMissingColumns=True)
+    prior = seed.select(F.explode(F.lit(outcomes)).alias(outcome))
+    smoothed = examples.unionByName(prior, allowMissingColumns=True)
+    return materialize(smoothed.groupBy(examples.columns).agg(F.count("*").alias("weight")))
 
 
-def fit_classifier(
-    examples: DataFrame, features: Sequence[str], penalty: float, *preparation: Transformer
-) -> PipelineModel:
-    """Fit the column `label`, which the `preparation` stages may compute, to text `features`.
+def regression_for(weighted: DataFrame, penalty: float) -> LogisticRegression:
+    """A logistic regression of `label` for `distinct_examples`.
 
     `penalty` is the precision of a prior that holds each coefficient near 0. It shrinks the effects
     of rare values and fades as the examples grow in number.
     """
+    (examples,) = weighted.agg(F.sum("weight")).first()
+    return LogisticRegression(
+        weightCol="weight", regParam=penalty / examples, standardization=False, maxIter=40, tol=1e-4
+    )
+
+
+def fit_classifier(
+    weighted: DataFrame, features: Sequence[str], penalty: float, *preparation: Transformer
+) -> PipelineModel:
+    """Fit `label`, which the `preparation` stages may compute, to text `features`."""
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    regression = LogisticRegression(
-        regParam=penalty / examples.count(), standardization=False, maxIter=40, tol=1e-4
-    )
-    return Pipeline(stages=[*preparation, hasher, regression]).fit(examples)
+    return Pipeline(stages=[*preparation, hasher, regression_for(weighted, penalty)]).fit(weighted)
 
 
 def class_probabilities() -> Column:

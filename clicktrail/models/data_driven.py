@@ -7,7 +7,6 @@ lift. The data are observational, so lift is an association, not proof of cause.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.labels import medium_of
+from clicktrail.models.classifier import distinct_examples, regression_for
 from clicktrail.operators.journeys import JOURNEY, journey_channels
 from clicktrail.runtime import materialize
 
@@ -52,25 +52,18 @@ def journey_signals(steps: DataFrame) -> DataFrame:
 
 def train_journey_model(exposures: DataFrame) -> PipelineModel:
     """Fit the chance to buy to `journey_signals`. None may lower it, so no credit is negative."""
-    # Laplace's rule: one plain journey of each outcome keeps thin or one-sided data usable.
-    prior = exposures.sparkSession.range(2, numPartitions=1).select(F.lit([_ANY_CHANNEL]), "id")
-    journeys = materialize(
-        exposures.groupBy(JOURNEY)
-        .agg(
-            F.flatten(F.collect_list("signals")).alias("signals"),
-            F.max("bought").cast("double").alias("label"),
-        )
-        .drop(*JOURNEY)
-        .union(prior)
+    journeys = exposures.groupBy(JOURNEY).agg(
+        F.sort_array(F.flatten(F.collect_list("signals"))).alias("signals"),
+        F.max("bought").cast("double").alias("label"),
+    )
+    journeys = distinct_examples(journeys.drop(*JOURNEY), "label", [0.0, 1.0]).withColumn(
+        "signals", F.coalesce("signals", F.lit([_ANY_CHANNEL]))
     )
     counter = CountVectorizer(inputCol="signals", outputCol="features", vocabSize=MAX_SIGNALS)
     vectorizer = counter.fit(journeys)
     size = len(vectorizer.vocabulary)
-    regression = LogisticRegression(
-        regParam=PENALTY / journeys.count(),
-        standardization=False,
-        lowerBoundsOnCoefficients=Matrices.dense(1, size, [0.0] * size),
-    )
+    regression = regression_for(journeys, PENALTY)
+    regression.setLowerBoundsOnCoefficients(Matrices.dense(1, size, [0.0] * size))
     return PipelineModel([vectorizer, regression.fit(vectorizer.transform(journeys))])
 
 

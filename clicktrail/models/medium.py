@@ -11,9 +11,9 @@ from clicktrail.functions.labels import medium_of
 from clicktrail.functions.urls import without_query
 from clicktrail.models.classifier import (
     class_probabilities,
+    distinct_examples,
     fit_classifier,
     start_hour,
-    with_one_of_each,
 )
 from clicktrail.plans.session_facts import labelled_events, session_totals
 
@@ -45,15 +45,15 @@ def medium_examples(treated: DataFrame) -> DataFrame:
 
 def train_medium(examples: DataFrame, path: str) -> None:
     """Fit the model to the tagged `medium_examples` and save it at `path`, which must be new."""
-    tagged = examples.where(F.isnotnull("known_medium"))
+    tagged = examples.where(F.isnotnull("known_medium")).select(*FEATURES, "known_medium")
     counts = tagged.groupBy("known_medium").count().orderBy(F.desc("count"), "known_medium")
     media = [row.known_medium for row in counts.limit(MAX_MEDIA).collect()]
     if not media:
         PipelineModel([]).save(path)
         return
     indexer = StringIndexerModel.from_labels(media, "known_medium", "label", handleInvalid="keep")
-    smoothed = with_one_of_each(tagged, "known_medium", [*media, None])
-    fit_classifier(smoothed, FEATURES, PENALTY, indexer).save(path)
+    weighted = distinct_examples(tagged, "known_medium", [*media, None])
+    fit_classifier(weighted, FEATURES, PENALTY, indexer).save(path)
 
 
 def predict_medium(examples: DataFrame, path: str) -> DataFrame:

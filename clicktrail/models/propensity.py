@@ -9,9 +9,9 @@ from clicktrail.functions.aggregates import at_start
 from clicktrail.functions.dates import SECONDS_PER_DAY
 from clicktrail.models.classifier import (
     class_probabilities,
+    distinct_examples,
     fit_classifier,
     start_hour,
-    with_one_of_each,
 )
 from clicktrail.operators.timeline import Reach, Timeline, running_max, running_sum
 from clicktrail.plans.session_facts import session_facts
@@ -70,7 +70,7 @@ def propensity_examples(treated: DataFrame) -> DataFrame:
 def train_propensity(examples: DataFrame, path: str) -> None:
     """Fit the model to `propensity_examples` and save it at `path`, which must be new."""
     labelled = examples.select(*FEATURES, F.col("purchased").cast("double").alias("label"))
-    fit_classifier(with_one_of_each(labelled, "label", [0.0, 1.0]), FEATURES, PENALTY).save(path)
+    fit_classifier(distinct_examples(labelled, "label", [0.0, 1.0]), FEATURES, PENALTY).save(path)
 
 
 def score_propensity(examples: DataFrame, path: str) -> DataFrame:

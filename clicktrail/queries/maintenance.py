@@ -28,7 +28,13 @@ from clicktrail.sources.deliveries import (
     restated_delivery,
     restated_versions,
 )
-from clicktrail.sources.export import dated_within, read_table, read_undeclared, scan_daily_shard
+from clicktrail.sources.export import (
+    dated_within,
+    read_table,
+    read_undeclared,
+    scan_daily_shard,
+    table_path,
+)
 from clicktrail.sources.json_lines import LOADED
 
 BACKFILL_SHARDS = DateRange(date(2025, 9, 1), date(2026, 1, 12))
@@ -146,7 +152,8 @@ def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export without repeated deliveries; show per shard what they had inflated."""
-    return intake.deduplicate_export(inputs.raw(spark, data_dir), scratch_folder(spark, "distinct"))
+    kept = table_path(scratch_folder(spark, "distinct"), "raw_events")
+    return intake.deduplicate_export(inputs.raw(spark, data_dir), kept)
 
 
 def load_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
