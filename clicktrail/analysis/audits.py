@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE, SESSION
-from clicktrail.functions.aggregates import sum_or_zero
+from clicktrail.functions.aggregates import Measure, sum_or_zero, total
 from clicktrail.functions.dates import DateRange
 from clicktrail.functions.labels import DIRECT, or_direct
-from clicktrail.functions.purchases import is_purchase
+from clicktrail.functions.purchases import is_tracked_purchase
 from clicktrail.operators.last_click import (
     cut_at_hyphen,
     find_donors,
     last_click_credit,
     reconcile_native_label,
 )
-from clicktrail.operators.metrics import tracked_purchases
-from clicktrail.operators.repair import repair_session_ids, usable_events
+from clicktrail.operators.repair import repair_chosen
 from clicktrail.operators.sessions import per_native_label
 from clicktrail.operators.touches import scan_report_window
 from clicktrail.plans.channel_report import (
@@ -156,19 +155,26 @@ def revenue_leakage(treated: DataFrame, dates: DateRange) -> DataFrame:
 def repeated_transactions(treated: DataFrame) -> DataFrame:
     """Transactions with several purchase events, and how far their copies spread."""
     channels = session_facts(treated).select(*SESSION, "channel")
+    revenue = F.col("ec_purchase_revenue")
+    purchases = repair_chosen(
+        treated,
+        is_tracked_purchase(),
+        ["ec_transaction_id"],
+        counted=total(revenue),
+        greatest=Measure(F.max, revenue),
+    )
     return (
-        tracked_purchases(repair_session_ids(usable_events(treated), only=is_purchase()))
-        .join(channels, SESSION)
-        .groupBy("transaction_id")
+        purchases.join(channels, SESSION)
+        .groupBy(F.col("ec_transaction_id").alias("transaction_id"))
         .agg(
-            F.count("*").alias("purchase_events"),
+            F.sum("events").alias("purchase_events"),
             F.count_distinct(*SESSION).alias("sessions"),
             F.count_distinct(DEVICE).alias("devices"),
             F.count_distinct("channel").alias("channels"),
             F.min("event_timestamp").alias("first_timestamp"),
             F.max("event_timestamp").alias("last_timestamp"),
-            F.sum("revenue").alias("counted_revenue"),
-            F.max("revenue").alias("single_revenue"),
+            F.sum("counted").alias("counted_revenue"),
+            F.max("greatest").alias("single_revenue"),
         )
         .where(F.col("purchase_events") > 1)
     )

@@ -7,7 +7,7 @@ from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.purchases import amounts_differ, is_purchase
 from clicktrail.operators.metrics import tracked_purchases
-from clicktrail.operators.repair import repair_session_ids, usable_events
+from clicktrail.operators.repair import repair_chosen
 from clicktrail.plans.session_facts import session_facts
 
 LOST_STATUSES = ("cancelled", "refunded")
@@ -49,7 +49,7 @@ def reconcile_orders(orders: DataFrame, treated: DataFrame) -> DataFrame:
 def net_revenue(orders: DataFrame, treated: DataFrame) -> DataFrame:
     """Gross and net totals of `current_orders` by the channel of their first purchase event."""
     first_sales = (
-        repair_session_ids(usable_events(treated), only=is_purchase())
+        repair_chosen(treated, is_purchase(), ["ec_transaction_id"])
         .groupBy(F.col("ec_transaction_id").alias("transaction_id"))
         .agg(F.min(F.struct("event_timestamp", *SESSION)).alias("first"))
         .select("transaction_id", "first.*")

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
-from clicktrail.functions.aggregates import sum_or_zero
+from clicktrail.functions.aggregates import sum_or_zero, total
 from clicktrail.functions.dates import MICROS_PER_SECOND
 from clicktrail.functions.purchases import is_purchase
-from clicktrail.operators.repair import repair_session_ids, usable_events
+from clicktrail.operators.repair import repair_chosen
 from clicktrail.operators.timeline import Reach, Timeline, running_max, running_min
 from clicktrail.plans.session_facts import session_count, session_facts
 
@@ -21,7 +21,7 @@ def shopping_funnel(
 
     Simultaneous events count as in order, and other events may lie between the steps.
     """
-    events = repair_session_ids(usable_events(treated), only=F.col("event_name").isin(*steps))
+    events = repair_chosen(treated, F.col("event_name").isin(*steps), ["event_name"])
     view, cart, checkout, purchase = (_time_of(step) for step in steps)
 
     # A checkout is in order exactly if the first view precedes the last cart before that checkout.
@@ -57,20 +57,19 @@ def promotion_credit(treated: DataFrame) -> DataFrame:
     """
     viewed, selected = (F.col("event_name") == f"{verb}_promotion" for verb in ("view", "select"))
     promotion = F.col("ep_promotion_id")
-    details = ["event_name", "ep_promotion_id", "ec_purchase_revenue"]
-    events = repair_session_ids(usable_events(treated), only=viewed | selected | is_purchase())
+    details, takings = ["event_name", "ep_promotion_id"], total(F.col("ec_purchase_revenue"))
+    events = repair_chosen(treated, viewed | selected | is_purchase(), details, revenue=takings)
 
     selection = F.when(selected & promotion.isNotNull(), F.struct("event_timestamp", promotion))
-    scanned = Timeline(SESSION, "event_timestamp", details, MICROS_PER_SECOND).scan(
-        events.select(*SESSION, "event_timestamp", *details),
-        {"last_selection": running_max(selection, Reach.THROUGH_THIS_TIME)},
+    tiebreak = [*details, "ep_ga_session_id"]
+    scanned = Timeline(SESSION, "event_timestamp", tiebreak, MICROS_PER_SECOND).scan(
+        events, {"last_selection": running_max(selection, Reach.THROUGH_THIS_TIME)}
     )
     credited = F.when(is_purchase(), F.col("last_selection.ep_promotion_id")).otherwise(promotion)
+    counted = {"views": viewed, "selections": selected, "purchases": is_purchase()}
     return scanned.groupBy(credited.alias("promotion_id")).agg(
-        F.count_if(viewed).alias("views"),
-        F.count_if(selected).alias("selections"),
-        F.count_if(is_purchase()).alias("purchases"),
-        sum_or_zero(F.when(is_purchase(), F.col("ec_purchase_revenue"))).alias("revenue"),
+        *(sum_or_zero(F.when(met, F.col("events"))).alias(name) for name, met in counted.items()),
+        sum_or_zero(F.when(is_purchase(), F.col("revenue"))).alias("revenue"),
     )
 
 

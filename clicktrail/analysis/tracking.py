@@ -1,6 +1,6 @@
 """How healthy the tracking is: what the export contains, and how much of it needs repair."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE
@@ -8,7 +8,7 @@ from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.functions.dates import parse_compact_day
 from clicktrail.functions.labels import UNAVAILABLE
 from clicktrail.functions.params import DOUBLE, INTEGER, TEXT, param_keys, repeats_any_key
-from clicktrail.operators.repair import repair_session_ids, usable_events
+from clicktrail.operators.repair import repair_chosen
 from clicktrail.operators.touches import label_with_url_fallback
 
 
@@ -70,15 +70,15 @@ def tracking_health(treated: DataFrame) -> DataFrame:
         "url_rescued": F.isnull("source") & F.isnotnull("touch_label"),
     }
 
-    def count(rows: DataFrame, conditions: dict) -> DataFrame:
-        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    def count(rows: DataFrame, weight: Column, conditions: dict[str, Column]) -> DataFrame:
+        counts = (F.sum(F.when(met, weight)).alias(name) for name, met in conditions.items())
         return rows.groupBy("event_date", "platform").agg(*counts)
 
     # Counted apart, only the few columns that repair needs are shuffled.
-    repaired = repair_session_ids(usable_events(events), only=F.isnull("ep_ga_session_id"))
+    repaired = repair_chosen(treated, F.isnull("ep_ga_session_id"), ["platform"])
     return (
-        count(events, of_visitors | of_sources)
-        .unionByName(count(repaired, of_repairs), allowMissingColumns=True)
+        count(events, F.lit(1), of_visitors | of_sources)
+        .unionByName(count(repaired, F.col("events"), of_repairs), allowMissingColumns=True)
         .groupBy("event_date", "platform")
         .agg(*(sum_or_zero(name).alias(name) for name in of_visitors | of_repairs | of_sources))
     )

@@ -26,6 +26,11 @@ def real_transaction(
     return F.when(is_real, transaction_id)
 
 
+def is_tracked_purchase() -> Column:
+    """Whether a treated event is a purchase that names a real transaction."""
+    return is_purchase() & real_transaction(F.col("ec_transaction_id")).isNotNull()
+
+
 def amounts_differ(one: Column, other: Column) -> Column:
     """Whether two amounts are over half a cent apart, or only one of them is null."""
     return F.coalesce(F.abs(one - other) > HALF_A_CENT, one.isNull() != other.isNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.aggregates import Measure, aggregated, tally, total
-from clicktrail.functions.purchases import is_purchase, real_transaction
+from clicktrail.functions.purchases import is_purchase, is_tracked_purchase, real_transaction
 from clicktrail.operators.repair import has_device_day
 
 
@@ -36,8 +36,7 @@ def add_shipping_to_revenue(sessions: DataFrame) -> DataFrame:
 
 def tracked_purchases(events: DataFrame) -> DataFrame:
     """The purchase events that name a real `transaction_id`, with their amount as `revenue`."""
-    real = real_transaction(F.col("ec_transaction_id")).isNotNull()
-    return events.where(is_purchase() & real).withColumnsRenamed(
+    return events.where(is_tracked_purchase()).withColumnsRenamed(
         {"ec_transaction_id": "transaction_id", "ec_purchase_revenue": "revenue"}
     )
 

@@ -4,9 +4,9 @@ An event's own id is kept. Without one, it borrows the next id of its device on
 is within the tolerance; of simultaneous ids the least counts. Otherwise its own epoch second
 becomes a synthetic key.
 
-The search for the next id is a sliced scan like those of `timeline`, tuned so that the largest
-table is shuffled just once. Nearly all events find the id inside their own slice. After that, only
-what the caller needs travels on: chosen events, or events already folded into session pieces.
+The search for the next id is a sliced scan like those of `timeline`. Slices cannot split a burst of
+copies of one event, so simultaneous events are first folded into one row, on the map side. Nearly
+all rows then find the id inside their own slice, and only what the caller needs travels on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,15 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE, SESSION
-from clicktrail.functions.aggregates import Measure
+from clicktrail.functions.aggregates import Measure, aggregated
 from clicktrail.functions.dates import MICROS_PER_SECOND, epoch_second
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.timeline import envoy_meeting, with_slice
 
 # A session id is close to the epoch second at which the session began. An event may borrow an id
 # that lies at most this many seconds after it.
 REPAIR_TOLERANCE_SECONDS = 1800
 
+# Set to "false" to save a shuffle where no event has very many copies, as after deduplication.
+FOLD_COPIES_SETTING = "spark.clicktrail.foldCopies"
+
 DEVICE_DAY = [DEVICE, "event_date"]
+INSTANT = ["event_timestamp", *DEVICE_DAY]
 
 
 def has_device_day() -> Column:
@@ -46,40 +51,29 @@ def events_with_key(events: DataFrame) -> DataFrame:
     return events.where(has_device_day() & placed)
 
 
-def repair_session_ids(
-    events: DataFrame, only: Column | None = None, tolerance: int = REPAIR_TOLERANCE_SECONDS
-) -> DataFrame:
-    """Add `session_key`, and as `repair` whether it was `kept`, `borrowed` or is `synthetic`.
+def repair_session_ids(events: DataFrame, tolerance: int = REPAIR_TOLERANCE_SECONDS) -> DataFrame:
+    """Add `next_id`, `session_key`, and as `repair` whether that is kept, borrowed or synthetic."""
+    return _with_session_key(next_session_id(events), tolerance)
 
-    With `only`, just the events that meet that condition are returned, though all lend their ids.
-    """
-    has_id = F.isnotnull("ep_ga_session_id")
-    if only is None:
-        settled = events.where(has_id).withColumn("next_id", F.col("ep_ga_session_id"))
-        found = settled.union(next_session_id(events, ~has_id))
-    else:
-        found = next_session_id(events, only)
-    borrowed = F.when(~has_id, _if_in_reach(F.col("next_id"), own_session_key(), tolerance))
-    repair = F.when(has_id, "kept").when(borrowed.isNotNull(), "borrowed").otherwise("synthetic")
-    added = {"session_key": F.coalesce(borrowed, own_session_key()), "repair": repair}
-    return found.withColumns(added).drop("next_id")
 
+def next_session_id(events: DataFrame) -> DataFrame:
+    """Add `next_id` to usable events: their own session id, or else the next one."""
+    own_id = F.col("ep_ga_session_id")
+    found = _search_day(events, own_id.isNull(), (), {}).select(*INSTANT, "next_id")
+    orphans = look_up(events.where(own_id.isNull()), found, *INSTANT)
+    return events.where(own_id.isNotNull()).withColumn("next_id", own_id).union(orphans)
 
-def next_session_id(events: DataFrame, only: Column) -> DataFrame:
-    """The events that meet `only`, each with `next_id`: the first session id at or after it."""
-    # The envoy is an extra copy of a row, so it does not matter which of tied rows it is made from.
-    envoy = F.col("_envoy")
-    copies = F.array(F.when(envoy, True), F.when(only, False))
-    return (
-        _search_own_slice(events)
-        .withColumn("_envoy", F.explode(copies))
-        .where(envoy.isNotNull())
-        .withColumn("_carry", _fetched_by_envoy())
-        .where(~envoy | F.isnotnull("_carry"))
-        .withColumn("next_id", F.coalesce("next_id", _handed_out()))
-        .where(~envoy)
-        .select(*events.columns, "next_id")
-    )
+
+def repair_chosen(
+    events: DataFrame, chosen: Column, split_by: Sequence[str] = (), **measures: Measure
+) -> DataFrame:
+    """`repair_session_ids` for just the `chosen` among usable events, though all lend their ids.
+
+    Those of one instant that agree in session id and `split_by` come as one row, with their
+    number as `events` and any `measures`.
+    """
+    found = _search_day(usable_events(events), chosen, split_by, measures)
+    return _with_session_key(found, REPAIR_TOLERANCE_SECONDS)
 
 
 def aggregate_by_session(
@@ -88,24 +82,26 @@ def aggregate_by_session(
     split_by: Sequence[str] = (),
     tolerance: int = REPAIR_TOLERANCE_SECONDS,
 ) -> DataFrame:
-    """What grouping `repair_session_ids` by session and `split_by` would give, at far less cost.
+    """What grouping `repair_session_ids` by session and `split_by` would give, in one scan.
 
     Within each slice, events are folded into one piece per session. Those that found no id there
     are stranded, and fold per second, as that is all that their fate depends on.
     """
+    folds = [measure.fold(measure.value).alias(f"_{name}") for name, measure in measures.items()]
+    refolded = {name: measure.fold(F.col(f"_{name}")) for name, measure in measures.items()}
+    if events.sparkSession.conf.get(FOLD_COPIES_SETTING, "true").lower() != "false":
+        events = events.groupBy(*INSTANT, "ep_ga_session_id", *split_by).agg(*folds)
+        folds = [value.alias(f"_{name}") for name, value in refolded.items()]
+
     key, stranded, envoy = F.col("session_key"), F.col("_stranded"), F.col("_envoy")
-    second = epoch_second("event_timestamp")
-    key_so_far = F.coalesce(
-        "ep_ga_session_id", _if_in_reach(F.col("next_id"), second, tolerance), second
-    )
     pieces = (
         _search_own_slice(events, *split_by)
-        .withColumns({"session_key": key_so_far, "_stranded": F.isnull("next_id")})
-        .groupBy(*DEVICE_DAY, "_slice", key, stranded, *split_by)
+        .transform(_with_session_key, tolerance)
+        .groupBy(*DEVICE_DAY, "_slice", key, F.isnull("next_id").alias("_stranded"), *split_by)
         .agg(
             F.bool_or(envoy).alias("_envoy"),
             F.max(F.when(envoy, F.col("next_id"))).alias("next_id"),
-            *(measure.fold(measure.value).alias(f"_{name}") for name, measure in measures.items()),
+            *folds,
         )
     )
     borrowed = F.when(stranded, _if_in_reach(_handed_out(), key, tolerance))
@@ -113,14 +109,45 @@ def aggregate_by_session(
         pieces.withColumn("_carry", _fetched_by_envoy())
         .withColumn("session_key", F.coalesce(borrowed, key))
         .groupBy(*SESSION, *split_by)
-        .agg(*(m.finish(m.fold(F.col(f"_{name}"))).alias(name) for name, m in measures.items()))
+        .agg(*(measures[name].finish(value).alias(name) for name, value in refolded.items()))
     )
 
 
+def _with_session_key(rows: DataFrame, tolerance: int) -> DataFrame:
+    has_id = F.isnotnull("ep_ga_session_id")
+    borrowed = F.when(~has_id, _if_in_reach(F.col("next_id"), own_session_key(), tolerance))
+    repair = F.when(has_id, "kept").when(borrowed.isNotNull(), "borrowed").otherwise("synthetic")
+    key = F.coalesce(borrowed, own_session_key())
+    return rows.withColumns({"session_key": key, "repair": repair})
+
+
 def _if_in_reach(next_id: Column, second: Column, tolerance: int) -> Column:
     return F.when(next_id <= second + tolerance, next_id)
 
 
+def _search_day(
+    events: DataFrame, chosen: Column, split_by: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """The `chosen` events, folded as `repair_chosen` describes, with their `next_id`."""
+    details = (F.when(chosen, F.col(column)).alias(column) for column in split_by)
+    instants = events.groupBy(*INSTANT, "ep_ga_session_id", chosen.alias("_chosen"), *details).agg(
+        F.count("*").alias("events"), *aggregated(measures)
+    )
+    # The envoy is an extra copy of a row, so it does not matter which of tied rows it is made from.
+    envoy = F.col("_envoy")
+    copies = F.array(F.when(envoy, True), F.when(F.col("_chosen"), False))
+    return (
+        _search_own_slice(instants)
+        .withColumn("_envoy", F.explode(copies))
+        .where(envoy.isNotNull())
+        .withColumn("_carry", _fetched_by_envoy())
+        .where(~envoy | F.isnotnull("_carry"))
+        .withColumn("next_id", F.coalesce("next_id", _handed_out()))
+        .where(~envoy)
+        .drop("_chosen", "_slice", "_envoy", "_carry")
+    )
+
+
 def _search_own_slice(events: DataFrame, *tiebreak: str) -> DataFrame:
     """Add `next_id` as far as an event's slice tells, and make the slice's first row its envoy.
 

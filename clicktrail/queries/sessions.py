@@ -26,7 +26,7 @@ _STAMPS = ("session_attribution_date", "session_attribution_date_user_id")
 
 def next_session_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable event, the first session id at or after it on its device and date."""
-    found = repair.next_session_id(_usable_events(spark, data_dir), only=F.lit(True))
+    found = repair.next_session_id(_usable_events(spark, data_dir))
     return found.select(*EVENT_COLUMNS, "event_date", "next_id")
 
 

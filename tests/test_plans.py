@@ -91,11 +91,13 @@ def test_reports_prune_the_treated_table_by_date(spark, tmp_path, explained):
     assert ">= 2025-12-01" in money
 
 
-def test_no_shuffle_is_skewed_by_a_hot_device_session_or_user(spark, configure):
+def test_no_shuffle_is_skewed_by_a_hot_device_session_user_or_event(spark, configure):
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    # On a single day, one device has half of the events, most of them in one session or without id.
-    labelled = spark.range(120_000).selectExpr(
+    # On a single day, one device has a third of the events, mostly in one session or without id.
+    # As many again are copies of one event.
+    numbers = spark.range(180_000).selectExpr("least(id, 120000) AS id")
+    labelled = numbers.selectExpr(
         "if(id % 2 = 0, 'hot', string(id % 9001)) AS user_pseudo_id",
         "if(id % 3 = 0, 'undefined', NULL) AS user_id",
         "DATE '2025-12-01' AS event_date",
@@ -107,7 +109,7 @@ def test_no_shuffle_is_skewed_by_a_hot_device_session_or_user(spark, configure):
     )
     credited = user_last_click(device_last_click(summarize_sessions(labelled)))
     shuffles = shuffle_sizes(credited.select("basis", "basis_user_id"))
-    assert len(shuffles) == 10
+    assert len(shuffles) == 11
     assert max(max(sizes) / sum(sizes) for sizes in shuffles) < 3 / 32
 
 

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import aggregated, earliest, total
 from clicktrail.jobs.session_store import write_session_facts
-from clicktrail.operators.repair import aggregate_by_session, repair_session_ids, usable_events
+from clicktrail.operators.repair import (
+    FOLD_COPIES_SETTING,
+    aggregate_by_session,
+    repair_session_ids,
+    usable_events,
+)
 from clicktrail.operators.timeline import SLICE_SETTING
 from clicktrail.operators.visits import inactivity_visits
 from clicktrail.plans.session_facts import labelled_events, session_totals
@@ -46,7 +51,9 @@ def test_repair_and_summary_do_not_depend_on_the_slices(spark, configure, dirty_
         assert_same_rows(query(spark, dirty_dir), run_sql(sql, dirty_dir))
 
 
-def test_folding_in_pieces_equals_grouping_repaired_events(dirty_treated):
+@pytest.mark.parametrize("fold_copies", [True, False])
+def test_folding_in_pieces_equals_grouping_repaired_events(configure, dirty_treated, fold_copies):
+    configure(FOLD_COPIES_SETTING, fold_copies)
     events = usable_events(dirty_treated)
     measures = {"events": total(F.lit(1)), "name": earliest(F.col("event_name"))}
     repaired = repair_session_ids(events, tolerance=600)
