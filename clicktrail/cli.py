@@ -47,7 +47,7 @@ OPTIONS = {
     "lookback_days": (int, "days for which a touch can be inherited (default: 30)"),
     "history_days": (int, "days read before the first date (default: the lookback)"),
     "every": (str, "interval between batches, such as '5 minutes' (default: stop once caught up)"),
-    "files_per_batch": (int, "most input files per batch (default: all that are there)"),
+    "files_per_batch": (int, "most input files per batch (default: 512 GiB of them)"),
     "rules": _one_of(PRESETS),
     "job": _one_of(STREAM_JOBS),
     "name": _one_of(QUERIES),

@@ -13,6 +13,9 @@ from clicktrail.functions.dates import DateRange, compact_day, day_before
 from clicktrail.sources.folders import Folder
 from clicktrail.sources.schemas import SCHEMAS
 
+# A larger backlog is worked off in several batches, so that a failure loses only one of them.
+BYTES_PER_BATCH = 512 * 2**30
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -44,6 +47,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if Folder(spark, data_dir).holds_file(f"{table}.parquet"):
         # A file stream refuses a single file, but takes a pattern that matches only that file.
         return reader.parquet(table_path(data_dir, f"{{{table}}}"))

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from clicktrail.runtime import scratch_folder, shared_folder
+from clicktrail.sources.folders import Folder
 
 
 def session_on(master, setting=None):
@@ -29,9 +30,8 @@ def test_a_local_session_does():
     assert "clicktrail-" in shared_folder(session_on("local[8]"))
 
 
-def test_each_scratch_folder_is_new_and_inside_the_shared_one(spark, configure, tmp_path):
-    shared_folder(spark)
-    configure("spark.checkpoint.dir", str(tmp_path))
+def test_each_scratch_folder_is_new_and_inside_the_shared_one(spark):
+    shared = Folder(spark, shared_folder(spark))
     folders = {scratch_folder(spark, "job") for _ in range(2)}
-    assert folders == set(map(str, tmp_path.iterdir()))
     assert len(folders) == 2
+    assert folders <= {f"{shared.path}/{name}" for name in shared.names()}
