@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.columns import IDENTITIES, SESSION
+from clicktrail.columns import DEVICE, IDENTITIES, SESSION
 from clicktrail.functions.dates import SECONDS_PER_DAY, epoch_of
 from clicktrail.jobs.session_store import SessionStore
-from clicktrail.operators.last_click import LOOKBACK_DAYS
+from clicktrail.operators.last_click import LOOKBACK_DAYS, device_last_click
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.operators.relational import sharing_key
 from clicktrail.operators.revisions import Revision
@@ -33,7 +33,7 @@ class LastTouchSnapshot:
     """
 
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
-        self._lookback = lookback_days * SECONDS_PER_DAY
+        self._lookback_days = lookback_days
         self._store = SessionStore(spark, folder)
         self._shards = Ledger(Folder(spark, f"{folder}/shards"))
         # Touches expire all over the table every night, so a single bucket is as good as many.
@@ -42,6 +42,17 @@ class LastTouchSnapshot:
     def read(self) -> DataFrame:
         return self._table.read().select(*_IDENTITY, "last_touch", "touch_second")
 
+    def credit(self, sessions: DataFrame) -> DataFrame:
+        """`device_last_click` for sessions that started since the snapshot, without their past."""
+        stand_ins = (
+            self.read()
+            .where(F.col("id_kind") == "device")
+            .withColumnsRenamed({"id_value": DEVICE, "touch_second": "start_second"})
+        )
+        with_donors = sessions.unionByName(stand_ins, allowMissingColumns=True)
+        credited = device_last_click(with_donors, self._lookback_days)
+        return credited.where(F.isnull("id_kind")).drop("id_kind")
+
     def merge(self, raw: DataFrame, as_of: datetime) -> None:
         """Take in those shards of `raw` that are new, and advance the snapshot to `as_of`.
 
@@ -63,7 +74,8 @@ class LastTouchSnapshot:
         self._shards.record(dict.fromkeys(due, (batch, True)))
 
     def _advance(self, revision: Revision | None, now: int) -> None:
-        is_live = F.col("touch_second").between(now - self._lookback, now - 1)
+        oldest = now - self._lookback_days * SECONDS_PER_DAY
+        is_live = F.col("touch_second").between(oldest, now - 1)
         offers = _touches(self._store.read()).where(is_live)
         revised = revision.keys if revision else offers.select(SESSION).limit(0)
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.analysis.orders import reconcile_orders
-from clicktrail.columns import DEVICE
-from clicktrail.functions.dates import DateRange, compact_day, day_before
+from clicktrail.columns import DEVICE, SESSION
+from clicktrail.functions.dates import DateRange, compact_day, day_before, epoch_of
 from clicktrail.functions.purchases import is_purchase
 from clicktrail.jobs import intake
 from clicktrail.jobs.last_touch_snapshot import LastTouchSnapshot
@@ -17,6 +17,7 @@ from clicktrail.jobs.session_store import write_session_facts
 from clicktrail.jobs.treated_table import TreatedTable, backfill_shards
 from clicktrail.operators.normalize import RECOVERED_COLUMNS, normalize_events, treated_columns
 from clicktrail.plans.rules import DEVICE_RANGE
+from clicktrail.plans.session_facts import labelled_events, session_totals
 from clicktrail.queries import inputs
 from clicktrail.queries.inputs import EVENT_COLUMNS, REPORT_DATES, RUN_DATE
 from clicktrail.runtime import scratch_folder
@@ -144,6 +145,17 @@ def last_touch_snapshot(
     return snapshot.read()
 
 
+def snapshot_last_click(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_INSTANT
+) -> DataFrame:
+    """The live feed's sessions since last night's snapshot, credited from that snapshot alone."""
+    snapshot = LastTouchSnapshot(spark, scratch_folder(spark, "snapshot"))
+    snapshot.merge(inputs.raw(spark, data_dir), as_of)
+    live = labelled_events(normalize_events(read_table(spark, data_dir, "intraday_events")))
+    credited = snapshot.credit(session_totals(live).where(F.col("start_second") >= epoch_of(as_of)))
+    return credited.select(*SESSION, "session_attribution", "basis", "purchases", "revenue")
+
+
 def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that would break or escape attribution; count findings per shard."""
     as_stored = read_undeclared(spark, data_dir, "raw_events")

@@ -2,10 +2,12 @@
 
 from clicktrail.queries import events_sql, reports_sql
 from clicktrail.queries.inputs_sql import (
+    DIRECT,
     EVENT,
     IS_REAL_TRANSACTION,
     PARAM_KEYS,
     SESSION,
+    last_click,
     param,
     statement,
 )
@@ -96,6 +98,15 @@ LAST_TOUCH_SNAPSHOT = statement("""
     WHERE last_touch IS NOT NULL AND 1768273200 - start_second BETWEEN 1 AND 2592000
     ORDER BY start_second DESC, last_touch DESC""")
 
+SNAPSHOT_LAST_CLICK = f"""
+    WITH past AS (FROM ({statement("FROM sessions")}) WHERE start_second < 1768273200),
+    live AS (
+        FROM ({statement("FROM sessions", exported="FROM intraday_events")})
+        WHERE start_second >= 1768273200),
+    together AS (FROM live UNION ALL BY NAME SELECT * EXCLUDE (session_key) FROM past)
+    SELECT {SESSION}, coalesce(touch, {DIRECT}) AS session_attribution, basis, purchases, revenue
+    FROM live JOIN ({last_click("user_pseudo_id", "together")}) USING ({SESSION})"""
+
 VALIDATE_RAW_EXPORT = statement(
     """
     SELECT table_suffix, count(*) AS total_rows, count(*) FILTER (NOT quarantined) AS accepted,
