@@ -75,8 +75,9 @@ def compare_rules(treated: DataFrame, dates: DateRange, variants: Mapping[str, R
     return reduce(DataFrame.union, reports).groupBy("final_session_attribution").agg(*totals)
 
 
-def native_reclassification(facts: DataFrame) -> DataFrame:
+def native_reclassification(treated: DataFrame) -> DataFrame:
     """Sessions and sales that move from each native label to each final channel, by rule."""
+    facts = session_facts(treated, native_labels=True)
     native_sessions = F.sum("sessions").over(Window.partitionBy("ga_session_attr"))
     return (
         reconcile_native_label(per_native_label(facts), computed="channel")

@@ -12,20 +12,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _unchanged(column: Column) -> Column:
+    return column
+
+
 class Measure(NamedTuple):
     """An aggregate that can be computed in pieces.
 
-    `fold` reduces the events' `value` within each piece, and then the results of the pieces.
-    `finish` turns what it ends with into the answer.
+    Attributes:
+        fold: Reduces the events' `value` within each piece, and then the results of the pieces.
+        stamp: Prepares a value for being folded with those of other instants. Simultaneous events
+            are folded without it, which keeps their rows narrow.
+        finish: Turns what the folding ends with into the answer.
     """
 
     fold: Callable[[Column], Column]
     value: Column
-    finish: Callable[[Column], Column] = lambda folded: folded
+    stamp: Callable[[Column], Column] = _unchanged
+    finish: Callable[[Column], Column] = _unchanged
 
     def at_once(self) -> Column:
         """The measure as an ordinary aggregate."""
-        return self.finish(self.fold(self.value))
+        return self.finish(self.fold(self.stamp(self.value)))
 
 
 def total(value: Column) -> Measure:
@@ -40,7 +48,7 @@ def tally(condition: Column) -> Measure:
 
 def earliest(value: Column) -> Measure:
     """The value on the earliest event that has one; the least on ties."""
-    return Measure(F.min, F.when(value.isNotNull(), _timed(value)), itemgetter("value"))
+    return Measure(F.min, value, lambda v: F.when(v.isNotNull(), _timed(v)), itemgetter("value"))
 
 
 def latest(value: Column) -> Measure:
@@ -50,15 +58,7 @@ def latest(value: Column) -> Measure:
 
 def at_start(value: Column) -> Measure:
     """The least value among the very first events; null if only later events have one."""
-    return Measure(F.min, _timed(value, value.isNull()), itemgetter("value"))
-
-
-def distinct_values(value: Column) -> Measure:
-    """The distinct non-null values as an array, for values from a small vocabulary."""
-    return Measure(
-        lambda arrays: F.array_distinct(F.flatten(F.collect_set(arrays))),
-        F.when(value.isNotNull(), F.array(value)),
-    )
+    return Measure(F.min, value, lambda v: _timed(v, v.isNull()), itemgetter("value"))
 
 
 def aggregated(measures: dict[str, Measure]) -> list[Column]:

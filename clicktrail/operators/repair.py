@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.columns import DEVICE, SESSION
+from clicktrail.columns import DEVICE
 from clicktrail.functions.aggregates import Measure, aggregated
 from clicktrail.functions.dates import MICROS_PER_SECOND, epoch_second
 from clicktrail.operators.relational import look_up
@@ -28,7 +28,10 @@ REPAIR_TOLERANCE_SECONDS = 1800
 FOLD_COPIES_SETTING = "spark.clicktrail.foldCopies"
 
 DEVICE_DAY = [DEVICE, "event_date"]
+
+# Times go first because Spark's sort is quickest where the first column settles a comparison.
 INSTANT = ["event_timestamp", *DEVICE_DAY]
+_SLICE = ["_slice", *DEVICE_DAY]
 
 
 def has_device_day() -> Column:
@@ -76,41 +79,43 @@ def repair_chosen(
     return _with_session_key(found, REPAIR_TOLERANCE_SECONDS)
 
 
-def aggregate_by_session(
+def session_pieces(
     events: DataFrame,
     measures: Mapping[str, Measure],
     split_by: Sequence[str] = (),
     tolerance: int = REPAIR_TOLERANCE_SECONDS,
 ) -> DataFrame:
-    """What grouping `repair_session_ids` by session and `split_by` would give, in one scan.
+    """The repaired events, folded into a row per session, time slice and value of `split_by`.
 
-    Within each slice, events are folded into one piece per session. Those that found no id there
-    are stranded, and fold per second, as that is all that their fate depends on.
+    Grouping these pieces and applying `finished(measures)` gives what grouping `repair_session_ids`
+    would, in one scan. Events that find no id in their slice are stranded at first, and fold per
+    second, as that is all that their fate depends on.
     """
-    folds = [measure.fold(measure.value).alias(f"_{name}") for name, measure in measures.items()]
-    refolded = {name: measure.fold(F.col(f"_{name}")) for name, measure in measures.items()}
+    values = {name: measure.value for name, measure in measures.items()}
     if events.sparkSession.conf.get(FOLD_COPIES_SETTING, "true").lower() != "false":
-        events = events.groupBy(*INSTANT, "ep_ga_session_id", *split_by).agg(*folds)
-        folds = [value.alias(f"_{name}") for name, value in refolded.items()]
+        events = events.groupBy(*INSTANT, "ep_ga_session_id", *split_by).agg(
+            *(measure.fold(measure.value).alias(f"_{name}") for name, measure in measures.items())
+        )
+        values = {name: F.col(f"_{name}") for name in measures}
 
     key, stranded, envoy = F.col("session_key"), F.col("_stranded"), F.col("_envoy")
     pieces = (
-        _search_own_slice(events, *split_by)
-        .transform(_with_session_key, tolerance)
-        .groupBy(*DEVICE_DAY, "_slice", key, F.isnull("next_id").alias("_stranded"), *split_by)
+        _with_session_key(_search_own_slice(events, *split_by), tolerance)
+        .groupBy(*_SLICE, key, F.isnull("next_id").alias("_stranded"), *split_by)
         .agg(
             F.bool_or(envoy).alias("_envoy"),
             F.max(F.when(envoy, F.col("next_id"))).alias("next_id"),
-            *folds,
+            *(m.fold(m.stamp(values[name])).alias(f"_{name}") for name, m in measures.items()),
         )
     )
     borrowed = F.when(stranded, _if_in_reach(_handed_out(), key, tolerance))
-    return (
-        pieces.withColumn("_carry", _fetched_by_envoy())
-        .withColumn("session_key", F.coalesce(borrowed, key))
-        .groupBy(*SESSION, *split_by)
-        .agg(*(measures[name].finish(value).alias(name) for name, value in refolded.items()))
-    )
+    carrying = pieces.withColumn("_carry", _fetched_by_envoy())
+    return carrying.withColumn("session_key", F.coalesce(borrowed, key))
+
+
+def finished(measures: Mapping[str, Measure]) -> list[Column]:
+    """The aggregates that complete `measures` over a group of their `session_pieces`."""
+    return [m.finish(m.fold(F.col(f"_{name}"))).alias(name) for name, m in measures.items()]
 
 
 def _with_session_key(rows: DataFrame, tolerance: int) -> DataFrame:
@@ -154,7 +159,7 @@ def _search_own_slice(events: DataFrame, *tiebreak: str) -> DataFrame:
     An event without a timestamp is in no slice of the day, and so lends its id to no one.
     """
     # Spark re-evaluates a frame that reaches to the end for every row, so time runs backward here.
-    backward = Window.partitionBy(*DEVICE_DAY, "_slice").orderBy(
+    backward = Window.partitionBy(_SLICE).orderBy(
         F.desc("event_timestamp"), F.desc("ep_ga_session_id"), *tiebreak
     )
     so_far = backward.rowsBetween(Window.unboundedPreceding, 0)
@@ -175,4 +180,4 @@ def _fetched_by_envoy() -> Column:
 
 def _handed_out() -> Column:
     """On every row, what the envoy of its slice has fetched."""
-    return F.first("_carry", ignorenulls=True).over(Window.partitionBy(*DEVICE_DAY, "_slice"))
+    return F.first("_carry", ignorenulls=True).over(Window.partitionBy(_SLICE))

@@ -5,14 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.aggregates import Measure, at_start, distinct_values, earliest, latest
+from clicktrail.columns import SESSION
+from clicktrail.functions.aggregates import Measure, at_start, earliest, latest
 from clicktrail.functions.dates import epoch_second
-from clicktrail.operators.repair import REPAIR_TOLERANCE_SECONDS, aggregate_by_session
+from clicktrail.operators.repair import REPAIR_TOLERANCE_SECONDS, finished, session_pieces
 
 
 def summarize_sessions(
     events: DataFrame,
     measures: Mapping[str, Measure] | None = None,
+    native_labels: bool = True,
     tolerance: int = REPAIR_TOLERANCE_SECONDS,
 ) -> DataFrame:
     """One row per repaired session of labelled events, with any `measures` after these columns.
@@ -21,23 +23,26 @@ def summarize_sessions(
     * `user_id`: the first one seen, which stands for the whole session.
     * `entry_touch`: the label of the very first event, null if that is no touch.
     * `last_touch`: the label of the last touch.
-    * `native_labels`: the distinct pairs of `platform` and `ga_session_attr`.
+    * `native_labels`, if asked for: the distinct pairs of `platform` and `ga_session_attr`.
 
-    Columns that the caller does not go on to use cost nothing, as Spark prunes them. Events without
-    a timestamp reach `measures` only, and cannot make up a session by themselves.
+    The others cost nothing unless the caller goes on to use them, as Spark prunes them. Events
+    without a timestamp reach `measures` only, and cannot make up a session by themselves.
     """
-    native = F.when(F.isnotnull("event_timestamp"), F.struct("platform", "ga_session_attr"))
     summary = {
         "event_date": earliest(F.col("event_date")),
         "start_second": Measure(F.min, epoch_second("event_timestamp")),
         "user_id": earliest(F.col("user_id")),
         "entry_touch": at_start(F.col("touch_label")),
         "last_touch": latest(F.col("touch_label")),
-        "native_labels": distinct_values(native),
         **(measures or {}),
     }
-    sessions = aggregate_by_session(events, summary, tolerance=tolerance)
-    return sessions.where(F.isnotnull("start_second"))
+    split_by, aggregates = [], finished(summary)
+    if native_labels:
+        pair = F.when(F.isnotnull("event_timestamp"), F.struct("platform", "ga_session_attr"))
+        events, split_by = events.withColumn("native", pair), ["native"]
+        aggregates.append(F.collect_set("native").alias("native_labels"))
+    pieces = session_pieces(events, summary, split_by, tolerance)
+    return pieces.groupBy(SESSION).agg(*aggregates).where(F.isnotnull("start_second"))
 
 
 def per_platform_and_native_label(sessions: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ class Timeline(NamedTuple):
         return results
 
     def _each_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.identity, "_slice")
+        return Window.partitionBy("_slice", *self.identity)
 
     def _ordered(self, window: WindowSpec, *columns: str) -> WindowSpec:
         return window.orderBy(*map(F.desc if self.backward else F.asc, columns))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.columns import DEVICE
+from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.aggregates import Measure, at_start, sum_or_zero, total
 from clicktrail.functions.dates import MICROS_PER_SECOND, floor_to
-from clicktrail.operators.repair import aggregate_by_session
+from clicktrail.operators.repair import finished, session_pieces
 from clicktrail.operators.timeline import Reach, Timeline, running_max
 
 INACTIVITY_SECONDS = 1800
@@ -27,7 +27,8 @@ def inactivity_visits(events: DataFrame, gap_seconds: int = INACTIVITY_SECONDS)
     }
     # Events within one period as long as the gap are all in the same visit, so they merge first.
     periods = events.withColumn("period", floor_to(time, gap))
-    bursts = aggregate_by_session(periods, measures, split_by=["period"])
+    pieces = session_pieces(periods, measures, split_by=["period"])
+    bursts = pieces.groupBy(*SESSION, "period").agg(*finished(measures))
 
     begins, active_until = F.col("begins"), F.col("active_until")
     opens_visit = active_until.isNull() | (begins - active_until > gap)

@@ -68,7 +68,7 @@ def measure_sessions(
         **metrics.money_measures(counted),
     }
     events = rules.label_touches(events_with_key(select_touch_columns(treated)))
-    return summarize_sessions(events, measures, rules.repair_tolerance)
+    return summarize_sessions(events, measures, tolerance=rules.repair_tolerance)
 
 
 def credit_sessions(sessions: DataFrame, rules: Rules) -> DataFrame:

@@ -32,7 +32,9 @@ def labelled_events(treated: DataFrame) -> DataFrame:
     return label_with_url_fallback(usable_events(treated))
 
 
-def session_totals(events: DataFrame, **measures: Measure) -> DataFrame:
+def session_totals(
+    events: DataFrame, native_labels: bool = False, **measures: Measure
+) -> DataFrame:
     """One row per session of `labelled_events`: its summary, activity, money and `measures`."""
     engaged = (F.col("ep_int_session_engaged") == 1) | (F.col("ep_string_session_engaged") == "1")
     totals = {
@@ -44,13 +46,15 @@ def session_totals(events: DataFrame, **measures: Measure) -> DataFrame:
         "engaged": Measure(F.bool_or, F.col("engaged")),
     }
     flagged = events.withColumn("engaged", engaged.eqNullSafe(True))
-    return summarize_sessions(flagged, totals | measures)
+    return summarize_sessions(flagged, totals | measures, native_labels)
 
 
-def session_facts(treated: DataFrame, **measures: Measure) -> DataFrame:
+def session_facts(
+    treated: DataFrame, native_labels: bool = False, **measures: Measure
+) -> DataFrame:
     """The `session_totals` of treated events, with the device's last click as `channel`."""
-    credited = device_last_click(session_totals(labelled_events(treated), **measures))
-    return credited.withColumnRenamed("session_attribution", "channel")
+    sessions = session_totals(labelled_events(treated), native_labels, **measures)
+    return device_last_click(sessions).withColumnRenamed("session_attribution", "channel")
 
 
 def sales_totals() -> list[Column]:

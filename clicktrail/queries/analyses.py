@@ -49,7 +49,7 @@ def mid_session_touch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def native_reclassification_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions and revenue that move from each exported label to each final channel."""
-    return audits.native_reclassification(inputs.facts(spark, data_dir))
+    return audits.native_reclassification(inputs.treated(spark, data_dir))
 
 
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

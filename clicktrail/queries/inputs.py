@@ -28,8 +28,8 @@ def treated(spark: SparkSession, data_dir: str, dates: DateRange | None = None)
     return normalize_events(dated_within(events, dates) if dates else events)
 
 
-def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_totals(labelled_events(treated(spark, data_dir)))
+def sessions(spark: SparkSession, data_dir: str, native_labels: bool = False) -> DataFrame:
+    return session_totals(labelled_events(treated(spark, data_dir)), native_labels)
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:

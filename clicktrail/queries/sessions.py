@@ -47,7 +47,7 @@ def summarize_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session, with how many rows its platforms and native labels make in a report."""
     summary = ("event_date", "start_second", "user_id", "entry_touch", "last_touch")
     rows = F.array_size("native_labels").alias("report_rows")
-    return inputs.sessions(spark, data_dir).select(*SESSION, *summary, rows)
+    return inputs.sessions(spark, data_dir, native_labels=True).select(*SESSION, *summary, rows)
 
 
 def backfill_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def session_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_touch_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's date, user, start and touches, once per platform and native label in it."""
-    return per_platform_and_native_label(inputs.sessions(spark, data_dir)).select(
+    sessions = inputs.sessions(spark, data_dir, native_labels=True)
+    return per_platform_and_native_label(sessions).select(
         *SESSION,
         "platform",
         "ga_session_attr",
@@ -147,7 +148,8 @@ def blend_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_native_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's final channel per native label, and the rule that decided it."""
-    rows = per_native_label(last_click.device_last_click(inputs.sessions(spark, data_dir)))
+    sessions = inputs.sessions(spark, data_dir, native_labels=True)
+    rows = per_native_label(last_click.device_last_click(sessions))
     return last_click.reconcile_native_label(rows, "session_attribution").select(
         *SESSION,
         "ga_session_attr",

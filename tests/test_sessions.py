@@ -8,8 +8,9 @@ from clicktrail.functions.aggregates import aggregated, earliest, total
 from clicktrail.jobs.session_store import write_session_facts
 from clicktrail.operators.repair import (
     FOLD_COPIES_SETTING,
-    aggregate_by_session,
+    finished,
     repair_session_ids,
+    session_pieces,
     usable_events,
 )
 from clicktrail.operators.timeline import SLICE_SETTING
@@ -57,8 +58,9 @@ def test_folding_in_pieces_equals_grouping_repaired_events(configure, dirty_trea
     events = usable_events(dirty_treated)
     measures = {"events": total(F.lit(1)), "name": earliest(F.col("event_name"))}
     repaired = repair_session_ids(events, tolerance=600)
+    pieces = session_pieces(events, measures, split_by=["platform"], tolerance=600)
     assert_same_rows(
-        aggregate_by_session(events, measures, split_by=["platform"], tolerance=600),
+        pieces.groupBy(*SESSION, "platform").agg(*finished(measures)),
         repaired.groupBy(*SESSION, "platform").agg(*aggregated(measures)),
     )
 
