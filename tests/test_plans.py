@@ -12,9 +12,10 @@ from clicktrail.jobs.treated_table import TreatedTable
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.last_click import device_last_click, user_last_click
 from clicktrail.operators.sessions import summarize_sessions
-from clicktrail.queries import analyses, events, reports, sessions
+from clicktrail.queries import analyses, events, reports, reports_sql, sessions
 from clicktrail.sources.deliveries import daily_delivery
 from tests.builders import T, event, frame
+from tests.comparison import assert_same_rows, run_sql
 
 # The JVM does not compile methods of more bytes than this.
 COMPILED_METHOD_BYTES = 8000
@@ -29,14 +30,15 @@ def explained(capsys):
     return explain
 
 
-def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
-    """Run a plan, and return for each of its shuffles the bytes that went to each partition."""
+def run_shuffles(rows: DataFrame) -> dict[int, list[int]]:
+    """Run a plan, and return by shuffle id the bytes that went to each partition."""
     rows.collect()
-    sizes, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    sizes, nodes = {}, [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
         if node.nodeName() == "ShuffleQueryStage":
-            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+            statistics = node.mapStats().get()
+            sizes[statistics.shuffleId()] = list(statistics.bytesByPartitionId())
         if node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         nodes += [node.children().apply(i) for i in range(node.children().size())]
@@ -108,11 +110,27 @@ def test_no_shuffle_is_skewed_by_a_hot_device_session_user_or_event(spark, confi
         "'c / d' AS ga_session_attr",
     )
     credited = user_last_click(device_last_click(summarize_sessions(labelled)))
-    shuffles = shuffle_sizes(credited.select("basis", "basis_user_id"))
+    shuffles = run_shuffles(credited.select("basis", "basis_user_id")).values()
     assert len(shuffles) == 11
     assert max(max(sizes) / sum(sizes) for sizes in shuffles) < 3 / 32
 
 
+def test_a_report_is_the_same_after_part_of_every_shuffle_is_lost(spark, configure, dirty_dir):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    report = reports.blended_report(spark, dirty_dir)
+    shuffles, tracker = run_shuffles(report), spark._jsc.sc().env().mapOutputTracker()
+    outputs = list(map(tracker.getNumAvailableOutputs, shuffles))
+
+    location = spark._jsc.sc().env().blockManager().shuffleServerId()
+    for shuffle, count in zip(shuffles, outputs):
+        for task in range(0, count, 2):
+            tracker.unregisterMapOutput(shuffle, task, location)
+        assert tracker.getNumAvailableOutputs(shuffle) == count // 2
+
+    assert_same_rows(report, run_sql(reports_sql.BLENDED_REPORT, dirty_dir))
+    assert list(map(tracker.getNumAvailableOutputs, shuffles)) == outputs
+
+
 def test_a_lookup_in_a_fresh_aggregate_is_split_on_a_hot_key(spark, configure, explained):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
