@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from clicktrail import commands
@@ -23,14 +23,26 @@ STREAM_JOBS = {
 }
 
 
-def _one_of(choices: Mapping[str, object]) -> tuple[Callable[[str], object], str]:
-    def choose(name: str) -> object:
-        if name not in choices:
-            raise argparse.ArgumentTypeError(f"{name!r} is not one of: {', '.join(choices)}")
-        return choices[name]
+class OneOf:
+    """Reads an option that names an entry of a table."""
 
-    return choose, f"one of: {', '.join(choices)}"
+    def __init__(self, choices: Mapping[str, object]):
+        self._choices = choices
 
+    def __call__(self, name: str) -> object:
+        if name not in self._choices:
+            raise argparse.ArgumentTypeError(f"{name!r} is not one of: {', '.join(self._choices)}")
+        return self._choices[name]
+
+    def described(self) -> str:
+        """Each choice with the first line of its docstring."""
+        return "\n".join(
+            f"{name}\n    {inspect.getdoc(choice).splitlines()[0]}"
+            for name, choice in self._choices.items()
+        )
+
+
+_LISTED_BELOW = "one of those listed below"
 
 # How each parameter of a command is read from text, and its help.
 OPTIONS = {
@@ -48,9 +60,9 @@ OPTIONS = {
     "history_days": (int, "days read before the first date (default: the lookback)"),
     "every": (str, "interval between batches, such as '5 minutes' (default: stop once caught up)"),
     "files_per_batch": (int, "most input files per batch (default: 512 GiB of them)"),
-    "rules": _one_of(PRESETS),
-    "job": _one_of(STREAM_JOBS),
-    "name": _one_of(QUERIES),
+    "rules": (OneOf(PRESETS), f"one of {', '.join(PRESETS)} (default: device_range)"),
+    "job": (OneOf(STREAM_JOBS), _LISTED_BELOW),
+    "name": (OneOf(QUERIES), _LISTED_BELOW),
 }
 
 
@@ -59,11 +71,18 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, command in public_functions(commands).items():
         summary = inspect.getdoc(command)
-        subparser = subparsers.add_parser(name.replace("_", "-"), help=summary, description=summary)
+        subparser = subparsers.add_parser(
+            name.replace("_", "-"),
+            help=summary,
+            description=summary,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             parse, explanation = OPTIONS[parameter.name]
+            if explanation == _LISTED_BELOW:
+                subparser.epilog = parse.described()
             subparser.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=parse,

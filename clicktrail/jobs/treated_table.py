@@ -98,7 +98,7 @@ class TreatedTable:
 
 
 def backfill_shards(table: TreatedTable, data_dir: str, first: date, last: date) -> list[str]:
-    """Load the daily shards from `first` to `last` that the table does not hold yet."""
+    """Load the daily shards from `first` to `last` that the table does not hold in full yet."""
     raw = scan_shards(table.spark, data_dir, compact_day(first), compact_day(last))
     return table.load(daily_delivery(raw))
 

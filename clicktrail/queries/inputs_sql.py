@@ -10,7 +10,8 @@ DIRECT = "'(direct) / (none)'"
 EVENT = "user_pseudo_id, event_timestamp, event_name"
 SESSION = "user_pseudo_id, session_key"
 SALES = "sum(purchases)::BIGINT AS purchases, sum(revenue) AS revenue"
-IS_REAL_TRANSACTION = r"NOT regexp_matches(ec_transaction_id, '(?s)nao.aplicavel|\(not set\)')"
+IS_REAL_TRANSACTION = """
+    ec_transaction_id NOT LIKE '%nao_aplicavel%' AND ec_transaction_id NOT LIKE '%(not set)%'"""
 
 # Parameter keys in column order. A suffix names the value slot where it is not text.
 _PARAMS = """
@@ -108,7 +109,8 @@ STAGES = {
         SELECT *, session_traffic_source_last_click.manual_campaign AS native,
             event_name IN ('first_visit', 'first_open') AS is_first_visit,
             tags.gclid IS NOT NULL
-                OR regexp_matches({param("page_location")}, '[gw]braid') IS TRUE AS is_search_click,
+                OR regexp_matches({param("page_location")}, 'gbraid|wbraid') IS TRUE
+                AS is_search_click,
             tags.gclid IS NULL AND tags.dclid IS NOT NULL AS is_display_click,
             tags.gclid IS NOT NULL AND tags.manual_source = 'google'
                 AND tags.manual_medium IN ('organic', 'youtube') AS is_disguised

@@ -60,7 +60,8 @@ def stored_shard() -> Column:
 
 
 def daily_delivery(raw: DataFrame) -> Delivery:
-    return Delivery(DAILY, raw, _shards(raw, version=F.lit(0)))
+    """Daily shards. One that was loaded while its files were still landing is longer next time."""
+    return Delivery(DAILY, raw, _shards(raw, version=F.count("*")))
 
 
 def restated_delivery(restated: DataFrame) -> Delivery:

@@ -72,7 +72,7 @@ class HourlyTouchStream(StreamJob):
 
 
 class ClickLandingStream(StreamJob):
-    """Keeps `match_landings` current for every logged click, whichever side arrives first."""
+    """Keeps every logged click with the events that it landed on, whichever arrive first."""
 
     sources = ("ad_click_log", "raw_events")
 

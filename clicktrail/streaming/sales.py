@@ -35,7 +35,7 @@ _PURCHASE = """
 
 
 class SessionMetricsStream(StreamJob):
-    """Keeps `session_metrics` current.
+    """Keeps each session's purchases, transactions, shipping and revenue current.
 
     Distinct counts cannot be added up, so sums are kept per session and transaction id.
     """

@@ -34,6 +34,42 @@ def test_from_export_to_refreshed_report(spark, tmp_path, capsys):
         main(f"report {treated} --output {tmp_path}/treated {DATES}".split())
 
 
+def test_a_day_of_operations(spark, tmp_path, capsys):
+    now = datetime(2025, 12, 2, 13, tzinfo=timezone.utc)
+    tables = {
+        "raw_events": [visit(T, "a / a")] * 2,
+        "intraday_events": [visit(T + DAY, table_suffix="intraday_20251202", received_at=now)],
+        "export_lines": [{"file_name": "f", "line_number": 1, "line_text": "{}"}],
+        "order_updates": [{"update_id": 1, "transaction_id": "T", "updated_at": now}],
+    }
+    for table, rows in tables.items():
+        write_table(tmp_path, table, rows)
+    data, treated = f"--data {tmp_path}", f"--treated {tmp_path}/treated"
+
+    def run(command, options):
+        main(f"{command} {options} --output {tmp_path}/{command}".split())
+
+    run("validate", data)
+    run("deduplicate", data)
+    run("load-json", f"{data} --delivery archive")
+    run("orders", data)
+    run("snapshot", f"{data} {DATES} --as-of 2025-12-02T03:00Z")
+    run("stream", f"{data} --job session_metrics")
+    main(f"intraday {data} {treated}".split())
+    with pytest.raises(FileNotFoundError, match="2025-12-03"):
+        run("nightly", f"{data} {treated} --since 2025-12-02 --run-date 2025-12-03")
+    run("session-facts", treated)
+    run("export", f"--table {tmp_path}/session-facts")
+
+    facts = spark.read.parquet(f"{tmp_path}/export")
+    assert values(facts, "channel", "events", by="event_date") == [("a / a", 2), ("a / a", 1)]
+    for table in ("load-json/treated", "orders", "snapshot/snapshot", "stream/metrics"):
+        assert read_stored(spark, f"{tmp_path}/{table}").count() == 1
+    capsys.readouterr()
+    main(f"superseded --table {tmp_path}/treated".split())
+    assert capsys.readouterr().out == f"{tmp_path}/treated/ledger/0000000001.json\n"
+
+
 def test_a_query_is_shown_by_name(spark, dirty_dir, capsys):
     main(["query", "--name", "event_param_profile", "--data", dirty_dir])
     assert "ga_session_id" in capsys.readouterr().out

@@ -17,7 +17,8 @@ from tests.comparison import assert_same_rows, run_sql
 def deliver(folder: Path, table: str, rows) -> None:
     files = folder / f"{table}.parquet"
     files.mkdir(exist_ok=True)
-    pq.write_table(rows, files / f"part-{len(list(files.iterdir()))}.parquet")
+    pq.write_table(rows, folder / "landing")
+    (folder / "landing").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def restart(spark, kind, folder: Path):
@@ -57,6 +58,22 @@ def test_shuffled_batches_with_a_failure(spark, dirty_dir, tmp_path, kind, sql,
         assert set_aside.count() == sum(result["late_touches"].to_pylist()) > 0
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    deliver(tmp_path, "raw_events", arrow_table([visit(T, revenue=1.0)]))
+    job = SessionMetricsStream(spark, str(tmp_path / "job"))
+    (query,) = job.start(stream_table(spark, str(tmp_path), "raw_events"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert values(job.result(), "total_revenue", by="ga_session_id") == [1.0]
+        deliver(tmp_path, "raw_events", arrow_table([visit(T, revenue=2.0)]))
+        # The first wait can end on a trigger that had listed the folder before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert values(job.result(), "total_revenue", by="ga_session_id") == [3.0]
+    finally:
+        query.stop()
+
+
 def test_a_late_id_dissolves_a_session_and_moves_its_heirs_out_of_reach(spark, tmp_path):
     def credited(*rows):
         deliver(tmp_path, "raw_events", arrow_table(list(rows)))

@@ -84,6 +84,12 @@ def test_a_stopped_restatement_finishes_and_leaves_other_shards_untouched(spark,
     assert files_of(table.read(), "table_suffix=2025120[13]") == others
 
 
+def test_a_shard_loaded_before_it_had_fully_landed_is_loaded_again(spark, table):
+    table.load(daily_delivery(frame(spark, EVENTS[:1])))
+    assert table.load(daily_delivery(frame(spark, EVENTS[:2]))) == ["20251201"]
+    assert table.read().count() == 2
+
+
 def test_a_longer_live_feed_replaces_the_provisional_rows(spark, table):
     table.load(live(spark, "a"))
     table.load(live(spark, "a", "a", "b"))
