@@ -1,6 +1,7 @@
 """Stored channel reports: the nightly run, and the refresh after shards are restated."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ _AMOUNTS = ("total_revenue", "shipping")
 _COUNTS = ("sessions", "purchases", "users")
 
 
+class RefreshScope(NamedTuple):
+    """The report dates that a change has `affected`, and the event dates `needed` to redo them."""
+
+    affected: list[date]
+    needed: list[date]
+
+
 class ReportTable(PartitionedTable):
     """A channel report made under `rules`, partitioned by date."""
 
@@ -50,8 +58,9 @@ class ReportTable(PartitionedTable):
             The report as in `compare_reports`. Only dates with a difference are written.
         """
         stored = self.read(event_date=dates)
-        affected = F.col("event_date").isin(affected_dates(treated, changed, dates, self.rules))
-        recomputed = channel_report(treated, dates, self.rules).where(affected)
+        scope = refresh_scope(treated, changed, dates, self.rules)
+        affected, needed = (F.col("event_date").isin(days) for days in scope)
+        recomputed = channel_report(treated.where(needed), dates, self.rules).where(affected)
         changes = materialize(compare_reports(stored, stored.where(~affected).union(recomputed)))
 
         outcome = F.col("outcome")
@@ -90,10 +99,10 @@ def run_open_nights(
     }
 
 
-def affected_dates(
+def refresh_scope(
     treated: DataFrame, changed: DataFrame, dates: DateRange, rules: Rules
-) -> list[date]:
-    """The report dates on which `changed` events can alter a session or what it inherits."""
+) -> RefreshScope:
+    """How much of a report for `dates` has to be recomputed because of the `changed` events."""
     both = treated.withColumn("changed", F.lit(False)).unionByName(
         changed.withColumn("changed", F.lit(True)), allowMissingColumns=True
     )
@@ -110,9 +119,16 @@ def affected_dates(
     )
     revision = trace_revision(events, F.col("changed"))
     if revision is None:
-        return []
-    heirs = events.where(revision.reaches(F.col(second), rules.lookback_days * SECONDS_PER_DAY))
-    return distinct_dates(heirs.where(dates.covers()))
+        return RefreshScope([], [])
+    lookback = rules.lookback_days * SECONDS_PER_DAY
+    heirs = events.where(revision.reaches(F.col(second), lookback))
+    affected = distinct_dates(heirs.where(dates.covers()))
+
+    # The sessions of those dates and their donors must be whole, however far their events stray.
+    on_those_dates = events.where(F.col("event_date").isin(affected))
+    first, last = on_those_dates.agg(F.min(second) - lookback, F.max(second)).first()
+    sources = trace_revision(events, F.col(second).between(first, last))
+    return RefreshScope(affected, distinct_dates(sources.events) if sources else [])
 
 
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:

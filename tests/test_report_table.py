@@ -1,7 +1,7 @@
 from datetime import date
 
 from clicktrail import BLENDED, DateRange, channel_report
-from clicktrail.jobs.report_table import ReportTable, affected_dates, run_night, run_open_nights
+from clicktrail.jobs.report_table import ReportTable, refresh_scope, run_night, run_open_nights
 from clicktrail.jobs.treated_table import TreatedTable
 from tests.builders import (
     DAY,
@@ -83,5 +83,13 @@ def test_a_refresh_follows_changes_to_other_days_and_devices(spark, tmp_path):
 def test_a_change_reaches_exactly_as_far_as_the_lookback(spark):
     change = visit(T - 20 * DAY, "late / ad")
     events = treated(spark, [change, visit(T + 10 * DAY), visit(T + 11 * DAY)])
-    reached = affected_dates(events, treated(spark, [change]), DECEMBER, BLENDED)
-    assert reached == [date(2025, 12, 11)]
+    scope = refresh_scope(events, treated(spark, [change]), DECEMBER, BLENDED)
+    assert scope.affected == [date(2025, 12, 11)]
+
+
+def test_a_refresh_reads_only_the_days_of_possible_donors_and_their_stray_events(spark):
+    change = visit(T + 20 * DAY)
+    donor = [event(T + 19 * DAY, 7, "a / a"), event(T + 2 * DAY, 7)]
+    events = treated(spark, [change, *donor, visit(T + 10 * DAY), visit(T + 29 * DAY)])
+    scope = refresh_scope(events, treated(spark, [change]), DECEMBER, BLENDED.but(lookback_days=3))
+    assert [day.day for day in scope.needed] == [3, 20, 21]
