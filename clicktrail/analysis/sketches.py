@@ -1,7 +1,5 @@
 """Approximate answers from fixed-size summaries that combine on the map side."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,8 @@ from clicktrail.sources.tables import PartitionedTable
 # Distinct-count sketches have 2**14 slots, for a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14
 
+SKETCH_MERGERS = 512
+
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -103,17 +103,30 @@ def journey_quantiles(steps: DataFrame) -> DataFrame:
 def heavy_identities(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The device and user ids that are on at least one in `one_in` of the events with such an id.
 
-    A frequent-items summary nominates at most twice `one_in` candidates per kind, and misses no
+    A frequent-items sketch nominates at most twice `one_in` candidates per kind, and misses no
     heavy id. Only those are then counted, so the long tail of ids is never shuffled.
     """
-    candidates = events.freqItems(list(IDENTITIES.values()), support=0.5 / one_in).first()
-    totals = events.agg(*map(F.count, IDENTITIES.values())).first()
-    found = (
-        events.where(F.col(column).isin(nominees))
-        .groupBy(F.lit(kind).alias("id_kind"), F.col(column).alias("id_value"))
-        .agg(F.count("*").alias("estimated_events"))
-        .withColumn("total_events", F.lit(total).cast("long"))
-        for (kind, column), nominees, total in zip(IDENTITIES.items(), candidates, totals)
+    kinds = events.select(*(F.col(column).alias(kind) for kind, column in IDENTITIES.items()))
+    ids = kinds.unpivot([], list(IDENTITIES), "id_kind", "id_value").dropna()
+
+    # Sketches are merged in two levels, as one task would be slow to merge those of all others.
+    merger = (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")
+    tracked, nominated = 10 * one_in, 2 * one_in
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {nominated})")
+    candidates = (
+        ids.select("*", merger)
+        .groupBy("id_kind", "merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(id_value, {tracked})").alias("sketch"),
+            F.count("*").alias("events"),
+        )
+        .groupBy("id_kind")
+        .agg(top["item"].alias("id_value"), F.sum("events").alias("total_events"))
+        .withColumn("id_value", F.explode("id_value"))
+    )
+    return (
+        ids.join(F.broadcast(candidates), ["id_kind", "id_value"])
+        .groupBy("id_kind", "id_value")
+        .agg(F.count("*").alias("estimated_events"), F.max("total_events").alias("total_events"))
+        .where(F.col("estimated_events") * one_in >= F.col("total_events"))
     )
-    heavy = F.col("estimated_events") * one_in >= F.col("total_events")
-    return reduce(DataFrame.union, found).where(heavy)
