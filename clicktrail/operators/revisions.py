@@ -61,7 +61,8 @@ def trace_revision(events: DataFrame, changed: Column | None = None) -> Revision
         keys = materialize(touched.select(SESSION).distinct())
         # Keys are close to epoch seconds, so their range lets Parquet statistics skip older files.
         nearby = events.where(key.between(*keys.agg(F.min(key), F.max(key)).first()))
-        events = materialize(_on_device_days(events, sharing_key(nearby, keys, *SESSION)))
+        key_days = nearby.select(*SESSION, "event_date").distinct()
+        events = materialize(_on_device_days(events, sharing_key(key_days, keys, *SESSION)))
     first, last = events.agg(F.min(second), F.max(second)).first()
     return None if first is None else Revision(keys, events, first, last, changed is None)
 
