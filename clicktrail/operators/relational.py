@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
-    """Add to `rows` the other columns of `table`, whose keys are unique and never null."""
+    """Add to `rows` the other columns of `table`, whose keys are unique. Null matches null."""
     return _splittable_join(rows, table, key, "left")
 
 

@@ -26,11 +26,14 @@ class Folder:
         return self._file_system.isFile(self._hadoop_path(name))
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
         draft = self._hadoop_path(f"draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds_file(name) or not self._file_system.rename(draft, self._hadoop_path(name)):
