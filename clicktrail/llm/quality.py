@@ -30,6 +30,9 @@ VERDICT = ("base_failed", "kept", "nearest_lang", "character_distance", "word_di
 class QualityRules:
     """When a document is rejected.
 
+    The two distances draw on one allowance: each is divided by its maximum, and the squares may add
+    up to 1. So a text that is somewhat odd in both ways goes too.
+
     Attributes:
         min_words: Fewer words fail the base rules, and are too few for a histogram of words.
         max_repeat_percent: More of the words in repeated windows fail the base rules.
@@ -44,7 +47,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     min_characters: int = 100
     max_character_distance: float = 0.25
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.35
     references: Sequence[LanguageReference] = BUILT_IN_REFERENCES
 
 
@@ -59,8 +62,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - `nearest_lang`: the reference with the nearest words, the first by name on ties. It need not
       be the document's `lang`, so a wrong label does no harm.
     - `character_distance`, `word_distance`: null where the text is too short to tell.
-    - `kept`: no base rule failed and no distance is too large. Words are held against a text only
-      if there is a reference for its `lang`, so not if that is null or missing.
+    - `kept`: no base rule failed and the distances are within bounds. Words are held against a text
+      only if there is a reference for its `lang`, so not if that is null or missing.
 
     Each row is judged alone. Repeated rows, however many, change no verdict.
     """
@@ -131,10 +134,11 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     # A sample of n words from the reference itself has a squared distance of about bins / (5 n).
     chance = F.try_divide(nearest["bins"], 5 * F.col("n_tokens"))
-    odd_words = F.col("word_distance") ** 2 > rules.max_word_distance**2 + chance
+    beyond_chance = F.greatest(F.col("word_distance") ** 2 - chance, F.lit(0.0))
     known = F.col("lang").isin([reference.lang for reference in rules.references])
-    odd = (F.col("character_distance") > rules.max_character_distance) | (known & odd_words)
-    return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
+    odd_words = F.when(known, beyond_chance / rules.max_word_distance**2).otherwise(0.0)
+    odd_characters = F.zeroifnull("character_distance") ** 2 / rules.max_character_distance**2
+    return measured.withColumn("kept", ~F.col("base_failed") & (odd_words + odd_characters <= 1))
 
 
 def _with_histograms(rows: DataFrame) -> DataFrame:
