@@ -127,7 +127,7 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
     everything = F.lit(0).alias("low"), F.lit(2**DRAW_BITS).alias("high")
     boundaries = targets.select("source", missing.alias("missing"), *everything)
     for shift in range(DRAW_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
-        boundaries = store(_refine(draws, boundaries, shift))
+        boundaries = store(_refine(draws, boundaries.drop("size"), shift))
         if boundaries.where(F.col("low") < F.col("high")).isEmpty():
             break
     nearer_with_it = (2 * F.col("missing") >= F.col("size")).cast("long")
