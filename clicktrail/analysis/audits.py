@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE, SESSION
@@ -11,20 +11,17 @@ from clicktrail.functions.aggregates import Measure, sum_or_zero, total
 from clicktrail.functions.dates import DateRange
 from clicktrail.functions.labels import DIRECT, or_direct
 from clicktrail.functions.purchases import is_tracked_purchase
-from clicktrail.operators.last_click import (
-    cut_at_hyphen,
-    find_donors,
-    last_click_credit,
-    reconcile_native_label,
-)
+from clicktrail.operators.last_click import find_donors, last_click_credit, reconcile_native_label
 from clicktrail.operators.repair import repair_chosen
 from clicktrail.operators.sessions import per_native_label
 from clicktrail.operators.touches import scan_report_window
 from clicktrail.plans.channel_report import (
-    channel_report,
+    channel_reports,
+    combine_credits,
     measure_sessions,
     report_input,
     reported_sessions,
+    with_final_label,
 )
 from clicktrail.plans.rules import BLENDED, DEVICE_RANGE, Rules
 from clicktrail.plans.session_facts import sales_totals, session_count, session_facts
@@ -62,10 +59,8 @@ def compare_rules(treated: DataFrame, dates: DateRange, variants: Mapping[str, R
     """Each channel's sessions, purchases and revenue under several named rules, side by side."""
     measures = {"sessions": "sessions", "purchases": "purchases", "revenue": "total_revenue"}
     reports = (
-        channel_report(treated, dates, rules).select(
-            "final_session_attribution", F.lit(name).alias("variant"), *measures.values()
-        )
-        for name, rules in variants.items()
+        report.select("final_session_attribution", F.lit(name).alias("variant"), *measures.values())
+        for name, report in channel_reports(treated, dates, variants).items()
     )
     totals = (
         sum_or_zero(F.when(F.col("variant") == name, F.col(column))).alias(f"{name}_{measure}")
@@ -87,14 +82,25 @@ def native_reclassification(treated: DataFrame) -> DataFrame:
     )
 
 
-def hyphen_cuts(facts: DataFrame) -> DataFrame:
-    """The channels that cutting at a hyphen renames, and how many share each short label."""
-    sharing = F.count("*").over(Window.partitionBy("cut_label"))
+def hyphen_cuts(treated: DataFrame, dates: DateRange, rules: Rules = BLENDED) -> DataFrame:
+    """What a report moves from each whole `channel` to a `cut_label` by cutting at hyphens.
+
+    Both are final channels of the report's own rows, so these moves make up the whole difference
+    between the report with and without the cut. `channels_merged` counts the whole channels that
+    end up under the cut label, itself included.
+    """
+    final = "final_session_attribution"
+    whole = reported_sessions(treated, dates, rules.but(cut_at_hyphen=False))
+    cut = combine_credits(whole.withColumnRenamed(final, "channel"), rules.but(cut_at_hyphen=True))
     return (
-        facts.groupBy("channel", F.col("channel").alias("cut_label"))
-        .agg(session_count(), *sales_totals())
-        .transform(cut_at_hyphen, "cut_label")
-        .withColumn("channels_merged", sharing)
+        with_final_label(cut, rules)
+        .groupBy("channel", F.col(final).alias("cut_label"))
+        .agg(
+            F.count_distinct(*SESSION).alias("sessions"),
+            F.sum("purchases").alias("purchases"),
+            sum_or_zero("total_revenue").alias("revenue"),
+        )
+        .withColumn("channels_merged", F.count("*").over(Window.partitionBy("cut_label")))
         .where(F.col("channel") != F.col("cut_label"))
     )
 
@@ -181,19 +187,38 @@ def repeated_transactions(treated: DataFrame) -> DataFrame:
     )
 
 
-def displacing_touches(facts: DataFrame) -> DataFrame:
-    """Sessions whose last touch is not the channel that they are credited to, by both labels.
+def displacing_touches(treated: DataFrame) -> DataFrame:
+    """Touches in the middle of a session, by its `channel`, with the later sessions that they take.
 
-    Such a touch earns nothing for its own session but displaces its channel for the later ones.
-    One that is mostly met on the way to a purchase is likely a payment page or a coupon site.
+    Such a `last_touch` comes after the session's first instant and is not its channel. It earns
+    nothing for these `touched_sessions`, but the device's later untagged `sessions` inherit it,
+    with their `revenue`. Payment pages and coupon sites typically win credit this way.
     """
+    time = F.col("event_timestamp")
+    facts = session_facts(
+        treated,
+        first_instant=Measure(F.min, time),
+        touch_instant=Measure(F.max, F.when(F.isnotnull("touch_label"), time)),
+    )
+    midway = F.col("touch_instant") > F.col("first_instant")
+    flagged = facts.withColumn("displaces", midway & (F.col("last_touch") != F.col("channel")))
+
+    def role(session: str, holds: Column, is_heir: bool) -> Column:
+        labels = (F.col(f"{session}{name}").alias(name) for name in ("channel", "last_touch"))
+        return F.when(holds, F.struct(*labels, F.lit(is_heir).alias("is_heir")))
+
+    inherits = (last_click_credit().basis == "inherited") & F.col("donor.displaces")
+    roles = F.array(role("", F.col("displaces"), False), role("donor.", inherits, True))
+    is_heir = F.col("is_heir")
     return (
-        facts.where(F.col("last_touch") != F.col("channel"))
+        find_donors(flagged, DEVICE, also=["channel", "displaces"])
+        .select(F.inline(F.array_compact(roles)), "purchases", "revenue")
         .groupBy("channel", "last_touch")
         .agg(
-            session_count(),
-            F.count_if(F.col("purchases") > 0).alias("buying_sessions"),
-            F.sum("revenue").alias("revenue"),
+            F.count_if(~is_heir).alias("touched_sessions"),
+            F.count_if(is_heir).alias("sessions"),
+            F.count_if(is_heir & (F.col("purchases") > 0)).alias("buying_sessions"),
+            sum_or_zero(F.when(is_heir, F.col("revenue"))).alias("revenue"),
         )
     )
 

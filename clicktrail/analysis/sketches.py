@@ -24,7 +24,7 @@ class AudienceSketches:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "channel string, event_date date, sessions bigint, devices binary"
-        self._table = PartitionedTable(spark, path, schema, ["event_date"], small_partitions=True)
+        self._table = PartitionedTable(spark, path, schema, ["event_date"])
 
     def update(self, facts: DataFrame) -> None:
         """Replace the sketches of the dates in `facts`, which must hold those dates whole."""
@@ -47,8 +47,8 @@ class AudienceSketches:
         )
         return (
             self._table.read()
-            # Sketches are copied to later days only once a channel's days have come together.
-            .repartition("channel")
+            # Sketches are copied to later days only once a channel's month has come together.
+            .repartition("channel", F.trunc("event_date", "month"))
             .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
             .groupBy("channel", F.date_add("event_date", age).alias("event_date"))
             .agg(F.sum(F.when(age == 0, F.col("sessions"))).alias("sessions"), *estimates)

@@ -60,6 +60,10 @@ OPTIONS = {
     "history_days": (int, "days read before the first date (default: the lookback)"),
     "every": (str, "interval between batches, such as '5 minutes' (default: stop once caught up)"),
     "files_per_batch": (int, "most input files per batch (default: 512 GiB of them)"),
+    "grouped": (
+        OneOf({"yes": True, "no": False}),
+        "yes if each input file holds one shard, which saves a shuffle (default: no)",
+    ),
     "rules": (OneOf(PRESETS), f"one of {', '.join(PRESETS)} (default: device_range)"),
     "job": (OneOf(STREAM_JOBS), _LISTED_BELOW),
     "name": (OneOf(QUERIES), _LISTED_BELOW),

@@ -10,7 +10,7 @@ from clicktrail.jobs.last_touch_snapshot import LastTouchSnapshot
 from clicktrail.jobs.order_table import OrderTable
 from clicktrail.jobs.report_table import ReportTable, run_night, run_open_nights
 from clicktrail.jobs.session_store import write_session_facts
-from clicktrail.jobs.treated_table import TreatedTable, backfill_shards
+from clicktrail.jobs.treated_table import TreatedTable, backfill_shards, read_treated
 from clicktrail.operators.last_click import LOOKBACK_DAYS
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.plans.rules import DEVICE_RANGE, Rules
@@ -23,7 +23,7 @@ from clicktrail.sources.export import (
     scan_shards,
     stream_table,
 )
-from clicktrail.sources.tables import PartitionedTable, read_stored
+from clicktrail.sources.tables import read_stored
 from clicktrail.streaming.job import StreamJob
 
 _ROWS_SHOWN = 50
@@ -49,9 +49,11 @@ def load_json(spark: SparkSession, data: str, output: str, delivery: str) -> Non
     print(f"Lines loaded: {treated.count()}, quarantined: {quarantined.count()}")
 
 
-def backfill(spark: SparkSession, data: str, treated: str, first: date, last: date) -> None:
-    """Add to the treated table the daily shards from first to last that it lacks."""
-    _show_loaded(backfill_shards(TreatedTable(spark, treated), data, first, last))
+def backfill(
+    spark: SparkSession, data: str, treated: str, first: date, last: date, grouped: bool = False
+) -> None:
+    """Store in the treated table the daily shards from first to last that are new or corrected."""
+    _show_loaded(backfill_shards(TreatedTable(spark, treated), data, first, last, grouped))
 
 
 def intraday(spark: SparkSession, data: str, treated: str) -> None:
@@ -114,7 +116,7 @@ def report(
     """Store the channel report for the dates from first to last, made from the treated table."""
     rules = rules.but(lookback_days=lookback_days, history_days=history_days)
     dates = DateRange(first, last)
-    events = _stored_events(spark, treated, dates.with_history(rules.warm_up_days))
+    events = read_treated(spark, treated, dates.with_history(rules.warm_up_days))
     ReportTable(spark, output, rules).rebuild(events, dates)
 
 
@@ -132,7 +134,7 @@ def refresh(
     """After `restate`, update a report that was stored with the same dates and options."""
     rules = rules.but(lookback_days=lookback_days, history_days=history_days)
     dates = DateRange(first, last)
-    events = _stored_events(spark, treated, dates.with_history(rules.warm_up_days))
+    events = read_treated(spark, treated, dates.with_history(rules.warm_up_days))
     changed = deliveries.restated_versions(
         read_table(spark, data, "raw_events"), read_table(spark, data, "restated_events")
     )
@@ -142,14 +144,18 @@ def refresh(
 
 def session_facts(spark: SparkSession, treated: str, output: str) -> None:
     """Rebuild the session table for analysis from the treated table."""
-    write_session_facts(_stored_events(spark, treated), output)
+    write_session_facts(read_treated(spark, treated), output)
 
 
 def snapshot(
     spark: SparkSession, data: str, output: str, first: date, last: date, as_of: datetime
 ) -> None:
-    """Merge the shards from first to last into the last-touch snapshot, and advance it."""
-    raw = scan_shards(spark, data, compact_day(first), compact_day(last))
+    """Merge the new or changed shards from first to last into the snapshot, and advance it."""
+    shards = compact_day(first), compact_day(last)
+    raw = scan_shards(spark, data, *shards)
+    if has_table(spark, data, "restated_events"):
+        restated = scan_shards(spark, data, *shards, table="restated_events")
+        raw = deliveries.with_restatements(raw, restated)
     LastTouchSnapshot(spark, output).merge(raw, as_of)
 
 
@@ -177,16 +183,10 @@ def query(spark: SparkSession, name: Query, data: str, output: str | None = None
 
 
 def export(spark: SparkSession, table: str, output: str | None = None) -> None:
-    """Write a stored table's current rows to a new folder as plain Parquet, or show the first."""
+    """Copy a stored table's current rows to a new, unpartitioned folder, or show the first."""
     _write_or_show(read_stored(spark, table), output)
 
 
-def superseded(spark: SparkSession, table: str) -> None:
-    """List the paths that a stored table no longer uses, for your retention job to delete."""
-    for path in PartitionedTable.open(spark, table).superseded():
-        print(path)
-
-
 def _write_or_show(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -194,14 +194,6 @@ def _write_or_show(rows: DataFrame, output: str | None) -> None:
         rows.show(_ROWS_SHOWN, truncate=_CELL_WIDTH)
 
 
-def _stored_events(spark: SparkSession, path: str, dates: DateRange | None = None) -> DataFrame:
-    """A mistyped path must not pass for a table without events, and so empty a stored result."""
-    table = TreatedTable(spark, path)
-    if not table.shards():
-        raise FileNotFoundError(f"There is no treated table at {path}.")
-    return table.read(dates)
-
-
 def _show_loaded(shards: list[str]) -> None:
     span = f" ({shards[0]} to {shards[-1]})" if shards else ""
     print(f"Shards loaded: {len(shards)}{span}")

@@ -1,7 +1,7 @@
 """Calendar days and epoch times. Nothing here depends on the session's or machine's time zone."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -92,3 +92,9 @@ def week_start(day: Column | str) -> Column:
 def week_bucket(second: Column) -> Column:
     """Number the weeks of epoch seconds, wrapping so that wild values cannot add buckets."""
     return F.floor(F.pmod(second, F.lit(WEEK_BUCKETS * SECONDS_PER_WEEK)) / SECONDS_PER_WEEK)
+
+
+def weeks_within(weeks: Iterable[int], days_before: int = 0, days_after: int = 0) -> set[int]:
+    """The `week_bucket`s that are reached by going some days from any moment of `weeks`."""
+    steps = range(-math.ceil(days_before / 7), math.ceil(days_after / 7) + 1)
+    return {(week + step) % WEEK_BUCKETS for week in weeks for step in steps}

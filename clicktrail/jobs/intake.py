@@ -1,8 +1,5 @@
 """Jobs that stand before treatment: validation, removal of repeats, and loading JSON lines."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +10,18 @@ from clicktrail.functions.params import INTEGER, param_value, repeats_param
 from clicktrail.functions.purchases import is_purchase
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.runtime import materialize
-from clicktrail.sources.deliveries import daily_delivery, stored_shard
+from clicktrail.sources.deliveries import stored_shard
 from clicktrail.sources.json_lines import LOADED, parse_export_lines
 from clicktrail.sources.schemas import RAW_EVENTS, SCHEMAS, require_schema
 from clicktrail.sources.tables import PartitionedTable
 
 
 def validate_export(raw: DataFrame, folder: str) -> DataFrame:
-    """Split raw events into the new folders `accepted` and `quarantined`; count findings per shard.
+    """Write raw events to a new folder by verdict and shard, and count their findings per shard.
+
+    The export is read once. `verdict=accepted` and `verdict=quarantined` hold its rows unchanged,
+    each with the list of its `findings`; warnings alone quarantine nothing. The first of the two
+    can stand in for `raw_events` in a data folder.
 
     Pass the export as `read_undeclared` gives it, since a declared schema hides missing columns.
 
@@ -39,13 +40,16 @@ def validate_export(raw: DataFrame, folder: str) -> DataFrame:
         "no_session_id": param_value("ga_session_id", INTEGER).isNull(),
         "other_shard": has_date & (F.col("event_date") != F.col("table_suffix")),
     }
-    faulty = reduce(operator.or_, faults.values())
-    findings = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
-    _write_by_shard(raw.where(~faulty), f"{folder}/accepted", daily_delivery(raw).is_grouped)
-    _write_by_shard(raw.where(faulty).withColumn("findings", findings), f"{folder}/quarantined")
-
-    counted = {"accepted": ~faulty, "quarantined": faulty} | faults | warnings
-    return raw.groupBy("table_suffix").agg(
+    checks = faults | warnings
+    findings = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
+    faulty = F.arrays_overlap("findings", F.lit(list(faults)))
+    verdict = F.when(faulty, "quarantined").otherwise("accepted")
+    flagged = raw.withColumn("findings", findings).withColumn("verdict", verdict)
+    stored = _write_by_shard(flagged, folder, "verdict")
+
+    counted = {"accepted": ~faulty, "quarantined": faulty}
+    counted |= {name: F.array_contains("findings", name) for name in checks}
+    return stored.groupBy(stored_shard().alias("table_suffix")).agg(
         F.count("*").alias("total_rows"),
         *(F.count_if(condition).alias(name) for name, condition in counted.items()),
     )
@@ -64,8 +68,7 @@ def drop_repeated_events(raw: DataFrame) -> DataFrame:
 
 def deduplicate_export(raw: DataFrame, path: str) -> DataFrame:
     """Write `drop_repeated_events` to a new folder, and count per shard what that left out."""
-    _write_by_shard(drop_repeated_events(raw), path)
-    kept = raw.sparkSession.read.schema(raw.schema).parquet(path)
+    kept = _write_by_shard(drop_repeated_events(raw), path)
 
     def tally(rows: DataFrame, is_kept: bool) -> DataFrame:
         return rows.select(
@@ -118,7 +121,8 @@ def load_json_lines(lines: DataFrame, folder: str, delivery: str) -> tuple[DataF
     )
 
 
-def _write_by_shard(raw: DataFrame, path: str, grouped: bool = False) -> None:
-    """Write plain Parquet that can stand in for `raw_events` in a data folder."""
-    rows = raw if grouped else raw.hint("rebalance", "table_suffix")
-    rows.write.partitionBy("table_suffix").parquet(path)
+def _write_by_shard(raw: DataFrame, path: str, *above: str) -> DataFrame:
+    """Write plain Parquet with a folder per shard, below those of `above`, and read it back."""
+    partition_by = [*above, "table_suffix"]
+    raw.hint("rebalance", *partition_by).write.partitionBy(partition_by).parquet(path)
+    return raw.sparkSession.read.schema(raw.schema).parquet(path)

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE, IDENTITIES, SESSION
-from clicktrail.functions.dates import SECONDS_PER_DAY, epoch_of
+from clicktrail.functions.dates import SECONDS_PER_DAY, SECONDS_PER_WEEK, epoch_of, weeks_within
 from clicktrail.jobs.session_store import SessionStore
 from clicktrail.operators.last_click import LOOKBACK_DAYS, device_last_click
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.operators.relational import sharing_key
 from clicktrail.operators.revisions import Revision
 from clicktrail.sources.deliveries import shard_names
-from clicktrail.sources.folders import Folder
-from clicktrail.sources.ledger import Ledger
-from clicktrail.sources.tables import KeyedTable
+from clicktrail.sources.tables import EVERYTHING, PartitionedTable
 
 _IDENTITY = ["id_kind", "id_value"]
 _SCHEMA = """
@@ -35,9 +33,8 @@ class LastTouchSnapshot:
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
         self._lookback_days = lookback_days
         self._store = SessionStore(spark, folder)
-        self._shards = Ledger(Folder(spark, f"{folder}/shards"))
-        # Touches expire all over the table every night, so a single bucket is as good as many.
-        self._table = KeyedTable(spark, f"{folder}/snapshot", _SCHEMA, _IDENTITY, F.lit(0))
+        # Touches expire all over the table every night, so it is always written whole.
+        self._table = PartitionedTable(spark, f"{folder}/snapshot", _SCHEMA, ["id_kind"])
 
     def read(self) -> DataFrame:
         return self._table.read().select(*_IDENTITY, "last_touch", "touch_second")
@@ -53,48 +50,52 @@ class LastTouchSnapshot:
         credited = device_last_click(with_donors, self._lookback_days)
         return credited.where(F.isnull("id_kind")).drop("id_kind")
 
-    def merge(self, raw: DataFrame, as_of: datetime) -> None:
-        """Take in those shards of `raw` that are new, and advance the snapshot to `as_of`.
+    def merge(self, raw: DataFrame, as_of: datetime) -> list[str]:
+        """Take in the shards of `raw` that are new or have changed, and advance to `as_of`.
 
-        After a stop, pass at least the shards that were being merged.
+        Each shard must be whole, as it replaces the stored one. Returns the names of those taken
+        in, including any that a stopped merge had left unfinished.
         """
-        now = epoch_of(as_of)
-        # A shard is assigned to its batch for good before any of it is stored. However the shards
-        # are grouped in later calls, none is stored twice.
-        offered, known = shard_names(raw), self._shards.read()
-        unfinished = {shard: batch for shard, (batch, done) in known.items() if not done}
-        if lacking := sorted(set(unfinished) - set(offered)):
-            raise ValueError(f"The merge of these shards has to be finished first: {lacking}")
-        batch = next(iter(unfinished.values()), f"after-{len(known)}")
-        due = [shard for shard in offered if shard in unfinished or shard not in known]
-
-        self._shards.record(dict.fromkeys(due, (batch, False)))
-        events = normalize_events(raw.where(F.col("table_suffix").isin(due)))
-        self._advance(self._store.add(events, batch) if due else None, now)
-        self._shards.record(dict.fromkeys(due, (batch, True)))
-
-    def _advance(self, revision: Revision | None, now: int) -> None:
+        now, progress = epoch_of(as_of), self._table.notes()
+        if now < progress.get("as_of", now):
+            raise ValueError("A snapshot cannot be moved back in time.")
+
+        # Each stored shard is noted with the number of its merge, and the snapshot with the number
+        # of the last merge that it has absorbed.
+        number, merges = progress.get("merge", 0) + 1, self._store.notes()
+        events = normalize_events(raw.withColumnRenamed("table_suffix", "batch"), keep=["batch"])
+        offered = shard_names(raw)
+        due = [shard for shard in offered if shard not in merges]
+        if known := [shard for shard in offered if shard in merges]:
+            due += self._store.differing(events, known)
+        if due:
+            self._store.restate(events, due, dict.fromkeys(due, number))
+
+        unabsorbed = sorted(name for name, merge in self._store.notes().items() if merge == number)
+        if unabsorbed or now != progress.get("as_of"):
+            revision = self._store.rebuild(unabsorbed) if unabsorbed else None
+            advanced = self._advanced(revision, progress.get("as_of"), now)
+            self._table.replace(advanced, EVERYTHING, {"merge": number, "as_of": now})
+        return unabsorbed
+
+    def _advanced(self, revision: Revision | None, before: int | None, now: int) -> DataFrame:
         oldest = now - self._lookback_days * SECONDS_PER_DAY
         is_live = F.col("touch_second").between(oldest, now - 1)
-        offers = _touches(self._store.read()).where(is_live)
-        revised = revision.keys if revision else offers.select(SESSION).limit(0)
+        weeks = weeks_within([now // SECONDS_PER_WEEK], days_before=self._lookback_days)
+        offers = _touches(self._store.read(weeks)).where(is_live)
+        if before is None:
+            return _best(offers)
 
-        def advanced(stored: DataFrame) -> DataFrame:
-            (newest,) = stored.agg(F.max("touch_second")).first()
-            if newest is None:
-                return _best(offers)
-            if newest >= now:
-                raise ValueError("A snapshot cannot be moved back in time.")
-            unsettled = stored.join(revised, SESSION, "semi")
-            return _best(
-                stored.where(is_live)
-                .join(revised, SESSION, "anti")
-                .unionByName(offers.join(revised, SESSION, "semi"))
-                .unionByName(offers.where(F.col("touch_second") > newest))
-                .unionByName(sharing_key(offers, unsettled, *_IDENTITY))
-            )
-
-        self._table.rewrite({0}, advanced)
+        stored = self._table.read()
+        revised = revision.keys if revision else offers.select(SESSION).limit(0)
+        unsettled = stored.join(revised, SESSION, "semi")
+        return _best(
+            stored.where(is_live)
+            .join(revised, SESSION, "anti")
+            .unionByName(offers.join(revised, SESSION, "semi"))
+            .unionByName(offers.where(F.col("touch_second") >= before))
+            .unionByName(sharing_key(offers, unsettled, *_IDENTITY))
+        )
 
 
 def _touches(sessions: DataFrame) -> DataFrame:

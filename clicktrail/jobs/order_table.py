@@ -1,21 +1,18 @@
 """The current state of every order, kept from the back office's change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail.analysis.orders import current_orders
-from clicktrail.functions.dates import week_bucket
 from clicktrail.sources.schemas import SCHEMAS
-from clicktrail.sources.tables import KeyedTable
+from clicktrail.sources.tables import KeyedTable, hash_bucket
 
 
 class OrderTable(KeyedTable):
-    """One row per order, bucketed by its last change so that settled orders are never rewritten."""
+    """One row per order, in a bucket that follows from its id, so that no order is searched for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        bucket = week_bucket(F.unix_seconds("updated_at"))
         schema = SCHEMAS["order_updates"]
-        super().__init__(spark, path, schema, ["transaction_id"], bucket, rows_move=True)
+        super().__init__(spark, path, schema, ["transaction_id"], hash_bucket("transaction_id"))
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert updates. An older or repeated one never displaces a newer one."""

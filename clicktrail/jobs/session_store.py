@@ -1,22 +1,34 @@
 """Stored sessions: the analysts' fact table, and the summaries that incremental jobs build on."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
 from clicktrail.functions.dates import week_bucket
-from clicktrail.operators.revisions import Revision, trace_revision, with_own_key
+from clicktrail.operators.normalize import normalize_events
+from clicktrail.operators.revisions import (
+    KEY_DAY,
+    Revision,
+    follow_change,
+    key_days,
+    total_revision,
+    with_own_key,
+)
 from clicktrail.operators.touches import TOUCH_COLUMNS
 from clicktrail.plans.channel_report import measure_sessions, report_input
 from clicktrail.plans.rules import BLENDED, Rules
 from clicktrail.plans.session_facts import FACT_COLUMNS, session_facts
-from clicktrail.sources.tables import EVERYTHING, KeyedTable, PartitionedTable
+from clicktrail.runtime import materialize
+from clicktrail.sources.deliveries import differing_shards, stored_shard
+from clicktrail.sources.schemas import RAW_EVENTS
+from clicktrail.sources.tables import EVERYTHING, KeyedTable, PartitionedTable, no_rows
 
 # The least that has to be kept of an event to rebuild its session later.
 REBUILD_COLUMNS = (*TOUCH_COLUMNS, "event_timestamp_seconds")
 
+_KEY_DAY = "user_pseudo_id string, session_key bigint, event_date date"
 _SUMMARY = """
     user_pseudo_id string, session_key bigint, event_date date, start_second bigint,
     user_id string, entry_touch string, last_touch string,
@@ -38,6 +50,9 @@ def write_session_facts(treated: DataFrame, path: str) -> PartitionedTable:
 class SessionStore:
     """Events as they arrived, and one exact, current summary per session of all of them.
 
+    Events are kept by date and summaries by the week of their start. A third table lists the dates
+    that each session key is on. A batch thus reads only the dates and weeks that it can affect.
+
     Args:
         rules: How events are labelled, repaired and measured.
         columns: The treated columns to keep; at least `REBUILD_COLUMNS`.
@@ -50,15 +65,17 @@ class SessionStore:
         rules: Rules = BLENDED,
         columns: Sequence[str] = REBUILD_COLUMNS,
     ):
-        self._spark, self._rules, self._columns = spark, rules, columns
-        self._events_path = f"{folder}/events"
-        self._sessions = KeyedTable(
-            spark, f"{folder}/sessions", _SUMMARY, SESSION, week_bucket(F.col("session_key"))
-        )
+        self._rules, self._columns = rules, columns
+        example = normalize_events(no_rows(spark, RAW_EVENTS)).withColumn("batch", F.lit(""))
+        schema = self._stored_form(example).schema
+        self._events = PartitionedTable(spark, f"{folder}/events", schema, ["event_date", "batch"])
+        key_week, start_week = map(week_bucket, (F.col("session_key"), F.col("start_second")))
+        self._key_days = KeyedTable(spark, f"{folder}/key_days", _KEY_DAY, KEY_DAY, key_week)
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SUMMARY, SESSION, start_week)
 
-    def read(self) -> DataFrame:
-        """The summaries, as `measure_sessions` would give them for all stored events."""
-        return self._sessions.read()
+    def read(self, weeks: Iterable[int] | None = None) -> DataFrame:
+        """What `measure_sessions` gives for all stored events; with `weeks`, what started then."""
+        return self._sessions.read(weeks)
 
     def add(self, treated: DataFrame, batch: str) -> Revision | None:
         """Store a named batch of events and rebuild the sessions that it can affect.
@@ -66,15 +83,57 @@ class SessionStore:
         Adding the same batch again changes nothing and gives the same revision, so a caller that
         was interrupted can redo its own work.
         """
-        rows = with_own_key(treated.select(*self._columns, F.lit(batch).alias("batch")))
-        log = PartitionedTable(self._spark, self._events_path, rows.schema, ["event_date", "batch"])
-        log.replace(rows)
-
-        stored = log.read().select(*REBUILD_COLUMNS, "session_key", "batch")
-        is_first = log.partitions() == log.partitions(batch=[batch])
-        changed = None if is_first else F.col("batch") == batch
-        revision = trace_revision(report_input(stored, None, self._rules), changed)
+        rows = self._stored_form(treated.withColumn("batch", F.lit(batch)))
+        self._events.replace(rows)
+        return self.rebuild([batch])
+
+    def differing(self, treated: DataFrame, batches: list[str]) -> list[str]:
+        """Those of some `batches` whose stored events are not the ones that `treated` has."""
+        offered = self._stored_form(treated).where(F.col("batch").isin(batches))
+        return differing_shards(offered, self._read(batches).where(~F.col("withdrawn")), "batch")
+
+    def restate(self, treated: DataFrame, batches: list[str], notes: dict) -> None:
+        """Make `treated` the events of some `batches`, new or not. Call `rebuild` for them next.
+
+        Events that this removes stay as `withdrawn`, so that their sessions can still be found.
+        """
+        offered = self._stored_form(treated).where(F.col("batch").isin(batches))
+        before = self._read(batches).withColumn("withdrawn", F.lit(False))
+        gone = before.subtract(offered).withColumn("withdrawn", F.lit(True))
+        self._events.replace(offered.union(gone), notes=notes)
+
+    def notes(self) -> dict:
+        """What the calls of `restate` have noted."""
+        return self._events.notes()
+
+    def rebuild(self, batches: list[str]) -> Revision | None:
+        """Summarize anew the sessions that the events of some stored batches can affect."""
+        if self._sessions.exists():
+            changed = materialize(key_days(self._seen(self._read(batches))))
+            self._key_days.merge(changed, lambda rows: rows.distinct())
+            revision = follow_change(changed, self._events_on, self._days_of)
+        else:
+            events = self._seen(self._events.read())
+            self._key_days.merge(key_days(events), lambda rows: rows.distinct())
+            revision = total_revision(events)
         if revision:
-            rebuilt = measure_sessions(revision.events, self._rules)
-            self._sessions.upsert(revision.narrow(rebuilt, *SESSION), revision.keys)
+            rebuilt = measure_sessions(revision.events.where(~F.col("withdrawn")), self._rules)
+            self._sessions.upsert(revision.narrow(rebuilt, *SESSION), revision.keys, revision.weeks)
         return revision
+
+    def _stored_form(self, treated: DataFrame) -> DataFrame:
+        withdrawn = F.lit(False).alias("withdrawn")
+        return with_own_key(treated.select(*self._columns, "batch", withdrawn))
+
+    def _read(self, batches: list[str]) -> DataFrame:
+        return self._events.read(batch=batches).withColumn("batch", stored_shard("batch"))
+
+    def _seen(self, events: DataFrame) -> DataFrame:
+        narrow = events.select(*REBUILD_COLUMNS, "session_key", "withdrawn")
+        return report_input(narrow, None, self._rules)
+
+    def _events_on(self, dates: list) -> DataFrame:
+        return self._seen(self._events.read(event_date=dates))
+
+    def _days_of(self, keys: DataFrame) -> DataFrame:
+        return self._key_days.read(self._key_days.buckets_of(keys))

@@ -12,11 +12,20 @@ from clicktrail.operators.normalize import (
     RECOVERED_COLUMNS,
     normalize_events,
     recover_mistyped_params,
+    treated_columns,
+)
+from clicktrail.sources.deliveries import (
+    DAILY,
+    ORIGINS,
+    Delivery,
+    daily_delivery,
+    differing_shards,
+    of_shards,
+    stored_shard,
 )
-from clicktrail.sources.deliveries import DAILY, ORIGINS, Delivery, daily_delivery, stored_shard
 from clicktrail.sources.export import scan_shards
 from clicktrail.sources.schemas import RAW_EVENTS
-from clicktrail.sources.tables import PartitionedTable, no_rows, stored_schema
+from clicktrail.sources.tables import PartitionedTable, no_rows, read_stored, stored_schema
 
 ROWS_PER_COMMIT = 2_000_000_000
 
@@ -27,14 +36,13 @@ class TreatedTable:
     Partitions are by `event_date` and, below it, by shard. A shard's late events thus get files of
     their own under their older dates, and loading a shard never reads or rewrites another one.
     The table notes which delivery of each shard it holds. That makes loads resumable, and the
-    result independent of the order in which deliveries come.
+    result independent of the order in which the origins and restatements come.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark, self._path = spark, path
         stored = stored_schema(spark, path) or StructType()
-        self._recovers = set(RECOVERED_COLUMNS) <= set(stored.names)
-        self._table = PartitionedTable(spark, path, self._schema(), ["event_date", "table_suffix"])
+        self._open(recovers=set(RECOVERED_COLUMNS) <= set(stored.names))
 
     def read(self, dates: DateRange | None = None) -> DataFrame:
         events = self._table.read(event_date=dates) if dates else self._table.read()
@@ -44,25 +52,29 @@ class TreatedTable:
         """The origin of each stored shard."""
         return {name: ORIGINS[rank] for name, (rank, *_) in self._table.notes().items()}
 
-    def load(self, delivery: Delivery, rows_per_commit: int = ROWS_PER_COMMIT) -> list[str]:
+    def load(
+        self, delivery: Delivery, rows_per_commit: int = ROWS_PER_COMMIT, grouped: bool = False
+    ) -> list[str]:
         """Store the delivered shards that supersede what the table holds, and return their names.
 
-        Shards are committed about `rows_per_commit` events at a time; a stop loses only that work.
+        A shard supersedes one of a lesser origin or version, and one of the same if any of its
+        events differ. So a corrected shard is stored whatever its size, and a repeated one is not.
+
+        Args:
+            rows_per_commit: About how many events are committed at once; a stop loses only those.
+            grouped: Set if each input file holds one shard. Events are then written as they are
+                read, without a shuffle. On mixed input that would make very many small files.
         """
-        # A shard is noted with its origin's rank, its version and whether it has the recovered
-        # columns. A greater note supersedes a lesser one.
-        stored, rank = self._table.notes(), ORIGINS.index(delivery.origin)
-        offered = {
-            name: [rank, shard.version, self._recovers] for name, shard in delivery.shards.items()
-        }
-        due = sorted(name for name in offered if offered[name] > stored.get(name, []))
+        stored, offered = self._table.notes(), self._notes_of(delivery)
+        better = [name for name, note in offered.items() if note > stored.get(name, [])]
+        equal = [name for name, note in offered.items() if note == stored.get(name)]
+        due = sorted(better + self._differing(delivery, equal))
         for names in _commits({name: delivery.shards[name].rows for name in due}, rows_per_commit):
-            events = delivery.events.where(F.col("table_suffix").isin(names))
             self._table.replace(
-                self._stored_form(events, delivery.origin),
+                self._stored_form(of_shards(delivery.events, names), delivery.origin),
                 clear={"table_suffix": names},
                 notes={name: offered[name] for name in names},
-                grouped=delivery.is_grouped,
+                grouped=grouped,
             )
         return due
 
@@ -70,37 +82,57 @@ class TreatedTable:
         """Extend the table, and all later loads, with the columns of `recover_mistyped_params`.
 
         Treated events have lost the other value slots and have no id to join on. So the shards are
-        treated anew from `deliveries`, which must cover everything stored.
+        treated anew from `deliveries`, which must cover everything stored, unchanged.
         """
-        self._recovers = True
-        self._table.add_columns(self._schema())
+        self._open(recovers=True)
         stored = self._table.notes()
         for delivery in deliveries:
-            rank = ORIGINS.index(delivery.origin)
-            held = {
-                name: shard
-                for name, shard in delivery.shards.items()
-                if stored.get(name) == [rank, shard.version, False]
-            }
-            self.load(delivery._replace(shards=held))
+            notes = self._notes_of(delivery).items()
+            waiting = [name for name, (*note, _) in notes if stored.get(name) == [*note, False]]
+            unchanged = set(waiting) - set(self._differing(delivery, waiting))
+            self.load(delivery._replace(shards={name: delivery.shards[name] for name in unchanged}))
         lacking = sorted(name for name, (*_, done) in self._table.notes().items() if not done)
         if lacking:
             raise ValueError(f"The stored deliveries of these shards were not given: {lacking}")
 
+    def _open(self, recovers: bool) -> None:
+        self._recovers = recovers
+        schema = self._stored_form(no_rows(self.spark, RAW_EVENTS), DAILY).schema
+        partition_by = ["event_date", "table_suffix"]
+        self._table = PartitionedTable(self.spark, self._path, schema, partition_by)
+
+    def _notes_of(self, delivery: Delivery) -> dict[str, list]:
+        """Per shard: its origin's rank, its version, and whether it gets the recovered columns."""
+        rank, shards = ORIGINS.index(delivery.origin), delivery.shards.items()
+        return {name: [rank, shard.version, self._recovers] for name, shard in shards}
+
+    def _differing(self, delivery: Delivery, names: list[str]) -> list[str]:
+        """Those of the named shards whose delivered events are not the stored ones."""
+        if not names:
+            return []
+        delivered = normalize_events(of_shards(delivery.events, names), keep=["table_suffix"])
+        stored = self._table.read(table_suffix=names).select(*treated_columns(), "table_suffix")
+        return differing_shards(delivered, stored)
+
     def _stored_form(self, raw: DataFrame, origin: str) -> DataFrame:
         keep = ["table_suffix", "origin"]
         if self._recovers:
             raw, keep = recover_mistyped_params(raw), [*keep, *RECOVERED_COLUMNS]
         return normalize_events(raw.withColumn("origin", F.lit(origin)), keep)
 
-    def _schema(self) -> StructType:
-        return self._stored_form(no_rows(self.spark, RAW_EVENTS), DAILY).schema
+
+def read_treated(spark: SparkSession, path: str, dates: DateRange | None = None) -> DataFrame:
+    """The events of a treated table, or only those of some dates, for jobs that do not load it."""
+    events = read_stored(spark, path, event_date=dates) if dates else read_stored(spark, path)
+    return events.withColumn("table_suffix", stored_shard())
 
 
-def backfill_shards(table: TreatedTable, data_dir: str, first: date, last: date) -> list[str]:
-    """Load the daily shards from `first` to `last` that the table does not hold in full yet."""
+def backfill_shards(
+    table: TreatedTable, data_dir: str, first: date, last: date, grouped: bool = False
+) -> list[str]:
+    """Load the daily shards from `first` to `last` that the table does not hold as they are now."""
     raw = scan_shards(table.spark, data_dir, compact_day(first), compact_day(last))
-    return table.load(daily_delivery(raw))
+    return table.load(daily_delivery(raw), grouped=grouped)
 
 
 def _commits(sizes: dict[str, int], rows_per_commit: int) -> Iterator[list[str]]:

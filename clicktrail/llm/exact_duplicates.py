@@ -81,5 +81,6 @@ def _split_groups(rows: DataFrame) -> DataFrame:
         "group_size": F.coalesce("size", F.lit(1)),
         "kept": best == rank,
     }
-    joined = look_up(rows, store(shared), "group", "digit")
+    # Digits can compress so well that their stored size says nothing about a broadcast's.
+    joined = look_up(rows, store(shared).hint("merge"), "group", "digit")
     return joined.withColumns(verdict).drop("digit", "part", "size", "best")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clicktrail.llm.frames import restore, set_aside
+from clicktrail.llm.frames import compute_once, restore, set_aside
 from clicktrail.llm.prefix_table import PrefixTableEncoder
 from clicktrail.llm.text import readable_text
 from clicktrail.llm.workers import on_batches
@@ -39,7 +39,8 @@ def encode_pieces(docs: DataFrame, model_file: str, begin_and_end: bool = True)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     encode = on_batches(spark, encode_batch, "array<int>")
-    return restore(set_aside(docs, ids=encode(readable_text())), docs, "ids")
+    encoded = compute_once(set_aside(docs, text=readable_text()), ids=encode("text"))
+    return restore(encoded, docs, "ids")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

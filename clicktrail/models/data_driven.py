@@ -7,7 +7,7 @@ lift. The data are observational, so lift is an association, not proof of cause.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +21,8 @@ from clicktrail.runtime import materialize
 
 PENALTY = 5.0
 
-# The model has at most this many coefficients. Rarer channels are judged by the pooled signals.
-MAX_SIGNALS = 2**14
+# Every signal is hashed to one of this many coefficients, so none is left out however rare it is.
+HASHED_SIGNALS = 2**16
 
 _ANY_CHANNEL = "met any"
 
@@ -59,12 +59,10 @@ def train_journey_model(exposures: DataFrame) -> PipelineModel:
     journeys = distinct_examples(journeys.drop(*JOURNEY), "label", [0.0, 1.0]).withColumn(
         "signals", F.coalesce("signals", F.lit([_ANY_CHANNEL]))
     )
-    counter = CountVectorizer(inputCol="signals", outputCol="features", vocabSize=MAX_SIGNALS)
-    vectorizer = counter.fit(journeys)
-    size = len(vectorizer.vocabulary)
+    hasher = HashingTF(inputCol="signals", outputCol="features", numFeatures=HASHED_SIGNALS)
     regression = regression_for(journeys, PENALTY)
-    regression.setLowerBoundsOnCoefficients(Matrices.dense(1, size, [0.0] * size))
-    return PipelineModel([vectorizer, regression.fit(vectorizer.transform(journeys))])
+    regression.setLowerBoundsOnCoefficients(Matrices.dense(1, HASHED_SIGNALS, [0] * HASHED_SIGNALS))
+    return PipelineModel([hasher, regression.fit(hasher.transform(journeys))])
 
 
 def with_lift(exposures: DataFrame, model: PipelineModel) -> DataFrame:

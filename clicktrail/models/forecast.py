@@ -18,15 +18,18 @@ RHYTHM_WEEKS = 8
 SHARE_HALF_LIFE_DAYS = 14
 
 
-def forecast_sessions(daily: DataFrame, last_known: date, horizon_days: int = 7) -> DataFrame:
+def forecast_sessions(
+    daily: DataFrame, last_known: date, horizon_days: int = 7, rhythm_weeks: int = RHYTHM_WEEKS
+) -> DataFrame:
     """Forecast `daily_sessions` for the days after `last_known`, from the days up to it only.
 
     Beside `predicted_sessions` stand the `actual_sessions`, 0 where `daily` has none, and as
     `baseline_sessions` the plain mean of the last four weeks, which the forecast should beat.
+    Weekday factors and shares are learned from the last `rhythm_weeks`.
     """
     age, sessions = F.col("age"), F.col("sessions")
     history = daily.withColumn("age", F.datediff(F.lit(last_known), "event_date")).where(age >= 0)
-    in_rhythm = age < 7 * RHYTHM_WEEKS
+    in_rhythm = age < 7 * rhythm_weeks
     totals = dict(history.where(in_rhythm).groupBy(age).agg(F.sum(sessions)).collect())
 
     decay = 0.5 ** (1 / SHARE_HALF_LIFE_DAYS)
@@ -37,7 +40,7 @@ def forecast_sessions(daily: DataFrame, last_known: date, horizon_days: int = 7)
         (sum_or_zero(F.when(age < BASELINE_DAYS, sessions)) / BASELINE_DAYS).alias("baseline"),
     )
 
-    week = _next_week_totals(totals)
+    week = _next_week_totals(totals, rhythm_weeks)
     days = [last_known + timedelta(ahead + 1) for ahead in range(horizon_days)]
     outlook = F.map_from_arrays(F.lit(days), F.lit([week[i % 7] for i in range(horizon_days)]))
     return (
@@ -53,9 +56,9 @@ def forecast_sessions(daily: DataFrame, last_known: date, horizon_days: int = 7)
     )
 
 
-def _next_week_totals(totals_by_age: dict[int, int]) -> list[float]:
+def _next_week_totals(totals_by_age: dict[int, int], rhythm_weeks: int) -> list[float]:
     """The shop's expected sessions on each of the next seven days."""
-    ages = range(7 * RHYTHM_WEEKS - 1, -1, -1)
+    ages = range(7 * rhythm_weeks - 1, -1, -1)
     weeks = np.array([totals_by_age.get(age, 0) for age in ages], float).reshape(-1, 7)
     # Adding one session to every day keeps the factors of nearly empty weeks finite and near 1.
     smoothed = weeks + 1

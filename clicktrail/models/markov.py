@@ -9,29 +9,28 @@ So nothing is simulated, and the chain is solved once instead of once per channe
 needed of its fundamental matrix are two numbers per channel: `returns`, the expected number of
 visits when starting there, and `buy_chance`.
 
-Labels are free text, so their number has no bound. The busiest ones, the hubs, are solved as one
-dense matrix of fixed size. The sparse tail is eliminated exactly beforehand, with joins.
+Labels are free text, so their number has no bound. The chain stays a table of moves throughout, and
+`state_reduction` solves it in the same way at every size.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.aggregates import sum_or_zero
-from clicktrail.runtime import materialize, write_and_reread
+from clicktrail.models.state_reduction import BLOCK_STATES, visits_in_return
+from clicktrail.operators.relational import look_up
+from clicktrail.runtime import materialize
 
-MAX_HUBS = 1000
+# A channel's state is its label behind this prefix, so that none can be mistaken for buying.
+_CHANNEL, _BUY = "channel ", "buy"
 
-# Walks that are less likely than this no longer change a double.
-_NEGLIGIBLE = 1e-17
 
-
-def markov_credit(steps: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
+def markov_credit(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Removal effects and credit per channel of `journey_steps`, abandoned journeys included."""
     closes = F.col("closes")
+    source, target = (F.concat(F.lit(_CHANNEL), label) for label in ("channel", "next_channel"))
     moves = materialize(
-        steps.groupBy(F.col("channel").alias("source"), F.col("next_channel").alias("target")).agg(
+        steps.groupBy(source.alias("source"), F.coalesce(target, F.lit(_BUY)).alias("target")).agg(
             F.count("*").alias("moves"),
             F.count_if(closes).alias("endings"),
             F.count_if(closes & F.col("bought")).alias("sales"),
@@ -39,96 +38,34 @@ def markov_credit(steps: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     )
     journeys, sales = moves.agg(sum_or_zero("endings"), sum_or_zero("sales")).first()
     visits = moves.groupBy("source").agg(F.sum("moves").alias("visits"))
-    busiest = visits.orderBy(F.desc("visits"), "source").limit(max_hubs)
-    hubs = [row.source for row in busiest.collect()]
 
     loss = F.col("visits") / journeys / F.col("returns") * F.col("buy_chance")
-    losses = materialize(visits.join(_solve(moves, hubs), "source").withColumn("loss", loss))
+    solved = visits.join(_solve(moves, visits, block_states), "source")
+    losses = materialize(solved.withColumn("loss", loss))
     (total_loss,) = losses.agg(sum_or_zero("loss")).first()
     base = F.try_divide(F.lit(sales), F.lit(journeys))
     return losses.select(
-        F.col("source").alias("channel"),
+        F.substr("source", F.lit(len(_CHANNEL) + 1)).alias("channel"),
         base.alias("base_probability"),
         F.greatest(base - F.col("loss"), F.lit(0.0)).alias("probability_without"),
         (sales * F.zeroifnull(F.try_divide("loss", F.lit(total_loss)))).alias("credited_journeys"),
     )
 
 
-def _solve(moves: DataFrame, hubs: list[str]) -> DataFrame:
-    """`returns` and `buy_chance` per channel, named `source`.
-
-    Matrices are DataFrames of `source`, `target` and `weight`. A null target stands for buying.
-    """
-    outflow = F.sum("moves").over(Window.partitionBy("source"))
-    weight = F.when(F.isnull("target"), F.col("sales")).otherwise(F.col("moves")) / outflow
-    chain = moves.select("source", "target", weight.alias("weight"))
-    from_hub = F.col("source").isin(hubs)
-    to_tail = F.isnotnull("target") & ~F.col("target").isin(hubs)
-
-    if chain.where(~from_hub).isEmpty():
-        outcomes = _dense_closure(chain, hubs)
-    else:
-        tail = chain.where(~from_hub)
-        within_tail = _sparse_closure(tail.where(to_tail), tail.select("source").distinct())
-        entries = chain.where(from_hub & to_tail)
-        exits = write_and_reread(_product(within_tail, tail.where(~to_tail)))
-        between_hubs = _total(chain.where(from_hub & ~to_tail).union(_product(entries, exits)))
-        from_hubs = _dense_closure(between_hubs, hubs)
-        via_hubs = write_and_reread(_product(exits, from_hubs))
-        outcomes = (
-            from_hubs.union(within_tail)
-            .union(exits)
-            .union(via_hubs)
-            .union(_product(via_hubs, _product(entries, within_tail), diagonal=True))
+def _solve(moves: DataFrame, visits: DataFrame, block_states: int) -> DataFrame:
+    """`returns` and `buy_chance` per channel, named `source`."""
+    source, target = F.col("source"), F.col("target")
+    weight = F.when(target == _BUY, F.col("sales")).otherwise(F.col("moves")) / F.col("visits")
+    chain = look_up(moves, visits, "source").select(source, target, weight.alias("weight"))
+    # A walk buys at most once, so its chance to buy is its expected number of visits to buying.
+    questions = visits.select(F.explode(F.array(source, F.lit(_BUY))), source, F.lit(0.0))
+    asked = chain.union(questions).groupBy(source, target).agg(F.sum("weight").alias("weight"))
+    return (
+        visits_in_return(asked, block_states)
+        .groupBy(target)
+        .agg(
+            F.max(F.when(source == target, F.col("visits"))).alias("returns"),
+            F.max(F.when(source == _BUY, F.col("visits"))).alias("buy_chance"),
         )
-    return outcomes.groupBy("source").agg(
-        F.sum(F.when(F.col("target") == F.col("source"), F.col("weight"))).alias("returns"),
-        sum_or_zero(F.when(F.isnull("target"), F.col("weight"))).alias("buy_chance"),
+        .withColumnRenamed("target", "source")
     )
-
-
-def _dense_closure(chain: DataFrame, states: list[str]) -> DataFrame:
-    """Expected visits between `states` over walks of any length, and the chance to buy from each.
-
-    The series is summed by repeated squaring. That never subtracts, so impossible stays exactly 0.
-    """
-    names = [*states, None]
-    index = {name: position for position, name in enumerate(names)}
-    power = np.zeros((len(names), len(names)))
-    for source, target, weight in chain.collect():
-        power[index[source], index[target]] = weight
-    closure = np.eye(len(names))
-    while power.max() > _NEGLIGIBLE:
-        closure += power @ closure
-        power = power @ power
-
-    sources, targets = np.nonzero(closure[:-1])
-    labels = pa.array(names, pa.string())
-    entries = {
-        "source": labels.take(sources),
-        "target": labels.take(targets),
-        "weight": closure[sources, targets],
-    }
-    return chain.sparkSession.createDataFrame(pa.table(entries))
-
-
-def _sparse_closure(chain: DataFrame, states: DataFrame) -> DataFrame:
-    """`_dense_closure` for a sparse matrix of any size."""
-    closure = states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("weight"))
-    power = chain
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        closure = write_and_reread(_total(closure.union(_product(power, closure))))
-        power = write_and_reread(_product(power, power))
-    return closure
-
-
-def _product(left: DataFrame, right: DataFrame, diagonal: bool = False) -> DataFrame:
-    """The product of two matrices, or just its diagonal."""
-    pairs = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    if diagonal:
-        pairs = pairs.where(F.col("source") == F.col("target"))
-    return _total(pairs.withColumn("weight", F.col("first") * F.col("second")))
-
-
-def _total(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

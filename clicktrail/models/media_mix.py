@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.functions.aggregates import sum_or_zero
+from clicktrail.functions.dates import DateRange
 from clicktrail.functions.labels import medium_of
 from clicktrail.models import response_curves
 from clicktrail.runtime import materialize
@@ -37,9 +38,17 @@ _ESTIMATE = """
 """
 
 
-def media_mix(facts: DataFrame, spend: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
+def media_mix(
+    facts: DataFrame,
+    spend: DataFrame,
+    resamples: int = RESAMPLES,
+    period: DateRange | None = None,
+) -> DataFrame:
     """One row per channel of `daily_spend`, with estimates beside its `last_click_revenue`.
 
+    Only the days of `period` count, by default those that the cost feed spans: on others the spend
+    is unknown, not zero. Nor is a day observed that has neither a session nor a cost.
+
     * `incremental_revenue`: the median over resamples, with their 5th and 95th percentile as
       `incremental_low` and `incremental_high`. `incremental_return` divides it by `spend`.
     * `carry_over`: the share of an effect that lasts into the next day.
@@ -55,6 +64,8 @@ def media_mix(facts: DataFrame, spend: DataFrame, resamples: int = RESAMPLES) ->
         .groupBy("event_date", "channel")
         .agg(*sums)
     )
+    costed = daily.where(F.isnotnull("spend")).agg(F.min("event_date"), F.max("event_date"))
+    daily = daily.where(period.covers() if period else F.col("event_date").between(*costed.first()))
     paid_channel = F.when(F.isnotnull("spend"), F.col("channel")).alias("channel")
     incremental = F.col("incremental_revenue")
     estimates = (
@@ -87,9 +98,8 @@ def media_mix(facts: DataFrame, spend: DataFrame, resamples: int = RESAMPLES) ->
 def _fit_resample(rows: pd.DataFrame) -> pd.DataFrame:
     """Fit the daily series with random weights on its weeks, seeded by the resample's number."""
     resample = int(rows["resample"].iloc[0])
-    days = pd.date_range(rows["event_date"].min(), rows["event_date"].max()).date
-    shop = rows.groupby("event_date")[["demand", "revenue"]].sum().reindex(days, fill_value=0)
-    demand, revenue = shop.to_numpy(float).T
+    shop = rows.groupby("event_date")[["demand", "revenue"]].sum()
+    days, (demand, revenue) = shop.index, shop.to_numpy(float).T
     paid = rows.dropna(subset="channel")
     spend = paid.pivot(index="event_date", columns="channel", values="spend")
     spend = spend.reindex(days).fillna(0).clip(lower=0)

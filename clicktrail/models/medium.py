@@ -1,28 +1,30 @@
-"""Estimating the medium of untagged sessions from how tagged sessions of each medium look."""
+"""Estimating the medium of untagged sessions from how tagged sessions of each medium look.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame
+The model is naive Bayes, made of counts and applied by joins. Its classes are rows of a table, so
+there may be any number of media.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import earliest
 from clicktrail.functions.labels import medium_of
 from clicktrail.functions.urls import without_query
-from clicktrail.models.classifier import (
-    class_probabilities,
-    distinct_examples,
-    fit_classifier,
-    start_hour,
-)
+from clicktrail.models.classifier import SCORE_DECIMALS, start_hour
+from clicktrail.operators.relational import look_up, sharing_key
 from clicktrail.plans.session_facts import labelled_events, session_totals
+from clicktrail.runtime import materialize
 
-PENALTY = 5.0
+# Each medium is taken to have also had this many sessions that look like those of all media.
+SMOOTHING_SESSIONS = 30.0
 
-# Media are free text. Beyond this many, the rarest train one pooled class that is never answered.
-MAX_MEDIA = 100
+# Along a chain, each feature is judged given the ones before it. Only the chains are assumed to be
+# independent, so that a page and its section do not count as two pieces of evidence.
+CHAINS = (("platform", "device_category", "operating_system"), ("hour",), ("section", "page"))
+FEATURES = tuple(feature for chain in CHAINS for feature in chain)
 
-FEATURES = ("platform", "device_category", "operating_system", "hour", "section", "page")
+_PRIOR = "prior"
 
 
 def medium_examples(treated: DataFrame) -> DataFrame:
@@ -44,36 +46,60 @@ def medium_examples(treated: DataFrame) -> DataFrame:
 
 
 def train_medium(examples: DataFrame, path: str) -> None:
-    """Fit the model to the tagged `medium_examples` and save it at `path`, which must be new."""
-    tagged = examples.where(F.isnotnull("known_medium")).select(*FEATURES, "known_medium")
-    counts = tagged.groupBy("known_medium").count().orderBy(F.desc("count"), "known_medium")
-    media = [row.known_medium for row in counts.limit(MAX_MEDIA).collect()]
-    if not media:
-        PipelineModel([]).save(path)
-        return
-    indexer = StringIndexerModel.from_labels(media, "known_medium", "label", handleInvalid="keep")
-    weighted = distinct_examples(tagged, "known_medium", [*media, None])
-    fit_classifier(weighted, FEATURES, PENALTY, indexer).save(path)
+    """Fit the model to the tagged `medium_examples` and save it at `path`, which must be new.
+
+    It is a table of `term`, `medium` and `weight`. A medium's log-probability is the sum of its
+    weights for a session's terms, up to a constant; pairs that were never seen weigh 0.
+    """
+    tagged = examples.where(F.isnotnull("known_medium"))
+    seen = tagged.select(F.col("known_medium").alias("medium"), F.inline(_terms()))
+    counts = materialize(seen.groupBy("medium", "context", "value").count())
+
+    def totals(*by: str) -> DataFrame:
+        return counts.groupBy(*by).agg(F.sum("count").alias(f"{by[0]}_count"))
+
+    pooled = look_up(look_up(counts, totals("value"), "value"), totals("context"), "context")
+    expected = SMOOTHING_SESSIONS * F.col("value_count") / F.col("context_count")
+    gains = pooled.select("value", "medium", F.log1p(F.col("count") / expected))
+    cost = -F.log1p(F.col("context_count") / SMOOTHING_SESSIONS)
+    costs = totals("context", "medium").select("context", "medium", cost)
+    priors = totals("medium").select(F.lit(_PRIOR), "medium", F.log("medium_count"))
+    gains.union(costs).union(priors).toDF("term", "medium", "weight").write.parquet(path)
 
 
 def predict_medium(examples: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_medium` and its `confidence`; both null if the model had nothing to learn."""
-    stages = PipelineModel.load(path).stages
-    if not stages:
-        unknown = F.lit(None)
-        return examples.withColumns(
-            {"predicted_medium": unknown.cast("string"), "confidence": unknown.cast("double")}
-        )
-    indexer, *classifier = stages
-    media = list(indexer.labelsArray[0])
-    chances, best = F.col("chances"), F.array_max("chances")
-    return (
-        PipelineModel(classifier)
-        .transform(examples)
-        .withColumn("chances", F.slice(class_probabilities(), 1, len(media)))
-        .select(
-            *examples.columns,
-            F.lit(media)[F.array_position(chances, best).cast("int") - 1].alias("predicted_medium"),
-            best.alias("confidence"),
+    """Add `predicted_medium` and its `confidence`; both null if the model had nothing to learn.
+
+    Sessions that look alike are scored once. A value that training never saw says nothing.
+    """
+    model = examples.sparkSession.read.parquet(path)
+    looks = examples.select(*FEATURES).distinct()
+    values = model.select(F.col("term").alias("value"))
+    known = sharing_key(looks.select("*", F.inline(_terms())), values, "value")
+    terms = known.select(*FEATURES, F.explode(F.array("context", "value")).alias("term"))
+
+    # Decimals add up to the same in any order, so that ties are settled alike on every run.
+    score = F.sum(F.col("weight").cast("decimal(18, 12)")).cast("double").alias("score")
+    weighted = terms.union(looks.withColumn("term", F.lit(_PRIOR))).join(model, "term")
+    scores = weighted.groupBy(*FEATURES, "medium").agg(score)
+    confidence = F.round(F.exp(F.max("score")) / F.sum(F.exp("score")), SCORE_DECIMALS)
+    best = scores.groupBy(*FEATURES).agg(
+        F.min(F.struct(-F.col("score"), "medium"))["medium"].alias("predicted_medium"),
+        confidence.alias("confidence"),
+    )
+    return look_up(examples, best, *FEATURES)
+
+
+def _terms() -> Column:
+    """Per feature, its `context` of earlier features' values, and that with its own `value`."""
+
+    def term(kind: str, feature: str, given: tuple[str, ...]) -> Column:
+        return F.to_json(F.array(F.lit(kind), F.lit(feature), *given)).alias(kind)
+
+    return F.array(
+        *(
+            F.struct(term("context", feature, chain[:at]), term("value", feature, chain[: at + 1]))
+            for chain in CHAINS
+            for at, feature in enumerate(chain)
         )
     )

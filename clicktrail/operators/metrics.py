@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.aggregates import Measure, aggregated, tally, total
 from clicktrail.functions.purchases import is_purchase, is_tracked_purchase, real_transaction
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.repair import has_device_day
 
 
@@ -57,6 +58,20 @@ def session_metrics(treated: DataFrame, split_by: Sequence[str] = ()) -> DataFra
     )
 
 
+def with_distinct_transactions(
+    sessions: DataFrame, treated: DataFrame, placeholders: Sequence[str]
+) -> DataFrame:
+    """Add just that one of the `session_metrics`, shuffling only events with a transaction."""
+    transaction = F.col("ec_transaction_id")
+    named = transaction.isNotNull() & real_transaction(transaction, placeholders).isNotNull()
+    counts = (
+        events_with_session_id(treated.where(named))
+        .groupBy(DEVICE, F.col("ga_session_id").alias("session_key"))
+        .agg(F.count_distinct(transaction).alias("distinct_transactions"))
+    )
+    return look_up(sessions, counts, *SESSION).fillna({"distinct_transactions": 0})
+
+
 def join_session_metrics(sessions: DataFrame, metrics: DataFrame) -> DataFrame:
     """Give sessions their `session_metrics`. Sessions without any, such as synthetic ones, go."""
     return sessions.join(metrics.withColumnRenamed("ga_session_id", "session_key"), SESSION)

@@ -24,9 +24,6 @@ from clicktrail.operators.timeline import envoy_meeting, with_slice
 # that lies at most this many seconds after it.
 REPAIR_TOLERANCE_SECONDS = 1800
 
-# Set to "false" to save a shuffle where no event has very many copies, as after deduplication.
-FOLD_COPIES_SETTING = "spark.clicktrail.foldCopies"
-
 DEVICE_DAY = [DEVICE, "event_date"]
 
 # Times go first because Spark's sort is quickest where the first column settles a comparison.
@@ -88,24 +85,35 @@ def session_pieces(
     """The repaired events, folded into a row per session, time slice and value of `split_by`.
 
     Grouping these pieces and applying `finished(measures)` gives what grouping `repair_session_ids`
-    would, in one scan. Events that find no id in their slice are stranded at first, and fold per
-    second, as that is all that their fate depends on.
+    would, in one scan and one shuffle of the events. Those with an id are folded into their piece
+    on the map side, and keep only their instants, at which they lend it. Events that find no id in
+    their slice are stranded at first, and fold per second, which alone decides their fate.
     """
-    values = {name: measure.value for name, measure in measures.items()}
-    if events.sparkSession.conf.get(FOLD_COPIES_SETTING, "true").lower() != "false":
-        events = events.groupBy(*INSTANT, "ep_ga_session_id", *split_by).agg(
-            *(measure.fold(measure.value).alias(f"_{name}") for name, measure in measures.items())
+    time, has_id = F.col("event_timestamp"), F.isnotnull("ep_ga_session_id")
+    folded = (
+        with_slice(events, "event_timestamp", MICROS_PER_SECOND)
+        .groupBy(*_SLICE, "ep_ga_session_id", F.when(~has_id, time).alias("_instant"), *split_by)
+        .agg(
+            F.collect_set(time).alias("_instants"),
+            *(m.fold(m.stamp(m.value)).alias(f"_{name}") for name, m in measures.items()),
         )
-        values = {name: F.col(f"_{name}") for name in measures}
+    )
+    # The instants are spread out again only inside the task that searches their slice.
+    is_first = F.zeroifnull("_place") == 0
+    instants = (
+        folded.repartition(*_SLICE)
+        .select("*", F.posexplode_outer("_instants").alias("_place", "event_timestamp"))
+        .withColumns({f"_{name}": F.when(is_first, F.col(f"_{name}")) for name in measures})
+    )
 
     key, stranded, envoy = F.col("session_key"), F.col("_stranded"), F.col("_envoy")
     pieces = (
-        _with_session_key(_search_own_slice(events, *split_by), tolerance)
+        _with_session_key(_search_own_slice(instants, *split_by), tolerance)
         .groupBy(*_SLICE, key, F.isnull("next_id").alias("_stranded"), *split_by)
         .agg(
             F.bool_or(envoy).alias("_envoy"),
             F.max(F.when(envoy, F.col("next_id"))).alias("next_id"),
-            *(m.fold(m.stamp(values[name])).alias(f"_{name}") for name, m in measures.items()),
+            *(m.fold(F.col(f"_{name}")).alias(f"_{name}") for name, m in measures.items()),
         )
     )
     borrowed = F.when(stranded, _if_in_reach(_handed_out(), key, tolerance))
@@ -142,7 +150,7 @@ def _search_day(
     envoy = F.col("_envoy")
     copies = F.array(F.when(envoy, True), F.when(F.col("_chosen"), False))
     return (
-        _search_own_slice(instants)
+        _search_own_slice(with_slice(instants, "event_timestamp", MICROS_PER_SECOND))
         .withColumn("_envoy", F.explode(copies))
         .where(envoy.isNotNull())
         .withColumn("_carry", _fetched_by_envoy())
@@ -154,7 +162,7 @@ def _search_day(
 
 
 def _search_own_slice(events: DataFrame, *tiebreak: str) -> DataFrame:
-    """Add `next_id` as far as an event's slice tells, and make the slice's first row its envoy.
+    """Add `next_id` as far as an event's `_slice` tells, and make the slice's first row its envoy.
 
     An event without a timestamp is in no slice of the day, and so lends its id to no one.
     """
@@ -163,7 +171,7 @@ def _search_own_slice(events: DataFrame, *tiebreak: str) -> DataFrame:
         F.desc("event_timestamp"), F.desc("ep_ga_session_id"), *tiebreak
     )
     so_far = backward.rowsBetween(Window.unboundedPreceding, 0)
-    return with_slice(events, "event_timestamp", MICROS_PER_SECOND).withColumns(
+    return events.withColumns(
         {
             "next_id": F.last("ep_ga_session_id", ignorenulls=True).over(so_far),
             "_envoy": F.lead(F.lit(False), default=True).over(backward),

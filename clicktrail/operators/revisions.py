@@ -4,6 +4,7 @@ Repair works within one device and date. A changed event can therefore move any
 device-day into or out of a session, and such a session may also have events weeks away.
 """
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -11,19 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
+from clicktrail.functions.dates import week_bucket
 from clicktrail.operators.relational import sharing_key
 from clicktrail.operators.repair import DEVICE_DAY, has_device_day, own_session_key
 from clicktrail.runtime import materialize
 
+KEY_DAY = [*SESSION, "event_date"]
+
 
 class Revision(NamedTuple):
-    """The reach of a change.
+    """The reach of a change. What is said of sessions holds both before and after it.
 
     Attributes:
         keys: Every session that may have appeared, changed or dissolved.
         events: The whole device-days on which those sessions can have events.
-        first_second: None of them started earlier, before or after the change.
+        first_second: None of them started earlier.
         last_second: None of them started later.
+        weeks: The `week_bucket`s in which they can have started.
+        dates: The dates that they can have.
         is_total: Whether all events are new.
     """
 
@@ -31,6 +37,8 @@ class Revision(NamedTuple):
     events: DataFrame
     first_second: int
     last_second: int
+    weeks: set[int]
+    dates: set[date]
     is_total: bool
 
     def reaches(self, second: Column, lookback_seconds: int) -> Column:
@@ -47,24 +55,47 @@ def with_own_key(treated: DataFrame) -> DataFrame:
     return treated.withColumn("session_key", own_session_key())
 
 
-def trace_revision(events: DataFrame, changed: Column | None = None) -> Revision | None:
-    """The reach of the `changed` events, by default all; None if no session can be affected.
+def key_days(events: DataFrame) -> DataFrame:
+    """Each key of events that went through `with_own_key`, once for every date that it is on."""
+    return _placed(events).select(KEY_DAY).distinct()
+
+
+def total_revision(events: DataFrame) -> Revision | None:
+    """The revision in which all events are new; None if they make no session."""
+    return _revision(_placed(events).select(SESSION).distinct(), _placed(events), is_total=True)
+
+
+def trace_revision(events: DataFrame, changed: Column) -> Revision | None:
+    """`follow_change` for events that are all at hand, of which some are `changed`."""
+    return follow_change(
+        events.where(changed),
+        events_on=lambda dates: events.where(F.col("event_date").isin(dates)),
+        days_of=lambda keys: key_days(events),
+    )
+
 
-    `events` went through `with_own_key`, and still include any that are being removed.
+def follow_change(
+    changed: DataFrame,
+    events_on: Callable[[list[date]], DataFrame],
+    days_of: Callable[[DataFrame], DataFrame],
+) -> Revision | None:
+    """The reach of a change to some device-days; None if no session can be affected.
+
+    Args:
+        changed: Rows with the device and date of each event that has come or gone.
+        events_on: Gives the events of some dates, through `with_own_key` and still including any
+            that are being removed.
+        days_of: Gives the `key_days` of at least some session keys.
     """
-    key, second = F.col("session_key"), F.col("event_timestamp_seconds")
-    events = events.where(has_device_day() & key.isNotNull())
-    if changed is None:
-        keys = events.select(SESSION).distinct()
-    else:
-        touched = _on_device_days(events, events.where(changed))
-        keys = materialize(touched.select(SESSION).distinct())
-        # Keys are close to epoch seconds, so their range lets Parquet statistics skip older files.
-        nearby = events.where(key.between(*keys.agg(F.min(key), F.max(key)).first()))
-        key_days = nearby.select(*SESSION, "event_date").distinct()
-        events = materialize(_on_device_days(events, sharing_key(key_days, keys, *SESSION)))
-    first, last = events.agg(F.min(second), F.max(second)).first()
-    return None if first is None else Revision(keys, events, first, last, changed is None)
+
+    def on_device_days(examples: DataFrame) -> DataFrame:
+        device_days = materialize(examples.where(has_device_day()).select(DEVICE_DAY).distinct())
+        events = _placed(events_on(distinct_dates(device_days)))
+        return sharing_key(events, device_days, *DEVICE_DAY)
+
+    keys = materialize(on_device_days(changed).select(SESSION).distinct())
+    events = materialize(on_device_days(sharing_key(days_of(keys), keys, *SESSION)))
+    return _revision(keys, events, is_total=False)
 
 
 def distinct_dates(rows: DataFrame) -> list[date]:
@@ -72,7 +103,14 @@ def distinct_dates(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select("event_date").distinct().collect())
 
 
-def _on_device_days(events: DataFrame, examples: DataFrame) -> DataFrame:
-    device_days = materialize(examples.select(DEVICE_DAY).distinct())
-    dates = distinct_dates(device_days)
-    return sharing_key(events.where(F.col("event_date").isin(dates)), device_days, *DEVICE_DAY)
+def _placed(events: DataFrame) -> DataFrame:
+    return events.where(has_device_day() & F.isnotnull("session_key"))
+
+
+def _revision(keys: DataFrame, events: DataFrame, is_total: bool) -> Revision | None:
+    second = F.col("event_timestamp_seconds")
+    calendar = F.collect_set(week_bucket(second)), F.collect_set("event_date")
+    first, last, weeks, dates = events.agg(F.min(second), F.max(second), *calendar).first()
+    if first is None:
+        return None
+    return Revision(keys, events, first, last, set(weeks), set(dates), is_total)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import Measure, at_start, earliest, latest
 from clicktrail.functions.dates import epoch_second
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.repair import REPAIR_TOLERANCE_SECONDS, finished, session_pieces
 
 
@@ -32,8 +33,7 @@ def summarize_sessions(
         "event_date": earliest(F.col("event_date")),
         "start_second": Measure(F.min, epoch_second("event_timestamp")),
         "user_id": earliest(F.col("user_id")),
-        "entry_touch": at_start(F.col("touch_label")),
-        "last_touch": latest(F.col("touch_label")),
+        **touch_measures(),
         **(measures or {}),
     }
     split_by, aggregates = [], finished(summary)
@@ -45,6 +45,18 @@ def summarize_sessions(
     return pieces.groupBy(SESSION).agg(*aggregates).where(F.isnotnull("start_second"))
 
 
+def touch_measures(suffix: str = "") -> dict[str, Measure]:
+    """`entry_touch` and `last_touch` from `touch_label`, all three names ending in `suffix`."""
+    label = F.col(f"touch_label{suffix}")
+    return {f"entry_touch{suffix}": at_start(label), f"last_touch{suffix}": latest(label)}
+
+
+def with_session_user(repaired: DataFrame) -> DataFrame:
+    """Give every repaired event the first `user_id` seen in its session."""
+    users = repaired.groupBy(SESSION).agg(earliest(F.col("user_id")).at_once().alias("user_id"))
+    return look_up(repaired.drop("user_id"), users, *SESSION)
+
+
 def per_platform_and_native_label(sessions: DataFrame) -> DataFrame:
     """Repeat each session for every pair of `platform` and `ga_session_attr` among its events."""
     return sessions.drop("platform").select("*", F.inline("native_labels")).drop("native_labels")

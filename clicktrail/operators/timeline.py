@@ -8,7 +8,8 @@ and adaptive execution cannot split it. Here a timeline is cut into short time s
 3. Each envoy returns to its slice and hands that carry to the other rows.
 
 No window partition is larger than one slice of one identity, or one row per slice of the calendar.
-The input is read once, nothing is joined, and the result equals the plain window's.
+The input is read once, nothing is joined, and the result equals the plain window's. The price is
+that every row goes through all three shuffles, though only the envoys change company.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -35,6 +35,14 @@ TOUCH_COLUMNS = (
     "ec_transaction_id",
     "ec_purchase_revenue",
 )
+# What else is known of a touch. Breakdowns use these, but no channel report does.
+TOUCH_DETAILS = (
+    "ep_ga_session_number",
+    "gclid",
+    "treated_manual_campaign_name",
+    "CONTEUDO_ANUNCIO",
+    "KEYWORD",
+)
 
 
 def filter_platform(rows: DataFrame, platform: str = WEB) -> DataFrame:
@@ -53,7 +61,7 @@ def scan_lookback_window(treated: DataFrame, dates: DateRange, history_days: int
 
 
 def select_touch_columns(treated: DataFrame) -> DataFrame:
-    return treated.selectExpr(*TOUCH_COLUMNS)
+    return treated.selectExpr(*TOUCH_COLUMNS, *TOUCH_DETAILS)
 
 
 def start_from_corrected_source(treated: DataFrame) -> DataFrame:
@@ -103,11 +111,11 @@ def apply_utm_fallback(events: DataFrame) -> DataFrame:
     return events.withColumn("touch_label", F.coalesce("touch_label", from_url))
 
 
-def label_with_url_fallback(events: DataFrame) -> DataFrame:
+def label_with_url_fallback(events: DataFrame, sentinel: str = UNAVAILABLE) -> DataFrame:
     """The standard touch: the corrected source and medium, or failing those the URL's tags."""
     return (
         events.transform(start_from_corrected_source)
-        .transform(scrub_sentinel_fields)
+        .transform(scrub_sentinel_fields, sentinel)
         .transform(fill_not_set)
         .transform(build_channel_labels)
         .transform(extract_utm)
@@ -115,18 +123,18 @@ def label_with_url_fallback(events: DataFrame) -> DataFrame:
     )
 
 
-def label_without_url(events: DataFrame) -> DataFrame:
+def label_without_url(events: DataFrame, sentinel: str = UNAVAILABLE) -> DataFrame:
     """The daily report's touch: the corrected source and medium, unless both are filler."""
     return (
         events.transform(start_from_corrected_source)
         .transform(fill_not_set)
         .transform(build_channel_labels)
-        .transform(scrub_sentinel_label)
+        .transform(scrub_sentinel_label, sentinel)
     )
 
 
-def label_from_raw_url(events: DataFrame) -> DataFrame:
-    """Touches from nothing but the tags of the undecoded URL, to audit campaign tagging."""
+def label_from_raw_url(events: DataFrame, sentinel: str = UNAVAILABLE) -> DataFrame:
+    """Touches from nothing but the tags of the undecoded URL, where the sentinel means nothing."""
     return (
         events.transform(extract_utm, decode=False, prefix="")
         .transform(fill_not_set)
@@ -134,7 +142,7 @@ def label_from_raw_url(events: DataFrame) -> DataFrame:
     )
 
 
-def label_ignoring_direct(events: DataFrame) -> DataFrame:
+def label_ignoring_direct(events: DataFrame, sentinel: str = UNAVAILABLE) -> DataFrame:
     """The standard touch, except that a direct visit is none and so hides no earlier campaign."""
-    labelled = label_with_url_fallback(events)
+    labelled = label_with_url_fallback(events, sentinel)
     return labelled.withColumn("touch_label", F.nullif("touch_label", F.lit(DIRECT)))

@@ -1,5 +1,8 @@
 """Treated events to a report of sessions and money per date and channel."""
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +10,19 @@ from clicktrail.functions.aggregates import earliest, tally
 from clicktrail.functions.dates import DateRange
 from clicktrail.operators import last_click, metrics
 from clicktrail.operators.repair import events_with_key
-from clicktrail.operators.sessions import per_platform_and_native_label, summarize_sessions
+from clicktrail.operators.sessions import (
+    per_platform_and_native_label,
+    summarize_sessions,
+    touch_measures,
+)
 from clicktrail.operators.touches import (
+    TOUCH_COLUMNS,
     filter_platform,
     scan_lookback_window,
     scan_report_window,
-    select_touch_columns,
 )
 from clicktrail.plans.rules import DEVICE_RANGE, Rules
+from clicktrail.runtime import materialize
 
 
 def channel_report(
@@ -27,20 +35,32 @@ def channel_report(
     return report_totals(reported_sessions(treated, dates, rules), rules)
 
 
+def channel_reports(
+    treated: DataFrame, dates: DateRange | None, variants: Mapping[str, Rules]
+) -> dict[str, DataFrame]:
+    """The `channel_report` under each of several named rules.
+
+    Rules with the same `session_settings` share one pass over the events.
+    """
+    families, reports = defaultdict(dict), {}
+    for name, rules in variants.items():
+        families[rules.session_settings][name] = rules
+    for family in families.values():
+        first, *others = family.values()
+        events = report_input(treated, dates, first)
+        sessions = measure_sessions(events, first, dates, others)
+        sessions = materialize(sessions) if others else sessions
+        for number, (name, rules) in enumerate(family.items()):
+            own = {touch: F.col(f"{touch}_{number}") for touch in touch_measures() if number}
+            rows = _attribute(sessions.withColumns(own), events, dates, rules)
+            reports[name] = report_totals(rows, rules)
+    return reports
+
+
 def reported_sessions(treated: DataFrame, dates: DateRange | None, rules: Rules) -> DataFrame:
     """The session rows that `channel_report` adds up, with every label and their money."""
     events = report_input(treated, dates, rules)
-    sessions = measure_sessions(events, rules, dates)
-    if dates is None:
-        credited = credit_sessions(sessions, rules)
-    else:
-        # A warm-up session matters only as a donor, so untouched ones can go before the lookback.
-        relevant = sessions.where(dates.covers() | F.isnotnull("last_touch"))
-        credited = trim_to_report_window(credit_sessions(relevant, rules), dates)
-    if rules.distinct_transactions:
-        paying = scan_report_window(events, dates) if dates else events
-        credited = _with_transactions(credited, paying)
-    return settle_labels(credited, rules)
+    return _attribute(measure_sessions(events, rules, dates), events, dates, rules)
 
 
 def report_input(treated: DataFrame, dates: DateRange | None, rules: Rules) -> DataFrame:
@@ -50,13 +70,17 @@ def report_input(treated: DataFrame, dates: DateRange | None, rules: Rules) -> D
 
 
 def measure_sessions(
-    treated: DataFrame, rules: Rules, money_dates: DateRange | None = None
+    treated: DataFrame,
+    rules: Rules,
+    money_dates: DateRange | None = None,
+    other_rules: Sequence[Rules] = (),
 ) -> DataFrame:
     """Summarize sessions and, in the same aggregation, their money on `money_dates` or all dates.
 
     An event with a session id keeps it through repair. So this gives what a join with
     `session_metrics` would, without a second scan and shuffle of the events. `counted_events` is 0
-    for the sessions that such a join would lose.
+    for the sessions that such a join would lose. The touches under `other_rules` come as
+    `entry_touch_1`, `last_touch_1` and so on.
     """
     needed = "event_timestamp" if rules.metrics_on_repaired_key else "ep_ga_session_id"
     counted = F.isnotnull(needed)
@@ -67,16 +91,27 @@ def measure_sessions(
         "counted_events": tally(counted),
         **metrics.money_measures(counted),
     }
-    events = rules.label_touches(events_with_key(select_touch_columns(treated)))
-    return summarize_sessions(events, measures, tolerance=rules.repair_tolerance)
+    events = events_with_key(treated.selectExpr(*TOUCH_COLUMNS))
+    for number, other in enumerate(other_rules, 1):
+        labelled = other.label_touches(events, other.sentinel)
+        events = labelled.withColumnRenamed("touch_label", f"touch_label_{number}")
+        measures |= touch_measures(suffix=f"_{number}")
+    labelled = rules.label_touches(events, rules.sentinel)
+    return summarize_sessions(labelled, measures, tolerance=rules.repair_tolerance)
 
 
 def credit_sessions(sessions: DataFrame, rules: Rules) -> DataFrame:
     """Add the device's last click and, if the rules blend, the user's and the blend of the two."""
     credited = last_click.device_last_click(sessions, rules.lookback_days)
-    labels = ["session_attribution"]
     if rules.blend_users:
         credited = last_click.user_last_click(credited, rules.lookback_days)
+    return combine_credits(credited, rules)
+
+
+def combine_credits(credited: DataFrame, rules: Rules) -> DataFrame:
+    """Cut the last clicks and blend them, as far as the rules ask for that."""
+    labels = ["session_attribution"]
+    if rules.blend_users:
         labels.append("session_attribution_user_id")
     if rules.cut_at_hyphen:
         credited = last_click.cut_at_hyphen(credited, *labels)
@@ -102,6 +137,10 @@ def settle_labels(credited: DataFrame, rules: Rules) -> DataFrame:
         rows = per_platform_and_native_label(rows)
         if rules.report_platform:
             rows = filter_platform(rows, rules.report_platform)
+    return with_final_label(rows, rules)
+
+
+def with_final_label(rows: DataFrame, rules: Rules) -> DataFrame:
     computed = "attr_w_user_id" if rules.blend_users else "session_attribution"
     return last_click.reconcile_native_label(rows, computed, rules.weak_native_labels)
 
@@ -111,7 +150,18 @@ def report_totals(rows: DataFrame, rules: Rules) -> DataFrame:
     return metrics.total_by_channel(rows, split_by)
 
 
-def _with_transactions(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """A distinct count cannot be folded in pieces, so this one measure does come by a join."""
-    counts = metrics.session_metrics(events).drop(*metrics.money_measures())
-    return metrics.join_session_metrics(sessions, counts)
+def _attribute(
+    sessions: DataFrame, events: DataFrame, dates: DateRange | None, rules: Rules
+) -> DataFrame:
+    if dates is None:
+        credited = credit_sessions(sessions, rules)
+    else:
+        # A warm-up session matters only as a donor, so untouched ones can go before the lookback.
+        relevant = sessions.where(dates.covers() | F.isnotnull("last_touch"))
+        credited = trim_to_report_window(credit_sessions(relevant, rules), dates)
+    if rules.distinct_transactions:
+        # A distinct count cannot be folded in pieces, so this one measure does come by a join.
+        paying = scan_report_window(events, dates) if dates else events
+        placeholders = rules.placeholder_transactions
+        credited = metrics.with_distinct_transactions(credited, paying, placeholders)
+    return settle_labels(credited, rules)

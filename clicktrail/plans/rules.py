@@ -5,10 +5,17 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from clicktrail.functions.labels import WEAK_NATIVE_LABELS
+from clicktrail.functions.labels import UNAVAILABLE, WEAK_NATIVE_LABELS
+from clicktrail.functions.purchases import PLACEHOLDER_TRANSACTIONS
 from clicktrail.operators.last_click import LOOKBACK_DAYS
 from clicktrail.operators.repair import REPAIR_TOLERANCE_SECONDS
-from clicktrail.operators.touches import WEB, label_with_url_fallback, label_without_url
+from clicktrail.operators.touches import (
+    WEB,
+    label_from_raw_url,
+    label_ignoring_direct,
+    label_with_url_fallback,
+    label_without_url,
+)
 
 
 @dataclass(frozen=True)
@@ -17,6 +24,7 @@ class Rules:
 
     Attributes:
         label_touches: One of the `label_` functions of `operators.touches`, or your own.
+        sentinel: The export's filler text for an unknown source or medium, which that is given.
         input_platform: The only platform whose events are seen at all; None for every platform.
         report_platform: The only platform that is reported. Others can still pass on credit.
         lookback_days: How long a touch can be inherited.
@@ -26,6 +34,7 @@ class Rules:
         cut_at_hyphen: Shorten computed labels to the text before their first hyphen.
         weak_native_labels: Native labels that yield to the computed one.
         distinct_transactions: Count a session's distinct transaction ids, not its purchase events.
+        placeholder_transactions: LIKE patterns of the transaction ids that are then not counted.
         shipping_in_revenue: Add shipping to revenue.
         one_row_per_session: Count a session once, under its first native label. Otherwise it
             counts, money and all, once for each native label that it carries.
@@ -33,7 +42,8 @@ class Rules:
         show_device_label: Split the report by the device's last click as well.
     """
 
-    label_touches: Callable[[DataFrame], DataFrame] = label_with_url_fallback
+    label_touches: Callable[[DataFrame, str], DataFrame] = label_with_url_fallback
+    sentinel: str = UNAVAILABLE
     input_platform: str | None = WEB
     report_platform: str | None = WEB
     lookback_days: int = LOOKBACK_DAYS
@@ -43,6 +53,7 @@ class Rules:
     cut_at_hyphen: bool = False
     weak_native_labels: tuple[str, ...] = WEAK_NATIVE_LABELS
     distinct_transactions: bool = False
+    placeholder_transactions: tuple[str, ...] = PLACEHOLDER_TRANSACTIONS
     shipping_in_revenue: bool = False
     one_row_per_session: bool = False
     metrics_on_repaired_key: bool = False
@@ -58,6 +69,12 @@ class Rules:
     def warm_up_days(self) -> int:
         return self.lookback_days if self.history_days is None else self.history_days
 
+    @property
+    def session_settings(self) -> tuple:
+        """Rules that agree in these have the same sessions and money, whatever their touches."""
+        seen = self.input_platform, self.warm_up_days
+        return *seen, self.repair_tolerance, self.metrics_on_repaired_key
+
     def but(self, **changes) -> "Rules":
         return replace(self, **changes)
 
@@ -76,4 +93,9 @@ PRESETS = {
     "device_range": DEVICE_RANGE,
     "blended": BLENDED,
     "corrected_blended": CORRECTED_BLENDED,
+    "raw_utm": DEVICE_RANGE.but(label_touches=label_from_raw_url),
+    "last_non_direct": DEVICE_RANGE.but(label_touches=label_ignoring_direct),
+    "revenue_with_shipping": DEVICE_RANGE.but(shipping_in_revenue=True),
+    "blended_web_only": BLENDED.but(input_platform=WEB),
+    "untruncated_blended": BLENDED.but(cut_at_hyphen=False),
 }

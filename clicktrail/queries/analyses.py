@@ -37,14 +37,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.arrival_delays(treated)
 
 
-def hyphen_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels that the blended report shortens or merges, with the revenue at stake."""
-    return audits.hyphen_cuts(inputs.facts(spark, data_dir))
-
-
 def mid_session_touch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which touches turn up in the middle of which channel's sessions and take over its credit."""
-    return audits.displacing_touches(inputs.facts(spark, data_dir))
+    """Which touches turn up in mid-session, and the later sessions whose credit they take over."""
+    return audits.displacing_touches(inputs.treated(spark, data_dir))
 
 
 def native_reclassification_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

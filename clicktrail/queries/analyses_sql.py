@@ -58,15 +58,28 @@ LATE_ARRIVAL_PROFILE = statement(
         FROM treated GROUP BY ALL""",
 )
 
-HYPHEN_CUT_AUDIT = statement(f"""
-    SELECT channel, split_part(channel, '-', 1) AS cut_label, count(*) AS sessions, {SALES},
-        count(*) OVER (PARTITION BY cut_label) AS channels_merged
-    FROM facts GROUP BY 1, 2 QUALIFY contains(channel, '-')""")
-
-MID_SESSION_TOUCH_AUDIT = statement("""
-    SELECT channel, last_touch, count(*) AS sessions,
-        count(*) FILTER (purchases > 0) AS buying_sessions, sum(revenue) AS revenue
-    FROM facts WHERE last_touch <> channel GROUP BY ALL""")
+MID_SESSION_TOUCH_AUDIT = statement(
+    """
+    SELECT channel, last_touch, count(*) FILTER (purchases IS NULL) AS touched_sessions,
+        count(purchases) AS sessions, count(*) FILTER (purchases > 0) AS buying_sessions,
+        coalesce(sum(revenue), 0) AS revenue
+    FROM (SELECT channel, last_touch, displaces FROM donors UNION ALL BY NAME FROM heirs)
+    WHERE displaces GROUP BY ALL""",
+    donors=f"""
+        SELECT *, last_touch <> channel AND midway AS displaces
+        FROM facts JOIN (
+            SELECT {SESSION},
+                max(event_timestamp) FILTER (touch IS NOT NULL) > min(event_timestamp) AS midway
+            FROM touched GROUP BY ALL) USING ({SESSION})
+        WHERE last_touch IS NOT NULL""",
+    heirs="""
+        SELECT donor.channel, donor.last_touch, donor.displaces, heir.purchases, heir.revenue
+        FROM facts AS heir ASOF JOIN (
+            SELECT DISTINCT ON (user_pseudo_id, start_second) * FROM donors
+            ORDER BY last_touch DESC, channel DESC, displaces DESC) AS donor
+        ON heir.user_pseudo_id = donor.user_pseudo_id AND heir.start_second > donor.start_second
+        WHERE heir.basis = 'inherited'""",
+)
 
 NATIVE_RECLASSIFICATION_MATRIX = statement(f"""
     SELECT ga_session_attr, {final_label("channel")} AS final_session_attribution,

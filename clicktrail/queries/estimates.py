@@ -10,7 +10,7 @@ from clicktrail.analysis.trends import daily_sessions
 from clicktrail.columns import SESSION
 from clicktrail.models import medium, propensity
 from clicktrail.models.data_driven import data_driven_credit
-from clicktrail.models.forecast import forecast_sessions
+from clicktrail.models.forecast import RHYTHM_WEEKS, forecast_sessions
 from clicktrail.models.markov import markov_credit
 from clicktrail.models.media_mix import media_mix
 from clicktrail.queries import inputs
@@ -81,10 +81,14 @@ def infer_untagged_medium(
 
 
 def channel_sessions_forecast(
-    spark: SparkSession, data_dir: str, last_known: date = LAST_KNOWN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    last_known: date = LAST_KNOWN_DATE,
+    rhythm_weeks: int = RHYTHM_WEEKS,
 ) -> DataFrame:
     """Each channel's sessions forecast a week ahead, beside what happened and a plain baseline."""
-    return forecast_sessions(daily_sessions(inputs.facts(spark, data_dir)), last_known)
+    daily = daily_sessions(inputs.facts(spark, data_dir))
+    return forecast_sessions(daily, last_known, rhythm_weeks=rhythm_weeks)
 
 
 def _split(examples: DataFrame, score_from: date) -> tuple[DataFrame, DataFrame]:

@@ -45,7 +45,10 @@ TREAT_TRAFFIC_SOURCE = _per_event("COLUMNS('^treated_')")
 SCAN_LOOKBACK_WINDOW = statement(f"""
     SELECT {_TOUCH_COLUMNS} FROM treated WHERE event_date BETWEEN '2025-11-01' AND '2025-12-31'""")
 SCAN_REPORT_WINDOW = f"{SCAN_LOOKBACK_WINDOW} AND month(event_date) = 12"
-SELECT_TOUCH_COLUMNS = statement(f"SELECT {_TOUCH_COLUMNS} FROM treated")
+SELECT_TOUCH_COLUMNS = statement(f"""
+    SELECT {_TOUCH_COLUMNS},
+        ep_ga_session_number, gclid, treated_manual_campaign_name, "CONTEUDO_ANUNCIO", "KEYWORD"
+    FROM treated""")
 FILTER_PLATFORM = f"SELECT {EVENT}, platform FROM raw_events WHERE platform = 'WEB'"
 
 SCRUB_SENTINEL_FIELDS = _per_event("real_source AS source, real_medium AS medium", "labelled")

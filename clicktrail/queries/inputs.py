@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.analysis.ads import daily_spend
 from clicktrail.functions.dates import DateRange
+from clicktrail.jobs.treated_table import read_treated
 from clicktrail.operators.journeys import journey_steps
-from clicktrail.operators.normalize import normalize_events
+from clicktrail.operators.normalize import normalize_events, treated_columns
 from clicktrail.plans.session_facts import labelled_events, session_facts, session_totals
-from clicktrail.sources.export import dated_within, read_table
+from clicktrail.sources.export import dated_within, has_table, read_table, table_path
+
+TREATED_TABLE = "treated_events"
 
 RUN_DATE = date(2026, 1, 13)
 REPORT_DATES = DateRange(date(2025, 12, 1), date(2025, 12, 31))
@@ -23,7 +26,14 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treated(spark: SparkSession, data_dir: str, dates: DateRange | None = None) -> DataFrame:
-    """Treated events, made on the fly; with `dates`, at least all that are dated within them."""
+    """Treated events; with `dates`, at least all that are dated within them.
+
+    They come from the treated table if the data folder has one, as `treated_events.parquet`.
+    Otherwise the export is flattened on the fly.
+    """
+    if has_table(spark, data_dir, TREATED_TABLE):
+        stored = read_treated(spark, table_path(data_dir, TREATED_TABLE), dates)
+        return stored.select(treated_columns())
     events = raw(spark, data_dir)
     return normalize_events(dated_within(events, dates) if dates else events)
 

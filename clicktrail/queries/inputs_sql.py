@@ -13,16 +13,42 @@ SALES = "sum(purchases)::BIGINT AS purchases, sum(revenue) AS revenue"
 IS_REAL_TRANSACTION = """
     ec_transaction_id NOT LIKE '%nao_aplicavel%' AND ec_transaction_id NOT LIKE '%(not set)%'"""
 
-# Parameter keys in column order. A suffix names the value slot where it is not text.
-_PARAMS = """
-    page_location page_referrer page_title application engaged_session_event:int
-    ga_session_id:int ga_session_number:int content_type search_term payment_type shipping_tier
-    session_engaged:int session_engaged firebase_screen firebase_screen_class method coupon
-    engagement_time_msec:int shipping:double tax:double item_list item_list_id item_list_name
-    item_id content_group creative_name creative_slot promotion_id promotion_name currency
-    value:double transaction_id
-"""
-PARAM_KEYS = tuple(entry.partition(":")[0] for entry in _PARAMS.split())
+# Parameter keys in column order, each with its value slot.
+_PARAMS = (
+    ("page_location", "string"),
+    ("page_referrer", "string"),
+    ("page_title", "string"),
+    ("application", "string"),
+    ("engaged_session_event", "int"),
+    ("ga_session_id", "int"),
+    ("ga_session_number", "int"),
+    ("content_type", "string"),
+    ("search_term", "string"),
+    ("payment_type", "string"),
+    ("shipping_tier", "string"),
+    ("session_engaged", "int"),
+    ("session_engaged", "string"),
+    ("firebase_screen", "string"),
+    ("firebase_screen_class", "string"),
+    ("method", "string"),
+    ("coupon", "string"),
+    ("engagement_time_msec", "int"),
+    ("shipping", "double"),
+    ("tax", "double"),
+    ("item_list", "string"),
+    ("item_list_id", "string"),
+    ("item_list_name", "string"),
+    ("item_id", "string"),
+    ("content_group", "string"),
+    ("creative_name", "string"),
+    ("creative_slot", "string"),
+    ("promotion_id", "string"),
+    ("promotion_name", "string"),
+    ("currency", "string"),
+    ("value", "double"),
+    ("transaction_id", "string"),
+)
+PARAM_KEYS = tuple(key for key, _ in _PARAMS)
 
 # Percent-escaped UTF-8: a whole character, and the longest start of one that can be cut off.
 _MORE = "%[89AB][0-9A-F]"
@@ -78,17 +104,12 @@ def last_click(identity: str, sessions: str = "sessions", days: int = 30) -> str
 
 def _param_columns() -> str:
     columns = []
-    for entry in _PARAMS.split():
-        key, slot, *_ = *entry.split(":"), "string"
+    for key, slot in _PARAMS:
         name = f"{slot}_{key}" if key == "session_engaged" else key
         columns.append(f"{param(key, slot)} AS ep_{name}")
     return ", ".join(columns)
 
 
-def _prefixed(struct: str, prefix: str, fields: str) -> str:
-    return ", ".join(f"{struct}.{field} AS {prefix}{field}" for field in fields.split())
-
-
 def _corrected(field: str, first_user_field: str, flag: str, search: str, display: str) -> str:
     return f"""if(is_first_visit AND tags.{field} IS NULL, traffic_source.{first_user_field},
         coalesce(if({flag}, '{search}', NULL), if(is_display_click, '{display}', NULL),
@@ -125,16 +146,23 @@ STAGES = {
             event_timestamp // 1000000 - (event_timestamp % 1000000 < 0)::INT
                 AS event_timestamp_seconds,
             is_active_user,
-            {_prefixed("privacy_info", "privacy_info_", "analytics_storage ads_storage")},
+            privacy_info.analytics_storage AS privacy_info_analytics_storage,
+            privacy_info.ads_storage AS privacy_info_ads_storage,
             privacy_info.uses_transient_token AS privacy_info_uses_transient_token,
             geo.region AS state, geo.city, platform,
             if(platform ILIKE 'web', 'web', 'app') AS origem_dados,
             device.category AS device_category, device.operating_system, device.browser, stream_id,
             traffic_source.name AS first_user_campaign_name,
-            {_prefixed("traffic_source", "first_user_", "medium source")},
-            {_prefixed("native", "session_traffic_source_", "campaign_id campaign_name")},
-            {_prefixed("native", "session_traffic_source_", "source medium term content")},
-            {_prefixed("tags", "collected_traffic_source_", "manual_source manual_medium")},
+            traffic_source.medium AS first_user_medium,
+            traffic_source.source AS first_user_source,
+            native.campaign_id AS session_traffic_source_campaign_id,
+            native.campaign_name AS session_traffic_source_campaign_name,
+            native.source AS session_traffic_source_source,
+            native.medium AS session_traffic_source_medium,
+            native.term AS session_traffic_source_term,
+            native.content AS session_traffic_source_content,
+            tags.manual_source AS collected_traffic_source_manual_source,
+            tags.manual_medium AS collected_traffic_source_manual_medium,
             tags.manual_campaign_name AS collected_traffic_source_manual_campaign_name,
             tags.manual_content AS "CONTEUDO_ANUNCIO", tags.manual_term AS "KEYWORD", tags.gclid,
             {_corrected("manual_source", "source", "is_search_click", "google", "dbm")},
@@ -145,8 +173,11 @@ STAGES = {
                    [lower(device.category)],
                MAP {{'ios': 'App', 'android': 'App'}}[lower(platform)]) AS canal_dispositivo,
             {_param_columns()},
-            {_prefixed("ecommerce", "ec_", "total_item_quantity tax_value unique_items")},
-            {_prefixed("ecommerce", "ec_", "transaction_id purchase_revenue")},
+            ecommerce.total_item_quantity AS ec_total_item_quantity,
+            ecommerce.tax_value AS ec_tax_value,
+            ecommerce.unique_items AS ec_unique_items,
+            ecommerce.transaction_id AS ec_transaction_id,
+            ecommerce.purchase_revenue AS ec_purchase_revenue,
             flagged AS original
         FROM flagged""",
     "seen": "FROM treated",

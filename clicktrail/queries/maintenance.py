@@ -23,11 +23,11 @@ from clicktrail.queries.inputs import EVENT_COLUMNS, REPORT_DATES, RUN_DATE
 from clicktrail.runtime import scratch_folder
 from clicktrail.sources.deliveries import (
     RESTATED,
-    current_events,
     daily_delivery,
     intraday_delivery,
     restated_delivery,
     restated_versions,
+    with_restatements,
 )
 from clicktrail.sources.export import (
     dated_within,
@@ -121,7 +121,7 @@ def refresh_restated_report(
 
     restated = read_table(spark, data_dir, "restated_events")
     return report.refresh(
-        normalize_events(current_events(daily_delivery(raw), restated_delivery(restated))),
+        normalize_events(with_restatements(raw, restated)),
         normalize_events(restated_versions(raw, restated)),
         dates,
     )
@@ -151,7 +151,8 @@ def snapshot_last_click(
     """The live feed's sessions since last night's snapshot, credited from that snapshot alone."""
     snapshot = LastTouchSnapshot(spark, scratch_folder(spark, "snapshot"))
     snapshot.merge(inputs.raw(spark, data_dir), as_of)
-    live = labelled_events(normalize_events(read_table(spark, data_dir, "intraday_events")))
+    feed = intraday_delivery(read_table(spark, data_dir, "intraday_events"))
+    live = labelled_events(normalize_events(feed.events))
     credited = snapshot.credit(session_totals(live).where(F.col("start_second") >= epoch_of(as_of)))
     return credited.select(*SESSION, "session_attribution", "basis", "purchases", "revenue")
 

@@ -98,10 +98,11 @@ LAST_TOUCH_SNAPSHOT = statement("""
     WHERE last_touch IS NOT NULL AND 1768273200 - start_second BETWEEN 1 AND 2592000
     ORDER BY start_second DESC, last_touch DESC""")
 
+_DELIVERED_ONCE = "SELECT DISTINCT * EXCLUDE (received_at) FROM intraday_events"
 SNAPSHOT_LAST_CLICK = f"""
     WITH past AS (FROM ({statement("FROM sessions")}) WHERE start_second < 1768273200),
     live AS (
-        FROM ({statement("FROM sessions", exported="FROM intraday_events")})
+        FROM ({statement("FROM sessions", exported=_DELIVERED_ONCE)})
         WHERE start_second >= 1768273200),
     together AS (FROM live UNION ALL BY NAME SELECT * EXCLUDE (session_key) FROM past)
     SELECT {SESSION}, coalesce(touch, {DIRECT}) AS session_attribution, basis, purchases, revenue

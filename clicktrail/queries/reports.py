@@ -8,12 +8,11 @@ from clicktrail.analysis import audits
 from clicktrail.functions.dates import DateRange, day_before
 from clicktrail.operators.last_click import LOOKBACK_DAYS
 from clicktrail.operators.normalize import normalize_events
-from clicktrail.operators.touches import WEB, label_from_raw_url, label_ignoring_direct
 from clicktrail.plans import channel_report as plan
-from clicktrail.plans.rules import BLENDED, CORRECTED_BLENDED, DEVICE_DAILY, DEVICE_RANGE, Rules
+from clicktrail.plans.rules import BLENDED, DEVICE_DAILY, DEVICE_RANGE, PRESETS, Rules
 from clicktrail.queries import inputs
 from clicktrail.queries.inputs import REPORT_DATES, RUN_DATE
-from clicktrail.sources.deliveries import current_events, daily_delivery, intraday_delivery
+from clicktrail.sources.deliveries import with_live_days
 from clicktrail.sources.export import dated_within, read_table
 
 BACKFILL_DATES = DateRange(date(2025, 12, 1), date(2026, 1, 7))
@@ -62,42 +61,42 @@ def raw_utm_report(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
 ) -> DataFrame:
     """The device range report with touches taken only from the tags in undecoded URLs."""
-    return _report(spark, data_dir, dates, DEVICE_RANGE.but(label_touches=label_from_raw_url))
+    return _report(spark, data_dir, dates, PRESETS["raw_utm"])
 
 
 def last_non_direct_report(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
 ) -> DataFrame:
     """The device range report in which direct visits do not hide earlier campaigns."""
-    return _report(spark, data_dir, dates, DEVICE_RANGE.but(label_touches=label_ignoring_direct))
+    return _report(spark, data_dir, dates, PRESETS["last_non_direct"])
 
 
 def revenue_with_shipping_report(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
 ) -> DataFrame:
     """The device range report with shipping included in revenue."""
-    return _report(spark, data_dir, dates, DEVICE_RANGE.but(shipping_in_revenue=True))
+    return _report(spark, data_dir, dates, PRESETS["revenue_with_shipping"])
 
 
 def blended_web_only_report(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
 ) -> DataFrame:
     """The blended report without app events, so that only web sessions pass on credit."""
-    return _report(spark, data_dir, dates, BLENDED.but(input_platform=WEB))
+    return _report(spark, data_dir, dates, PRESETS["blended_web_only"])
 
 
 def untruncated_blended_report(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
 ) -> DataFrame:
     """The blended report with labels that contain a hyphen left whole."""
-    return _report(spark, data_dir, dates, BLENDED.but(cut_at_hyphen=False))
+    return _report(spark, data_dir, dates, PRESETS["untruncated_blended"])
 
 
 def corrected_blended_report(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
 ) -> DataFrame:
     """The blended report with whole labels, each session once, and the money of repaired events."""
-    return _report(spark, data_dir, dates, CORRECTED_BLENDED)
+    return _report(spark, data_dir, dates, PRESETS["corrected_blended"])
 
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +114,8 @@ def intraday_channel_report(
 ) -> DataFrame:
     """Today's provisional daily report, from the live feed on top of the daily shards."""
     dates = DateRange.single(today)
-    raw = current_events(
-        daily_delivery(inputs.raw(spark, data_dir)),
-        intraday_delivery(read_table(spark, data_dir, "intraday_events")),
-    )
+    feed = read_table(spark, data_dir, "intraday_events")
+    raw = with_live_days(inputs.raw(spark, data_dir), feed)
     treated = normalize_events(dated_within(raw, dates.with_history(DEVICE_DAILY.warm_up_days)))
     return plan.channel_report(treated, dates, DEVICE_DAILY)
 
@@ -145,6 +142,13 @@ def revenue_leakage_audit(
     return audits.revenue_leakage(_treated(spark, data_dir, dates, DEVICE_RANGE), dates)
 
 
+def hyphen_cut_audit(
+    spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES
+) -> DataFrame:
+    """The channels that the blended report shortens or merges, and the revenue that this moves."""
+    return audits.hyphen_cuts(_treated(spark, data_dir, dates, BLENDED), dates)
+
+
 def _treated(spark: SparkSession, data_dir: str, dates: DateRange, rules: Rules) -> DataFrame:
     return inputs.treated(spark, data_dir, dates.with_history(rules.warm_up_days))
 

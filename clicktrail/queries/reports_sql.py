@@ -90,6 +90,15 @@ BLENDED_REPORT = blended()
 EXTENDED_HISTORY_REPORT = blended(("2025-06-01", "2025-12-28"), history=90)
 BLENDED_WEB_ONLY_REPORT = blended(only="platform = 'WEB'")
 UNTRUNCATED_BLENDED_REPORT = blended(shortened="FROM both_clicks")
+HYPHEN_CUT_AUDIT = f"""
+    SELECT whole.final_session_attribution AS channel, cut.final_session_attribution AS cut_label,
+        count(DISTINCT ({SESSION})) AS sessions, sum(cut.purchase_events)::BIGINT AS purchases,
+        coalesce(sum(cut.total_revenue), 0) AS revenue,
+        count(*) OVER (PARTITION BY cut_label) AS channels_merged
+    FROM ({blended(body="FROM paired", shortened="FROM both_clicks")}) AS whole
+    JOIN ({blended(body="FROM paired")}) AS cut USING ({SESSION}, platform)
+    WHERE platform = 'WEB' AND whole.ga_session_attr IS NOT DISTINCT FROM cut.ga_session_attr
+    GROUP BY 1, 2 QUALIFY channel <> cut_label"""
 CORRECTED_BLENDED_REPORT = blended(
     shortened="FROM both_clicks",
     money="FROM repaired",

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.dates import DateRange, local_day
 from clicktrail.operators import identity, last_click, metrics, repair, touches, visits
-from clicktrail.operators.relational import look_up
-from clicktrail.operators.sessions import per_native_label, per_platform_and_native_label
+from clicktrail.operators.sessions import (
+    per_native_label,
+    per_platform_and_native_label,
+    with_session_user,
+)
 from clicktrail.plans import channel_report
 from clicktrail.plans.rules import DEVICE_RANGE
 from clicktrail.plans.session_facts import labelled_events
 from clicktrail.queries import inputs
 from clicktrail.queries.inputs import EVENT_COLUMNS, REPORT_DATES
+from clicktrail.runtime import write_and_reread
 
 METRICS_INSTANT = datetime(2026, 1, 13, 1, 30, tzinfo=timezone.utc)
 
@@ -52,9 +56,10 @@ def summarize_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable event with the first user id seen in its session."""
-    events = repair.repair_session_ids(_usable_events(spark, data_dir))
-    users = inputs.sessions(spark, data_dir).select(*SESSION, "user_id")
-    return look_up(events.select(*EVENT_COLUMNS, "session_key"), users, *SESSION)
+    needed = *EVENT_COLUMNS, "event_date", "ep_ga_session_id", "user_id"
+    events = write_and_reread(_usable_events(spark, data_dir).select(*needed))
+    repaired = repair.repair_session_ids(events).select(*EVENT_COLUMNS, "session_key", "user_id")
+    return with_session_user(write_and_reread(repaired))
 
 
 def session_date(spark: SparkSession, data_dir: str) -> DataFrame:

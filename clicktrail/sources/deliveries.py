@@ -13,24 +13,17 @@ from pyspark.sql import functions as F
 # Origins of a shard, from the least to the most authoritative.
 INTRADAY, DAILY, RESTATED = ORIGINS = ("intraday", "daily", "restated")
 
-# Smaller files cost more to create than to fill, and a shuffle spreads that work over more tasks.
-MIN_ROWS_PER_FILE = 20_000
-# Files this large are fine however many of them there are.
-AMPLE_ROWS_PER_FILE = 500_000
-
 
 class Shard(NamedTuple):
     """One shard of a delivery.
 
     Attributes:
-        version: Greater in newer deliveries of the same origin.
+        version: When a restated shard was exported. Other shards carry no such time and have 0.
         rows: Its delivered events.
-        readers: The number of tasks that read some of them.
     """
 
     version: int
     rows: int
-    readers: int
 
 
 class Delivery(NamedTuple):
@@ -40,28 +33,37 @@ class Delivery(NamedTuple):
     events: DataFrame
     shards: dict[str, Shard]
 
-    @property
-    def is_grouped(self) -> bool:
-        """Whether the events can be written by shard as they are read, without a shuffle."""
-        rows = sum(shard.rows for shard in self.shards.values())
-        files = sum(shard.readers for shard in self.shards.values())
-        few_enough = 2 * len(self.shards) + rows // AMPLE_ROWS_PER_FILE
-        # Removing its redeliveries has already scattered the live feed.
-        return self.origin != INTRADAY and files <= min(few_enough, rows // MIN_ROWS_PER_FILE)
-
 
 def shard_names(raw: DataFrame) -> list[str]:
     return sorted(shard for (shard,) in raw.select("table_suffix").distinct().collect())
 
 
-def stored_shard() -> Column:
+def of_shards(events: DataFrame, names: list[str]) -> DataFrame:
+    return events.where(F.col("table_suffix").isin(names))
+
+
+def stored_shard(column: str = "table_suffix") -> Column:
     """The shard of a row in a table partitioned by shard, where Spark stores empty text as null."""
-    return F.coalesce("table_suffix", F.lit(""))
+    return F.coalesce(column, F.lit(""))
+
+
+def differing_shards(one: DataFrame, other: DataFrame, shard: str = "table_suffix") -> list[str]:
+    """The shards whose rows are not the same, equally often, in two flat tables of one schema.
+
+    A shard's fingerprint is the sum of its rows' hashes, so their order does not matter and only
+    one number per shard and task is shuffled.
+    """
+    content = one.drop(shard).columns
+    # A hash skips nulls, and alone would miss a value that moves to a neighbouring column.
+    row_hash = F.xxhash64(*content, *map(F.isnull, content)).cast("decimal(28, 0)")
+    signed = one.select(stored_shard(shard), row_hash).toDF("shard", "hash")
+    signed = signed.union(other.select(stored_shard(shard), -row_hash))
+    balances = signed.groupBy("shard").sum("hash").collect()
+    return sorted(name for name, balance in balances if balance)
 
 
 def daily_delivery(raw: DataFrame) -> Delivery:
-    """Daily shards. One that was loaded while its files were still landing is longer next time."""
-    return Delivery(DAILY, raw, _shards(raw, version=F.count("*")))
+    return Delivery(DAILY, raw, _shards(raw, version=F.lit(0)))
 
 
 def restated_delivery(restated: DataFrame) -> Delivery:
@@ -74,33 +76,35 @@ def restated_delivery(restated: DataFrame) -> Delivery:
 
 
 def intraday_delivery(feed: DataFrame) -> Delivery:
-    """The live feed so far, without its redeliveries. The feed only grows, so longer is newer."""
+    """The live feed so far, without its redeliveries."""
     shard = F.regexp_replace("table_suffix", "^intraday_", "")
     events = feed.drop("received_at").distinct().withColumn("table_suffix", shard)
-    shards = _shards(feed.withColumn("table_suffix", shard), version=F.count("*"))
+    shards = _shards(feed.withColumn("table_suffix", shard), version=F.lit(0))
     return Delivery(INTRADAY, events, shards)
 
 
 def restated_versions(raw: DataFrame, restated: DataFrame) -> DataFrame:
     """Every version, old or new, of the restated shards: all events that may have come or gone."""
-    superseded = raw.where(F.col("table_suffix").isin(shard_names(restated)))
-    return superseded.unionByName(restated.drop("exported_at"))
+    return of_shards(raw, shard_names(restated)).unionByName(restated.drop("exported_at"))
+
+
+def with_restatements(raw: DataFrame, restated: DataFrame) -> DataFrame:
+    """Raw events, with the latest export of each restated shard in place of the daily one."""
+    latest = restated_delivery(restated)
+    return _without_shards(raw, list(latest.shards)).unionByName(latest.events)
+
+
+def with_live_days(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Raw events, and the live feed's for the days that have no daily shard yet."""
+    live = intraday_delivery(feed)
+    exported = shard_names(of_shards(raw, list(live.shards)))
+    return raw.unionByName(_without_shards(live.events, exported))
 
 
-def current_events(*deliveries: Delivery) -> DataFrame:
-    """The raw events that count, taking each shard from its most authoritative delivery."""
-    ranked = sorted(deliveries, key=lambda delivery: ORIGINS.index(delivery.origin))
-    events = ranked[0].events
-    for delivery in ranked[1:]:
-        superseded = F.col("table_suffix").isin(list(delivery.shards))
-        events = events.where(~superseded).unionByName(delivery.events)
-    return events
+def _without_shards(events: DataFrame, names: list[str]) -> DataFrame:
+    return events.where(~F.col("table_suffix").isin(names))
 
 
 def _shards(events: DataFrame, version: Column) -> dict[str, Shard]:
-    found = (
-        events.withColumn("reader", F.spark_partition_id())
-        .groupBy("table_suffix")
-        .agg(version, F.count("*"), F.count_distinct("reader"))
-    )
+    found = events.groupBy("table_suffix").agg(version, F.count("*"))
     return {name: Shard(*details) for name, *details in found.collect()}

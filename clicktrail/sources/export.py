@@ -55,10 +55,11 @@ def stream_table(
     return reader.parquet(table_path(data_dir, table))
 
 
-def scan_shards(spark: SparkSession, data_dir: str, first: str, last: str) -> DataFrame:
+def scan_shards(
+    spark: SparkSession, data_dir: str, first: str, last: str, table: str = "raw_events"
+) -> DataFrame:
     """Raw events of the shards from `first` to `last`, both included and compared as text."""
-    raw = read_table(spark, data_dir, "raw_events")
-    return raw.where(F.col("table_suffix").between(first, last))
+    return read_table(spark, data_dir, table).where(F.col("table_suffix").between(first, last))
 
 
 def scan_daily_shard(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:

@@ -1,5 +1,6 @@
 """Listing folders and keeping small files, on any file system that Spark can write to."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,12 +10,14 @@ class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     def names(self, pattern: str = "*") -> list[str]:
         """The relative paths inside that match a glob pattern, sorted."""
@@ -22,22 +25,30 @@ class Folder:
         found = self._file_system.globStatus(self._hadoop_path(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(name))
+
     def holds_file(self, name: str) -> bool:
         return self._file_system.isFile(self._hadoop_path(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something inside this folder, never in place of anything else."""
+        target = self._hadoop_path(new_name)
+        if not self._file_system.exists(target.getParent()):
+            self._file_system.mkdirs(target.getParent())
+        if self.holds(new_name) or not self._file_system.rename(self._hadoop_path(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by someone else.")
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Write a new file that appears whole or not at all."""
-        draft = self._hadoop_path(f"draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft)
+        """Write a file that must not exist yet."""
+        stream = self._file_system.create(self._hadoop_path(name), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.holds_file(name) or not self._file_system.rename(draft, self._hadoop_path(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else.")
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._hadoop_path(name))
@@ -54,4 +65,4 @@ class Folder:
         return child
 
     def _hadoop_path(self, name: str = ""):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return self._path_type(f"{self.path}/{name}")

@@ -1,41 +1,48 @@
-"""Partitioned Parquet tables that jobs can safely write again.
+"""Plain partitioned Parquet folders whose partitions a job can replace all or nothing.
 
-Overwriting a partition in place deletes its files before the new ones are there, and cannot empty
-it at all. So every write goes to a new folder, and a ledger then records in one step which write
-holds the current rows of each partition:
+Any reader can open such a folder, and Spark finds and prunes its partitions. Overwriting them in
+place could lose rows if a job were stopped, and could not empty one. So new rows are written aside,
+committed by one rename, and only then switched in:
 
-    data/write=<number>-<id>/event_date=2025-12-01/part-....parquet
-    ledger/<number>.json
+    event_date=2025-12-01/    the current rows
+    _state.json               their schema, and the job's notes on its progress
+    _drafts/<id>/             a write that is not committed
+    _pending/                 a committed write that is being switched in
+    _superseded/<id>/         what a write has replaced
 
-A job that is stopped at any point has changed either nothing or everything, and a reader keeps the
-rows that it started with. Nothing is ever deleted; `superseded` lists what may be. A table expects
-one writer at a time.
+Spark skips names that start with an underscore. A switch that was stopped is finished when the job
+runs again. Nothing is ever deleted, and a table expects one writer at a time.
 """
 
+import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clicktrail.runtime import materialize
 from clicktrail.sources.folders import Folder
-from clicktrail.sources.ledger import Ledger
 
 # Partitions are chosen by the values allowed in some of their columns. No condition chooses all.
 Selection = Mapping[str, Iterable]
 EVERYTHING: Selection = {}
 
-# Spark's folder name for a null or empty partition value.
+HASH_BUCKETS = 64
+
+_STATE, _SWITCH, _PENDING = "_state.json", "_switch.json", "_pending"
+# Spark's folder name for a null or empty partition value, and the characters that it escapes.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 class PartitionedTable:
-    """A table whose partitions are replaced whole.
+    """The writer's side of a table. Others read it with `read_stored`, or as plain Parquet.
 
     Args:
-        schema: All columns, partition columns included.
+        schema: All columns, partition columns included. It may add to those stored so far.
         small_partitions: Set if every partition is known to suit one task, as a day of a report
             does. Otherwise adaptive execution splits large partitions among several writers.
 
@@ -55,45 +62,23 @@ class PartitionedTable:
         self.schema = _as_struct(schema)
         self._partition_by = list(partition_by)
         self._small_partitions = small_partitions
-        self._data, self._ledger = Folder(spark, f"{path}/data"), _ledger_of(spark, path)
+        self._folder = Folder(spark, path)
         stored = stored_schema(spark, path)
-        if stored and stored.simpleString() != self.schema.simpleString():
+        if stored and stored.simpleString() != self.schema[: len(stored)].simpleString():
             raise ValueError(f"{path} holds another table, with the columns {stored.names}.")
 
-    @staticmethod
-    def open(spark: SparkSession, path: str) -> "PartitionedTable":
-        """Any table that a job has written, by its folder alone."""
-        state = _ledger_of(spark, path).read()
-        if not state:
-            raise FileNotFoundError(f"There is no table at {path}.")
-        return PartitionedTable(spark, path, stored_schema(spark, path), state["partition_by"])
-
-    def partitions(self, **only: Iterable) -> dict[str, str]:
-        """The folder name of each current partition, with the write that holds it."""
-        allowed = {
-            column: {_NO_VALUE if value in (None, "") else str(value) for value in values}
-            for column, values in only.items()
-        }
-
-        def is_chosen(name: str) -> bool:
-            values = dict(level.split("=", 1) for level in name.split("/"))
-            return all(unquote(values[column]) in allowed[column] for column in allowed)
-
-        current = self._ledger.read().get("partitions", {})
-        return {name: write for name, write in current.items() if is_chosen(name)}
+    def exists(self) -> bool:
+        return bool(_state_of(self._folder))
 
     def notes(self) -> dict:
         """What the writes so far have noted about their progress."""
-        return self._ledger.read().get("notes", {})
+        self._finish_switch()
+        return _state_of(self._folder).get("notes", {})
 
     def read(self, **only: Iterable) -> DataFrame:
         """The current rows. Unlike a filter, `only` spares Spark from listing other partitions."""
-        base = self._data.path
-        paths = [f"{base}/{write}/{name}" for name, write in self.partitions(**only).items()]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        files = self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths)
-        return files.selectExpr(self.schema.names)
+        self._finish_switch()
+        return _read(self.spark, self._folder, self.schema, _pattern(self._partition_by, only))
 
     def replace(
         self,
@@ -109,53 +94,60 @@ class PartitionedTable:
             notes: Progress to record in the same step as the rows.
             grouped: Set if the rows come grouped by partition, which saves shuffling them.
         """
-        write = self._data / f"write={self._ledger.page_number() + 1}-{uuid.uuid4().hex}"
+        layout = {"schema": self.schema.jsonValue(), "partition_by": self._partition_by}
+        state = layout | {"notes": self.notes() | (notes or {})}
+        write = uuid.uuid4().hex
+        draft = self._folder / "_drafts" / write
         rows = rows.to(self.schema) if grouped else self._by_partition(rows.to(self.schema))
-        rows.write.partitionBy(self._partition_by).parquet(write.path)
-
-        written = dict.fromkeys(self._partitions_in(write), write.path.rpartition("/")[2])
-        dropped = {} if clear is None else self.partitions(**clear)
-        kept = {name: holder for name, holder in self.partitions().items() if name not in dropped}
-        self._commit(partitions=kept | written, notes=self.notes() | (notes or {}))
-
-    def add_columns(self, fields: Iterable[StructField]) -> None:
-        """Append those of the columns that are new. They are null in the rows stored so far."""
-        new = [field for field in fields if field.name not in self.schema.names]
-        self.schema = _as_struct(StructType([*self.schema, *new]))
-        self._commit()
-
-    def superseded(self) -> list[str]:
-        """The folders and files that may be deleted once no reader from before is still running."""
-        settled, current = self._ledger.page_number(), self.partitions()
-        unused = []
-        for write in self._data.names("write=*"):
-            if write in current.values():
-                held = self._partitions_in(self._data / write)
-                unused += [f"{write}/{name}" for name in held if current.get(name) != write]
-            elif int(write.removeprefix("write=").partition("-")[0]) <= settled:
-                unused.append(write)
-        return [f"{self._data.path}/{name}" for name in unused] + self._ledger.old_pages()
+        rows.write.partitionBy(self._partition_by).parquet(draft.path)
+
+        outgoing = set()
+        if self._folder.holds(_STATE):
+            written = draft.names(_pattern(self._partition_by, EVERYTHING, to_leaves=True))
+            outgoing.update([_STATE], filter(self._folder.holds, written))
+            if clear is not None:
+                outgoing.update(self._folder.names(_pattern(self._partition_by, clear, True)))
+        draft.write_text(_STATE, json.dumps(state))
+        draft.write_text(_SWITCH, json.dumps({"write": write, "outgoing": sorted(outgoing)}))
+        self._commit(write)
+        self._finish_switch()
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         if self._small_partitions:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
         return rows.hint("rebalance", *self._partition_by)
 
-    def _partitions_in(self, write: Folder) -> list[str]:
-        return write.names("/".join(f"{column}=*" for column in self._partition_by))
+    def _commit(self, write: str) -> None:
+        self._folder.move(f"_drafts/{write}", _PENDING)
 
-    def _commit(self, **changes) -> None:
-        layout = {"schema": self.schema.jsonValue(), "partition_by": self._partition_by}
-        self._ledger.record(layout | changes)
+    def _finish_switch(self) -> None:
+        """Move all that is replaced out, then the new rows in. Safe to repeat from any point."""
+        if not self._folder.holds(_PENDING):
+            return
+        switch = json.loads(self._folder.read_text(f"{_PENDING}/{_SWITCH}"))
+        superseded = f"_superseded/{switch['write']}"
+        for name in switch["outgoing"]:
+            if not self._folder.holds(f"{superseded}/{name}"):
+                self._folder.move(name, f"{superseded}/{name}")
+
+        pending, incoming = self._folder / _PENDING, ""
+        for column in self._partition_by:
+            incoming += f"{column}=*"
+            for name in pending.names(incoming):
+                if not self._folder.holds(name):
+                    self._folder.move(f"{_PENDING}/{name}", name)
+            incoming += "/"
+        if pending.holds(_STATE):
+            self._folder.move(f"{_PENDING}/{_STATE}", _STATE)
+        self._folder.move(_PENDING, f"{superseded}/_write")
 
 
 class KeyedTable:
     """A table with one row per key, changed by rewriting only the buckets that a change touches.
 
     Args:
-        bucket: Computes a row's bucket number. Coarse periods of time keep old rows at rest.
-        rows_move: Set if the bucket depends on more than the key. Stored rows then have to be
-            looked up by key before they can be replaced.
+        bucket: Computes a row's bucket number. Coarse periods of time keep old rows at rest. If it
+            does not follow from the key, every change has to name the buckets that it touches.
     """
 
     def __init__(
@@ -165,15 +157,16 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         bucket: Column,
-        rows_move: bool = False,
     ):
         self.schema = _as_struct(schema)
         self._key = list(key)
         self._bucket = bucket.cast("long").alias("bucket")
-        self._rows_move = rows_move
         with_bucket = StructType([*self.schema, StructField("bucket", LongType())])
         self._table = PartitionedTable(spark, path, with_bucket, ["bucket"])
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         rows = self._table.read() if buckets is None else self._table.read(bucket=buckets)
         return rows.drop("bucket")
@@ -181,19 +174,26 @@ class KeyedTable:
     def buckets_of(self, rows: DataFrame) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
 
-    def upsert(self, rows: DataFrame, revised_keys: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        revised_keys: DataFrame | None = None,
+        buckets: set[int] | None = None,
+    ) -> None:
         """Store `rows` in place of those with the same key.
 
-        If given, `revised_keys` must include the keys of `rows`; its other keys are deleted.
+        Args:
+            revised_keys: The keys of `rows`, and any others that are to be deleted.
+            buckets: All that hold those keys, before or after; by default computed from the keys.
         """
         rows = rows.to(self.schema)
-        if not self._table.partitions():
+        if not self.exists():
             self.rewrite(set(), lambda nothing: rows)
             return
         if revised_keys is None:
             revised_keys = rows = materialize(rows)
         self.rewrite(
-            self._touched_buckets(revised_keys),
+            self.buckets_of(revised_keys) if buckets is None else buckets,
             lambda stored: stored.join(revised_keys, self._key, "anti").unionByName(rows),
         )
 
@@ -205,9 +205,9 @@ class KeyedTable:
     ) -> None:
         """Pool `changes` with the stored rows and let `combine` reduce them to one row per key."""
         changes, buckets = combine(changes).to(self.schema), set()
-        if self._table.partitions():
+        if self.exists():
             changes = materialize(changes)
-            buckets = self._touched_buckets(changes)
+            buckets = self.buckets_of(changes)
         self.rewrite(buckets, lambda stored: combine(stored.unionByName(changes)), label)
 
     def rewrite(
@@ -222,20 +222,33 @@ class KeyedTable:
             rows = change(self.read(buckets)).select("*", self._bucket)
             self._table.replace(rows, clear={"bucket": buckets}, notes={"label": label})
 
-    def _touched_buckets(self, changes: DataFrame) -> set[int]:
-        buckets = self.buckets_of(changes)
-        if self._rows_move:
-            buckets |= self.buckets_of(self.read().join(changes, self._key, "semi"))
-        return buckets
+
+def hash_bucket(key: str) -> Column:
+    """The bucket of a key that says nothing about time."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has written."""
-    return PartitionedTable.open(spark, path).read()
+def read_stored(spark: SparkSession, path: str, **only: Iterable) -> DataFrame:
+    """A table that a job has written, with the exact types and order of its columns.
+
+    Args:
+        only: The values of a partition column to read, such as `event_date=[...]`.
+
+    Raises:
+        FileNotFoundError: If there is no table, so that a mistyped path cannot pass for no rows.
+        RuntimeError: If the table is in the middle of a switch, and so may lack rows.
+    """
+    folder = Folder(spark, path)
+    if folder.holds(_PENDING):
+        raise RuntimeError(f"{path} is being changed. Wait for its job, or run that job again.")
+    if not (state := _state_of(folder)):
+        raise FileNotFoundError(f"There is no table at {path}.")
+    pattern = _pattern(state["partition_by"], only)
+    return _read(spark, folder, StructType.fromJson(state["schema"]), pattern)
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    state = _ledger_of(spark, path).read()
+    state = _state_of(Folder(spark, path))
     return StructType.fromJson(state["schema"]) if state else None
 
 
@@ -244,8 +257,41 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).limit(0).to(_as_struct(schema))
 
 
-def _ledger_of(spark: SparkSession, path: str) -> Ledger:
-    return Ledger(Folder(spark, f"{path}/ledger"))
+def _read(spark: SparkSession, folder: Folder, schema: StructType, pattern: str) -> DataFrame:
+    paths = [f"{folder.path}/{name}" for name in (folder.names(pattern) if pattern else [""])]
+    if not paths or not folder.holds(_STATE):
+        return no_rows(spark, schema)
+    files = spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+    return files.selectExpr(schema.names)
+
+
+def _state_of(folder: Folder) -> dict:
+    """The state of the last committed write, even if that is not switched in yet."""
+    for name in (f"{_PENDING}/{_STATE}", _STATE):
+        if folder.holds(name):
+            return json.loads(folder.read_text(name))
+    return {}
+
+
+def _pattern(partition_by: Sequence[str], only: Selection, to_leaves: bool = False) -> str:
+    """A glob for the folders of the chosen partitions, by default no deeper than the choice."""
+    columns = list(partition_by)
+    while columns and columns[-1] not in only and not to_leaves:
+        columns.pop()
+    return "/".join(f"{name}={_any_of(only[name]) if name in only else '*'}" for name in columns)
+
+
+def _any_of(values: Iterable) -> str:
+    """A single name stays plain, so that it is looked up rather than searched for."""
+    names = list(map(_folder_name, values))
+    return names[0] if len(names) == 1 else f"{{{','.join(names)}}}"
+
+
+def _folder_name(value) -> str:
+    if value in (None, ""):
+        return _NO_VALUE
+    name = _ESCAPED.sub(lambda character: f"%{ord(character[0]):02X}", str(value))
+    return re.sub("[,}]", r"\\\g<0>", name)
 
 
 def _as_struct(schema: StructType | str) -> StructType:

@@ -1,58 +1,35 @@
 """Attribution that revises its earlier answers when late events arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clicktrail.columns import DEVICE, SESSION
-from clicktrail.functions.dates import SECONDS_PER_DAY, week_bucket
+from clicktrail.columns import SESSION
+from clicktrail.jobs.credited_sessions import CreditedSessions
 from clicktrail.jobs.report_table import ReportTable
-from clicktrail.jobs.session_store import REBUILD_COLUMNS, SessionStore
-from clicktrail.operators.last_click import LOOKBACK_DAYS, device_last_click
+from clicktrail.jobs.session_store import REBUILD_COLUMNS
+from clicktrail.operators.last_click import LOOKBACK_DAYS
 from clicktrail.operators.normalize import normalize_events, treated_columns
-from clicktrail.operators.revisions import distinct_dates
-from clicktrail.plans.channel_report import credit_sessions, report_totals, settle_labels
+from clicktrail.plans.channel_report import report_totals, settle_labels
 from clicktrail.plans.rules import BLENDED, Rules
-from clicktrail.runtime import materialize
-from clicktrail.sources.tables import KeyedTable
 from clicktrail.streaming.job import StreamJob
 
-_CREDITED_SESSION = """
-    user_pseudo_id string, session_key bigint, event_date date,
-    session_attribution string, basis string, session_attribution_date bigint
-"""
-
 
 class DeviceLastClickStream(StreamJob):
     """Keeps one row per session with its device's last click."""
 
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int = LOOKBACK_DAYS):
         super().__init__(spark, folder)
-        self._lookback_days = lookback_days
-        self._store = SessionStore(spark, folder)
-        bucket = week_bucket(F.col("session_key"))
-        self._credited = KeyedTable(spark, f"{folder}/credited", _CREDITED_SESSION, SESSION, bucket)
+        rules = Rules(input_platform=None, lookback_days=lookback_days)
+        self._credited = CreditedSessions(spark, folder, rules)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return normalize_events(raw).select(*REBUILD_COLUMNS)
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        """Credit anew the revised sessions, and those that could inherit from them."""
-        revision = self._store.add(batch, name)
-        if revision is None:
-            return
-        lookback = self._lookback_days * SECONDS_PER_DAY
-        start = F.col("start_second")
-        donors_and_heirs = revision.first_second - lookback, revision.last_second + lookback
-        sessions = self._store.read().where(start.between(*donors_and_heirs))
-        credited = materialize(
-            device_last_click(revision.narrow(sessions, DEVICE), self._lookback_days)
-            .where(revision.reaches(start, lookback))
-            .to(self._credited.schema)
-        )
-        self._credited.upsert(credited, revision.keys.union(credited.select(SESSION)))
+        self._credited.add(batch, name)
 
     def result(self) -> DataFrame:
-        return self._credited.read()
+        credit = "session_attribution", "basis", "session_attribution_date"
+        return self._credited.read().select(*SESSION, "event_date", *credit)
 
 
 class ChannelReportStream(StreamJob):
@@ -63,27 +40,17 @@ class ChannelReportStream(StreamJob):
             raise ValueError("Stored session summaries count purchase events, not transactions.")
         super().__init__(spark, folder)
         self._rules = rules
-        self._store = SessionStore(spark, folder, rules, treated_columns())
+        self._credited = CreditedSessions(spark, folder, rules, treated_columns())
         self._report = ReportTable(spark, f"{folder}/report", rules)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return normalize_events(raw)
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        """Recompute the dates that revised sessions are or were on, and those of their heirs."""
-        revision = self._store.add(batch, name)
-        if revision is None:
-            return
-        lookback = self._rules.lookback_days * SECONDS_PER_DAY
-        sessions, start = self._store.read(), F.col("start_second")
-        heirs = sessions.where(revision.reaches(start, lookback))
-        days = distinct_dates(heirs.unionByName(revision.events, allowMissingColumns=True))
-        affected = F.col("event_date").isin(days)
-
-        first, last = sessions.where(affected).agg(F.min(start) - lookback, F.max(start)).first()
-        credited = credit_sessions(sessions.where(start.between(first, last)), self._rules)
-        rows = settle_labels(credited.where(affected), self._rules)
-        self._report.replace(report_totals(rows, self._rules), clear={"event_date": days})
+        """Total anew, from the stored credits, the dates on which a session may have changed."""
+        if dates := self._credited.add(batch, name):
+            rows = settle_labels(self._credited.read(dates), self._rules)
+            self._report.replace(report_totals(rows, self._rules), clear={"event_date": dates})
 
     def result(self) -> DataFrame:
         return self._report.read()

@@ -9,10 +9,10 @@ from clicktrail.columns import DEVICE
 from clicktrail.functions.dates import (
     MICROS_PER_SECOND,
     SECONDS_PER_HOUR,
-    WEEK_BUCKETS,
     epoch_second,
     floor_to,
     week_bucket,
+    weeks_within,
 )
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.operators.relational import sharing_key, where_computed
@@ -22,6 +22,7 @@ from clicktrail.sources.tables import KeyedTable, PartitionedTable
 from clicktrail.streaming.job import StreamJob
 
 _HOUR_KEY = ["hour_start", "channel"]
+_HOUR_COUNTS = ("touches", "paid_clicks", "late_touches")
 _HOUR = "hour_start bigint, channel string, touches bigint, paid_clicks bigint, late_touches bigint"
 
 _CLICK_KEY = ["gclid", "clicked_micros"]
@@ -32,7 +33,6 @@ _LANDING = "gclid string, event_timestamp bigint, week bigint, batch string"
 class HourlyTouchStream(StreamJob):
     """Counts touches per UTC hour of event time and channel; late ones also go to `late_touches`.
 
-    Hours times channels do not grow with traffic, so this state does live in Spark's state store.
     Lateness is judged by a row's own delivery time, never by which batch it happened to fall in.
     """
 
@@ -47,22 +47,16 @@ class HourlyTouchStream(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         hour = floor_to(epoch_second("event_timestamp"), SECONDS_PER_HOUR).alias("hour_start")
         late = self._is_late()
-        return (
-            _live_touches(feed)
-            .groupBy(hour, "channel")
-            .agg(
-                F.count_if(~late).alias("touches"),
-                F.count_if(~late & F.col("has_click_id")).alias("paid_clicks"),
-                F.count_if(late).alias("late_touches"),
-            )
-        )
+        conditions = ~late, ~late & F.col("has_click_id"), late
+        counts = (met.cast("long").alias(name) for met, name in zip(conditions, _HOUR_COUNTS))
+        return _live_touches(feed).select(hour, "channel", *counts)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         late = _live_touches(feed).where(self._is_late()).writeStream.format("parquet")
         return super().writers(feed) | {"late": late.option("path", f"{self.folder}/late_touches")}
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        self._hours.upsert(batch)
+        self._hours.merge(batch, _hourly_totals, label=name)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -108,6 +102,10 @@ class ClickLandingStream(StreamJob):
         return self._matches.read()
 
 
+def _hourly_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_HOUR_KEY).agg(*(F.sum(name).alias(name) for name in _HOUR_COUNTS))
+
+
 def _live_touches(feed: DataFrame) -> DataFrame:
     click_id = F.coalesce("collected_traffic_source.gclid", "collected_traffic_source.dclid")
     extras = ["received_at", "has_click_id"]
@@ -121,4 +119,4 @@ def _live_touches(feed: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(weeks: set[int]) -> set[int]:
-    return {(week + step) % WEEK_BUCKETS for week in weeks for step in (-1, 0, 1)}
+    return weeks_within(weeks, days_before=1, days_after=1)

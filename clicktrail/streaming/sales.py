@@ -11,7 +11,7 @@ from clicktrail.operators.metrics import events_with_session_id, money_measures,
 from clicktrail.operators.normalize import normalize_events
 from clicktrail.operators.relational import sharing_key
 from clicktrail.runtime import materialize
-from clicktrail.sources.tables import KeyedTable
+from clicktrail.sources.tables import KeyedTable, hash_bucket
 from clicktrail.streaming.job import StreamJob
 
 _SESSION = [DEVICE, "ga_session_id"]
@@ -78,20 +78,18 @@ class UniquePurchaseStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        bucket = week_bucket(F.unix_seconds("received_at"))
-        self._purchases = KeyedTable(
-            spark, f"{folder}/purchases", _PURCHASE, ["transaction_id"], bucket, rows_move=True
-        )
+        key = "transaction_id"
+        self._table = KeyedTable(spark, f"{folder}/purchases", _PURCHASE, [key], hash_bucket(key))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         purchases = tracked_purchases(normalize_events(feed, keep=["received_at"]))
         return purchases.select("transaction_id", *_DELIVERY, F.lit(1).alias("deliveries"))
 
     def apply(self, batch: DataFrame, name: str) -> None:
-        self._purchases.merge(batch, _first_deliveries, label=name)
+        self._table.merge(batch, _first_deliveries, label=name)
 
     def result(self) -> DataFrame:
-        return self._purchases.read().drop("received_at")
+        return self._table.read().drop("received_at")
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from clicktrail.functions.dates import DateRange
 from clicktrail.operators.normalize import normalize_events
-from clicktrail.sources.ledger import Ledger
 from clicktrail.sources.schemas import SCHEMAS
+from clicktrail.sources.tables import PartitionedTable
 
 DAY = 86_400
 DECEMBER = DateRange(date(2025, 12, 1), date(2025, 12, 31))
@@ -106,18 +106,18 @@ class Interrupted(Exception):
 
 @contextmanager
 def stopped_at_commit(number: int = 1, just_after: bool = False) -> Iterator[None]:
-    """Expect the block to be cut short just before, or just after, it records some progress."""
-    record, commits = Ledger.record, itertools.count(1)
+    """Expect the block to be cut short just before, or just after, it commits a write."""
+    commit, commits = PartitionedTable._commit, itertools.count(1)
 
-    def interrupting(ledger, entries):
+    def interrupting(table, write):
         stops = next(commits) == number
         if just_after or not stops:
-            record(ledger, entries)
+            commit(table, write)
         if stops:
             raise Interrupted("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Ledger, "record", interrupting)
+        patch.setattr(PartitionedTable, "_commit", interrupting)
         with pytest.raises(Exception, match="stopped for the test"):
             yield
 
@@ -127,3 +127,18 @@ def files_of(rows: DataFrame, pattern: str) -> set[str]:
     files = {file for file in rows.inputFiles() if re.search(pattern, file)}
     assert files
     return files
+
+
+@contextmanager
+def stored_files_read() -> Iterator[set[str]]:
+    """Gather the files that jobs open of their own tables during the block."""
+    files, read = set(), PartitionedTable.read
+
+    def watching(table, **only):
+        rows = read(table, **only)
+        files.update(rows.inputFiles())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PartitionedTable, "read", watching)
+        yield files

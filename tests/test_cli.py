@@ -4,7 +4,7 @@ import pytest
 
 from clicktrail import read_stored
 from clicktrail.cli import main
-from tests.builders import DAY, DIRECT, T, values, visit, write_table
+from tests.builders import DAY, DIRECT, T, param, purchase, values, visit, write_table
 
 DATES = "--first 2025-12-01 --last 2025-12-02"
 
@@ -20,7 +20,7 @@ def test_from_export_to_refreshed_report(spark, tmp_path, capsys):
         stored = read_stored(spark, f"{tmp_path}/report")
         return values(stored, "final_session_attribution", by="event_date")
 
-    main(f"backfill {data} {treated} {DATES}".split())
+    main(f"backfill {data} {treated} {DATES} --grouped yes".split())
     assert "Shards loaded: 2 (20251201 to 20251202)" in capsys.readouterr().out
     main(f"report {report}".split())
     assert channels() == ["a / a", "a / a"]
@@ -34,7 +34,7 @@ def test_from_export_to_refreshed_report(spark, tmp_path, capsys):
         main(f"report {treated} --output {tmp_path}/treated {DATES}".split())
 
 
-def test_a_day_of_operations(spark, tmp_path, capsys):
+def test_a_day_of_operations(spark, tmp_path):
     now = datetime(2025, 12, 2, 13, tzinfo=timezone.utc)
     tables = {
         "raw_events": [visit(T, "a / a")] * 2,
@@ -65,9 +65,27 @@ def test_a_day_of_operations(spark, tmp_path, capsys):
     assert values(facts, "channel", "events", by="event_date") == [("a / a", 2), ("a / a", 1)]
     for table in ("load-json/treated", "orders", "snapshot/snapshot", "stream/metrics"):
         assert read_stored(spark, f"{tmp_path}/{table}").count() == 1
-    capsys.readouterr()
-    main(f"superseded --table {tmp_path}/treated".split())
-    assert capsys.readouterr().out == f"{tmp_path}/treated/ledger/0000000001.json\n"
+        assert spark.read.parquet(f"{tmp_path}/{table}").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("rules", "expected"),
+    [
+        ("raw_utm", ("a%20b / c", 10)),
+        ("blended_web_only", (DIRECT, 10)),
+        ("untruncated_blended", ("my-app / push", 10)),
+        ("revenue_with_shipping", (DIRECT, 12)),
+    ],
+)
+def test_each_variant_of_the_report_can_be_stored(spark, tmp_path, rules, expected):
+    url = "/?utm_source=a%20b&utm_medium=c" if rules == "raw_utm" else None
+    sale = purchase(T + 9, T + 9, user="u", url=url, params=(param("shipping", 2.0),))
+    in_app = visit(T, "my-app / push", device="phone", user="u", platform="IOS")
+    data = write_table(tmp_path, "raw_events", [in_app, sale])
+    main(f"backfill --data {data} --treated {data}/treated {DATES}".split())
+    main(f"report --treated {data}/treated --output {data}/out {DATES} --rules {rules}".split())
+    (row,) = read_stored(spark, f"{data}/out").collect()
+    assert (row.final_session_attribution, row.total_revenue) == expected
 
 
 def test_a_query_is_shown_by_name(spark, dirty_dir, capsys):

@@ -11,7 +11,7 @@ from clicktrail.queries.maintenance import load_json_export, validate_raw_export
 from clicktrail.sources.export import read_table
 from clicktrail.sources.json_lines import parse_export_lines
 from clicktrail.sources.schemas import EVENT, SchemaMismatch
-from tests.builders import DAY, T, event, frame, param, values
+from tests.builders import DAY, T, event, frame, param, stored_files_read, values
 from tests.comparison import assert_same_rows
 
 # Made-up lines, most of them broken on purpose, by the status that they must get.
@@ -108,14 +108,14 @@ def test_validation_names_every_schema_difference(spark, tmp_path):
 
 
 def test_validation_keeps_good_rows_unchanged_and_says_why_others_are_set_aside(spark, tmp_path):
-    good = event(T, table_suffix="20251202")
-    bad = [event(T + 1, device=None, event_date=""), event(T + 2, params=(param("tax", 1),) * 2)]
-    intake.validate_export(frame(spark, [good, *bad]), str(tmp_path))
+    good, tax, folder = event(T, table_suffix="20251202"), param("tax", 1), tmp_path / "checked"
+    bad = [event(T + 1, T, device=None, event_date=""), event(T + 2, T, params=(tax, tax))]
+    intake.validate_export(frame(spark, [good, *bad]), str(folder))
 
     expected = frame(spark, [good])
-    accepted = spark.read.schema(expected.schema).parquet(str(tmp_path / "accepted"))
+    accepted = spark.read.schema(expected.schema).parquet(str(folder / "verdict=accepted"))
     assert accepted.select(expected.columns).collect() == expected.collect()
-    quarantined = spark.read.parquet(str(tmp_path / "quarantined"))
+    quarantined = spark.read.parquet(str(folder / "verdict=quarantined"))
     assert values(quarantined, "findings") == [["bad_date", "no_device"], ["repeated_param"]]
 
 
@@ -147,3 +147,12 @@ def test_an_older_or_repeated_update_never_displaces_a_newer_one(spark, tmp_path
     for updates in [[placed], [update(3, 20, "refunded")], [update(2, 20, "paid"), placed]]:
         orders.apply(frame(spark, updates, "order_updates"))
     assert values(orders.read(), "order_status", by="update_id") == ["refunded"]
+
+
+def test_an_update_reads_only_the_bucket_of_its_order(spark, tmp_path):
+    updates = [{"update_id": number, "transaction_id": f"T{number}"} for number in range(20)]
+    orders = OrderTable(spark, str(tmp_path))
+    orders.apply(frame(spark, updates, "order_updates"))
+    with stored_files_read() as files:
+        orders.apply(frame(spark, updates[:1], "order_updates"))
+    assert (len(files), orders.read().count()) == (1, 20)

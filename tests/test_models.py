@@ -16,6 +16,8 @@ from clicktrail.queries import estimates, inputs, inputs_sql, maintenance_sql
 from tests.builders import DAY, T, purchase, treated, values, visit
 from tests.comparison import assert_same_rows, run_sql
 
+STEP = "channel string, next_channel string, closes boolean, bought boolean"
+
 
 def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
     hits, misses = positive.sum(), (~positive).sum()
@@ -35,24 +37,42 @@ def chance_to_buy(steps: pd.DataFrame, without: str | None = None) -> float:
     return np.linalg.inv(np.eye(len(states)) - chances)[0, 1]
 
 
-@pytest.mark.parametrize("max_hubs", [1000, 3])
-def test_markov_equals_removing_each_channel_in_turn(spark, dirty_dir, max_hubs):
+@pytest.mark.parametrize("block_states", [256, 8])
+def test_markov_equals_removing_each_channel_in_turn(spark, dirty_dir, block_states):
     steps = run_sql(inputs_sql.statement("FROM all_steps"), dirty_dir).to_pandas()
     base = chance_to_buy(steps)
     losses = {channel: base - chance_to_buy(steps, channel) for channel in steps.channel.unique()}
     sales = (steps.bought & (steps.step_number == 1)).sum()
 
-    rows = markov_credit(inputs.steps(spark, dirty_dir, with_abandoned=True), max_hubs).collect()
+    walked = inputs.steps(spark, dirty_dir, with_abandoned=True)
+    rows = markov_credit(walked, block_states).collect()
     assert sorted(row.channel for row in rows) == sorted(losses)
     for channel, *numbers in rows:
         credit = sales * losses[channel] / sum(losses.values())
         assert numbers == pytest.approx([base, base - losses[channel], credit], abs=1e-9)
 
 
+def test_markov_solves_thousands_of_channels(spark):
+    rng, channels, rows = np.random.default_rng(1), 3000, []
+    popularity = 1 / np.arange(1, channels + 1)
+    for first in range(channels):
+        walk = [first, *rng.choice(channels, 2, p=popularity / popularity.sum()).tolist(), None]
+        rows += [(a, b, b is None, first % 5 == 0) for a, b in zip(walk, walk[1:])]
+    moves = np.zeros((channels, channels + 2))
+    for source, target, closes, bought in rows:
+        moves[source, channels + bought if closes else target] += 1
+    chances = moves / moves.sum(axis=1, keepdims=True)
+    visits = np.linalg.inv(np.eye(channels) - chances[:, :channels])
+    losses = visits.mean(axis=0) / visits.diagonal() * (visits @ chances[:, -1])
+
+    steps = spark.createDataFrame(rows, STEP)
+    found = {int(row.channel): row.probability_without for row in markov_credit(steps).collect()}
+    assert found == pytest.approx(dict(enumerate(0.2 - losses)), abs=1e-12)
+
+
 def test_markov_gives_exactly_nothing_to_a_dead_end(spark):
     rows = [("a", "b", False, False), ("b", "b", False, False), ("b", None, True, False)]
-    schema = "channel string, next_channel string, closes boolean, bought boolean"
-    steps = spark.createDataFrame([*rows, ("a", None, True, True)], schema)
+    steps = spark.createDataFrame([*rows, ("a", None, True, True)], STEP)
     assert sorted(markov_credit(steps).collect()) == [("a", 0.5, 0.0, 1.0), ("b", 0.5, 0.5, 0.0)]
 
 
@@ -80,6 +100,19 @@ def test_inferred_media_beat_the_commonest_one_on_held_out_sessions(spark, large
     assert tagged.confidence.mean() == pytest.approx(accuracy, abs=0.05)
 
 
+def test_every_one_of_hundreds_of_media_can_be_predicted(spark, tmp_path):
+    rows = [
+        visit(T + repeat, f"source / medium {n}", device=str(n), url=f"https://shop.example/p/{n}")
+        for n in range(300)
+        for repeat in range(1 + n % 7)
+    ]
+    examples = spark.createDataFrame(medium.medium_examples(treated(spark, rows)).toArrow())
+    medium.train_medium(examples, f"{tmp_path}/model")
+    predicted = medium.predict_medium(examples, f"{tmp_path}/model").toPandas()
+    assert len(predicted) == len(rows)
+    assert predicted.predicted_medium.equals(predicted.known_medium)
+
+
 @pytest.mark.parametrize(("touch", "expected"), [(None, None), ("a / mail", "mail")])
 def test_medium_with_no_or_one_thing_to_learn(spark, tmp_path, touch, expected):
     examples = medium.medium_examples(treated(spark, [visit(T, touch)])).toArrow()
@@ -133,6 +166,22 @@ def test_data_driven_credit_goes_to_the_channel_that_makes_journeys_buy(spark):
     assert credit.last_click_revenue["strong / x"] == 0
 
 
+def test_data_driven_credit_learns_of_channels_beyond_the_most_frequent(spark):
+    steps = spark.range(30_000).selectExpr(
+        "'d' AS user_pseudo_id",
+        *(f"id AS {name}" for name in ("closing_key", "session_key", "start_second")),
+        "0 AS seconds_before",
+        "concat(id % 10000, ' / x') AS channel",
+        "true AS closes",
+        "id % 2 = 0 AS bought",
+        "1.0D AS journey_revenue",
+    )
+    exposures = data_driven.journey_signals(steps).cache()
+    model = data_driven.train_journey_model(exposures)
+    chances = data_driven.with_lift(exposures, model).select("bought", "buy_chance").toPandas()
+    assert chances.buy_chance[chances.bought].min() > chances.buy_chance.min() + 0.01
+
+
 def test_data_driven_credit_adds_up_on_odd_rows(spark, dirty_dir):
     facts = run_sql(maintenance_sql.SESSION_FACTS, dirty_dir).to_pandas()
     sales = facts[facts.purchases > 0]
@@ -165,6 +214,10 @@ def test_media_mix_finds_a_planted_effect_and_sees_through_spend_that_follows_de
     assert on_air.last_click_revenue == 0
     assert search.incremental_revenue < 0.01 * search.last_click_revenue
 
+    stray = pd.concat([facts, facts[:1].assign(event_date=date(2015, 1, 1), revenue=0.0)])
+    again = media_mix(spark.createDataFrame(stray), spark.createDataFrame(spend), resamples=10)
+    assert_same_rows(again, result)
+
 
 def test_media_mix_stays_plausible_on_odd_rows(spark, dirty_dir):
     revenue = sum(run_sql(maintenance_sql.SESSION_FACTS, dirty_dir)["revenue"].to_pylist())

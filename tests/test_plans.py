@@ -12,7 +12,7 @@ from clicktrail.jobs.treated_table import TreatedTable
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.last_click import device_last_click, user_last_click
 from clicktrail.operators.sessions import summarize_sessions
-from clicktrail.queries import analyses, events, reports, reports_sql, sessions
+from clicktrail.queries import analyses, events, maintenance, reports, reports_sql, sessions
 from clicktrail.sources.deliveries import daily_delivery
 from tests.builders import T, event, frame
 from tests.comparison import assert_same_rows, run_sql
@@ -76,6 +76,48 @@ def test_one_scan_no_join_and_no_python(spark, dirty_dir, explained, query):
     assert not re.search("Join|Cartesian|Python|Pandas|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "whole_scans"),
+    [
+        (reports.report_variant_comparison, 2),
+        (reports.intraday_channel_report, 1),
+        (maintenance.validate_raw_export, 1),
+        (sessions.backfill_user_id, 1),
+    ],
+)
+def test_the_export_is_not_scanned_again_and_again(spark, configure, dirty_dir, query, whole_scans):
+    """Scans that are narrowed to named shards, or to events with a transaction, do not count."""
+    configure("spark.sql.adaptive.enabled", False)
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def plans():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(20)
+        runs = (latest.apply(number) for number in range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    before = plans()
+    query(spark, dirty_dir).collect()
+    ran = "\n".join(plan for run, plan in plans().items() if run not in before)
+    scans = re.findall(r"Location: .*raw_events.*\n(?:PushedFilters: (.*))?", ran)
+    narrowed = r"In\(table_suffix|IsNotNull\(ecommerce.transaction_id"
+    assert sum(not re.search(narrowed, filters) for filters in scans) == whole_scans
+
+
+def test_only_the_first_shuffle_moves_events(spark):
+    labelled = spark.range(100_000, numPartitions=50).selectExpr(
+        "string(id % 2000) AS user_pseudo_id",
+        "string(NULL) AS user_id",
+        "DATE '2025-12-01' AS event_date",
+        f"{T} * 1000000L + id AS event_timestamp",
+        "1L AS ep_ga_session_id",
+        "sha2(string(id), 256) AS touch_label",
+    )
+    shuffles = run_shuffles(summarize_sessions(labelled, native_labels=False))
+    first, *later = (sum(shuffles[number]) for number in sorted(shuffles))
+    assert max(later) < first / 5
+
+
 def test_dates_platform_and_columns_reach_the_raw_scan(spark, dirty_dir, explained):
     plan = explained(reports.device_range_report(spark, dirty_dir), "formatted")
     (filters,), (columns,) = re.findall("PushedFilters.*", plan), re.findall("ReadSchema.*", plan)

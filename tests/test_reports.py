@@ -136,3 +136,11 @@ def test_the_local_day_follows_the_named_zone():
 def test_impossible_parameters_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+def test_the_sentinel_and_the_placeholder_transactions_can_be_set(spark):
+    rows = [visit(T, "n.a. / n.a."), purchase(T + 1, T, transaction="TEST-1")]
+    rules = DEVICE_DAILY.but(sentinel="n.a.", placeholder_transactions=("TEST-%",))
+    assert reported(spark, rows, DEVICE_DAILY, CHANNEL, "purchases") == [("n.a. / n.a.", 1)]
+    assert reported(spark, rows, rules, CHANNEL, "purchases") == [(DIRECT, 0)]
+    assert reported(spark, rows, DEVICE_RANGE.but(sentinel="n.a."), CHANNEL) == [DIRECT]

@@ -7,7 +7,6 @@ from clicktrail.columns import SESSION
 from clicktrail.functions.aggregates import aggregated, earliest, total
 from clicktrail.jobs.session_store import write_session_facts
 from clicktrail.operators.repair import (
-    FOLD_COPIES_SETTING,
     finished,
     repair_session_ids,
     session_pieces,
@@ -52,9 +51,9 @@ def test_repair_and_summary_do_not_depend_on_the_slices(spark, configure, dirty_
         assert_same_rows(query(spark, dirty_dir), run_sql(sql, dirty_dir))
 
 
-@pytest.mark.parametrize("fold_copies", [True, False])
-def test_folding_in_pieces_equals_grouping_repaired_events(configure, dirty_treated, fold_copies):
-    configure(FOLD_COPIES_SETTING, fold_copies)
+@pytest.mark.parametrize("slice_seconds", [1, 600, DAY])
+def test_folding_in_pieces_equals_grouping_repaired_events(configure, dirty_treated, slice_seconds):
+    configure(SLICE_SETTING, slice_seconds)
     events = usable_events(dirty_treated)
     measures = {"events": total(F.lit(1)), "name": earliest(F.col("event_name"))}
     repaired = repair_session_ids(events, tolerance=600)

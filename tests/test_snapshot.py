@@ -41,13 +41,11 @@ def test_late_events_expiry_restarts_and_repeats(spark, tmp_path):
     }
 
     now = at(T + DAY + 3600)
-    # The shard is claimed, stored and summarized by then, but the snapshot is not advanced.
+    # The shard is stored, indexed and summarized by then, but the snapshot is not advanced.
     with stopped_at_commit(4):
         snapshot.merge(frame(spark, newest), now)
-    with pytest.raises(ValueError, match="20251202"):
-        snapshot.merge(frame(spark, older), now)
-    for shards in (newest, older + newest):
-        snapshot.merge(frame(spark, shards), now)
+    for shards, taken_in in ((older, ["20251202"]), (newest, []), (older + newest, [])):
+        assert snapshot.merge(frame(spark, shards), now) == taken_in
         assert touches(snapshot) == {
             "d1": "runner-up / x",
             "ann": "runner-up / x",
@@ -58,3 +56,15 @@ def test_late_events_expiry_restarts_and_repeats(spark, tmp_path):
         }
     with pytest.raises(ValueError, match="back in time"):
         snapshot.merge(frame(spark, []), at(T))
+
+
+def test_a_shard_that_grows_is_corrected_or_shrinks_is_merged_again(spark, tmp_path):
+    def merged(*rows):
+        assert snapshot.merge(frame(spark, list(rows)), at(T + DAY)) == ["20251201"]
+        return touches(snapshot)
+
+    snapshot, first = LastTouchSnapshot(spark, str(tmp_path)), visit(T, "a / a")
+    assert merged(first) == {"d1": "a / a"}
+    assert merged(first, visit(T + 9, "b / b", user="u")) == {"d1": "b / b", "u": "b / b"}
+    assert merged(first, visit(T + 9, "c / c", device="d2")) == {"d1": "a / a", "d2": "c / c"}
+    assert merged(visit(T + 9, "b / b", user="u")) == {"d1": "b / b", "u": "b / b"}

@@ -1,16 +1,28 @@
 """Streams end up with the batch result, whatever the order, the batches and the interruptions."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from clicktrail.jobs import credited_sessions
 from clicktrail.queries import streams_sql
 from clicktrail.sources.export import stream_table
 from clicktrail.streaming.attribution import ChannelReportStream, DeviceLastClickStream
 from clicktrail.streaming.campaigns import ClickLandingStream, HourlyTouchStream
 from clicktrail.streaming.sales import SessionMetricsStream, UniquePurchaseStream
-from tests.builders import DAY, DIRECT, T, arrow_table, event, stopped_at_commit, values, visit
+from tests.builders import (
+    DAY,
+    DIRECT,
+    T,
+    arrow_table,
+    event,
+    stopped_at_commit,
+    stored_files_read,
+    values,
+    visit,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -30,8 +42,8 @@ def restart(spark, kind, folder: Path):
     ("kind", "sql", "last_commit"),
     [
         (SessionMetricsStream, streams_sql.STREAM_SESSION_METRICS, 1),
-        (DeviceLastClickStream, streams_sql.STREAM_DEVICE_LAST_CLICK, 2),
-        (ChannelReportStream, streams_sql.STREAM_BLENDED_REPORT, 2),
+        (DeviceLastClickStream, streams_sql.STREAM_DEVICE_LAST_CLICK, 3),
+        (ChannelReportStream, streams_sql.STREAM_BLENDED_REPORT, 4),
         (UniquePurchaseStream, streams_sql.STREAM_UNIQUE_PURCHASES, 1),
         (HourlyTouchStream, streams_sql.STREAM_HOURLY_TOUCHES, 1),
         (ClickLandingStream, streams_sql.STREAM_CLICK_LANDINGS, 1),
@@ -100,3 +112,32 @@ def test_a_late_sign_in_revises_another_device_and_empties_a_date(spark, tmp_pat
     rows = visit(T + DAY, "a / a"), visit(T + 20 * DAY, device="laptop", user="u")
     assert report(*rows) == [(2, "a / a"), (21, DIRECT)]
     assert report(event(T, T + DAY, user="u")) == [(1, DIRECT), (21, "a / a")]
+
+
+def test_a_late_event_is_worked_off_without_the_rest_of_history(spark, tmp_path, monkeypatch):
+    weeks = range(T - 140 * DAY, T + 141 * DAY, 7 * DAY)
+    others = [visit(at + DAY, "x / x", device="other") for at in weeks]
+    laptop = [visit(at + 2 * DAY, device="laptop", user="u") for at in weeks]
+    deliver(tmp_path, "raw_events", arrow_table(others + laptop))
+    restart(spark, ChannelReportStream, tmp_path)
+
+    def counting(sessions, rules):
+        credited.extend(row.user_pseudo_id for row in sessions.collect())
+        return credit_sessions(sessions, rules)
+
+    credited, credit_sessions = [], credited_sessions.credit_sessions
+    monkeypatch.setattr(credited_sessions, "credit_sessions", counting)
+    deliver(tmp_path, "raw_events", arrow_table([visit(T, "late / ad", user="u")]))
+    with stored_files_read() as files:
+        report = restart(spark, ChannelReportStream, tmp_path)
+
+    def partitions(table):
+        return set(re.findall(rf"/job/{table}/\w+=([^/]+)", " ".join(files)))
+
+    inherited = report.where("final_session_attribution = 'late / ad'")
+    days = [day.day for day in values(inherited, "event_date", by="event_date")]
+    assert days == [1, 3, 10, 17, 24, 31]
+    assert set(credited) == {"d1", "laptop"} and len(credited) <= 12
+    assert partitions("events") == {"2025-12-01"}
+    assert len(partitions("key_days")) == 1
+    assert len(partitions("credited")) <= 6 and len(partitions("sessions")) <= 11

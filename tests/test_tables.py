@@ -1,10 +1,11 @@
-from urllib.parse import urlparse
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
 
+from clicktrail.sources.folders import Folder
 from clicktrail.sources.tables import KeyedTable, PartitionedTable, read_stored
-from tests.builders import files_of, stopped_at_commit
+from tests.builders import Interrupted, files_of, stopped_at_commit
 
 SCHEMA = "key bigint, amount bigint"
 
@@ -32,8 +33,8 @@ def test_replace_empties_partitions_in_scope_and_keeps_the_others(spark, tmp_pat
     table = PartitionedTable(spark, str(tmp_path / "a table"), schema, ["part"])
     assert content(table) == []
 
-    table.replace(spark.createDataFrame([(1, "007"), (2, "a/b %20"), (3, None), (4, "x")], schema))
-    table.replace(spark.createDataFrame([(5, "x")], schema), clear={"part": ["a/b %20", None]})
+    table.replace(spark.createDataFrame([(1, "007"), (2, "/, {%20}"), (3, None), (4, "x")], schema))
+    table.replace(spark.createDataFrame([(5, "x")], schema), clear={"part": ["/, {%20}", None]})
     assert content(table) == [(1, "007"), (5, "x")]
 
     table.replace(spark.createDataFrame([(6, None)], schema))
@@ -49,9 +50,9 @@ def test_upsert_replaces_adds_and_deletes_without_touching_other_buckets(keyed,
 
 
 def test_a_row_whose_bucket_changes_leaves_the_old_one(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.col("amount"), rows_move=True)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.col("amount"))
     table.upsert(rows((1, 1), (2, 1)))
-    table.upsert(rows((1, 2)))
+    table.upsert(rows((1, 2)), buckets={1, 2})
     assert content(table) == [(1, 2), (2, 1)]
 
 
@@ -65,29 +66,60 @@ def test_a_labelled_change_counts_once_wherever_it_is_stopped(keyed, rows, just_
     assert content(keyed) == [(1, 11), (15, 1), (25, 10)]
 
 
-def test_readers_see_neither_a_stopped_write_nor_one_after_they_began(keyed, rows):
-    keyed.upsert(rows((1, 1), (2, 2)))
+def test_a_plain_reader_sees_no_stopped_write_and_no_replaced_rows(spark, keyed, rows, tmp_path):
+    keyed.upsert(rows((1, 1), (2, 2), (15, 15)))
+    first_files = {file.name for file in tmp_path.rglob("*.parquet")}
     early_reader = keyed.read()
     with stopped_at_commit():
         keyed.upsert(rows((1, 10)))
     keyed.upsert(rows((2, 20)))
-    assert content(keyed) == [(1, 1), (2, 20)]
-    assert sorted(early_reader.collect()) == [(1, 1), (2, 2)]
 
+    plain = spark.read.parquet(str(tmp_path)).drop("bucket")
+    assert sorted(plain.collect()) == [(1, 1), (2, 20), (15, 15)]
+    assert first_files < {file.name for file in tmp_path.rglob("*.parquet")}, "nothing is deleted"
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        early_reader.collect()
 
-def test_nothing_is_deleted_but_exactly_the_unused_files_are_listed(spark, keyed, rows, tmp_path):
-    keyed.upsert(rows((1, 1), (15, 15)))
-    first_files = set(tmp_path.rglob("*"))
-    with stopped_at_commit():
-        keyed.upsert(rows((1, 2)))
-    table = PartitionedTable.open(spark, str(tmp_path))
-    assert table.superseded() == [], "a write that may still be running is not for deletion"
-
-    keyed.upsert(rows((1, 3)))
-    assert first_files < set(tmp_path.rglob("*"))
-    unused, files = tuple(table.superseded()), map(str, tmp_path.rglob("*.parquet"))
-    in_use = {urlparse(file).path for file in keyed.read().inputFiles()}
-    assert {file for file in files if not file.startswith(unused)} == in_use
+
+@pytest.mark.parametrize("moves", range(1, 8))
+def test_a_switch_that_is_stopped_anywhere_is_finished_later(spark, tmp_path, monkeypatch, moves):
+    def table():
+        return PartitionedTable(spark, str(tmp_path), schema, ["day", "shard"])
+
+    def stopping(*arguments):
+        if next(done) == moves:
+            raise Interrupted
+        move(*arguments)
+
+    schema, move, done = "amount int, day int, shard int", Folder.move, itertools.count()
+    table().replace(spark.createDataFrame([(1, 1, 1), (2, 1, 2), (3, 2, 2)], schema))
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Folder, "move", stopping)
+        new = spark.createDataFrame([(4, 2, 2), (5, 3, 2)], schema)
+        table().replace(new, clear={"shard": [2]}, notes={"loaded": True})
+
+    with pytest.raises(RuntimeError, match="being changed"):
+        read_stored(spark, str(tmp_path))
+    assert table().notes() == {"loaded": True}
+    assert sorted(read_stored(spark, str(tmp_path)).collect()) == [(1, 1, 1), (4, 2, 2), (5, 3, 2)]
+
+
+def test_a_commit_does_the_same_work_however_many_came_before(keyed, rows, monkeypatch):
+    def logged(method):
+        def call(*arguments):
+            result = method(*arguments)
+            work[-1].append(len(repr(result)))
+            return result
+
+        return call
+
+    work = []
+    for name in ("names", "holds", "read_text", "move"):
+        monkeypatch.setattr(Folder, name, logged(getattr(Folder, name)))
+    for amount in range(6):
+        work.append([])
+        keyed.upsert(rows((1, amount)))
+    assert work[1] == work[-1]
 
 
 def test_a_folder_that_holds_another_table_or_none_is_refused(spark, keyed, rows, tmp_path):

@@ -4,14 +4,23 @@ import pytest
 
 from clicktrail.jobs.treated_table import TreatedTable
 from clicktrail.operators.normalize import treated_columns
-from clicktrail.sources.deliveries import (
-    MIN_ROWS_PER_FILE,
-    daily_delivery,
-    intraday_delivery,
-    restated_delivery,
-)
+from clicktrail.queries import inputs, reports
+from clicktrail.sources.deliveries import daily_delivery, intraday_delivery, restated_delivery
 from clicktrail.sources.schemas import RAW_EVENTS
-from tests.builders import DAY, T, event, files_of, frame, param, stopped_at_commit, treated, values
+from tests.builders import (
+    DAY,
+    DECEMBER,
+    T,
+    event,
+    files_of,
+    frame,
+    param,
+    purchase,
+    stopped_at_commit,
+    treated,
+    values,
+    visit,
+)
 from tests.comparison import assert_same_rows
 
 EVENTS = [
@@ -90,6 +99,28 @@ def test_a_shard_loaded_before_it_had_fully_landed_is_loaded_again(spark, table)
     assert table.read().count() == 2
 
 
+def test_a_corrected_shard_of_any_size_replaces_the_stored_one_and_an_equal_one_not(spark, table):
+    def load(*rows):
+        loaded = table.load(daily_delivery(frame(spark, list(rows))))
+        return bool(loaded), values(table.read(), "ec_purchase_revenue")
+
+    one, other = purchase(T, T, 60.0), purchase(T + 1, T, 40.0)
+    assert load(purchase(T, T), purchase(T, T)) == (True, [10, 10])
+    assert load(one, other) == (True, [60, 40])
+    assert load(other, one) == (False, [60, 40])
+    assert load(one) == (True, [60])
+    assert load(one | {"user_pseudo_id": None, "user_id": "d1"}) == (True, [60])
+
+
+def test_queries_read_a_treated_table_in_the_data_folder(spark, tmp_path):
+    rows = [visit(T - 60 * DAY, "old / ad"), visit(T - DAY, "a / a"), purchase(T, T)]
+    table = TreatedTable(spark, f"{tmp_path}/treated_events.parquet")
+    table.load(daily_delivery(frame(spark, rows)))
+    (row,) = reports.blended_report(spark, str(tmp_path)).collect()
+    assert (row.session_attribution, row.total_revenue) == ("a / a", 10)
+    assert len(inputs.treated(spark, str(tmp_path), DECEMBER).inputFiles()) == 1
+
+
 def test_a_longer_live_feed_replaces_the_provisional_rows(spark, table):
     table.load(live(spark, "a"))
     table.load(live(spark, "a", "a", "b"))
@@ -113,13 +144,8 @@ def test_recovered_columns_reach_old_and_new_shards(spark, table, tmp_path):
     ]
 
 
-def test_shards_are_written_without_a_shuffle_only_if_they_come_grouped(spark, table):
-    def delivery(shard):
-        rows = spark.range(2 * MIN_ROWS_PER_FILE, numPartitions=2)
-        return daily_delivery(rows.selectExpr(f"string({shard}) AS table_suffix").to(RAW_EVENTS))
-
-    grouped, scattered = delivery(f"id div {MIN_ROWS_PER_FILE}"), delivery("2 + id % 2")
-    assert (grouped.is_grouped, scattered.is_grouped) == (True, False)
-    assert table.load(grouped) + table.load(scattered) == ["0", "1", "2", "3"]
-    assert len(table.read().inputFiles()) == 4
-    assert table.read().count() == 4 * MIN_ROWS_PER_FILE
+@pytest.mark.parametrize(("grouped", "files"), [(False, 2), (True, 4)])
+def test_events_are_shuffled_into_few_files_unless_said_to_be_grouped(spark, table, grouped, files):
+    rows = spark.range(100, numPartitions=2).selectExpr("string(id % 2) AS table_suffix")
+    assert table.load(daily_delivery(rows.to(RAW_EVENTS)), grouped=grouped) == ["0", "1"]
+    assert (len(table.read().inputFiles()), table.read().count()) == (files, 100)
