@@ -160,7 +160,7 @@ def snapshot_last_click(
 def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that would break or escape attribution; count findings per shard."""
     as_stored = read_undeclared(spark, data_dir, "raw_events")
-    return intake.validate_export(as_stored, scratch_folder(spark, "validated"))
+    return intake.validate_export(as_stored, f"{scratch_folder(spark, 'validated')}/events")
 
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
