@@ -101,7 +101,7 @@ def session_pieces(
     # The instants are spread out again only inside the task that searches their slice.
     is_first = F.zeroifnull("_place") == 0
     instants = (
-        folded.repartition(*_SLICE)
+        folded.repartition("_slice", DEVICE)
         .select("*", F.posexplode_outer("_instants").alias("_place", "event_timestamp"))
         .withColumns({f"_{name}": F.when(is_first, F.col(f"_{name}")) for name in measures})
     )
