@@ -40,13 +40,11 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     """One unchanged row of each class. Rows that share id and text are told apart by the rest."""
     kept = store(_classify(docs, method).where("kept").select("doc_id", "node", "class_size"))
     rows = look_up(set_aside(docs, doc_id=F.col("doc_id"), node=_node()), kept, "doc_id", "node")
-    rows = store(rows.where(F.isnotnull("class_size")))
 
-    columns = neutral_names(docs)
-    alone = F.col("class_size") == 1
+    columns, size = neutral_names(docs), F.col("class_size")
     first = F.min_by(F.struct(*columns), tiebreak(*columns)).alias("first")
-    unrepeated = rows.where(~alone).groupBy("node").agg(first).select("first.*")
-    return restore(rows.where(alone).select(columns).union(unrepeated), docs)
+    unrepeated = rows.where(size > 1).groupBy("node").agg(first).select("first.*")
+    return restore(rows.where(size == 1).select(columns).union(unrepeated), docs)
 
 
 def _node() -> Column:
