@@ -7,8 +7,8 @@ they occur and remembered by that worker. Neither texts nor pre-tokens are ever
 
 import math
 import pickle
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -64,19 +64,25 @@ def frequent_lengths(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     merge = partial(_merge_sketches, entries=entries)
 
+    def short_counts(batch: pa.RecordBatch) -> pa.Table:
+        strings = shared.value.split(batch[0].to_pylist()).strings
+        counts = pa.Table.from_struct_array(strings.value_counts())
+        return counts.filter(pc.less_equal(pc.binary_length(counts["values"]), KEY_BYTES))
+
+    def as_one_row(sketches: Iterable[pa.Table]) -> pa.RecordBatch:
+        return pa.record_batch({"sketch": [pickle.dumps(reduce(merge, sketches, EMPTY_SKETCH))]})
+
     def sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = EMPTY_SKETCH
-        for batch in batches:
-            strings = shared.value.split(batch[0].to_pylist()).strings
-            counts = pa.Table.from_struct_array(strings.value_counts())
-            short = pc.less_equal(pc.binary_length(counts["values"]), KEY_BYTES)
-            sketch = merge(sketch, counts.filter(short))
-        yield pa.record_batch({"sketch": [pickle.dumps(sketch)]})
-
-    rows = docs.select(readable_text()).mapInArrow(sketch_task, "sketch binary").rdd
-    depth = max(1, math.ceil(math.log(max(1, rows.getNumPartitions()), SKETCHES_PER_MERGE)))
-    sketches = rows.map(lambda row: pickle.loads(row.sketch))
-    strings = sketches.treeAggregate(EMPTY_SKETCH, merge, merge, depth)["values"].combine_chunks()
+        yield as_one_row(map(short_counts, batches))
+
+    def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield as_one_row(pickle.loads(one.as_py()) for batch in batches for one in batch[0])
+
+    sketches = docs.select(readable_text()).mapInArrow(sketch_task, "sketch binary")
+    for tasks in _merge_levels(docs.sparkSession.sparkContext.defaultParallelism):
+        sketches = sketches.repartition(tasks).mapInArrow(merge_task, sketches.schema)
+    last = (pickle.loads(row.sketch) for row in sketches.collect())
+    strings = next(last, EMPTY_SKETCH)["values"].combine_chunks()
     return LengthTable(strings, list(map(tokenizer.encoded_length, strings.to_pylist())))
 
 
@@ -84,6 +90,13 @@ def _load(tokenizer_file: str) -> ByteLevelTokenizer:
     return ByteLevelTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
 
 
+def _merge_levels(cores: int) -> Iterator[int]:
+    """The tasks on each level of the tree: one per core at first, and a single one in the end."""
+    yield (tasks := cores)
+    while tasks > 1:
+        yield (tasks := math.ceil(tasks / SKETCHES_PER_MERGE))
+
+
 def _merge_sketches(one: pa.Table, other: pa.Table, entries: int) -> pa.Table:
     """Add the counts, then take the same amount from each until at most `entries` are left."""
     both = pa.concat_tables([one, other])
