@@ -166,7 +166,12 @@ def _features(words: Column | str, among: list[str] | None = None) -> Column:
 
 
 def _with_features(rows: DataFrame, among: list[str] | None = None) -> DataFrame:
-    worded = compute_once(rows, words=F.array_distinct(_words()))
+    """Add `features`. Words that begin like none of those in `among` are never stemmed."""
+    words, shortest = _words(), min(STEM_LENGTHS)
+    if among is not None:
+        beginnings = sorted({name.removesuffix("-")[:shortest] for name in among})
+        words = F.filter(words, lambda word: word.substr(1, shortest).isin(beginnings))
+    worded = compute_once(rows, words=F.array_distinct(words))
     return compute_once(worded, features=_features("words", among))
 
 
