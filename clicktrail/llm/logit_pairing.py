@@ -4,11 +4,12 @@ The loss is the examples' log loss, an elastic net on the weights, and the squar
 logit between each sentence and its counterfactual. It is minimized by coordinate descent.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_SWEEPS = 60
 TOLERANCE = 1e-3
@@ -16,12 +17,12 @@ TOLERANCE = 1e-3
 FULL_SWEEP_EVERY = 10
 
 
-class Example(NamedTuple):
-    """A set of feature numbers, its label, and how many texts have both."""
+class Examples(NamedTuple):
+    """Lists of feature numbers, the label of each, and how many texts have both."""
 
-    features: Sequence[int]
-    label: int
-    weight: float
+    features: pa.ChunkedArray
+    labels: np.ndarray
+    counts: np.ndarray
 
 
 class Swap(NamedTuple):
@@ -33,17 +34,16 @@ class Swap(NamedTuple):
 
 
 def fit_paired_logits(
-    examples: Sequence[Example], swaps: Sequence[Swap], features: int, l1: float, l2: float
+    examples: Examples, swaps: Sequence[Swap], features: int, l1: float, l2: float
 ) -> tuple[np.ndarray, float]:
     """The weight of each feature, and the bias. Features with low numbers are tried first."""
-    labels = np.array([example.label for example in examples], float)
-    masses = np.array([example.weight for example in examples], float)
+    labels, masses = examples.labels.astype(float), examples.counts.astype(float)
     penalties = np.array([swap.weight for swap in swaps], float)
-    bias = features
-    holders = _rows_by_feature([*example.features, bias] for example in examples)
-    losers = _rows_by_feature(swap.lost for swap in swaps)
-    gainers = _rows_by_feature(swap.gained for swap in swaps)
-    weights, logits, changes = np.zeros(features + 1), np.zeros(len(examples)), np.zeros(len(swaps))
+    bias, lists = features, pa.list_(pa.int32())
+    holders = [*_rows_by_feature(examples.features, features), np.arange(len(labels))]
+    losers = _rows_by_feature(pa.array([swap.lost for swap in swaps], lists), features + 1)
+    gainers = _rows_by_feature(pa.array([swap.gained for swap in swaps], lists), features + 1)
+    weights, logits, changes = np.zeros(features + 1), np.zeros(len(labels)), np.zeros(len(swaps))
 
     def improve(feature: int) -> float:
         """Take a Newton step of bounded length, shrunk towards zero, and return its length."""
@@ -72,9 +72,8 @@ def fit_paired_logits(
     return weights[:features], float(weights[bias])
 
 
-def _rows_by_feature(rows: Iterable[Sequence[int]]) -> dict[int, np.ndarray]:
-    lists = defaultdict(list)
-    for row, features in enumerate(rows):
-        for feature in features:
-            lists[feature].append(row)
-    return defaultdict(lambda: np.empty(0, int), {f: np.array(rows) for f, rows in lists.items()})
+def _rows_by_feature(lists: pa.Array | pa.ChunkedArray, features: int) -> list[np.ndarray]:
+    """For each feature number, the places of the lists that hold it."""
+    numbers = pc.list_flatten(lists).to_numpy()
+    rows = pc.list_parent_indices(lists).cast(pa.int32()).to_numpy()[numbers.argsort(kind="stable")]
+    return np.split(rows, np.bincount(numbers, minlength=features).cumsum())[:-1]

@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.frames import compute_once, restore, set_aside, store
-from clicktrail.llm.logit_pairing import Example, Swap, fit_paired_logits
+from clicktrail.llm.logit_pairing import Examples, Swap, fit_paired_logits
 from clicktrail.llm.text import whole_text
 
 # Names of groups of people. The words of one line can stand for each other in a sentence.
@@ -79,25 +80,19 @@ def fit_toxicity(
     """
     sample = store(_sample(docs, labels, training.max_examples))
     features = _with_features(sample).select("row", "toxic", F.explode("features").alias("feature"))
-    evidence = store(_evidence(features, sample, training.min_evidence))
-    names = [row.feature for row in evidence.orderBy(F.desc("evidence"), "feature").collect()]
-
-    # The sample bounds both the features that are broadcast and the examples that are collected.
-    present = features.join(F.broadcast(evidence), "feature", "semi").groupBy("row")
-    lists = present.agg(F.sort_array(F.collect_list("feature")).alias("features"))
-    examples = sample.join(lists, "row", "left").groupBy("features", "toxic").count()
+    evidence = _evidence(features, sample, training.min_evidence).toArrow()
+    telling = evidence.sort_by([("evidence", "descending"), ("feature", "ascending")])["feature"]
     swaps = sorted(_feature_swaps(sample, training.identity_terms).collect())
 
+    names = telling.to_pylist()
     names += sorted({name for swap in swaps for name in swap.lost + swap.gained} - set(names))
     numbers = {name: number for number, name in enumerate(names)}
 
-    def numbered(some: list[str] | None) -> list[int]:
-        return [numbers[name] for name in some or ()]
+    def numbered(some: list[str]) -> list[int]:
+        return [numbers[name] for name in some]
 
-    # An empty text is harmless. That also gives the bias a direction when there are no labels.
-    harmless = Example([], 0, 1)
     weights, bias = fit_paired_logits(
-        sorted([harmless, *(Example(numbered(f), y, n) for f, y, n in examples.collect())]),
+        _examples(sample, features, telling),
         [Swap(numbered(a), numbered(b), n * training.counterfactual_weight) for a, b, n in swaps],
         len(names),
         training.l1,
@@ -183,6 +178,23 @@ def _evidence(features: DataFrame, sample: DataFrame, min_evidence: float) -> Da
     return features.groupBy("feature").agg(evidence).where(F.col("evidence") >= min_evidence)
 
 
+def _examples(sample: DataFrame, features: DataFrame, telling: pa.ChunkedArray) -> Examples:
+    """The sample as sets of places in `telling`, at four bytes each and in a fixed order.
+
+    The sample bounds both the features that are broadcast and the examples that are collected.
+    """
+    spark, places = sample.sparkSession, pa.array(range(len(telling)), pa.int32())
+    numbers = spark.createDataFrame(pa.table({"feature": telling, "number": places}))
+    present = features.join(F.broadcast(numbers), "feature").groupBy("row")
+    lists = present.agg(F.sort_array(F.collect_list("number")).alias("features"))
+    # An empty text is harmless. That also gives the bias a direction when there are no labels.
+    harmless = spark.range(1).select(F.lit(None), F.lit(0))
+    labelled = sample.join(lists, "row", "left").select("features", "toxic").union(harmless)
+    distinct = labelled.groupBy("features", "toxic").count()
+    table = distinct.withColumn("order", F.xxhash64("features", "toxic")).toArrow().sort_by("order")
+    return Examples(table["features"], table["toxic"].to_numpy(), table["count"].to_numpy())
+
+
 def _feature_swaps(sample: DataFrame, identity_terms: Sequence[str]) -> DataFrame:
     """The distinct ways in which a counterfactual changes a sentence's features, weighted."""
     pairs = counterfactuals(sample, identity_terms)
