@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from itertools import permutations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.frames import compute_once, restore, set_aside, store
 from clicktrail.llm.logit_pairing import Examples, Swap, fit_paired_logits
 from clicktrail.llm.text import whole_text
+from clicktrail.llm.workers import on_batches
 
 # Names of groups of people. The words of one line can stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -79,8 +81,7 @@ def fit_toxicity(
     model finds nothing toxic.
     """
     sample = store(_sample(docs, labels, training.max_examples))
-    features = _with_features(sample).select("row", "toxic", F.explode("features").alias("feature"))
-    evidence = _evidence(features, sample, training.min_evidence).toArrow()
+    evidence = _evidence(sample, training.min_evidence).toArrow()
     telling = evidence.sort_by([("evidence", "descending"), ("feature", "ascending")])["feature"]
     swaps = sorted(_feature_swaps(sample, training.identity_terms).collect())
 
@@ -92,7 +93,7 @@ def fit_toxicity(
         return [numbers[name] for name in some]
 
     weights, bias = fit_paired_logits(
-        _examples(sample, features, telling),
+        _examples(sample, telling),
         [Swap(numbered(a), numbered(b), n * training.counterfactual_weight) for a, b, n in swaps],
         len(names),
         training.l1,
@@ -144,8 +145,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    distinct = one_each.select("text", "toxic").distinct()
-    return distinct.withColumn("row", F.monotonically_increasing_id())
+    return one_each.select("text", "toxic").distinct()
 
 
 def _words() -> Column:
@@ -170,26 +170,33 @@ def _with_features(rows: DataFrame, among: list[str] | None = None) -> DataFrame
     return compute_once(worded, features=_features("words", among))
 
 
-def _evidence(features: DataFrame, sample: DataFrame, min_evidence: float) -> DataFrame:
+def _evidence(sample: DataFrame, min_evidence: float) -> DataFrame:
     """The features that toxic texts have more often than chance would give, with their z-score."""
+    features = _with_features(sample).select("toxic", F.explode("features").alias("feature"))
     rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
     spread = F.sqrt(F.count("*") * rate * (1 - rate))
     evidence = F.try_divide(F.sum("toxic") - F.count("*") * rate, spread).alias("evidence")
     return features.groupBy("feature").agg(evidence).where(F.col("evidence") >= min_evidence)
 
 
-def _examples(sample: DataFrame, features: DataFrame, telling: pa.ChunkedArray) -> Examples:
+def _examples(sample: DataFrame, telling: pa.ChunkedArray) -> Examples:
     """The sample as sets of places in `telling`, at four bytes each and in a fixed order.
 
     The sample bounds both the features that are broadcast and the examples that are collected.
     """
-    spark, places = sample.sparkSession, pa.array(range(len(telling)), pa.int32())
-    numbers = spark.createDataFrame(pa.table({"feature": telling, "number": places}))
-    present = features.join(F.broadcast(numbers), "feature").groupBy("row")
-    lists = present.agg(F.sort_array(F.collect_list("number")).alias("features"))
+    spark = sample.sparkSession
+    shared = spark.sparkContext.broadcast(telling.combine_chunks())
+
+    def number_batch(lists: pa.Array) -> pa.Array:
+        places = pc.index_in(lists.flatten(), shared.value)
+        owners = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
+        bounds = pa.array(owners.searchsorted(range(len(lists) + 1)), pa.int32())
+        return pa.ListArray.from_arrays(bounds, places.drop_null())
+
+    numbers = F.sort_array(on_batches(spark, number_batch, "array<int>")("features"))
     # An empty text is harmless. That also gives the bias a direction when there are no labels.
-    harmless = spark.range(1).select(F.lit(None), F.lit(0))
-    labelled = sample.join(lists, "row", "left").select("features", "toxic").union(harmless)
+    harmless = spark.range(1).select(F.array(), F.lit(0))
+    labelled = _with_features(sample).select(numbers.alias("features"), "toxic").union(harmless)
     distinct = labelled.groupBy("features", "toxic").count()
     table = distinct.withColumn("order", F.xxhash64("features", "toxic")).toArrow().sort_by("order")
     return Examples(table["features"], table["toxic"].to_numpy(), table["count"].to_numpy())
