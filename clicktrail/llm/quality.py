@@ -5,8 +5,9 @@ prose, or lack its common words. Both are measured as Jensen-Shannon distances,
 Everything is a built-in expression over one row, so there is no shuffle and no Python worker.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from clicktrail.llm.text import WORD, whole_text, words_of
 
 MARKUP_SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
+START_BITS = 31
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT = ("base_failed", "kept", "nearest_lang", "character_distance", "word_distance")
 
@@ -158,28 +160,14 @@ def _with_histograms(rows: DataFrame) -> DataFrame:
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:
-    words, windows = F.col("words"), F.col("windows")
-
-    def window_at(word: Column, start: Column) -> Column:
-        following = [words[start + step] for step in range(1, WINDOW_WORDS)]
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), start.alias("start"))
-
-    def has_twin(window: Column, rank: Column) -> Column:
-        before, after = (F.get(windows, rank + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
-
     def places(window: Column) -> Column:
         return F.array(*(window["start"] + step for step in range(WINDOW_WORDS)))
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    rows = compute_once(
-        rows,
-        windows=F.sort_array(F.transform(first_words, window_at)),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-    )
-    repeated = F.flatten(F.transform(F.filter(windows, has_twin), places))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    rows = compute_once(_with_likely_repeats(rows), lines=lines)
+    repeated = F.flatten(F.transform(_twins("windows", itemgetter("words")), places))
     counts = {
-        "n_words": F.size(words),
+        "n_words": F.size("words"),
         "n_symbols": F.regexp_count("with_punctuation", F.lit(MARKUP_SYMBOLS)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(repeated)),
@@ -187,19 +175,56 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     return compute_once(rows, **{name: count.cast("long") for name, count in counts.items()})
 
 
+def _with_likely_repeats(rows: DataFrame) -> DataFrame:
+    """Add `windows`: those of `words` whose hash occurs twice, sorted, each with its `start`.
+
+    A hash and a start are packed into one number, as numbers sort far quicker than texts do.
+    """
+    words = F.col("words")
+
+    def following(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(1, WINDOW_WORDS)]
+
+    def packed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, *following(start)), START_BITS).bitwiseOR(start)
+
+    def unpacked(number: Column) -> Column:
+        start = number.bitwiseAND(2**START_BITS - 1).cast("int")
+        text = F.concat_ws(" ", words[start], *following(start))
+        return F.struct(text.alias("words"), start.alias("start"))
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+    # Only generated code sorts numbers unboxed, and a generator's own expressions are interpreted.
+    rows = rows.withColumn("sorted", F.sort_array(F.transform(first_words, packed)))
+    rows = compute_once(rows, numbers=F.col("sorted"))
+    likely = _twins("numbers", lambda number: F.shiftright(number, START_BITS))
+    return compute_once(rows, windows=F.sort_array(F.transform(likely, unpacked)))
+
+
+def _twins(in_order: str, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same `key` as a neighbour."""
+
+    def has_twin(element: Column, rank: Column) -> Column:
+        return key(element).isin(key(F.get(in_order, rank - 1)), key(F.get(in_order, rank + 1)))
+
+    return F.filter(in_order, has_twin)
+
+
 def _with_nearest(rows: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
     """Add `nearest`: the reference whose common words, and all others as one bin, fit best."""
     vocabulary = sorted({word for reference in references for word in reference.words})
-    common, counts = F.col("common"), F.col("counts")
+    common, ends = F.col("common"), F.col("ends")
+
+    def end_of_run(word: Column, rank: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get(common, rank + 1)), rank)
 
-    def entry(word: Column) -> Column:
-        return F.struct(word, F.size(common) - F.size(F.array_remove(common, word)))
+    def entry(end: Column, run: Column) -> Column:
+        return F.struct(common[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
 
     def count(word: Column) -> Column:
-        return F.coalesce(F.try_element_at(counts, word), F.lit(0))
+        return F.coalesce(F.try_element_at("counts", word), F.lit(0))
 
-    def compare(reference: Column) -> Column:
-        listed = F.transform(reference["words"], count)
+    def compare(reference: Column, listed: Column) -> Column:
         bins = F.concat(listed, F.array(F.col("n_tokens") - _total(listed)))
         shares = F.transform(bins, lambda n: n / F.greatest("n_tokens", F.lit(1)))
         return F.struct(
@@ -210,11 +235,12 @@ def _with_nearest(rows: DataFrame, references: Sequence[LanguageReference]) -> D
         )
 
     known = F.filter("tokens", lambda token: token.isin(vocabulary))
-    rows = compute_once(rows, common=known, n_tokens=F.size("tokens").cast("long"))
-    entries = F.transform(F.array_distinct(common), entry)
-    rows = compute_once(rows, counts=F.map_from_entries(entries))
-    fits = F.transform(F.array(*map(_literal, references)), compare)
-    return compute_once(rows, nearest=F.array_min(fits))
+    rows = compute_once(rows, common=F.sort_array(known), n_tokens=F.size("tokens").cast("long"))
+    rows = compute_once(rows, ends=F.array_compact(F.transform(common, end_of_run)))
+    rows = compute_once(rows, counts=F.map_from_entries(F.transform(ends, entry)))
+    languages = F.array(*map(_literal, references))
+    histograms = F.transform(languages["words"], lambda words: F.transform(words, count))
+    return compute_once(rows, nearest=F.array_min(F.zip_with(languages, histograms, compare)))
 
 
 def _literal(reference: LanguageReference) -> Column:
