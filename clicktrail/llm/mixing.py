@@ -125,7 +125,7 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the draw below which documents make up the part of an epoch that is missing."""
     missing = F.col("target") - F.col("epochs") * F.col("source_size")
     everything = F.lit(0).alias("low"), F.lit(2**DRAW_BITS).alias("high")
-    boundaries = targets.select("source", missing.alias("missing"), *everything)
+    boundaries = targets.where(missing > 0).select("source", missing.alias("missing"), *everything)
     for shift in range(DRAW_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         boundaries = store(_refine(draws, boundaries.drop("size"), shift))
         if boundaries.where(F.col("low") < F.col("high")).isEmpty():
