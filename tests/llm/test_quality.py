@@ -55,6 +55,12 @@ def test_counts_equal_brute_force(spark):
     assert sorted(rows.collect()) == expected
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    # Among this many windows, about fifteen pairs agree in the bits of the hash that are sorted.
+    numbers = " ".join(map(str, range(500_000)))
+    assert by_id(assess_quality(documents(spark, [numbers])), "n_repeat_words") == [0]
+
+
 def test_distances_equal_brute_force(spark):
     text, english = prose(1) + " 42 + ÉÉ", BUILT_IN_REFERENCES[0]
     row = assess_quality(documents(spark, [text])).first()
