@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.aggregates import sum_or_zero
 from clicktrail.operators.journeys import JOURNEY, journey_channels
+from clicktrail.operators.relational import sharing_key
 from clicktrail.operators.timeline import with_slice
+from clicktrail.runtime import materialize
 
 # The share that the position-based model gives to the first step, and again to the last.
 END_SHARE = 0.4
@@ -62,46 +64,73 @@ def assists(steps: DataFrame) -> DataFrame:
     )
 
 
-def journey_paths(steps: DataFrame) -> DataFrame:
-    """One row per journey with its `path`: its channels in order, a run of one channel shown once.
+def top_paths(steps: DataFrame, limit: int = 100) -> DataFrame:
+    """The most frequent paths, ranked; equally frequent ones in text order.
 
-    The text is assembled per time slice and then from the slices, so that only the path itself,
-    never the rows of a long journey, comes together in one place.
+    A journey's `path` is its channels in order, a run of one channel shown once. That of a robot
+    can be very long, so journeys are grouped by a 128-bit digest of it. The text is put together
+    only for the winners and what ties with them, each from one of its journeys.
     """
+    stretches = materialize(_path_stretches(steps))
+    figures = {
+        "journeys": F.count("*"),
+        "revenue": F.sum("journey_revenue"),
+        "mean_steps": F.avg("steps"),
+        "mean_seconds": F.avg("seconds_before"),
+    }
+    example = F.min(F.struct(*JOURNEY)).alias("example")
+    by_path = _path_digests(stretches).groupBy("digest")
+    paths = materialize(by_path.agg(example, *(f.alias(name) for name, f in figures.items())))
+    (fewest,) = paths.orderBy(F.desc("journeys")).limit(limit).agg(F.min("journeys")).first()
+    contenders = paths.where(F.col("journeys") >= fewest).select("example.*", *figures)
+
+    examples = sharing_key(stretches, contenders, *JOURNEY).groupBy(JOURNEY)
+    texts = examples.agg(_joined_in_order(F.struct("_slice", "path")))
+    spelled = texts.join(contenders, JOURNEY).select("path", *figures)
+    top = spelled.orderBy(F.desc("journeys"), "path").limit(limit)
+    entry = F.struct(-F.col("journeys"), F.struct(*top.columns).alias("row"))
+    return (
+        top.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
+        .select(F.posexplode("ranking").alias("position", "entry"))
+        .select((F.col("position") + 1).alias("path_rank"), "entry.row.*")
+    )
+
+
+def _path_stretches(steps: DataFrame) -> DataFrame:
+    """One row per journey and time slice, with that slice's part of the `path`."""
     ends_run = ~F.col("channel").eqNullSafe(F.col("next_channel"))
     link = F.struct("start_second", "session_key", F.col("channel").alias("path"))
-    maxima = [F.max(name).alias(name) for name in ("seconds_before", "journey_revenue")]
     return (
         with_slice(steps, "start_second")
         .groupBy(*JOURNEY, "_slice")
-        .agg(_joined_in_order(F.when(ends_run, link)), F.count("*").alias("steps"), *maxima)
-        .groupBy(JOURNEY)
-        .agg(_joined_in_order(F.struct("_slice", "path")), F.sum("steps").alias("steps"), *maxima)
+        .agg(_joined_in_order(F.when(ends_run, link)), F.count("*").alias("steps"), *_maxima())
     )
 
 
-def top_paths(steps: DataFrame, limit: int = 100) -> DataFrame:
-    """The most frequent `journey_paths`, ranked; equally frequent ones in text order."""
-    top = (
-        journey_paths(steps)
-        .groupBy("path")
-        .agg(
-            F.count("*").alias("journeys"),
-            F.sum("journey_revenue").alias("revenue"),
-            F.avg("steps").alias("mean_steps"),
-            F.avg("seconds_before").alias("mean_seconds"),
+def _path_digests(stretches: DataFrame) -> DataFrame:
+    """One row per journey, with a `digest` that depends on nothing but the text of its path."""
+    # A label may itself hold the separator, so the pieces are cut from the text.
+    pieces = F.split(F.concat(F.lit(" "), "path", F.lit(" ")), PATH_SEPARATOR.strip())
+    count = F.array_size(pieces)
+    before = F.sum(count).over(Window.partitionBy(JOURNEY).orderBy("_slice")) - count
+
+    def half(seed: int) -> Column:
+        hashes = F.transform(
+            "pieces", lambda piece, place: F.xxhash64(F.lit(seed), F.col("before") + place, piece)
         )
-        .orderBy(F.desc("journeys"), "path")
-        .limit(limit)
-    )
-    entry = F.struct(-F.col("journeys"), F.struct(*top.columns).alias("row"))
+        return F.bit_xor(F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
+
     return (
-        top.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
-        .select(F.posexplode("ranking").alias("position", "entry"))
-        .select((F.col("position") + 1).alias("path_rank"), "entry.row.*")
+        stretches.withColumns({"pieces": pieces, "before": before})
+        .groupBy(JOURNEY)
+        .agg(F.struct(half(0), half(1)).alias("digest"), F.sum("steps").alias("steps"), *_maxima())
     )
 
 
+def _maxima() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("seconds_before", "journey_revenue")]
+
+
 def _joined_in_order(piece: Column) -> Column:
     """Join the `path` fields of some structs in their order; null if there are none."""
     text = F.array_join(F.sort_array(F.collect_list(piece))["path"], PATH_SEPARATOR)

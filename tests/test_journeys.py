@@ -51,6 +51,27 @@ def test_a_path_shows_a_run_of_one_channel_once(sessions):
     assert tuple(top) == (1, f"{A} > {B} > {DIRECT}", 1, 150.0, 4.0, 21.0 * DAY)
 
 
+def test_paths_are_equal_if_their_texts_are_and_ties_go_by_text(spark):
+    visits = {
+        "in one slice": [(0, A), (1, B)],
+        "days apart": [(0, A), (DAY, B)],
+        "in one label": [(0, f"{A} > {B}")],
+        "reversed": [(0, B), (1, A)],
+        "short": [(0, A)],
+    }
+    rows = [purchase(T + 2 * DAY, T + 2 * DAY, device=device) for device in visits]
+    for device, touches in visits.items():
+        for delay, label in touches:
+            tags = dict(zip(("manual_source", "manual_medium"), label.split(" / ", 1)))
+            rows.append(visit(T + delay, device=device, collected=tags))
+    steps = journey_steps(session_totals(labelled_events(treated(spark, rows))))
+    assert values(multi_touch.top_paths(steps, limit=2), "path", "journeys", by="path_rank") == [
+        (f"{A} > {B} > {DIRECT}", 3),
+        (f"{A} > {DIRECT}", 1),
+    ]
+    assert multi_touch.top_paths(steps.limit(0)).isEmpty()
+
+
 def test_the_funnel_needs_its_steps_in_order(spark):
     view, cart, checkout, buy = shopping.FUNNEL_EVENTS
     orders = {
