@@ -8,7 +8,7 @@ lookback earlier. Inherited labels are not passed on. Without a donor the sessio
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.columns import DEVICE, SESSION
@@ -38,6 +38,14 @@ class Credit(NamedTuple):
     basis: Column
     second: Column
 
+    def columns(self, suffix: str = "") -> list[Column]:
+        """The credit as it is reported, under names that end in `suffix`."""
+        return [
+            or_direct(self.touch).alias(f"session_attribution{suffix}"),
+            self.basis.alias(f"basis{suffix}"),
+            self.second.alias(f"session_attribution_date{suffix}"),
+        ]
+
 
 def find_donors(sessions: DataFrame, identity: str, also: Sequence[str] = ()) -> DataFrame:
     """Add `donor`: the identity's latest touched session that started earlier, however long ago.
@@ -55,9 +63,30 @@ def find_donors(sessions: DataFrame, identity: str, also: Sequence[str] = ()) ->
     return timeline.scan(scattered, donors).drop("_stranger")
 
 
-def last_click_credit(lookback_days: Column | int = LOOKBACK_DAYS) -> Credit:
+def find_device_and_user_donors(sessions: DataFrame) -> DataFrame:
+    """Add the device's `donor` and the `user_donor`, in one scan rather than two `find_donors`.
+
+    A signed-in session sends a narrow twin along its user's timeline, and meets it again at the
+    end. Anonymous sessions cost the second lookback nothing.
+    """
+    twin, place = F.col("_twin"), [*SESSION, "event_date"]
+    copies = F.when(F.isnotnull("user_id"), F.lit([False, True])).otherwise(F.lit([False]))
+    on_both = {*place, "start_second", "last_touch"}
+    twinned = sessions.withColumn("_twin", F.explode(copies)).select(
+        *(c if c in on_both else F.when(~twin, F.col(c)).alias(c) for c in sessions.columns),
+        twin,
+        F.when(twin, F.col("user_id")).otherwise(F.col(DEVICE)).alias("_identity"),
+    )
+    offer = F.when(F.isnotnull("last_touch"), F.struct("start_second", "last_touch"))
+    timeline = Timeline(["_identity", "_twin"], "start_second", SESSION)
+    scanned = timeline.scan(twinned, {"donor": running_max(offer, Reach.EARLIER_TIMES)})
+    from_twin = F.max(F.when(twin, F.col("donor"))).over(Window.partitionBy(place))
+    return scanned.withColumn("user_donor", from_twin).where(~twin).drop("_twin", "_identity")
+
+
+def last_click_credit(lookback_days: Column | int = LOOKBACK_DAYS, donor: str = "donor") -> Credit:
     """The credit of sessions that went through `find_donors`."""
-    start, donor_start = F.col("start_second"), F.col("donor.start_second")
+    start, donor_start = F.col("start_second"), F.col(f"{donor}.start_second")
     enters = F.isnotnull("entry_touch")
     inherits = start - donor_start <= lookback_days * SECONDS_PER_DAY
 
@@ -65,7 +94,7 @@ def last_click_credit(lookback_days: Column | int = LOOKBACK_DAYS) -> Credit:
         return F.when(enters, on_entry).when(inherits, if_inherited)
 
     return Credit(
-        touch=choose(F.col("entry_touch"), F.col("donor.last_touch")),
+        touch=choose(F.col("entry_touch"), F.col(f"{donor}.last_touch")),
         basis=choose("entry", "inherited").otherwise("default"),
         second=choose(start, donor_start),
     )
@@ -73,24 +102,21 @@ def last_click_credit(lookback_days: Column | int = LOOKBACK_DAYS) -> Credit:
 
 def device_last_click(sessions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Add the device's last click: `session_attribution`, `basis` and the time stamp."""
-    credit = last_click_credit(lookback_days)
-    return find_donors(sessions, DEVICE).select(
-        *sessions.columns,
-        or_direct(credit.touch).alias("session_attribution"),
-        credit.basis.alias("basis"),
-        credit.second.alias("session_attribution_date"),
-    )
+    by_device = last_click_credit(lookback_days).columns()
+    return find_donors(sessions, DEVICE).select(*sessions.columns, *by_device)
 
 
 def user_last_click(sessions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Add the signed-in user's last click on any device, in columns that end in `_user_id`."""
-    credit = last_click_credit(lookback_days)
-    return find_donors(sessions, "user_id").select(
-        *sessions.columns,
-        or_direct(credit.touch).alias("session_attribution_user_id"),
-        credit.basis.alias("basis_user_id"),
-        credit.second.alias("session_attribution_date_user_id"),
-    )
+    by_user = last_click_credit(lookback_days).columns("_user_id")
+    return find_donors(sessions, "user_id").select(*sessions.columns, *by_user)
+
+
+def both_last_clicks(sessions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """What `device_last_click` and then `user_last_click` give, in four shuffles instead of six."""
+    by_device = last_click_credit(lookback_days).columns()
+    by_user = last_click_credit(lookback_days, "user_donor").columns("_user_id")
+    return find_device_and_user_donors(sessions).select(*sessions.columns, *by_device, *by_user)
 
 
 def cut_at_hyphen(sessions: DataFrame, *labels: str) -> DataFrame:

@@ -102,10 +102,8 @@ def measure_sessions(
 
 def credit_sessions(sessions: DataFrame, rules: Rules) -> DataFrame:
     """Add the device's last click and, if the rules blend, the user's and the blend of the two."""
-    credited = last_click.device_last_click(sessions, rules.lookback_days)
-    if rules.blend_users:
-        credited = last_click.user_last_click(credited, rules.lookback_days)
-    return combine_credits(credited, rules)
+    credit = last_click.both_last_clicks if rules.blend_users else last_click.device_last_click
+    return combine_credits(credit(sessions, rules.lookback_days), rules)
 
 
 def combine_credits(credited: DataFrame, rules: Rules) -> DataFrame:

@@ -246,8 +246,7 @@ def _usable_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_both_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    by_device = last_click.device_last_click(inputs.sessions(spark, data_dir))
-    return last_click.user_last_click(by_device)
+    return last_click.both_last_clicks(inputs.sessions(spark, data_dir))
 
 
 def _web_events(spark: SparkSession, data_dir: str, dates: DateRange) -> DataFrame:

@@ -45,14 +45,18 @@ def sessions_of(spark, rows):
     return session_totals(labelled_events(treated(spark, rows)))
 
 
-@pytest.fixture(scope="module")
-def last_sessions(spark):
+def one_after_the_other(sessions):
+    return last_click.user_last_click(last_click.device_last_click(sessions))
+
+
+@pytest.fixture(scope="module", params=[one_after_the_other, last_click.both_last_clicks])
+def last_sessions(request, spark):
     rows = [
         row | {ids: row[ids] and f"{name}:{row[ids]}" for ids in ("user_pseudo_id", "user_id")}
         for name, (events, _) in CASES.items()
         for row in events
     ]
-    credited = last_click.user_last_click(last_click.device_last_click(sessions_of(spark, rows)))
+    credited = request.param(sessions_of(spark, rows))
     in_order = last_click.blend_identities(credited).orderBy("start_second", "session_key")
     return {row.user_pseudo_id.partition(":")[0]: row for row in in_order.collect()}
 
@@ -70,6 +74,18 @@ def test_an_event_without_a_device_gives_its_user_no_touch(spark):
     assert values(credited, "session_attribution_user_id", by="start_second") == [DIRECT]
 
 
+def test_a_user_and_a_device_of_the_same_name_have_separate_timelines(spark):
+    rows = [
+        visit(T, A, device="x"),
+        visit(T + 1, device="other", user="x"),
+        visit(T + 2, B, device="other", user="x"),
+        visit(T + 3, device="x", user="x"),
+    ]
+    credited = last_click.both_last_clicks(sessions_of(spark, rows))
+    labels = "session_attribution", "session_attribution_user_id"
+    assert values(credited, *labels, by="start_second") == [(A, A), (DIRECT,) * 2, (B, B), (A, B)]
+
+
 @pytest.mark.parametrize(
     ("native", "computed", "expected"),
     [

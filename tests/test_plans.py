@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import DEVICE_DAILY, DateRange, channel_report
 from clicktrail.jobs.treated_table import TreatedTable
-from clicktrail.operators.last_click import device_last_click, user_last_click
+from clicktrail.operators.last_click import both_last_clicks, device_last_click, user_last_click
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.sessions import summarize_sessions
 from clicktrail.queries import analyses, events, maintenance, reports, reports_sql, sessions
@@ -135,7 +135,13 @@ def test_reports_prune_the_treated_table_by_date(spark, tmp_path, explained):
     assert ">= 2025-12-01" in money
 
 
-def test_no_shuffle_is_skewed_by_a_hot_device_session_user_or_event(spark, configure):
+@pytest.mark.parametrize(
+    ("credit", "expected_shuffles"),
+    [(lambda rows: user_last_click(device_last_click(rows)), 11), (both_last_clicks, 9)],
+)
+def test_no_shuffle_is_skewed_by_a_hot_device_session_user_or_event(
+    spark, configure, credit, expected_shuffles
+):
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     # On a single day, one device has a third of the events, mostly in one session or without id.
@@ -151,9 +157,9 @@ def test_no_shuffle_is_skewed_by_a_hot_device_session_user_or_event(spark, confi
         "'WEB' AS platform",
         "'c / d' AS ga_session_attr",
     )
-    credited = user_last_click(device_last_click(summarize_sessions(labelled)))
+    credited = credit(summarize_sessions(labelled))
     shuffles = run_shuffles(credited.select("basis", "basis_user_id")).values()
-    assert len(shuffles) == 11
+    assert len(shuffles) == expected_shuffles
     assert max(max(sizes) / sum(sizes) for sizes in shuffles) < 3 / 32
 
 
