@@ -4,8 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 # What each class of characters matches. White space and `symbol`, the rest, complete them.
+# Java tests the members of a class in nested pairs, so the rarer letters are bracketed together.
 CHARACTER_PATTERNS = {
-    "lower": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
+    "lower": r"[\p{Ll}[\p{Lo}\p{Lm}\p{M}]]+",
     "upper": r"[\p{Lu}\p{Lt}]+",
     "digit": r"\p{N}+",
     "punctuation": r"[.,;:!?'\"()¿¡…„。、，\p{Pd}\p{Pi}\p{Pf}]+",

@@ -5,6 +5,7 @@ prose, or lack its common words. Both are measured as Jensen-Shannon distances,
 Everything is a built-in expression over one row, so there is no shuffle and no Python worker.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -106,11 +107,13 @@ def fit_references(trusted: DataFrame, words: int = 20) -> list[LanguageReferenc
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
     """The distance between two arrays of shares that each add up to 1."""
 
-    def divergence(p: Column, q: Column) -> Column:
-        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
+    def overlap(p: Column, q: Column) -> Column:
+        shared = p * F.log1p(q / p) + q * F.log1p(p / q)
+        return F.when((p > 0) & (q > 0), shared).otherwise(0.0)
 
-    terms = F.zip_with(one, other, lambda p, q: divergence(p, q) + divergence(q, p))
-    return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
+    # The divergence is one bit less the overlap, to which the many empty bins add nothing.
+    overlaps = F.array_remove(F.zip_with(one, other, overlap), 0.0)
+    return F.sqrt(F.greatest(1 - _total(overlaps) / math.log(4), F.lit(0.0)))
 
 
 def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -165,7 +168,7 @@ def _with_counts(rows: DataFrame) -> DataFrame:
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = compute_once(_with_likely_repeats(rows), lines=lines)
-    repeated = F.flatten(F.transform(_twins("windows", itemgetter("words")), places))
+    repeated = F.flatten(F.transform(_twins(F.col("windows"), itemgetter("words")), places))
     counts = {
         "n_words": F.size("words"),
         "n_symbols": F.regexp_count("with_punctuation", F.lit(MARKUP_SYMBOLS)),
@@ -182,32 +185,42 @@ def _with_likely_repeats(rows: DataFrame) -> DataFrame:
     """
     words = F.col("words")
 
-    def following(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(1, WINDOW_WORDS)]
+    def run_of(length: int, start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, length))]
 
-    def packed(word: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word, *following(start)), START_BITS).bitwiseOR(start)
+    def packed(last_word: Column, start: Column) -> Column:
+        hashed = F.xxhash64(*run_of(WINDOW_WORDS - 1, start), last_word)
+        return F.shiftleft(hashed, START_BITS).bitwiseOR(start)
 
     def unpacked(number: Column) -> Column:
         start = number.bitwiseAND(2**START_BITS - 1).cast("int")
-        text = F.concat_ws(" ", words[start], *following(start))
+        text = F.concat_ws(" ", *run_of(WINDOW_WORDS, start))
         return F.struct(text.alias("words"), start.alias("start"))
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+    last_words = _after(WINDOW_WORDS - 1, words)
     # Only generated code sorts numbers unboxed, and a generator's own expressions are interpreted.
-    rows = rows.withColumn("sorted", F.sort_array(F.transform(first_words, packed)))
+    rows = rows.withColumn("sorted", F.sort_array(F.transform(last_words, packed)))
     rows = compute_once(rows, numbers=F.col("sorted"))
-    likely = _twins("numbers", lambda number: F.shiftright(number, START_BITS))
+    likely = _twins(F.col("numbers"), lambda number: F.shiftright(number, START_BITS))
     return compute_once(rows, windows=F.sort_array(F.transform(likely, unpacked)))
 
 
-def _twins(in_order: str, key: Callable[[Column], Column]) -> Column:
-    """The elements of a sorted array that have the same `key` as a neighbour."""
+def _twins(in_order: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same `key` as a neighbour, in any order."""
 
-    def has_twin(element: Column, rank: Column) -> Column:
-        return key(element).isin(key(F.get(in_order, rank - 1)), key(F.get(in_order, rank + 1)))
+    def rank_if_twins(successor: Column, rank: Column) -> Column:
+        return F.when(key(in_order[rank]) == key(successor), rank).otherwise(-1)
 
-    return F.filter(in_order, has_twin)
+    def pair(rank: Column) -> Column:
+        return F.array(rank, rank + 1)
+
+    firsts = F.array_remove(F.transform(_after(1, in_order), rank_if_twins), -1)
+    ranks = F.array_distinct(F.flatten(F.transform(firsts, pair)))
+    return F.transform(ranks, lambda rank: in_order[rank])
+
+
+def _after(count: int, elements: Column) -> Column:
+    return F.slice(elements, count + 1, F.greatest(F.size(elements) - count, F.lit(0)))
 
 
 def _with_nearest(rows: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
@@ -219,14 +232,14 @@ def _with_nearest(rows: DataFrame, references: Sequence[LanguageReference]) -> D
         return F.when(~word.eqNullSafe(F.get(common, rank + 1)), rank)
 
     def entry(end: Column, run: Column) -> Column:
-        return F.struct(common[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+        count = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+        return F.struct(common[end], count / F.col("n_tokens"))
 
-    def count(word: Column) -> Column:
-        return F.coalesce(F.try_element_at("counts", word), F.lit(0))
+    def share(word: Column) -> Column:
+        return F.coalesce(F.try_element_at("shares", word), F.lit(0.0))
 
     def compare(reference: Column, listed: Column) -> Column:
-        bins = F.concat(listed, F.array(F.col("n_tokens") - _total(listed)))
-        shares = F.transform(bins, lambda n: n / F.greatest("n_tokens", F.lit(1)))
+        shares = F.concat(listed, F.array(1 - _total(F.array_remove(listed, 0.0))))
         return F.struct(
             jensen_shannon_distance(shares, reference["shares"]).alias("distance"),
             reference["lang"].alias("lang"),
@@ -237,9 +250,9 @@ def _with_nearest(rows: DataFrame, references: Sequence[LanguageReference]) -> D
     known = F.filter("tokens", lambda token: token.isin(vocabulary))
     rows = compute_once(rows, common=F.sort_array(known), n_tokens=F.size("tokens").cast("long"))
     rows = compute_once(rows, ends=F.array_compact(F.transform(common, end_of_run)))
-    rows = compute_once(rows, counts=F.map_from_entries(F.transform(ends, entry)))
+    rows = compute_once(rows, shares=F.map_from_entries(F.transform(ends, entry)))
     languages = F.array(*map(_literal, references))
-    histograms = F.transform(languages["words"], lambda words: F.transform(words, count))
+    histograms = F.transform(languages["words"], lambda words: F.transform(words, share))
     return compute_once(rows, nearest=F.array_min(F.zip_with(languages, histograms, compare)))
 
 

@@ -65,7 +65,8 @@ def test_distances_equal_brute_force(spark):
     text, english = prose(1) + " 42 + ÉÉ", BUILT_IN_REFERENCES[0]
     row = assess_quality(documents(spark, [text])).first()
 
-    classes = [len("".join(regex.findall(p, text))) for p in (" ", *CHARACTER_PATTERNS.values())]
+    patterns = " ", *CHARACTER_PATTERNS.values()
+    classes = [len("".join(regex.findall(pattern, text, regex.V1))) for pattern in patterns]
     by_characters = distance([*classes, len(text) - sum(classes)], [*english.characters.values()])
     tokens, shares = regex.findall(r"\p{L}+", text.lower()), [*english.words.values()]
     common = list(map(tokens.count, english.words))
