@@ -40,17 +40,20 @@ def channel_reports(
 ) -> dict[str, DataFrame]:
     """The `channel_report` under each of several named rules.
 
-    Rules with the same `session_settings` share one pass over the events.
+    Rules with the same `session_settings` share one pass over the events, which labels them once
+    for each of their `touch_settings`.
     """
     families, reports = defaultdict(dict), {}
     for name, rules in variants.items():
         families[rules.session_settings][name] = rules
     for family in families.values():
-        first, *others = family.values()
+        labellings = {rules.touch_settings: rules for rules in family.values()}
+        first, *others = labellings.values()
         events = report_input(treated, dates, first)
         sessions = measure_sessions(events, first, dates, others)
-        sessions = materialize(sessions) if others else sessions
-        for number, (name, rules) in enumerate(family.items()):
+        sessions = materialize(sessions) if len(family) > 1 else sessions
+        for name, rules in family.items():
+            number = list(labellings).index(rules.touch_settings)
             own = {touch: F.col(f"{touch}_{number}") for touch in touch_measures() if number}
             rows = _attribute(sessions.withColumns(own), events, dates, rules)
             reports[name] = report_totals(rows, rules)

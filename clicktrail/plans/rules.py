@@ -75,6 +75,11 @@ class Rules:
         seen = self.input_platform, self.warm_up_days
         return *seen, self.repair_tolerance, self.metrics_on_repaired_key
 
+    @property
+    def touch_settings(self) -> tuple:
+        """Rules that agree in these give every event the same label."""
+        return self.label_touches, self.sentinel
+
     def but(self, **changes) -> "Rules":
         return replace(self, **changes)
 
