@@ -1,4 +1,4 @@
-"""Attributed sessions broken down by campaign, period, segment, landing page, cohort and person."""
+"""Attributed sessions by campaign, period, segment, landing page, visit kind, cohort and person."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from clicktrail.functions.aggregates import Measure, earliest
 from clicktrail.functions.dates import week_start
 from clicktrail.functions.labels import channel_label, or_direct, or_unknown
 from clicktrail.functions.urls import without_query
-from clicktrail.operators.relational import look_up
 from clicktrail.operators.last_click import find_donors, last_click_credit
+from clicktrail.operators.relational import look_up
 from clicktrail.plans.session_facts import (
     labelled_events,
     sales_totals,
@@ -17,6 +17,7 @@ from clicktrail.plans.session_facts import (
     session_facts,
     session_totals,
 )
+from clicktrail.runtime import materialize
 
 
 def by_campaign_and_keyword(treated: DataFrame) -> DataFrame:
@@ -111,6 +112,38 @@ def by_landing_page(treated: DataFrame) -> DataFrame:
     )
 
 
+def by_visit_kind(treated: DataFrame) -> DataFrame:
+    """Daily totals by channel, the `basis` of its credit, and `visit_kind`.
+
+    A session's number is the least positive one that its events were exported with. It is `new` at
+    1, and `unnumbered` without any. Otherwise it is `returning` if the device's previous visit is
+    in the export and started no later. If not it is `returning_unseen`: that visit's touches are
+    missing, so the credit may be wrong.
+    """
+    exported, number = F.col("ep_ga_session_number"), F.col("number")
+    facts = session_facts(treated, number=Measure(F.min, F.when(exported > 0, exported)))
+    cell = ["event_date", "channel", "basis"]
+    visits = materialize(
+        facts.select(*cell, DEVICE, number, "start_second", "purchases", "revenue")
+    )
+    starts = (
+        visits.where(number.isNotNull())
+        .groupBy(DEVICE, number.alias("previous"))
+        .agg(F.min("start_second").alias("previous_start"))
+    )
+    kind = (
+        F.when(number.isNull(), "unnumbered")
+        .when(number == 1, "new")
+        .when(F.col("previous_start") <= F.col("start_second"), "returning")
+        .otherwise("returning_unseen")
+    )
+    return (
+        look_up(visits.withColumn("previous", number - 1), starts, DEVICE, "previous")
+        .groupBy(*cell, kind.alias("visit_kind"))
+        .agg(session_count(), _device_count(), *sales_totals())
+    )
+
+
 def by_acquisition_cohort(treated: DataFrame) -> DataFrame:
     """Weekly retention and revenue of devices, by their first week and first-user channel."""
     label = channel_label("first_user_source", "first_user_medium")

@@ -1,10 +1,10 @@
 """Tracked purchases set against the back office's orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
-from clicktrail.functions.aggregates import sum_or_zero
+from clicktrail.functions.aggregates import Measure, sum_or_zero
 from clicktrail.functions.purchases import amounts_differ, is_purchase
 from clicktrail.operators.metrics import tracked_purchases
 from clicktrail.operators.repair import repair_chosen
@@ -46,16 +46,27 @@ def reconcile_orders(orders: DataFrame, treated: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue(orders: DataFrame, treated: DataFrame) -> DataFrame:
-    """Gross and net totals of `current_orders` by the channel of their first purchase event."""
-    first_sales = (
-        repair_chosen(treated, is_purchase(), ["ec_transaction_id"])
+def is_lost() -> Column:
+    return F.col("order_status").isin(*LOST_STATUSES)
+
+
+def first_purchases(treated: DataFrame, **measures: Measure) -> DataFrame:
+    """Per `transaction_id`, the time, session and `measures` of its earliest purchase event.
+
+    Ties go to the least device, then the least session key, then the least measures.
+    """
+    return (
+        repair_chosen(treated, is_purchase(), ["ec_transaction_id"], **measures)
         .groupBy(F.col("ec_transaction_id").alias("transaction_id"))
-        .agg(F.min(F.struct("event_timestamp", *SESSION)).alias("first"))
+        .agg(F.min(F.struct("event_timestamp", *SESSION, *measures)).alias("first"))
         .select("transaction_id", "first.*")
     )
-    channels = first_sales.join(session_facts(treated), SESSION).select("transaction_id", "channel")
-    lost = F.col("order_status").isin(*LOST_STATUSES)
+
+
+def net_revenue(orders: DataFrame, treated: DataFrame) -> DataFrame:
+    """Gross and net totals of `current_orders` by the channel of their first purchase event."""
+    sales = first_purchases(treated).join(session_facts(treated), SESSION)
+    channels, lost = sales.select("transaction_id", "channel"), is_lost()
     return (
         orders.join(channels, "transaction_id", "left")
         .groupBy(F.coalesce("channel", F.lit(UNTRACKED)).alias("channel"))

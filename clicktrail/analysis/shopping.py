@@ -1,14 +1,15 @@
-"""What happens inside sessions: the shopping funnel, and credit for on-site promotions."""
+"""What happens inside sessions: the shopping funnel, on-site promotions and site search."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.columns import SESSION
-from clicktrail.functions.aggregates import sum_or_zero, total
+from clicktrail.functions.aggregates import Measure, sum_or_zero, tally, total
 from clicktrail.functions.dates import MICROS_PER_SECOND
 from clicktrail.functions.purchases import is_purchase
+from clicktrail.operators.relational import look_up
 from clicktrail.operators.repair import repair_chosen
-from clicktrail.operators.timeline import Reach, Timeline, running_max, running_min
+from clicktrail.operators.timeline import Reach, Timeline, running_max, running_min, running_sum
 from clicktrail.plans.session_facts import session_count, session_facts
 
 FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
@@ -73,5 +74,57 @@ def promotion_credit(treated: DataFrame) -> DataFrame:
     )
 
 
+def search_outcomes(treated: DataFrame) -> DataFrame:
+    """Searches per channel and term, and the sessions that then searched on, left or bought.
+
+    Any event with a term is a search. Terms are trimmed of spaces and lower-cased. What counts is
+    all that happens strictly after a session's first search for the term, so a purchase counts in
+    full under every term searched before it.
+    """
+    facts = session_facts(treated, last_event=Measure(F.max, F.col("event_timestamp")))
+    return (
+        look_up(_first_searches(treated), facts.select(*SESSION, "channel", "last_event"), *SESSION)
+        .groupBy("channel", "search_term")
+        .agg(
+            F.sum("searches").alias("searches"),
+            session_count(),
+            F.count_if("refined").alias("refined_sessions"),
+            F.count_if(F.col("event_timestamp") == F.col("last_event")).alias("exit_sessions"),
+            F.count_if(F.col("later_purchases") > 0).alias("buying_sessions"),
+            F.sum("later_revenue").alias("revenue"),
+        )
+    )
+
+
+def _first_searches(treated: DataFrame) -> DataFrame:
+    """Per session and term: its `searches`, the time of the first, and what came after that."""
+    term = F.col("search_term")
+    events = repair_chosen(
+        treated.withColumn("search_term", F.nullif(F.lower(F.trim("ep_search_term")), F.lit(""))),
+        term.isNotNull() | is_purchase(),
+        ["search_term"],
+        purchases=tally(is_purchase()),
+        revenue=total(F.when(is_purchase(), F.col("ec_purchase_revenue"))),
+    )
+    # Another term follows exactly if the least or the greatest of the later terms is another.
+    later = {
+        "least_term": running_min(term, Reach.EARLIER_TIMES),
+        "greatest_term": running_max(term, Reach.EARLIER_TIMES),
+        "later_purchases": running_sum(F.col("purchases"), Reach.EARLIER_TIMES),
+        "later_revenue": running_sum(F.col("revenue"), Reach.EARLIER_TIMES),
+    }
+    refined = ((F.col("least_term") != term) | (F.col("greatest_term") != term)).alias("refined")
+    first = F.min(F.struct("event_timestamp", refined, "later_purchases", "later_revenue"))
+    tiebreak = ["search_term", "event_date", "ep_ga_session_id"]
+    return (
+        Timeline(SESSION, "event_timestamp", tiebreak, MICROS_PER_SECOND, backward=True)
+        .scan(events, later)
+        .where(term.isNotNull())
+        .groupBy(*SESSION, term)
+        .agg(F.sum("events").alias("searches"), first.alias("first"))
+        .select(*SESSION, term, "searches", "first.*")
+    )
+
+
 def _time_of(name: str) -> Column:
     return F.when(F.col("event_name") == name, F.col("event_timestamp"))

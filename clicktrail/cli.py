@@ -34,6 +34,10 @@ class OneOf:
             raise argparse.ArgumentTypeError(f"{name!r} is not one of: {', '.join(self._choices)}")
         return self._choices[name]
 
+    def several(self, names: str) -> dict[str, object]:
+        """The entries that a comma-separated list names."""
+        return {name: self(name) for name in names.split(",")}
+
     def described(self) -> str:
         """Each choice with the first line of its docstring."""
         return "\n".join(
@@ -65,6 +69,12 @@ OPTIONS = {
         "yes if each input file holds one shard, which saves a shuffle (default: no)",
     ),
     "rules": (OneOf(PRESETS), f"one of {', '.join(PRESETS)} (default: device_range)"),
+    "reports": (OneOf(PRESETS).several, f"comma-separated, of {', '.join(PRESETS)}"),
+    "sentinel": (str, "filler text for an unknown source or medium (default: Data Not Available)"),
+    "placeholder_transactions": (
+        lambda patterns: [pattern for pattern in patterns.split(",") if pattern],
+        "comma-separated LIKE patterns of invalid transaction ids (default: those of the presets)",
+    ),
     "job": (OneOf(STREAM_JOBS), _LISTED_BELOW),
     "name": (OneOf(QUERIES), _LISTED_BELOW),
 }

@@ -1,13 +1,18 @@
 """The jobs as commands. Each parameter after the session becomes an option of the command line."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktrail.analysis.conversions import click_conversions
+from clicktrail.analysis.orders import current_orders
 from clicktrail.functions.dates import DateRange, compact_day
 from clicktrail.jobs import intake
+from clicktrail.jobs.conversion_upload import write_conversion_upload
 from clicktrail.jobs.last_touch_snapshot import LastTouchSnapshot
 from clicktrail.jobs.order_table import OrderTable
+from clicktrail.jobs.report_suite import Report, publish_reports
 from clicktrail.jobs.report_table import ReportTable, run_night, run_open_nights
 from clicktrail.jobs.session_store import write_session_facts
 from clicktrail.jobs.treated_table import TreatedTable, backfill_shards, read_treated
@@ -120,6 +125,21 @@ def report(
     ReportTable(spark, output, rules).rebuild(events, dates)
 
 
+def publish(
+    spark: SparkSession,
+    treated: str,
+    output: str,
+    first: date,
+    last: date,
+    reports: Mapping[str, Rules],
+    sentinel: str | None = None,
+    placeholder_transactions: Sequence[str] | None = None,
+) -> None:
+    """Store several reports from the treated table at once, each in a folder of its name."""
+    suite = {name: Report(rules, DateRange(first, last)) for name, rules in reports.items()}
+    publish_reports(spark, treated, output, suite, sentinel, placeholder_transactions)
+
+
 def refresh(
     spark: SparkSession,
     data: str,
@@ -164,6 +184,15 @@ def orders(spark: SparkSession, data: str, output: str) -> None:
     OrderTable(spark, output).apply(read_table(spark, data, "order_updates"))
 
 
+def conversions(
+    spark: SparkSession, data: str, treated: str, output: str, lookback_days: int = LOOKBACK_DAYS
+) -> None:
+    """Write the orders to upload to the search ad platform, and those to retract from it."""
+    current = current_orders(read_table(spark, data, "order_updates"))
+    found = click_conversions(current, read_treated(spark, treated), lookback_days)
+    write_conversion_upload(found, output).groupBy("action").count().show()
+
+
 def stream(
     spark: SparkSession,
     job: type[StreamJob],

@@ -20,6 +20,7 @@ from clicktrail.sources.tables import PartitionedTable
 
 _AMOUNTS = ("total_revenue", "shipping")
 _COUNTS = ("sessions", "purchases", "users")
+MEASURES = (*_AMOUNTS, *_COUNTS)
 
 
 class RefreshScope(NamedTuple):
@@ -136,8 +137,7 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
 
     The outcome is `added`, `removed`, `changed` or `same`.
     """
-    measures = (*_AMOUNTS, *_COUNTS)
-    key = [column for column in new.columns if column not in measures]
+    key = [column for column in new.columns if column not in MEASURES]
     differs = F.lit(False)
     for name in _AMOUNTS:
         differs |= amounts_differ(F.col(name), F.col(f"old_{name}"))
@@ -149,5 +149,5 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(differs, "changed")
         .otherwise("same")
     )
-    both = new.join(old.withColumnsRenamed({name: f"old_{name}" for name in measures}), key, "full")
+    both = new.join(old.withColumnsRenamed({name: f"old_{name}" for name in MEASURES}), key, "full")
     return both.select(*new.columns, outcome.alias("outcome"), "old_total_revenue", "old_sessions")

@@ -87,6 +87,11 @@ def landing_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.by_landing_page(inputs.treated(spark, data_dir))
 
 
+def new_and_returning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's new and returning visits, and those whose history the export lacks."""
+    return breakdowns.by_visit_kind(inputs.treated(spark, data_dir))
+
+
 def acquisition_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention and cumulative revenue of devices, by the channel that acquired them."""
     return breakdowns.by_acquisition_cohort(inputs.treated(spark, data_dir))
@@ -108,6 +113,11 @@ def promotion_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping.promotion_credit(inputs.treated(spark, data_dir))
 
 
+def site_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each channel's visitors search for, and whether they then search on, leave or buy."""
+    return shopping.search_outcomes(inputs.treated(spark, data_dir))
+
+
 def click_id_campaign_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real campaign and keyword of paid search events, from the ad click log."""
     columns = (*inputs.EVENT_COLUMNS, "gclid", "treated_manual_campaign_name")

@@ -197,6 +197,29 @@ LANDING_PAGE_REPORT = statement(
         FROM repaired GROUP BY {SESSION}""",
 )
 
+NEW_AND_RETURNING_REPORT = statement(
+    f"""
+    SELECT event_date, channel, basis, visit_kind, count(*) AS sessions,
+        count(DISTINCT user_pseudo_id) AS users, {SALES}
+    FROM kinds GROUP BY ALL""",
+    visits=f"""
+        FROM facts JOIN (
+            SELECT {SESSION}, min(ep_ga_session_number) FILTER (ep_ga_session_number > 0) AS visit
+            FROM repaired GROUP BY ALL
+        ) USING ({SESSION})""",
+    kinds="""
+        SELECT *, CASE
+            WHEN visit IS NULL THEN 'unnumbered'
+            WHEN visit = 1 THEN 'new'
+            WHEN EXISTS (
+                FROM visits AS earlier
+                WHERE earlier.user_pseudo_id = this.user_pseudo_id
+                    AND earlier.visit = this.visit - 1 AND earlier.start_second <= this.start_second
+            ) THEN 'returning'
+            ELSE 'returning_unseen' END AS visit_kind
+        FROM visits AS this""",
+)
+
 ACQUISITION_COHORTS = statement(
     """
     SELECT cohort_week, acquisition_channel, ((event_date - cohort_week) // 7)::INT AS week_number,
@@ -268,6 +291,28 @@ PROMOTION_LAST_CLICK = statement("""
     ) ON user_pseudo_id = picker AND session_key = picked_in AND event_timestamp >= picked_at
     WHERE event_name IN ('view_promotion', 'select_promotion', 'purchase') GROUP BY ALL""")
 
+SITE_SEARCH_REPORT = statement(
+    f"""
+    SELECT channel, search_term, sum(searches)::BIGINT AS searches, count(*) AS sessions,
+        count(*) FILTER (other_terms > 0) AS refined_sessions,
+        count(*) FILTER (later_events = 0) AS exit_sessions,
+        count(*) FILTER (later_purchases > 0) AS buying_sessions,
+        coalesce(sum(later_revenue), 0) AS revenue
+    FROM sequels JOIN facts USING ({SESSION}) GROUP BY ALL""",
+    termed="SELECT *, nullif(lower(trim(ep_search_term, ' ')), '') AS term FROM repaired",
+    searched=f"""
+        SELECT {SESSION}, term AS search_term, count(*) AS searches, min(event_timestamp) AS since
+        FROM termed WHERE term IS NOT NULL GROUP BY ALL""",
+    sequels=f"""
+        SELECT {SESSION}, search_term, searches, count(*) FILTER (is_later) AS later_events,
+            count(*) FILTER (is_later AND term <> search_term) AS other_terms,
+            count(*) FILTER (is_later AND event_name = 'purchase') AS later_purchases,
+            sum(ec_purchase_revenue) FILTER (is_later AND event_name = 'purchase') AS later_revenue
+        FROM (SELECT *, event_timestamp > since AS is_later
+              FROM searched JOIN termed USING ({SESSION}))
+        GROUP BY ALL""",
+)
+
 CLICK_ID_CAMPAIGN_LOOKUP = statement(f"""
     SELECT {EVENT}, gclid, treated_manual_campaign_name, clicked_at IS NOT NULL AS matched,
         campaign_id, search_keyword,

@@ -1,22 +1,27 @@
 """Queries that run a table-writing job from start to finish and describe what it stored."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.analysis.orders import reconcile_orders
+from clicktrail.analysis.conversions import click_conversions
+from clicktrail.analysis.orders import current_orders, reconcile_orders
 from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.dates import DateRange, compact_day, day_before, epoch_of
-from clicktrail.functions.purchases import is_purchase
+from clicktrail.functions.labels import UNAVAILABLE
+from clicktrail.functions.purchases import PLACEHOLDER_TRANSACTIONS, is_purchase
 from clicktrail.jobs import intake
+from clicktrail.jobs.conversion_upload import write_conversion_upload
 from clicktrail.jobs.last_touch_snapshot import LastTouchSnapshot
 from clicktrail.jobs.order_table import OrderTable
+from clicktrail.jobs.report_suite import Report, publish_reports, read_published
 from clicktrail.jobs.report_table import ReportTable, run_open_nights
 from clicktrail.jobs.session_store import write_session_facts
 from clicktrail.jobs.treated_table import TreatedTable, backfill_shards
 from clicktrail.operators.normalize import RECOVERED_COLUMNS, normalize_events, treated_columns
-from clicktrail.plans.rules import DEVICE_RANGE
+from clicktrail.plans.rules import DEVICE_DAILY, DEVICE_RANGE, PRESETS
 from clicktrail.plans.session_facts import labelled_events, session_totals
 from clicktrail.queries import inputs
 from clicktrail.queries.inputs import EVENT_COLUMNS, REPORT_DATES, RUN_DATE
@@ -41,6 +46,14 @@ from clicktrail.sources.json_lines import LOADED
 BACKFILL_SHARDS = DateRange(date(2025, 9, 1), date(2026, 1, 12))
 NIGHTS = DateRange(date(2026, 1, 11), RUN_DATE)
 SNAPSHOT_INSTANT = datetime(2026, 1, 13, 3, tzinfo=timezone.utc)
+PUBLISHED_RANGE_PRESETS = (
+    "device_range",
+    "blended",
+    "raw_utm",
+    "blended_web_only",
+    "untruncated_blended",
+    "revenue_with_shipping",
+)
 
 
 def write_treated_events(
@@ -77,6 +90,25 @@ def nightly_attribution_run(
     return report.read()
 
 
+def publish_report_suite(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    dates: DateRange = REPORT_DATES,
+    sentinel: str = UNAVAILABLE,
+    placeholder_transactions: Sequence[str] = PLACEHOLDER_TRANSACTIONS,
+) -> DataFrame:
+    """Treat the export once, publish the daily and six range reports from that, and read them."""
+    treated, output = scratch_folder(spark, "treated"), scratch_folder(spark, "reports")
+    TreatedTable(spark, treated).load(daily_delivery(inputs.raw(spark, data_dir)))
+    reports = {
+        "device_daily_report": Report(DEVICE_DAILY, DateRange.single(day_before(run_date))),
+        **{f"{name}_report": Report(PRESETS[name], dates) for name in PUBLISHED_RANGE_PRESETS},
+    }
+    publish_reports(spark, treated, output, reports, sentinel, placeholder_transactions)
+    return read_published(spark, output, reports)
+
+
 def merge_restated_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge restated shards into a treated table, and describe it per shard and event date."""
     table = _treated_table(spark)
@@ -200,6 +232,13 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_orders(orders.read(), inputs.treated(spark, data_dir))
 
 
+def paid_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ad platform's uploads and retractions, and list them with the withheld orders."""
+    orders = current_orders(read_table(spark, data_dir, "order_updates"))
+    conversions = click_conversions(orders, inputs.treated(spark, data_dir))
+    return write_conversion_upload(conversions, scratch_folder(spark, "conversions"))
+
+
 def _treated_table(spark: SparkSession) -> TreatedTable:
     return TreatedTable(spark, scratch_folder(spark, "treated"))
 

@@ -151,3 +151,45 @@ ORDER_RECONCILIATION = statement(
             max(ec_purchase_revenue) AS tracked_revenue
         FROM treated WHERE event_name = 'purchase' AND {IS_REAL_TRANSACTION} GROUP BY ALL""",
 )
+
+PAID_CLICK_CONVERSIONS = statement(
+    """
+    SELECT transaction_id, gclid, click_timestamp, conversion_timestamp,
+        coalesce(order_total, 0) AS conversion_value,
+        CASE WHEN bool_or('No' IN (click_consent, sale_consent)) THEN 'withhold'
+             WHEN order_status IN ('cancelled', 'refunded') THEN 'retract'
+             ELSE 'upload' END AS action
+    FROM current_orders JOIN last_clicks USING (transaction_id)
+    GROUP BY 1, 2, 3, 4, 5, order_status""",
+    first_sales=f"""
+        SELECT ec_transaction_id AS transaction_id, user_pseudo_id,
+            event_timestamp AS conversion_timestamp, privacy_info_ads_storage AS sale_consent
+        FROM repaired WHERE event_name = 'purchase'
+        QUALIFY rank() OVER (
+            PARTITION BY ec_transaction_id ORDER BY event_timestamp, {SESSION}) = 1""",
+    last_clicks="""
+        SELECT first_sales.*, gclid, event_timestamp AS click_timestamp,
+            privacy_info_ads_storage AS click_consent
+        FROM first_sales JOIN usable USING (user_pseudo_id)
+        WHERE gclid <> '' AND conversion_timestamp - event_timestamp BETWEEN 0 AND 2592000000000
+        QUALIFY rank() OVER (
+            PARTITION BY transaction_id ORDER BY event_timestamp DESC, gclid DESC) = 1""",
+)
+
+_PUBLISHED_REPORTS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS report, * FROM ({report})"
+    for name, report in {
+        "device_daily_report": reports_sql.DEVICE_DAILY_REPORT,
+        "device_range_report": reports_sql.DEVICE_RANGE_REPORT,
+        "blended_report": reports_sql.BLENDED_REPORT,
+        "raw_utm_report": reports_sql.RAW_UTM_REPORT,
+        "blended_web_only_report": reports_sql.BLENDED_WEB_ONLY_REPORT,
+        "untruncated_blended_report": reports_sql.UNTRUNCATED_BLENDED_REPORT,
+        "revenue_with_shipping_report": reports_sql.REVENUE_WITH_SHIPPING_REPORT,
+    }.items()
+)
+
+PUBLISH_REPORT_SUITE = f"""
+    SELECT report, event_date, final_session_attribution, session_attribution, total_revenue,
+        shipping, sessions, purchases, users
+    FROM ({_PUBLISHED_REPORTS})"""

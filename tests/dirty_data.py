@@ -40,6 +40,9 @@ URLS = (
 )
 TRANSACTIONS = (*(f"T{n}" for n in range(40)), "", "(not set)", "x nao-aplicavel", None)
 CLICK_IDS = ("g1", "g2", "g3", "")
+SEARCH_TERMS = ("boots", " Boots ", "red  boots", "CAFÉ", "café", "cafe", "\tboots", " ", "", 7)
+SESSION_NUMBERS = (1, 2, 2, 3, 5, 0, -1, "1", 2**63 - 1)
+CONSENTS = ("Yes",) * 4 + ("No", "no", None)
 
 
 def write_dirty_tables(folder: Path, seed: int = 0, sessions: int = 450) -> None:
@@ -59,6 +62,7 @@ def write_dirty_tables(folder: Path, seed: int = 0, sessions: int = 450) -> None
         "ad_costs": _costs(rng),
         "order_updates": _order_updates(rng),
     }
+    tables["raw_events"] = [_with_visit_details(rng, row) for row in tables["raw_events"]]
     for table, rows in tables.items():
         write_table(folder, table, rows)
 
@@ -129,6 +133,18 @@ def _event(rng: random.Random, at: float, session: int, device: str, native: str
     return row | (_sometimes(rng, 0.1, faults) or {})
 
 
+def _with_visit_details(rng: random.Random, row: dict) -> dict:
+    details = (
+        param("search_term", rng.choice(SEARCH_TERMS)),
+        param("ga_session_number", rng.choice(SESSION_NUMBERS)),
+    )
+    params = row["event_params"]
+    return row | {
+        "event_params": params and [*params, *(each for each in details if rng.random() < 0.4)],
+        "privacy_info": {"ads_storage": rng.choice(CONSENTS)},
+    }
+
+
 def _shard(second: float) -> str:
     return _instant(second).strftime("%Y%m%d")
 
