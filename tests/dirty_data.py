@@ -62,7 +62,6 @@ def write_dirty_tables(folder: Path, seed: int = 0, sessions: int = 450) -> None
         "ad_costs": _costs(rng),
         "order_updates": _order_updates(rng),
     }
-    tables["raw_events"] = [_with_visit_details(rng, row) for row in tables["raw_events"]]
     for table, rows in tables.items():
         write_table(folder, table, rows)
 
@@ -83,7 +82,7 @@ def _events(rng: random.Random, sessions: int, days: tuple[int, ...]) -> list[di
         session = int(noon + SECONDS[first]) + rng.choice((0, 0, 0, 1, 1800, 1801, -30 * DAY))
         for _ in range(rng.choice((1, 1, 2, 3, 8))):
             at = noon + rng.choice(SECONDS[first : first + 4])
-            row = _event(rng, at, session, device, native)
+            row = _with_visit_details(_event(rng, at, session, device, native))
             rows.append(row)
             if rng.random() < 0.05:
                 rows.append(row | {"table_suffix": _shard(noon + rng.choice((0, DAY)))})
@@ -133,7 +132,9 @@ def _event(rng: random.Random, at: float, session: int, device: str, native: str
     return row | (_sometimes(rng, 0.1, faults) or {})
 
 
-def _with_visit_details(rng: random.Random, row: dict) -> dict:
+def _with_visit_details(row: dict) -> dict:
+    """Add consent, and sometimes a search term and a session number. Equal rows stay equal."""
+    rng = random.Random(repr(row))
     details = (
         param("search_term", rng.choice(SEARCH_TERMS)),
         param("ga_session_number", rng.choice(SESSION_NUMBERS)),
