@@ -1,4 +1,4 @@
-"""Attributed sessions by campaign, period, segment, landing page, visit kind, cohort and person."""
+"""Credited sessions by campaign, period, segment, landing page, visit kind, cohort and person."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
