@@ -9,8 +9,9 @@ from clicktrail.functions.dates import parse_compact_day
 from clicktrail.functions.params import INTEGER, param_value, repeats_param
 from clicktrail.functions.purchases import is_purchase
 from clicktrail.operators.normalize import normalize_events
-from clicktrail.runtime import materialize
-from clicktrail.sources.deliveries import stored_shard
+from clicktrail.operators.relational import flag_candidates
+from clicktrail.runtime import materialize, tuned_for_whole_events
+from clicktrail.sources.deliveries import comes_grouped, stored_shard
 from clicktrail.sources.json_lines import LOADED, parse_export_lines
 from clicktrail.sources.schemas import RAW_EVENTS, SCHEMAS, require_schema
 from clicktrail.sources.tables import PartitionedTable
@@ -58,17 +59,25 @@ def validate_export(raw: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_events(raw: DataFrame) -> DataFrame:
     """Keep one of each set of rows that differ in nothing but their shard, in the first such shard.
 
-    This is an aggregation, so however many copies a row has, they collapse before the shuffle.
+    Rows that may share their device, time and name with another are compared in full. That is an
+    aggregation, so however many copies a row has, they collapse before the shuffle. The other rows
+    are not shuffled at all, and input that is grouped by shard stays so.
     """
+    fingerprint, suspect = F.xxhash64(DEVICE, "event_timestamp", "event_name"), F.col("_suspect")
+    repeated = raw.groupBy(fingerprint).count().where(F.col("count") > 1).drop("count")
+    marked = flag_candidates(raw, "_suspect", fingerprint, repeated)
     # Spark sorts by the grouping columns. The timestamp goes first as it settles most comparisons.
     content = [name for name in raw.columns if name not in ("event_timestamp", "table_suffix")]
     first_shard = F.min("table_suffix").alias("table_suffix")
-    return raw.groupBy("event_timestamp", *content).agg(first_shard).select(raw.columns)
+    compared = marked.where(suspect).groupBy("event_timestamp", *content).agg(first_shard)
+    single = marked.where(~suspect).select(raw.columns)
+    return single.unionByName(compared.hint("rebalance", "table_suffix"))
 
 
 def deduplicate_export(raw: DataFrame, path: str) -> DataFrame:
     """Write `drop_repeated_events` to a new folder, and count per shard what that left out."""
-    kept = _write_by_shard(drop_repeated_events(raw), path)
+    with tuned_for_whole_events(raw.sparkSession):
+        kept = _write_by_shard(drop_repeated_events(raw), path, grouped=comes_grouped(raw))
 
     def tally(rows: DataFrame, is_kept: bool) -> DataFrame:
         return rows.select(
@@ -121,8 +130,9 @@ def load_json_lines(lines: DataFrame, folder: str, delivery: str) -> tuple[DataF
     )
 
 
-def _write_by_shard(raw: DataFrame, path: str, *above: str) -> DataFrame:
+def _write_by_shard(raw: DataFrame, path: str, *above: str, grouped: bool = False) -> DataFrame:
     """Write plain Parquet with a folder per shard, below those of `above`, and read it back."""
     partition_by = [*above, "table_suffix"]
-    raw.hint("rebalance", *partition_by).write.partitionBy(partition_by).parquet(path)
+    rows = raw if grouped else raw.hint("rebalance", *partition_by)
+    rows.write.partitionBy(partition_by).parquet(path)
     return raw.sparkSession.read.schema(raw.schema).parquet(path)

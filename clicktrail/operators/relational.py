@@ -9,6 +9,9 @@ get their own shuffle and a very common key among `rows` does no harm.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words that `flag_candidates` broadcasts.
+BITMAP_WORDS = 2**20
+
 
 def look_up(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
     """Add to `rows` the other columns of `table`, whose keys are unique. Null matches null."""
@@ -20,6 +23,23 @@ def sharing_key(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return _splittable_join(rows, others.select(*key).distinct(), key, "semi")
 
 
+def flag_candidates(rows: DataFrame, flag: str, row_hash: Column, hashes: DataFrame) -> DataFrame:
+    """Add `flag`, true at least where the 64-bit `row_hash` is in the one column of `hashes`.
+
+    The hashes are broadcast as a bitmap of bounded size, so `rows` are never shuffled. The fuller
+    it gets, the more other rows are flagged too: about 1.5% per million hashes.
+    """
+
+    def place(value: Column) -> dict[str, Column]:
+        bit = F.shiftrightunsigned(value, 58).cast("int")
+        return {"_word": F.pmod(value, F.lit(BITMAP_WORDS)), "_bit": bit}
+
+    marks = hashes.toDF("hash").withColumns(place(F.col("hash")))
+    bitmap = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    placed = rows.withColumns(place(row_hash)).join(F.broadcast(bitmap), "_word", "left")
+    return placed.select(*rows.columns, (F.bit_get(F.zeroifnull("_bits"), "_bit") == 1).alias(flag))
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, such as URL tags.
 

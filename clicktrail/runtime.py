@@ -1,11 +1,20 @@
 """Spark sessions, and the shared storage that lets long jobs outlive their executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.sources.folders import Folder
 
+WHOLE_EVENT_SETTINGS = {
+    # An event is dozens of times larger in memory than in Parquet, and a writer sorts all it reads.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # As in `build_session`, for sessions that were built elsewhere.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -28,6 +37,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned_for_whole_events(spark: SparkSession) -> Iterator[None]:
+    """Run the block's actions under `WHOLE_EVENT_SETTINGS`, then restore the session's own."""
+    before = {key: spark.conf.get(key, None) for key in WHOLE_EVENT_SETTINGS}
+    try:
+        for key, value in WHOLE_EVENT_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Origins of a shard, from the least to the most authoritative.
 INTRADAY, DAILY, RESTATED = ORIGINS = ("intraday", "daily", "restated")
 
+# About how many events can be shuffled for the cost of one more file.
+ROWS_PER_EXTRA_FILE = 5_000
+
 
 class Shard(NamedTuple):
     """One shard of a delivery.
@@ -47,6 +50,18 @@ def stored_shard(column: str = "table_suffix") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def comes_grouped(events: DataFrame) -> bool:
+    """Whether tasks can write the shards as they read them, without making many small files.
+
+    That holds if each shard's events lie together, as in an export with files of its own per shard.
+    Only the shard column is read.
+    """
+    pieces = events.select("table_suffix", F.spark_partition_id().alias("task"))
+    sizes = pieces.groupBy(pieces.columns).count()
+    shards = sizes.groupBy("table_suffix").agg(F.sum("count"), F.count("*") - 1).collect()
+    return sum(rows - extra_files * ROWS_PER_EXTRA_FILE for _, rows, extra_files in shards) >= 0
+
+
 def differing_shards(one: DataFrame, other: DataFrame, shard: str = "table_suffix") -> list[str]:
     """The shards whose rows are not the same, equally often, in two flat tables of one schema.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.jobs import intake
 from clicktrail.jobs.order_table import OrderTable
+from clicktrail.operators import relational
 from clicktrail.operators.normalize import treated_columns
 from clicktrail.queries.maintenance import load_json_export, validate_raw_export
 from clicktrail.sources.export import read_table
@@ -137,6 +138,13 @@ def test_only_exact_copies_are_dropped_and_only_once(spark):
     assert intake.drop_repeated_events(kept).count() == len(distinct)
 
 
+def test_a_full_bitmap_of_suspects_loses_no_event(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BITMAP_WORDS", 1)
+    distinct = [event(T + second) for second in range(200)]
+    kept = intake.drop_repeated_events(frame(spark, distinct + distinct[:100]))
+    assert values(kept, "event_timestamp") == [row["event_timestamp"] for row in distinct]
+
+
 def test_an_older_or_repeated_update_never_displaces_a_newer_one(spark, tmp_path):
     def update(number, day, status):
         at = datetime.fromtimestamp(T + day * DAY, timezone.utc)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail import DEVICE_DAILY, DateRange, channel_report
+from clicktrail.jobs.intake import drop_repeated_events
 from clicktrail.jobs.treated_table import TreatedTable
 from clicktrail.operators.last_click import both_last_clicks, device_last_click, user_last_click
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.sessions import summarize_sessions
 from clicktrail.queries import analyses, events, maintenance, reports, reports_sql, sessions
 from clicktrail.sources.deliveries import daily_delivery
+from clicktrail.sources.schemas import RAW_EVENTS
 from tests.builders import T, event, frame
 from tests.comparison import assert_same_rows, run_sql
 
@@ -118,6 +120,14 @@ def test_only_the_first_shuffle_moves_events(spark):
     assert max(later) < first / 5
 
 
+def test_events_without_a_copy_are_not_shuffled_to_drop_repeats(spark):
+    numbers = spark.range(5000).selectExpr("least(id, 4990) AS id")
+    raw = numbers.selectExpr("id AS event_timestamp", "sha2(string(id), 512) AS user_id")
+    kept = drop_repeated_events(raw.to(RAW_EVENTS))
+    assert sum(map(sum, run_shuffles(kept).values())) < 5000 * 128 / 4
+    assert kept.count() == 4991
+
+
 def test_dates_platform_and_columns_reach_the_raw_scan(spark, dirty_dir, explained):
     plan = explained(reports.device_range_report(spark, dirty_dir), "formatted")
     (filters,), (columns,) = re.findall("PushedFilters.*", plan), re.findall("ReadSchema.*", plan)
