@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.columns import SESSION
+from clicktrail.columns import DEVICE, SESSION
 from clicktrail.functions.dates import SECONDS_PER_DAY, DateRange, compact_day, day_before
 from clicktrail.functions.purchases import amounts_differ
 from clicktrail.jobs.treated_table import TreatedTable
+from clicktrail.operators.relational import flag_candidates
 from clicktrail.operators.revisions import distinct_dates, trace_revision, with_own_key
 from clicktrail.plans.channel_report import channel_report, report_input
 from clicktrail.plans.rules import DEVICE_DAILY, Rules
@@ -84,7 +85,10 @@ def run_night(treated: TreatedTable, report: ReportTable, data_dir: str, run_dat
     treated.load(daily_delivery(scan_daily_shard(treated.spark, data_dir, run_date)))
     finished = treated.shards().get(shard) in (DAILY, RESTATED)
     history = treated.read(day.with_history(report.rules.warm_up_days))
-    report.rebuild(history.where(F.col("table_suffix") <= shard), day, {str(run_date): finished})
+    history = history.where(F.col("table_suffix") <= shard)
+    if not report.rules.blend_users:
+        history = _without_absent_devices(history, day)
+    report.rebuild(history, day, {str(run_date): finished})
     return finished
 
 
@@ -151,3 +155,13 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     both = new.join(old.withColumnsRenamed({name: f"old_{name}" for name in MEASURES}), key, "full")
     return both.select(*new.columns, outcome.alias("outcome"), "old_total_revenue", "old_sessions")
+
+
+def _without_absent_devices(events: DataFrame, dates: DateRange) -> DataFrame:
+    """Leave out most devices without an event on `dates`. All others keep all their events.
+
+    Such a device has no session to report, and can pass on credit only through a signed-in user.
+    """
+    device = F.xxhash64(DEVICE)
+    flagged = flag_candidates(events, "_seen", device, events.where(dates.covers()).select(device))
+    return flagged.where("_seen").drop("_seen")

@@ -14,10 +14,13 @@ from clicktrail.operators.normalize import (
     recover_mistyped_params,
     treated_columns,
 )
+from clicktrail.runtime import tuned_for_whole_events
 from clicktrail.sources.deliveries import (
     DAILY,
+    INTRADAY,
     ORIGINS,
     Delivery,
+    comes_grouped,
     daily_delivery,
     differing_shards,
     of_shards,
@@ -62,20 +65,24 @@ class TreatedTable:
 
         Args:
             rows_per_commit: About how many events are committed at once; a stop loses only those.
-            grouped: Set if each input file holds one shard. Events are then written as they are
-                read, without a shuffle. On mixed input that would make very many small files.
+            grouped: Set if each input file holds one shard, to spare the scan that finds this out.
+                Such events are written as they are read, without a shuffle. On mixed input that
+                would make very many small files.
         """
         stored, offered = self._table.notes(), self._notes_of(delivery)
         better = [name for name, note in offered.items() if note > stored.get(name, [])]
         equal = [name for name, note in offered.items() if note == stored.get(name)]
         due = sorted(better + self._differing(delivery, equal))
         for names in _commits({name: delivery.shards[name].rows for name in due}, rows_per_commit):
-            self._table.replace(
-                self._stored_form(of_shards(delivery.events, names), delivery.origin),
-                clear={"table_suffix": names},
-                notes={name: offered[name] for name in names},
-                grouped=grouped,
-            )
+            events = of_shards(delivery.events, names)
+            with tuned_for_whole_events(events.sparkSession):
+                self._table.replace(
+                    self._stored_form(events, delivery.origin),
+                    clear={"table_suffix": names},
+                    notes={name: offered[name] for name in names},
+                    # Dropping its redeliveries has mixed the live feed.
+                    grouped=grouped or (delivery.origin != INTRADAY and comes_grouped(events)),
+                )
         return due
 
     def add_recovered_params(self, *deliveries: Delivery) -> None:

@@ -142,3 +142,17 @@ def stored_files_read() -> Iterator[set[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PartitionedTable, "read", watching)
         yield files
+
+
+@contextmanager
+def shuffled_writes() -> Iterator[list[PartitionedTable]]:
+    """Gather the tables that shuffle rows in order to write them during the block."""
+    tables, by_partition = [], PartitionedTable._by_partition
+
+    def watching(table, rows):
+        tables.append(table)
+        return by_partition(table, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PartitionedTable, "_by_partition", watching)
+        yield tables

@@ -1,6 +1,9 @@
 from datetime import date
+from unittest.mock import Mock
 
-from clicktrail import BLENDED, DateRange, channel_report
+import pytest
+
+from clicktrail import BLENDED, DEVICE_DAILY, DateRange, channel_report
 from clicktrail.jobs.report_table import ReportTable, refresh_scope, run_night, run_open_nights
 from clicktrail.jobs.treated_table import TreatedTable
 from tests.builders import (
@@ -48,6 +51,22 @@ def test_a_night_stays_open_until_its_shard_has_arrived(spark, tmp_path):
     assert report.read().count() == 1
 
 
+@pytest.mark.parametrize(
+    ("rules", "devices", "channel"),
+    [(DEVICE_DAILY, ["d1", "d1"], "own / ad"), (BLENDED, ["d1", "absent", "d1"], "other / ad")],
+)
+def test_a_night_summarizes_absent_devices_only_to_blend(spark, tmp_path, rules, devices, channel):
+    own, other = visit(T - 2 * DAY, "own / ad"), visit(T - DAY, "other / ad", user="u")
+    older = [own, other | {"user_pseudo_id": "absent"}]
+    rows = [row | {"table_suffix": "20251201"} for row in [*older, visit(T, user="u")]]
+    data = write_table(tmp_path, "raw_events", rows)
+    report = ReportTable(spark, f"{data}/report", rules)
+    report.rebuild = Mock(wraps=report.rebuild)
+    run_night(TreatedTable(spark, f"{data}/treated"), report, data, date(2025, 12, 2))
+    assert values(report.rebuild.call_args.args[0], "user_pseudo_id") == devices
+    assert values(report.read(), CHANNEL, by="event_date") == [channel]
+
+
 def test_a_refresh_follows_changes_to_other_days_and_devices(spark, tmp_path):
     lasting = [
         visit(T + 5 * DAY, user="u"),

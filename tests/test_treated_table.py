@@ -16,6 +16,7 @@ from tests.builders import (
     frame,
     param,
     purchase,
+    shuffled_writes,
     stopped_at_commit,
     treated,
     values,
@@ -149,3 +150,12 @@ def test_events_are_shuffled_into_few_files_unless_said_to_be_grouped(spark, tab
     rows = spark.range(100, numPartitions=2).selectExpr("string(id % 2) AS table_suffix")
     assert table.load(daily_delivery(rows.to(RAW_EVENTS)), grouped=grouped) == ["0", "1"]
     assert (len(table.read().inputFiles()), table.read().count()) == (files, 100)
+
+
+def test_shards_that_lie_together_are_written_without_a_shuffle(spark, configure, table):
+    configure("spark.sql.files.maxPartitionBytes", "100m")
+    rows = spark.range(100, numPartitions=2).selectExpr("string(id DIV 25) AS table_suffix")
+    with shuffled_writes() as shuffled:
+        table.load(daily_delivery(rows.to(RAW_EVENTS)))
+    assert (shuffled, len(table.read().inputFiles()), table.read().count()) == ([], 4, 100)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100m"
