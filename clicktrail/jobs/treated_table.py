@@ -1,6 +1,6 @@
 """The stored table of treated events, which every report can read instead of the nested export."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,16 +73,8 @@ class TreatedTable:
         better = [name for name, note in offered.items() if note > stored.get(name, [])]
         equal = [name for name, note in offered.items() if note == stored.get(name)]
         due = sorted(better + self._differing(delivery, equal))
-        for names in _commits({name: delivery.shards[name].rows for name in due}, rows_per_commit):
-            events = of_shards(delivery.events, names)
-            with tuned_for_whole_events(events.sparkSession):
-                self._table.replace(
-                    self._stored_form(events, delivery.origin),
-                    clear={"table_suffix": names},
-                    notes={name: offered[name] for name in names},
-                    # Dropping its redeliveries has mixed the live feed.
-                    grouped=grouped or (delivery.origin != INTRADAY and comes_grouped(events)),
-                )
+        for names in _commits(delivery, due, rows_per_commit):
+            self._store(delivery, names, grouped)
         return due
 
     def add_recovered_params(self, *deliveries: Delivery) -> None:
@@ -96,12 +88,46 @@ class TreatedTable:
         for delivery in deliveries:
             notes = self._notes_of(delivery).items()
             waiting = [name for name, (*note, _) in notes if stored.get(name) == [*note, False]]
-            unchanged = set(waiting) - set(self._differing(delivery, waiting))
-            self.load(delivery._replace(shards={name: delivery.shards[name] for name in unchanged}))
+            for names in _commits(delivery, sorted(waiting), ROWS_PER_COMMIT):
+                self._extend(delivery, names)
         lacking = sorted(name for name, (*_, done) in self._table.notes().items() if not done)
         if lacking:
             raise ValueError(f"The stored deliveries of these shards were not given: {lacking}")
 
+    def _store(
+        self,
+        delivery: Delivery,
+        names: list[str],
+        grouped: bool = False,
+        accept: Callable[[DataFrame], bool] | None = None,
+    ) -> None:
+        events, offered = of_shards(delivery.events, names), self._notes_of(delivery)
+        with tuned_for_whole_events(events.sparkSession):
+            self._table.replace(
+                self._stored_form(events, delivery.origin),
+                clear={"table_suffix": names},
+                notes={name: offered[name] for name in names},
+                # Dropping its redeliveries has mixed the live feed.
+                grouped=grouped or (delivery.origin != INTRADAY and comes_grouped(events)),
+                accept=accept,
+            )
+
+    def _extend(self, delivery: Delivery, names: list[str]) -> None:
+        """Store the named shards anew, except those whose existing columns would change.
+
+        The new files are compared before they are committed, so events are treated only once.
+        """
+        stored = self._table.read(table_suffix=names).select(*treated_columns(), "table_suffix")
+        changed = set()
+
+        def changes_nothing(written: DataFrame) -> bool:
+            changed.update(differing_shards(written.select(stored.columns), stored))
+            return not changed
+
+        self._store(delivery, names, accept=changes_nothing)
+        if changed and (unchanged := sorted(set(names) - changed)):
+            self._store(delivery, unchanged)
+
     def _open(self, recovers: bool) -> None:
         self._recovers = recovers
         schema = self._stored_form(no_rows(self.spark, RAW_EVENTS), DAILY).schema
@@ -142,11 +168,11 @@ def backfill_shards(
     return table.load(daily_delivery(raw), grouped=grouped)
 
 
-def _commits(sizes: dict[str, int], rows_per_commit: int) -> Iterator[list[str]]:
+def _commits(delivery: Delivery, due: list[str], rows_per_commit: int) -> Iterator[list[str]]:
     names, rows = [], 0
-    for name, size in sizes.items():
+    for name in due:
         names.append(name)
-        rows += size
+        rows += delivery.shards[name].rows
         if rows >= rows_per_commit:
             yield names
             names, rows = [], 0

@@ -86,6 +86,7 @@ class PartitionedTable:
         clear: Selection | None = None,
         notes: dict | None = None,
         grouped: bool = False,
+        accept: Callable[[DataFrame], bool] | None = None,
     ) -> None:
         """Replace the partitions that `rows` fall in.
 
@@ -93,6 +94,7 @@ class PartitionedTable:
             clear: Partitions to drop even if `rows` has nothing for them.
             notes: Progress to record in the same step as the rows.
             grouped: Set if the rows come grouped by partition, which saves shuffling them.
+            accept: Is shown the rows as written. Unless it agrees, the table stays as it is.
         """
         layout = {"schema": self.schema.jsonValue(), "partition_by": self._partition_by}
         state = layout | {"notes": self.notes() | (notes or {})}
@@ -100,6 +102,8 @@ class PartitionedTable:
         draft = self._folder / "_drafts" / write
         rows = rows.to(self.schema) if grouped else self._by_partition(rows.to(self.schema))
         rows.write.partitionBy(self._partition_by).parquet(draft.path)
+        if accept and not accept(self.spark.read.schema(self.schema).parquet(draft.path)):
+            return
 
         outgoing = set()
         if self._folder.holds(_STATE):

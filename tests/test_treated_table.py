@@ -1,7 +1,9 @@
 from datetime import date, datetime, timezone
+from unittest.mock import Mock
 
 import pytest
 
+from clicktrail.jobs import treated_table
 from clicktrail.jobs.treated_table import TreatedTable
 from clicktrail.operators.normalize import treated_columns
 from clicktrail.queries import inputs, reports
@@ -159,3 +161,21 @@ def test_shards_that_lie_together_are_written_without_a_shuffle(spark, configure
         table.load(daily_delivery(rows.to(RAW_EVENTS)))
     assert (shuffled, len(table.read().inputFiles()), table.read().count()) == ([], 4, 100)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100m"
+
+
+def test_adding_recovered_columns_treats_the_export_once(spark, monkeypatch, table):
+    shards = daily_delivery(frame(spark, EVENTS))
+    table.load(shards)
+    passes = Mock(wraps=treated_table.of_shards)
+    monkeypatch.setattr(treated_table, "of_shards", passes)
+    table.add_recovered_params(shards)
+    assert passes.call_count == 1
+    assert values(table.read().where("full_shipping > 0"), "full_shipping") == [7.0]
+
+
+def test_a_changed_shard_is_not_extended_and_the_others_are(spark, table):
+    table.load(daily_delivery(frame(spark, EVENTS)))
+    with pytest.raises(ValueError, match=r"\['20251201'\]"):
+        table.add_recovered_params(daily_delivery(frame(spark, EVENTS[1:])))
+    assert_same_rows(table.read().select(treated_columns()), treated(spark, EVENTS))
+    assert values(table.read().where("full_shipping > 0"), "full_shipping") == [7.0]
