@@ -94,14 +94,14 @@ def session_pieces(
         with_slice(events, "event_timestamp", MICROS_PER_SECOND)
         .groupBy(*_SLICE, "ep_ga_session_id", F.when(~has_id, time).alias("_instant"), *split_by)
         .agg(
-            F.collect_set(time).alias("_instants"),
+            F.sort_array(F.collect_set(time)).alias("_instants"),
             *(m.fold(m.stamp(m.value)).alias(f"_{name}") for name, m in measures.items()),
         )
     )
     # The instants are spread out again only inside the task that searches their slice.
     is_first = F.zeroifnull("_place") == 0
     instants = (
-        folded.repartition("_slice", DEVICE)
+        _without_idle_instants(folded.repartition("_slice", DEVICE))
         .select("*", F.posexplode_outer("_instants").alias("_place", "event_timestamp"))
         .withColumns({f"_{name}": F.when(is_first, F.col(f"_{name}")) for name in measures})
     )
@@ -126,6 +126,27 @@ def finished(measures: Mapping[str, Measure]) -> list[Column]:
     return [m.finish(m.fold(F.col(f"_{name}"))).alias(name) for name, m in measures.items()]
 
 
+def _without_idle_instants(folded: DataFrame) -> DataFrame:
+    """Of each row's sorted `_instants`, keep the first and those at which it may lend its id.
+
+    A later instant is the next one only for events without an id since the instant before it. Most
+    slices have no such event, so the search sorts about one row per piece instead of one per event.
+    """
+    each_slice = Window.partitionBy(_SLICE)
+    orphans = {
+        "_first_orphan": F.min("_instant").over(each_slice),
+        "_last_orphan": F.max("_instant").over(each_slice),
+    }
+
+    def is_needed(instant: Column, place: Column) -> Column:
+        previous = F.get("_instants", place - 1)
+        may_lend = (previous < F.col("_last_orphan")) & (instant >= F.col("_first_orphan"))
+        return (place == 0) | may_lend
+
+    needed = F.filter("_instants", is_needed)
+    return folded.withColumns(orphans).withColumn("_instants", needed).drop(*orphans)
+
+
 def _with_session_key(rows: DataFrame, tolerance: int) -> DataFrame:
     has_id = F.isnotnull("ep_ga_session_id")
     borrowed = F.when(~has_id, _if_in_reach(F.col("next_id"), own_session_key(), tolerance))

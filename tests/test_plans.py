@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from clicktrail import DEVICE_DAILY, DateRange, channel_report
 from clicktrail.jobs.intake import drop_repeated_events
 from clicktrail.jobs.treated_table import TreatedTable
+from clicktrail.operators import repair
 from clicktrail.operators.last_click import both_last_clicks, device_last_click, user_last_click
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.sessions import summarize_sessions
 from clicktrail.queries import analyses, events, maintenance, reports, reports_sql, sessions
 from clicktrail.sources.deliveries import daily_delivery
 from clicktrail.sources.schemas import RAW_EVENTS
-from tests.builders import T, event, frame
+from tests.builders import Interrupted, T, event, frame, values, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 # The JVM does not compile methods of more bytes than this.
@@ -120,6 +122,22 @@ def test_only_the_first_shuffle_moves_events(spark):
     assert max(later) < first / 5
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        sessions.session_touch_table,
+    ],
+)
+def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch, tmp_path, query):
+    rows = [event(T + second, None if second == 50 else T) for second in range(100)]
+    search = Mock(side_effect=Interrupted)
+    monkeypatch.setattr(repair, "_search_own_slice", search)
+    with pytest.raises(Interrupted):
+        query(spark, write_table(tmp_path, "raw_events", rows))
+    searched = values(search.call_args.args[0], "event_timestamp")
+    assert searched == [rows[second]["event_timestamp"] for second in (0, 50, 51)]
+
+
 def test_events_without_a_copy_are_not_shuffled_to_drop_repeats(spark):
     numbers = spark.range(5000).selectExpr("least(id, 4990) AS id")
     raw = numbers.selectExpr("id AS event_timestamp", "sha2(string(id), 512) AS user_id")
