@@ -126,6 +126,7 @@ def test_only_the_first_shuffle_moves_events(spark):
     "query",
     [
         sessions.session_touch_table,
+        sessions.summarize_sessions,
     ],
 )
 def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch, tmp_path, query):
