@@ -15,7 +15,15 @@ from clicktrail.operators import repair
 from clicktrail.operators.last_click import both_last_clicks, device_last_click, user_last_click
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.sessions import summarize_sessions
-from clicktrail.queries import analyses, events, maintenance, reports, reports_sql, sessions
+from clicktrail.queries import (
+    analyses,
+    estimates,
+    events,
+    maintenance,
+    reports,
+    reports_sql,
+    sessions,
+)
 from clicktrail.sources.deliveries import daily_delivery
 from clicktrail.sources.schemas import RAW_EVENTS
 from tests.builders import Interrupted, T, event, frame, values, write_table
@@ -127,6 +135,7 @@ def test_only_the_first_shuffle_moves_events(spark):
     [
         sessions.session_touch_table,
         sessions.summarize_sessions,
+        estimates.purchase_propensity,
     ],
 )
 def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch, tmp_path, query):
