@@ -137,6 +137,7 @@ def test_only_the_first_shuffle_moves_events(spark):
         sessions.summarize_sessions,
         estimates.purchase_propensity,
         reports.extended_history_report,
+        maintenance.session_facts,
     ],
 )
 def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch, tmp_path, query):
