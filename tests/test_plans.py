@@ -138,6 +138,7 @@ def test_only_the_first_shuffle_moves_events(spark):
         estimates.purchase_propensity,
         reports.extended_history_report,
         maintenance.session_facts,
+        analyses.native_reclassification_matrix,
     ],
 )
 def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch, tmp_path, query):
