@@ -6,8 +6,21 @@ from clicktrail import DEVICE_DAILY, DEVICE_RANGE, DateRange
 from clicktrail.cli import main
 from clicktrail.jobs.report_suite import Report, publish_reports, read_published
 from clicktrail.jobs.treated_table import TreatedTable
+from clicktrail.queries.maintenance import publish_report_suite
 from clicktrail.sources.deliveries import daily_delivery
-from tests.builders import DAY, DECEMBER, DIRECT, T, frame, purchase, values, visit
+from tests.builders import (
+    DAY,
+    DECEMBER,
+    DIRECT,
+    T,
+    frame,
+    purchase,
+    shuffled_writes,
+    stopped_at_commit,
+    values,
+    visit,
+    write_table,
+)
 
 FILLER = "unknown / unknown"
 CHANNEL = "final_session_attribution"
@@ -45,3 +58,10 @@ def test_a_rerun_replaces_only_its_own_report_and_dates(spark, treated_dir, tmp_
         ("daily", FILLER),
         ("range", DIRECT),
     ]
+
+
+def test_the_suite_stores_an_export_in_shard_order_without_shuffling_it(spark, tmp_path):
+    data = write_table(tmp_path, "raw_events", [visit(T), visit(T + DAY)])
+    with shuffled_writes() as shuffled, stopped_at_commit(just_after=True):
+        publish_report_suite(spark, data)
+    assert shuffled == []
