@@ -19,6 +19,7 @@ from clicktrail.functions.aggregates import Measure, aggregated
 from clicktrail.functions.dates import MICROS_PER_SECOND, epoch_second
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.timeline import envoy_meeting, with_slice
+from clicktrail.runtime import sort_tasks, spread
 
 # A session id is close to the epoch second at which the session began. An event may borrow an id
 # that lies at most this many seconds after it.
@@ -88,7 +89,10 @@ def session_pieces(
     would, in one scan and one shuffle of the events. Those with an id are folded into their piece
     on the map side, and keep only their instants, at which they lend it. Events that find no id in
     their slice are stranded at first, and fold per second, which alone decides their fate.
+
+    The search holds three sorts of its pieces at once, so its tasks grow in number with the input.
     """
+    tasks = sort_tasks(events)
     time, has_id = F.col("event_timestamp"), F.isnotnull("ep_ga_session_id")
     folded = (
         with_slice(events, "event_timestamp", MICROS_PER_SECOND)
@@ -101,7 +105,7 @@ def session_pieces(
     # The instants are spread out again only inside the task that searches their slice.
     is_first = F.zeroifnull("_place") == 0
     instants = (
-        _without_idle_instants(folded.repartition("_slice", DEVICE))
+        _without_idle_instants(spread(folded, tasks, "_slice", DEVICE))
         .select("*", F.posexplode_outer("_instants").alias("_place", "event_timestamp"))
         .withColumns({f"_{name}": F.when(is_first, F.col(f"_{name}")) for name in measures})
     )

@@ -1,12 +1,16 @@
 """Spark sessions, and the shared storage that lets long jobs outlive their executors."""
 
+import math
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.sources.folders import Folder
+from clicktrail.sources.folders import Folder, input_bytes
+
+SORT_SETTING = "spark.clicktrail.inputBytesPerSort"
+DEFAULT_INPUT_BYTES_PER_SORT = 16 * 2**20
 
 WHOLE_EVENT_SETTINGS = {
     # An event is dozens of times larger in memory than in Parquet, and a writer sorts all it reads.
@@ -53,6 +57,26 @@ def tuned_for_whole_events(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def sort_tasks(rows: DataFrame) -> int | None:
+    """The tasks among which to sort `rows`, so that each gets a fixed amount of their input files.
+
+    A session's shuffle partitions do not grow with its input, and adaptive execution merges them by
+    compressed size, however many sorts a task holds at once. None if they are enough anyway.
+    """
+    spark = rows.sparkSession
+    share = int(spark.conf.get(SORT_SETTING, str(DEFAULT_INPUT_BYTES_PER_SORT)))
+    if share < 1:
+        raise ValueError(f"{SORT_SETTING} must be at least 1, not {share}.")
+    tasks = math.ceil(input_bytes(rows) / share)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > min(partitions, spark.sparkContext.defaultParallelism) else None
+
+
+def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Shuffle `rows` by `key` into their `sort_tasks`."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

@@ -1,9 +1,13 @@
 """Listing folders and keeping small files, on any file system that Spark can write to."""
 
 import copy
+import random
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Each size costs a request to the file system, so `input_bytes` asks for no more than these.
+SIZED_FILES = 128
 
 
 class Folder:
@@ -66,3 +70,22 @@ class Folder:
 
     def _hadoop_path(self, name: str = ""):
         return self._path_type(f"{self.path}/{name}")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are computed from; an estimate if they are very many."""
+    # Listing the files optimizes the plan, so its columns are left out.
+    files, spark = sorted(rows.select().inputFiles()), rows.sparkSession
+    if not files:
+        return 0
+    path_type, uri_type = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = spark._jsc.hadoopConfiguration()
+
+    def size(file: str) -> int:
+        path = path_type(uri_type(file))
+        file_system = path.getFileSystem(settings)
+        # A partition that a filter skips may have been replaced since it was listed.
+        return file_system.getFileStatus(path).getLen() if file_system.exists(path) else 0
+
+    asked = random.Random(0).sample(files, min(len(files), SIZED_FILES))
+    return sum(map(size, asked)) * len(files) // len(asked)

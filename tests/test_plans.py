@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import re
+from collections import Counter
 from datetime import date
 from unittest.mock import Mock
 
@@ -19,14 +20,16 @@ from clicktrail.queries import (
     analyses,
     estimates,
     events,
+    inputs,
     maintenance,
     reports,
     reports_sql,
     sessions,
 )
 from clicktrail.sources.deliveries import daily_delivery
+from clicktrail.sources.folders import input_bytes
 from clicktrail.sources.schemas import RAW_EVENTS
-from tests.builders import Interrupted, T, event, frame, values, write_table
+from tests.builders import Interrupted, T, event, frame, values, visit, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 # The JVM does not compile methods of more bytes than this.
@@ -42,6 +45,25 @@ def explained(capsys):
     return explain
 
 
+@pytest.fixture
+def crowded_dir(configure, tmp_path):
+    """400 sessions on as many devices, in a file that is 20 times what one sort should get."""
+    rows = [visit(T, device=f"d{number}") for number in range(400)]
+    folder = write_table(tmp_path, "raw_events", rows)
+    size = (tmp_path / "raw_events.parquet").stat().st_size
+    configure("spark.clicktrail.inputBytesPerSort", size // 20)
+    return folder
+
+
+def assert_spread_thinly(rows: DataFrame) -> None:
+    """All sessions of `crowded_dir` are there, and no task has twice its share of them."""
+    # Every column is collected, or Spark would prune the steps that compute them.
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.task for row in placed).values()
+    assert sum(sizes) == 400
+    assert max(sizes) < 40
+
+
 def run_shuffles(rows: DataFrame) -> dict[int, list[int]]:
     """Run a plan, and return by shuffle id the bytes that went to each partition."""
     rows.collect()
@@ -151,6 +173,30 @@ def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch,
     assert searched == [rows[second]["event_timestamp"] for second in (0, 50, 51)]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        sessions.summarize_sessions,
+    ],
+)
+def test_session_repair_searches_a_bounded_share_per_task(spark, monkeypatch, crowded_dir, query):
+    search = Mock(side_effect=Interrupted)
+    monkeypatch.setattr(repair, "_search_own_slice", search)
+    with pytest.raises(Interrupted):
+        query(spark, crowded_dir)
+    assert_spread_thinly(search.call_args.args[0])
+
+
+def test_more_sort_tasks_change_no_row_and_add_no_shuffle(spark, configure, dirty_dir):
+    usual = run_shuffles(reports.blended_report(spark, dirty_dir))
+    configure("spark.clicktrail.inputBytesPerSort", input_bytes(inputs.raw(spark, dirty_dir)) // 12)
+    report = reports.blended_report(spark, dirty_dir)
+    shuffles = run_shuffles(report)
+    assert len(shuffles) == len(usual)
+    assert max(map(len, shuffles.values())) >= 12
+    assert_same_rows(report, run_sql(reports_sql.BLENDED_REPORT, dirty_dir))
+
+
 def test_events_without_a_copy_are_not_shuffled_to_drop_repeats(spark):
     numbers = spark.range(5000).selectExpr("least(id, 4990) AS id")
     raw = numbers.selectExpr("id AS event_timestamp", "sha2(string(id), 512) AS user_id")

@@ -2,8 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from clicktrail.runtime import scratch_folder, shared_folder
-from clicktrail.sources.folders import Folder
+from clicktrail.runtime import SORT_SETTING, scratch_folder, shared_folder, sort_tasks
+from clicktrail.sources.folders import SIZED_FILES, Folder
 
 
 def session_on(master, setting=None):
@@ -35,3 +35,16 @@ def test_each_scratch_folder_is_new_and_inside_the_shared_one(spark):
     folders = {scratch_folder(spark, "job") for _ in range(2)}
     assert len(folders) == 2
     assert folders <= {f"{shared.path}/{name}" for name in shared.names()}
+
+
+@pytest.mark.parametrize("files", [10, 2 * SIZED_FILES])
+def test_sort_tasks_grow_with_the_input_files(spark, configure, tmp_path, files):
+    for number in range(files):
+        (tmp_path / f"{number}% of a log.txt").write_text("x" * 300)
+    configure(SORT_SETTING, 100)
+    assert sort_tasks(spark.read.text(str(tmp_path))) == 3 * files
+
+
+def test_small_input_and_rows_without_files_are_left_to_the_session(spark, dirty_raw):
+    assert sort_tasks(dirty_raw) is None
+    assert sort_tasks(spark.range(5)) is None
