@@ -90,7 +90,8 @@ def session_pieces(
     on the map side, and keep only their instants, at which they lend it. Events that find no id in
     their slice are stranded at first, and fold per second, which alone decides their fate.
 
-    The search holds three sorts of its pieces at once, so its tasks grow in number with the input.
+    A task of the search holds three sorts of its pieces at once, and one that hands out ids two if
+    the caller's grouping sorts as well. So both kinds grow in number with the input.
     """
     tasks = sort_tasks(events)
     time, has_id = F.col("event_timestamp"), F.isnotnull("ep_ga_session_id")
@@ -121,7 +122,7 @@ def session_pieces(
         )
     )
     borrowed = F.when(stranded, _if_in_reach(_handed_out(), key, tolerance))
-    carrying = pieces.withColumn("_carry", _fetched_by_envoy())
+    carrying = spread(pieces.withColumn("_carry", _fetched_by_envoy()), tasks, "_slice", DEVICE)
     return carrying.withColumn("session_key", F.coalesce(borrowed, key))
 
 

@@ -177,6 +177,7 @@ def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch,
     "query",
     [
         sessions.summarize_sessions,
+        estimates.purchase_propensity,
     ],
 )
 def test_session_repair_searches_a_bounded_share_per_task(spark, monkeypatch, crowded_dir, query):
@@ -187,6 +188,17 @@ def test_session_repair_searches_a_bounded_share_per_task(spark, monkeypatch, cr
     assert_spread_thinly(search.call_args.args[0])
 
 
+@pytest.mark.parametrize("query", [estimates.purchase_propensity])
+def test_session_pieces_are_grouped_in_bounded_shares(spark, monkeypatch, crowded_dir, query):
+    def checking(*arguments):
+        assert_spread_thinly(repair.session_pieces(*arguments))
+        raise Interrupted
+
+    monkeypatch.setattr("clicktrail.operators.sessions.session_pieces", checking)
+    with pytest.raises(Interrupted):
+        query(spark, crowded_dir)
+
+
 def test_more_sort_tasks_change_no_row_and_add_no_shuffle(spark, configure, dirty_dir):
     usual = run_shuffles(reports.blended_report(spark, dirty_dir))
     configure("spark.clicktrail.inputBytesPerSort", input_bytes(inputs.raw(spark, dirty_dir)) // 12)
