@@ -21,6 +21,7 @@ from clicktrail.functions.labels import (
     or_direct,
 )
 from clicktrail.operators.timeline import Reach, Timeline, running_max, running_sum
+from clicktrail.runtime import sort_tasks, spread
 
 LOOKBACK_DAYS = 30
 
@@ -81,7 +82,9 @@ def find_device_and_user_donors(sessions: DataFrame) -> DataFrame:
     timeline = Timeline(["_identity", "_twin"], "start_second", SESSION)
     scanned = timeline.scan(twinned, {"donor": running_max(offer, Reach.EARLIER_TIMES)})
     from_twin = F.max(F.when(twin, F.col("donor"))).over(Window.partitionBy(place))
-    return scanned.withColumn("user_donor", from_twin).where(~twin).drop("_twin", "_identity")
+    # The tasks that sort twins together also hold whatever the caller aggregates from them.
+    reunited = spread(scanned, sort_tasks(sessions), *place)
+    return reunited.withColumn("user_donor", from_twin).where(~twin).drop("_twin", "_identity")
 
 
 def last_click_credit(lookback_days: Column | int = LOOKBACK_DAYS, donor: str = "donor") -> Credit:

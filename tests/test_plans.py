@@ -178,6 +178,7 @@ def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch,
     [
         sessions.summarize_sessions,
         estimates.purchase_propensity,
+        reports.extended_history_report,
     ],
 )
 def test_session_repair_searches_a_bounded_share_per_task(spark, monkeypatch, crowded_dir, query):
@@ -199,6 +200,13 @@ def test_session_pieces_are_grouped_in_bounded_shares(spark, monkeypatch, crowde
         query(spark, crowded_dir)
 
 
+def test_blended_sessions_are_totalled_in_bounded_shares(spark, monkeypatch, crowded_dir):
+    totals = Mock()
+    monkeypatch.setattr("clicktrail.operators.metrics.total_by_channel", totals)
+    reports.extended_history_report(spark, crowded_dir)
+    assert_spread_thinly(totals.call_args.args[0])
+
+
 def test_more_sort_tasks_change_no_row_and_add_no_shuffle(spark, configure, dirty_dir):
     usual = run_shuffles(reports.blended_report(spark, dirty_dir))
     configure("spark.clicktrail.inputBytesPerSort", input_bytes(inputs.raw(spark, dirty_dir)) // 12)
