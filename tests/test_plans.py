@@ -179,6 +179,7 @@ def test_session_repair_sorts_only_the_instants_that_matter(spark, monkeypatch,
         sessions.summarize_sessions,
         estimates.purchase_propensity,
         reports.extended_history_report,
+        maintenance.session_facts,
     ],
 )
 def test_session_repair_searches_a_bounded_share_per_task(spark, monkeypatch, crowded_dir, query):
@@ -189,7 +190,7 @@ def test_session_repair_searches_a_bounded_share_per_task(spark, monkeypatch, cr
     assert_spread_thinly(search.call_args.args[0])
 
 
-@pytest.mark.parametrize("query", [estimates.purchase_propensity])
+@pytest.mark.parametrize("query", [estimates.purchase_propensity, maintenance.session_facts])
 def test_session_pieces_are_grouped_in_bounded_shares(spark, monkeypatch, crowded_dir, query):
     def checking(*arguments):
         assert_spread_thinly(repair.session_pieces(*arguments))
