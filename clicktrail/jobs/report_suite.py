@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.dates import DateRange
-from clicktrail.jobs.report_table import MEASURES, ReportTable
+from clicktrail.jobs.report_table import MEASURES, ReportTable, without_absent_devices
 from clicktrail.jobs.treated_table import read_treated
 from clicktrail.plans.channel_report import channel_reports
 from clicktrail.plans.rules import Rules
@@ -54,6 +54,8 @@ def publish_reports(
     for dates, variants in periods.items():
         history_days = max(rules.warm_up_days for rules in variants.values())
         events = read_treated(spark, treated, dates.with_history(history_days))
+        if len(dates) == 1 and not any(rules.blend_users for rules in variants.values()):
+            events = without_absent_devices(events, dates)
         for name, rows in channel_reports(events, dates, variants).items():
             table = ReportTable(spark, f"{output}/{name}", variants[name])
             table.replace(rows, clear={"event_date": dates})

@@ -87,7 +87,7 @@ def run_night(treated: TreatedTable, report: ReportTable, data_dir: str, run_dat
     history = treated.read(day.with_history(report.rules.warm_up_days))
     history = history.where(F.col("table_suffix") <= shard)
     if not report.rules.blend_users:
-        history = _without_absent_devices(history, day)
+        history = without_absent_devices(history, day)
     report.rebuild(history, day, {str(run_date): finished})
     return finished
 
@@ -157,7 +157,7 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select(*new.columns, outcome.alias("outcome"), "old_total_revenue", "old_sessions")
 
 
-def _without_absent_devices(events: DataFrame, dates: DateRange) -> DataFrame:
+def without_absent_devices(events: DataFrame, dates: DateRange) -> DataFrame:
     """Leave out most devices without an event on `dates`. All others keep all their events.
 
     Such a device has no session to report, and can pass on credit only through a signed-in user.

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from clicktrail.operators.touches import (
     scan_report_window,
 )
 from clicktrail.plans.rules import DEVICE_RANGE, Rules
-from clicktrail.runtime import materialize
+from clicktrail.runtime import write_and_reread
 
 
 def channel_report(
@@ -41,29 +42,37 @@ def channel_reports(
     """The `channel_report` under each of several named rules.
 
     Rules with the same `session_settings` share one pass over the events, which labels them once
-    for each of their `touch_settings`.
+    for each of their `touch_settings`. Those that also agree in `credit_settings` share a lookback.
     """
-    families, reports = defaultdict(dict), {}
-    for name, rules in variants.items():
-        families[rules.session_settings][name] = rules
-    for family in families.values():
+    reports = {}
+    for family in _agreeing_in("session_settings", variants):
         labellings = {rules.touch_settings: rules for rules in family.values()}
         first, *others = labellings.values()
         events = report_input(treated, dates, first)
         sessions = measure_sessions(events, first, dates, others)
-        sessions = materialize(sessions) if len(family) > 1 else sessions
-        for name, rules in family.items():
-            number = list(labellings).index(rules.touch_settings)
+        if not any(rules.one_row_per_session for rules in family.values()):
+            sessions = sessions.drop("first_native_label")
+        lookbacks = _agreeing_in("credit_settings", family)
+        sessions = _shared(sessions, len(lookbacks))
+        numbered = [f"{touch}_{n}" for touch in touch_measures() for n in range(1, len(labellings))]
+        for alike in lookbacks:
+            # Whole labels for every identity that is needed; each report cuts and blends its own.
+            widest = max(alike.values(), key=attrgetter("blend_users")).but(cut_at_hyphen=False)
+            number = list(labellings).index(widest.touch_settings)
             own = {touch: F.col(f"{touch}_{number}") for touch in touch_measures() if number}
-            rows = _attribute(sessions.withColumns(own), events, dates, rules)
-            reports[name] = report_totals(rows, rules)
+            touched = sessions.withColumns(own).drop(*numbered)
+            credited = _shared(_credit_report_window(touched, dates, widest), len(alike))
+            for name, rules in alike.items():
+                rows = _report_rows(combine_credits(credited, rules), events, dates, rules)
+                reports[name] = report_totals(rows, rules)
     return reports
 
 
 def reported_sessions(treated: DataFrame, dates: DateRange | None, rules: Rules) -> DataFrame:
     """The session rows that `channel_report` adds up, with every label and their money."""
     events = report_input(treated, dates, rules)
-    return _attribute(measure_sessions(events, rules, dates), events, dates, rules)
+    credited = _credit_report_window(measure_sessions(events, rules, dates), dates, rules)
+    return _report_rows(credited, events, dates, rules)
 
 
 def report_input(treated: DataFrame, dates: DateRange | None, rules: Rules) -> DataFrame:
@@ -151,15 +160,28 @@ def report_totals(rows: DataFrame, rules: Rules) -> DataFrame:
     return metrics.total_by_channel(rows, split_by)
 
 
-def _attribute(
-    sessions: DataFrame, events: DataFrame, dates: DateRange | None, rules: Rules
-) -> DataFrame:
+def _agreeing_in(settings: str, variants: Mapping[str, Rules]) -> list[dict[str, Rules]]:
+    groups = defaultdict(dict)
+    for name, rules in variants.items():
+        groups[getattr(rules, settings)][name] = rules
+    return list(groups.values())
+
+
+def _shared(rows: DataFrame, readers: int) -> DataFrame:
+    return write_and_reread(rows) if readers > 1 else rows
+
+
+def _credit_report_window(sessions: DataFrame, dates: DateRange | None, rules: Rules) -> DataFrame:
     if dates is None:
-        credited = credit_sessions(sessions, rules)
-    else:
-        # A warm-up session matters only as a donor, so untouched ones can go before the lookback.
-        relevant = sessions.where(dates.covers() | F.isnotnull("last_touch"))
-        credited = trim_to_report_window(credit_sessions(relevant, rules), dates)
+        return credit_sessions(sessions, rules)
+    # A warm-up session matters only as a donor, so untouched ones can go before the lookback.
+    relevant = sessions.where(dates.covers() | F.isnotnull("last_touch"))
+    return trim_to_report_window(credit_sessions(relevant, rules), dates)
+
+
+def _report_rows(
+    credited: DataFrame, events: DataFrame, dates: DateRange | None, rules: Rules
+) -> DataFrame:
     if rules.distinct_transactions:
         # A distinct count cannot be folded in pieces, so this one measure does come by a join.
         paying = scan_report_window(events, dates) if dates else events

@@ -80,6 +80,11 @@ class Rules:
         """Rules that agree in these give every event the same label."""
         return self.label_touches, self.sentinel
 
+    @property
+    def credit_settings(self) -> tuple:
+        """Rules that agree in these find the same last clicks for the same sessions."""
+        return *self.touch_settings, self.lookback_days
+
     def but(self, **changes) -> "Rules":
         return replace(self, **changes)
 

@@ -106,7 +106,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_and_reread(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for loops.
+    """Like `materialize`, for loops, and for readers that each need only some of the columns.
 
     A checkpoint inherits its plan's size estimate, which squares with every self-join until
     planning stalls. A written table starts again from its real size.

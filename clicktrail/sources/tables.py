@@ -101,7 +101,7 @@ class PartitionedTable:
         write = uuid.uuid4().hex
         draft = self._folder / "_drafts" / write
         rows = rows.to(self.schema) if grouped else self._by_partition(rows.to(self.schema))
-        rows.write.partitionBy(self._partition_by).parquet(draft.path)
+        rows.write.partitionBy(self._partition_by).parquet(draft.path, compression="zstd")
         if accept and not accept(self.spark.read.schema(self.schema).parquet(draft.path)):
             return
 

@@ -1,11 +1,13 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
-from clicktrail import DEVICE_DAILY, DEVICE_RANGE, DateRange
+from clicktrail import BLENDED, DEVICE_DAILY, DEVICE_RANGE, DateRange
 from clicktrail.cli import main
 from clicktrail.jobs.report_suite import Report, publish_reports, read_published
 from clicktrail.jobs.treated_table import TreatedTable
+from clicktrail.plans.channel_report import credit_sessions
 from clicktrail.queries.maintenance import publish_report_suite
 from clicktrail.sources.deliveries import daily_delivery
 from tests.builders import (
@@ -34,6 +36,14 @@ def treated_dir(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture
+def lookbacks(monkeypatch):
+    """The calls that credit sessions, as they are made."""
+    credit = Mock(wraps=credit_sessions)
+    monkeypatch.setattr("clicktrail.plans.channel_report.credit_sessions", credit)
+    return credit.call_args_list
+
+
 def test_the_settings_of_the_shop_reach_every_report(spark, treated_dir, tmp_path):
     tables = f"--treated {treated_dir} --output {tmp_path} --first 2025-12-02 --last 2025-12-02"
     settings = "--sentinel unknown --placeholder-transactions test-%,none"
@@ -65,3 +75,31 @@ def test_the_suite_stores_an_export_in_shard_order_without_shuffling_it(spark, t
     with shuffled_writes() as shuffled, stopped_at_commit(just_after=True):
         publish_report_suite(spark, data)
     assert shuffled == []
+
+
+def test_reports_share_a_lookback_but_cut_and_blend_it_on_their_own(spark, tmp_path, lookbacks):
+    rows = [visit(T - 5 * DAY, "my-blog / referral", user="u"), visit(T, device="d2", user="u")]
+    treated, output = str(tmp_path / "treated"), str(tmp_path / "reports")
+    TreatedTable(spark, treated).load(daily_delivery(frame(spark, rows)))
+    blended = BLENDED.but(input_platform="WEB")
+    variants = {
+        "by_device": DEVICE_RANGE,
+        "cut": blended,
+        "short": blended.but(lookback_days=1, history_days=30),
+        "whole": blended.but(cut_at_hyphen=False),
+    }
+    suite = {name: Report(rules, DECEMBER) for name, rules in variants.items()}
+    publish_reports(spark, treated, output, suite)
+    channels = values(read_published(spark, output, suite), CHANNEL, by="report")
+    assert channels == [DIRECT, "my", DIRECT, "my-blog / referral"]
+    assert len(lookbacks) == 2
+
+
+def test_a_daily_report_looks_back_only_for_the_devices_of_its_day(spark, tmp_path, lookbacks):
+    rows = [visit(T - DAY, "a / b"), visit(T - DAY, "c / d", device="absent"), visit(T)]
+    treated, output = str(tmp_path / "treated"), str(tmp_path / "reports")
+    TreatedTable(spark, treated).load(daily_delivery(frame(spark, rows)))
+    suite = {"daily": Report(DEVICE_DAILY, DateRange.single(date(2025, 12, 1)))}
+    publish_reports(spark, treated, output, suite)
+    assert values(read_published(spark, output, suite), CHANNEL, by="report") == ["a / b"]
+    assert values(lookbacks[0].args[0], "user_pseudo_id", by="start_second") == ["d1", "d1"]
