@@ -20,7 +20,7 @@ from clicktrail.operators.touches import TOUCH_COLUMNS
 from clicktrail.plans.channel_report import measure_sessions, report_input
 from clicktrail.plans.rules import BLENDED, Rules
 from clicktrail.plans.session_facts import FACT_COLUMNS, session_facts
-from clicktrail.runtime import materialize
+from clicktrail.runtime import materialize, sized_for
 from clicktrail.sources.deliveries import differing_shards, stored_shard
 from clicktrail.sources.schemas import RAW_EVENTS
 from clicktrail.sources.tables import EVERYTHING, KeyedTable, PartitionedTable, no_rows
@@ -43,7 +43,8 @@ def write_session_facts(treated: DataFrame, path: str) -> PartitionedTable:
     facts = session_facts(treated).select(*FACT_COLUMNS)
     table = PartitionedTable(treated.sparkSession, path, facts.schema, ["event_date"])
     # A late event can move a session to another date, so dates that end up empty are cleared too.
-    table.replace(facts, clear=EVERYTHING)
+    with sized_for(treated):
+        table.replace(facts, clear=EVERYTHING)
     return table
 
 

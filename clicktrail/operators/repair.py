@@ -18,7 +18,7 @@ from clicktrail.columns import DEVICE
 from clicktrail.functions.aggregates import Measure, aggregated
 from clicktrail.functions.dates import MICROS_PER_SECOND, epoch_second
 from clicktrail.operators.relational import look_up
-from clicktrail.operators.timeline import envoy_meeting, with_slice
+from clicktrail.operators.timeline import envoy_meeting, meeting_key, with_slice
 from clicktrail.runtime import sort_tasks, spread
 
 # A session id is close to the epoch second at which the session began. An event may borrow an id
@@ -91,7 +91,8 @@ def session_pieces(
     their slice are stranded at first, and fold per second, which alone decides their fate.
 
     A task of the search holds three sorts of its pieces at once, and one that hands out ids two if
-    the caller's grouping sorts as well. So both kinds grow in number with the input.
+    the caller's grouping sorts as well. So both kinds grow in number with the input, as do those
+    in which the envoys meet.
     """
     tasks = sort_tasks(events)
     time, has_id = F.col("event_timestamp"), F.isnotnull("ep_ga_session_id")
@@ -121,6 +122,8 @@ def session_pieces(
             *(m.fold(F.col(f"_{name}")).alias(f"_{name}") for name, m in measures.items()),
         )
     )
+    if tasks:
+        pieces = spread(pieces, tasks, *meeting_key(DEVICE_DAY))
     borrowed = F.when(stranded, _if_in_reach(_handed_out(), key, tolerance))
     carrying = spread(pieces.withColumn("_carry", _fetched_by_envoy()), tasks, "_slice", DEVICE)
     return carrying.withColumn("session_key", F.coalesce(borrowed, key))

@@ -9,7 +9,8 @@ and adaptive execution cannot split it. Here a timeline is cut into short time s
 
 No window partition is larger than one slice of one identity, or one row per slice of the calendar.
 The input is read once, nothing is joined, and the result equals the plain window's. The price is
-that every row goes through all three shuffles, though only the envoys change company.
+that every row goes through all three shuffles, though only the envoys change company. Each is
+followed by a sort, so its tasks grow in number with the input.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clicktrail.functions.dates import floor_to
+from clicktrail.runtime import sort_tasks, spread
 
 SLICE_SETTING = "spark.clicktrail.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 600
@@ -67,9 +69,13 @@ def with_slice(rows: DataFrame, time: str, ticks_per_second: int = 1) -> DataFra
     return rows.withColumn("_slice", floor_to(F.col(time), seconds * ticks_per_second))
 
 
+def meeting_key(identity: Sequence[str]) -> list[Column | str]:
+    """A key that brings an identity's envoys together, while other rows keep to their slice."""
+    return [*identity, F.when(~F.col("_envoy"), F.col("_slice"))]
+
+
 def envoy_meeting(identity: Sequence[str]) -> WindowSpec:
-    """Partitions that bring an identity's envoys together, while other rows keep to their slice."""
-    return Window.partitionBy(*identity, F.when(~F.col("_envoy"), F.col("_slice")))
+    return Window.partitionBy(*meeting_key(identity))
 
 
 class Timeline(NamedTuple):
@@ -92,11 +98,16 @@ class Timeline(NamedTuple):
 
     def scan(self, rows: DataFrame, *steps: Mapping[str, Running]) -> DataFrame:
         """Add a column per running aggregate. A step may use the columns of earlier steps."""
-        rows = with_slice(rows, self.time, self.ticks_per_second)
+        tasks, slice_key = sort_tasks(rows), ["_slice", *self.identity]
+
+        def sized(unsorted: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+            return spread(unsorted, tasks, *key) if tasks else unsorted
+
+        rows = sized(with_slice(rows, self.time, self.ticks_per_second), slice_key)
         for step in steps:
             columns = rows.columns
-            rows = self._within_slices(rows, step)
-            rows = self._across_slices(rows, step)
+            rows = sized(self._within_slices(rows, step), meeting_key(self.identity))
+            rows = sized(self._across_slices(rows, step), slice_key)
             rows = rows.select(*columns, *self._results(step))
         return rows.drop("_slice")
 

@@ -3,9 +3,9 @@
 import math
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clicktrail.sources.folders import Folder, input_bytes
 
@@ -41,12 +41,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def tuned_for_whole_events(spark: SparkSession) -> Iterator[None]:
+def tuned_for_whole_events(spark: SparkSession) -> AbstractContextManager[None]:
     """Run the block's actions under `WHOLE_EVENT_SETTINGS`, then restore the session's own."""
-    before = {key: spark.conf.get(key, None) for key in WHOLE_EVENT_SETTINGS}
+    return _overriding(spark, WHOLE_EVENT_SETTINGS)
+
+
+@contextmanager
+def _overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in WHOLE_EVENT_SETTINGS.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
@@ -72,11 +76,26 @@ def sort_tasks(rows: DataFrame) -> int | None:
     return tasks if tasks > min(partitions, spark.sparkContext.defaultParallelism) else None
 
 
-def spread(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+def spread(rows: DataFrame, tasks: int | None, *key: Column | str) -> DataFrame:
     """Shuffle `rows` by `key` into their `sort_tasks`."""
     return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
+def sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Run every scan and shuffle of the block's actions in about the `sort_tasks` of `rows`.
+
+    An aggregate of texts or sets sorts all that its task reads, both before and after its shuffle.
+    `spread` can size neither side without shuffling the rows unaggregated; only settings can.
+    """
+    tasks = sort_tasks(rows)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return _overriding(rows.sparkSession, settings if tasks else {})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

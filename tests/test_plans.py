@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,12 @@ from clicktrail import DEVICE_DAILY, DateRange, channel_report
 from clicktrail.jobs.intake import drop_repeated_events
 from clicktrail.jobs.treated_table import TreatedTable
 from clicktrail.operators import repair
-from clicktrail.operators.last_click import both_last_clicks, device_last_click, user_last_click
+from clicktrail.operators.last_click import (
+    both_last_clicks,
+    chained_last_click,
+    device_last_click,
+    user_last_click,
+)
 from clicktrail.operators.relational import look_up
 from clicktrail.operators.sessions import summarize_sessions
 from clicktrail.queries import (
@@ -29,7 +35,7 @@ from clicktrail.queries import (
 from clicktrail.sources.deliveries import daily_delivery
 from clicktrail.sources.folders import input_bytes
 from clicktrail.sources.schemas import RAW_EVENTS
-from tests.builders import Interrupted, T, event, frame, values, visit, write_table
+from tests.builders import Interrupted, T, arrow_table, event, frame, values, visit, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 # The JVM does not compile methods of more bytes than this.
@@ -219,6 +225,39 @@ def test_more_sort_tasks_change_no_row_and_add_no_shuffle(spark, configure, dirt
     assert_same_rows(report, run_sql(reports_sql.BLENDED_REPORT, dirty_dir))
 
 
+@pytest.mark.parametrize("credit", [device_last_click, user_last_click, chained_last_click])
+def test_every_window_of_a_lookback_gets_more_tasks(spark, configure, dirty_dir, credit):
+    usual = credit(inputs.sessions(spark, dirty_dir))
+    usual_shuffles = run_shuffles(usual)
+    configure("spark.clicktrail.inputBytesPerSort", input_bytes(inputs.raw(spark, dirty_dir)) // 12)
+    credited = credit(inputs.sessions(spark, dirty_dir))
+    shuffles = run_shuffles(credited)
+    assert len(shuffles) == len(usual_shuffles)
+    # The other two belong to aggregates: of events into pieces, and of pieces into sessions.
+    assert sum(len(sizes) >= 12 for sizes in shuffles.values()) == len(shuffles) - 2
+    assert_same_rows(credited, usual)
+
+
+@pytest.mark.parametrize("query", [maintenance.session_facts])
+def test_the_tasks_of_every_stage_follow_the_input(spark, configure, tmp_path, query):
+    export = tmp_path / "raw_events.parquet"
+    export.mkdir()
+    for number in range(40):
+        pq.write_table(arrow_table([visit(T, device=f"d{number}")]), export / f"{number}.parquet")
+    size = input_bytes(inputs.raw(spark, str(tmp_path)))
+    configure("spark.clicktrail.inputBytesPerSort", size // 20)
+
+    tracker = spark.sparkContext.statusTracker()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    result = query(spark, str(tmp_path))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    tasks = [tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs]
+    assert min(tasks, default=0) >= 20
+    assert not any(export.name in file for file in result.inputFiles())
+
+
 def test_events_without_a_copy_are_not_shuffled_to_drop_repeats(spark):
     numbers = spark.range(5000).selectExpr("least(id, 4990) AS id")
     raw = numbers.selectExpr("id AS event_timestamp", "sha2(string(id), 512) AS user_id")

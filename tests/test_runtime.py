@@ -2,8 +2,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from clicktrail.runtime import SORT_SETTING, scratch_folder, shared_folder, sort_tasks
+from clicktrail.runtime import SORT_SETTING, scratch_folder, shared_folder, sized_for, sort_tasks
 from clicktrail.sources.folders import SIZED_FILES, Folder
+from tests.builders import Interrupted
 
 
 def session_on(master, setting=None):
@@ -48,3 +49,12 @@ def test_sort_tasks_grow_with_the_input_files(spark, configure, tmp_path, files)
 def test_small_input_and_rows_without_files_are_left_to_the_session(spark, dirty_raw):
     assert sort_tasks(dirty_raw) is None
     assert sort_tasks(spark.range(5)) is None
+
+
+def test_a_sized_block_restores_the_settings_even_if_it_fails(spark, configure, dirty_raw):
+    configure(SORT_SETTING, 100)
+    before = spark.conf.getAll
+    with pytest.raises(Interrupted), sized_for(dirty_raw):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(sort_tasks(dirty_raw))
+        raise Interrupted
+    assert spark.conf.getAll == before
