@@ -25,6 +25,7 @@ from clicktrail.plans.channel_report import (
 )
 from clicktrail.plans.rules import BLENDED, DEVICE_RANGE, Rules
 from clicktrail.plans.session_facts import sales_totals, session_count, session_facts
+from clicktrail.runtime import materialize, sized_for
 
 LOOKBACKS_TO_COMPARE = (1, 7, 14, 30, 60, 90)
 
@@ -71,15 +72,19 @@ def compare_rules(treated: DataFrame, dates: DateRange, variants: Mapping[str, R
 
 
 def native_reclassification(treated: DataFrame) -> DataFrame:
-    """Sessions and sales that move from each native label to each final channel, by rule."""
+    """Sessions and sales that move from each native label to each final channel, by rule.
+
+    The totals are computed at once, so that their tasks can be sized for the events.
+    """
     facts = session_facts(treated, native_labels=True)
+    with sized_for(treated):
+        moves = materialize(
+            reconcile_native_label(per_native_label(facts), computed="channel")
+            .groupBy("ga_session_attr", "final_session_attribution", "rule_number")
+            .agg(session_count(), *sales_totals())
+        )
     native_sessions = F.sum("sessions").over(Window.partitionBy("ga_session_attr"))
-    return (
-        reconcile_native_label(per_native_label(facts), computed="channel")
-        .groupBy("ga_session_attr", "final_session_attribution", "rule_number")
-        .agg(session_count(), *sales_totals())
-        .withColumn("share_of_native", F.col("sessions") / native_sessions)
-    )
+    return moves.withColumn("share_of_native", F.col("sessions") / native_sessions)
 
 
 def hyphen_cuts(treated: DataFrame, dates: DateRange, rules: Rules = BLENDED) -> DataFrame:

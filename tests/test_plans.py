@@ -238,7 +238,9 @@ def test_every_window_of_a_lookback_gets_more_tasks(spark, configure, dirty_dir,
     assert_same_rows(credited, usual)
 
 
-@pytest.mark.parametrize("query", [maintenance.session_facts])
+@pytest.mark.parametrize(
+    "query", [maintenance.session_facts, analyses.native_reclassification_matrix]
+)
 def test_the_tasks_of_every_stage_follow_the_input(spark, configure, tmp_path, query):
     export = tmp_path / "raw_events.parquet"
     export.mkdir()
